@@ -5,7 +5,7 @@ Quotes and orders are stamped on one wall clock without a time zone. Spark's usu
 moves them around daylight-saving changes. Nothing here depends on the session's zone.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ MICROSECOND = 1e-6
 
 _EPOCH = datetime(1970, 1, 1)
 _SECONDS_BEFORE_EPOCH = int((_EPOCH - datetime.min).total_seconds())
+_EVENT_TIME_LEAD = (_EPOCH.replace(year=3970) - _EPOCH) // timedelta(microseconds=1)
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -80,5 +81,15 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
 
 
 def event_time(time: ColumnLike) -> Column:
-    """``time`` read as UTC, in the zoned type that streaming watermarks require."""
-    return F.timestamp_micros(micros_between(timestamp_literal(_EPOCH), time))
+    """``time`` in the zoned type that streaming watermarks require.
+
+    Spark's first watermark is the start of 1970, and it drops whatever is not later. So the reading
+    is moved on by 2,000 years, after which the calendar repeats exactly.
+    """
+    return F.timestamp_micros(micros_between(timestamp_literal(_EPOCH), time) + _EVENT_TIME_LEAD)
+
+
+def from_event_time(time: ColumnLike) -> Column:
+    """The inverse of :func:`event_time`."""
+    micros = F.unix_micros(time) - _EVENT_TIME_LEAD
+    return timestamp_literal(_EPOCH) + duration(MICROSECOND) * micros

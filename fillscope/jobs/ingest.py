@@ -13,6 +13,8 @@ from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import days_of
 from fillscope.sources.warehouse import QuoteSource
 
+CHUNK_DAYS = 28
+
 _BACKFILL = "backfill"
 
 
@@ -52,7 +54,10 @@ def ingest_recent_quotes(
 
 
 def backfill_quote_store(
-    history: DataFrame, store: QuoteStore, chunk_days: int = 28, max_chunks: int | None = None
+    history: DataFrame,
+    store: QuoteStore,
+    chunk_days: int = CHUNK_DAYS,
+    max_chunks: int | None = None,
 ) -> int:
     """Copy a quote history into the store, one span of ``chunk_days`` days at a time.
 

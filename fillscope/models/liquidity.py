@@ -29,14 +29,15 @@ def liquidity_profiles(quotes: DataFrame, min_quotes: int = 10) -> DataFrame:
     )
 
 
-def _standardized_logs(profiles: DataFrame) -> Column:
+def _standardized_logs(profiles: DataFrame) -> list[Column]:
+    """The logarithm of each trait that varies at all, scaled to mean 0 and variance 1."""
     logs = [finite(F.ln(trait)) for trait in _TRAITS]
     moments = profiles.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scores = (
-        or_zero((log - mean) / deviation) if (deviation or 0) > _CONSTANT else F.lit(0.0)
+    return [
+        or_zero((log - mean) / deviation)
         for log, (mean, deviation) in zip(logs, moments, strict=True)
-    )
-    return array_to_vector(F.array(*scores))
+        if deviation is not None and deviation > _CONSTANT
+    ]
 
 
 def liquidity_clusters(quotes: DataFrame, tiers: int = 3, seed: int = 0) -> DataFrame:
@@ -45,9 +46,10 @@ def liquidity_clusters(quotes: DataFrame, tiers: int = 3, seed: int = 0) -> Data
     Tiers are k-means clusters of the standardized logarithms of the three traits.
     """
     profiles = checkpoint(liquidity_profiles(quotes).sortWithinPartitions("security_id"))
-    if profiles.isEmpty():
+    coordinates = _standardized_logs(profiles)
+    if not coordinates:
         return profiles.withColumn("tier", F.lit(1))
-    points = profiles.withColumn("features", _standardized_logs(profiles))
+    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
     clustered = KMeans(k=tiers, seed=seed, maxIter=100).fit(points).transform(points)
     spreads = dict(clustered.groupBy("prediction").agg(F.avg("mean_spread")).collect())
     tier = F.array_position(F.lit(sorted(spreads, key=spreads.get)), F.col("prediction"))

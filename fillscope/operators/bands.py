@@ -5,8 +5,9 @@ clock becomes part of the join key, which also spreads a busy security over all
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import ColumnLike
@@ -15,35 +16,44 @@ from fillscope.operators.asof import asof_join
 from fillscope.operators.slices import BY_SECURITY
 
 
-def band_join(
-    rows: DataFrame,
-    quotes: DataFrame,
-    anchor: ColumnLike,
-    first: int,
-    last: int,
-    keys: Sequence[str] = BY_SECURITY,
-) -> DataFrame:
-    """Pair each row with the quotes from ``first`` to ``last`` seconds after its ``anchor``.
+@dataclass(frozen=True)
+class Band:
+    """The whole seconds from ``first`` through ``last`` after the second of a row's ``anchor``.
 
-    Both times are cut to whole seconds, both ends count, and negative offsets look back. The two
-    sides may share no column but ``keys``.
+    Negative offsets look back.
     """
-    if first > last:
-        raise ValueError(f"The band from {first} to {last} seconds is empty")
-    width = last - first + 1
-    anchor_second, quote_second = F.col("_anchor_second"), F.col("_quote_second")
-    first_cell = F.floor((anchor_second + first) / width)
-    last_cell = F.floor((anchor_second + last) / width)
-    left = rows.withColumn("_anchor_second", epoch_second(anchor)).withColumn(
-        "_cell", F.explode(F.sequence(first_cell, last_cell))
-    )
-    right = quotes.withColumn("_quote_second", epoch_second("timestamp")).withColumn(
-        "_cell", F.floor(quote_second / width)
-    )
+
+    anchor: ColumnLike
+    first: int
+    last: int
+
+    def __post_init__(self):
+        if self.first > self.last:
+            raise ValueError(f"The band from {self.first} to {self.last} seconds is empty")
+
+    @property
+    def width(self) -> int:
+        """How many seconds the band holds."""
+        return self.last - self.first + 1
+
+    def reach(self) -> Column:
+        """A struct of the band's ``first`` and ``last`` epoch second for each row."""
+        second = epoch_second(self.anchor)
+        return F.struct((second + self.first).alias("first"), (second + self.last).alias("last"))
+
+
+def band_join(
+    rows: DataFrame, quotes: DataFrame, band: Band, keys: Sequence[str] = BY_SECURITY
+) -> DataFrame:
+    """Pair each row with the quotes in its band. The two sides may share no column but ``keys``."""
+    first, last, second = F.col("_reach.first"), F.col("_reach.last"), F.col("_second")
+    cells = F.sequence(F.floor(first / band.width), F.floor(last / band.width))
+    left = rows.withColumn("_reach", band.reach()).withColumn("_cell", F.explode(cells))
+    right = quotes.withColumn("_second", epoch_second("timestamp"))
     return (
-        left.join(right, [*keys, "_cell"])
-        .where((quote_second - anchor_second).between(first, last))
-        .drop("_anchor_second", "_quote_second", "_cell")
+        left.join(right.withColumn("_cell", F.floor(second / band.width)), [*keys, "_cell"])
+        .where(second.between(first, last))
+        .drop("_reach", "_second", "_cell")
     )
 
 
@@ -76,7 +86,7 @@ def closest_second_join(
         rows, second_openings(quotes, keys), {"_opening": anchor}, keys=keys, tolerance=tolerance
     )
     return (
-        band_join(located, quotes, "_opening.timestamp", 0, 0, keys)
+        band_join(located, quotes, Band("_opening.timestamp", 0, 0), keys)
         .where(F.col("timestamp") <= F.col(anchor))
         .drop("_opening")
     )

@@ -1,4 +1,4 @@
-"""Sums of a time series over intervals of any length, without pairing intervals and rows."""
+"""Sums and means of a time series over intervals of any length, without forming pairs."""
 
 from collections.abc import Mapping
 
@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import ColumnLike, as_column, or_zero
-from fillscope.functions.times import just_before
-from fillscope.operators.running import Accumulator, accumulate_at
-from fillscope.operators.slices import SLICE
+from fillscope.functions.times import just_before, micros_between
+from fillscope.operators.running import (
+    IS_PROBE,
+    Accumulator,
+    accumulate_at,
+    attach_answers,
+    with_probes,
+)
+from fillscope.operators.slices import BY_SECURITY, SLICE, Slices, sliced
 
 
-def sum_in_parts(earlier: Column, so_far: Column, whole: Column) -> Column:
-    """A running sum kept as its parts, for :func:`sum_between`.
+def _sum_in_parts(earlier: Column, so_far: Column, whole: Column) -> Column:
+    """A running sum kept as its parts, for :func:`_sum_between`.
 
     The parts are the sum of all earlier slices, of this slice so far and of this slice as a whole.
     """
@@ -24,8 +30,8 @@ def sum_in_parts(earlier: Column, so_far: Column, whole: Column) -> Column:
     )
 
 
-def sum_between(start: Column, end: Column) -> Column:
-    """The growth of a running sum from one :func:`sum_in_parts` to a later one.
+def _sum_between(start: Column, end: Column) -> Column:
+    """The growth of a running sum from one :func:`_sum_in_parts` to a later one.
 
     Subtracting two sums over years of history would lose most digits of a short interval. Taken
     part by part, the history cancels exactly unless whole slices lie between the two.
@@ -54,9 +60,72 @@ def range_sums(
         rows,
         series,
         {"_start": just_before(start), "_end": end},
-        {name: Accumulator(value, F.sum, sum_in_parts) for name, value in sums.items()},
+        {name: Accumulator(value, F.sum, _sum_in_parts) for name, value in sums.items()},
     )
-    between = {name: sum_between(F.col(f"_start.{name}"), F.col(f"_end.{name}")) for name in sums}
+    between = {name: _sum_between(F.col(f"_start.{name}"), F.col(f"_end.{name}")) for name in sums}
     return bounded.withColumns(
         {name: or_zero(F.when(start <= end, value)) for name, value in between.items()}
     ).drop("_start", "_end")
+
+
+def time_weighted_mean(
+    rows: DataFrame, series: DataFrame, start: str, end: str, value: str, name: str
+) -> DataFrame:
+    """Add to each row, as ``name``, the mean over time of a series from ``start`` to ``end``.
+
+    ``series`` has one non-null ``value`` per ``security_id`` and ``timestamp``, which holds until
+    the next. Time before the first is left out, and the mean is null if no time remains.
+    """
+    moments = {"_start": start, "_end": end}
+    probes = _area_so_far(with_probes(series, rows, moments), value)
+    answer = F.struct("area", "first_change", "last_change", "held")
+    duration = micros_between(F.greatest(start, "_end.first_change"), end)
+    area = _sum_between(F.col("_start.area"), F.col("_end.area"))
+    mean = (
+        F.when(F.isnull("_end.held") | (duration <= 0), None)
+        .when(F.col("_end.last_change") <= F.col(start), F.col("_end.held"))
+        .otherwise(F.try_divide(area, duration))
+    )
+    return attach_answers(rows, probes, answer, moments).select(*rows.columns, mean.alias(name))
+
+
+def _area_so_far(points: DataFrame, value: str) -> DataFrame:
+    """Give each probe the ``area`` under the series before it, and the value ``held`` until then."""
+    slices = Slices(BY_SECURITY, ["is_change"])
+    step = micros_between(F.lag("timestamp").over(slices.inside), "timestamp")
+    change_time = F.when(F.col("is_change"), F.col("timestamp"))
+    scanned = (
+        sliced(points.withColumn("is_change", ~F.col(IS_PROBE)))
+        .withColumn("held", F.last(value, ignorenulls=True).over(slices.so_far))
+        .withColumn("first_change", F.min(change_time).over(slices.so_far))
+        .withColumn("last_change", F.max(change_time).over(slices.so_far))
+        .withColumn("step_area", F.lag("held").over(slices.inside) * step)
+        .withColumn("own_area", F.sum("step_area").over(slices.so_far))
+    )
+
+    def area_in_slice(on_entry: Column) -> Column:
+        """The value that a slice is entered with holds until the slice's own first change."""
+        wait = micros_between(SLICE, F.coalesce("first_change", "timestamp"))
+        return or_zero(on_entry * wait) + or_zero("own_area")
+
+    on_entry = F.last("held", ignorenulls=True).over(slices.earlier)
+    until_next_slice = micros_between("timestamp", F.lead(SLICE).over(slices.across))
+    whole = area_in_slice(on_entry) + or_zero(F.coalesce("held", on_entry) * until_next_slice)
+    probes = slices.inherit(
+        scanned,
+        keep=F.col(IS_PROBE),
+        on_entry=on_entry,
+        whole=whole,
+        earlier=F.sum(whole).over(slices.earlier),
+        first_change=F.min("first_change").over(slices.earlier),
+        last_change=F.max("last_change").over(slices.earlier),
+    )
+    so_far = area_in_slice(F.col("inherited.on_entry"))
+    return probes.withColumns(
+        {
+            "area": _sum_in_parts(F.col("inherited.earlier"), so_far, F.col("inherited.whole")),
+            "first_change": F.least("inherited.first_change", "first_change"),
+            "last_change": F.greatest("inherited.last_change", "last_change"),
+            "held": F.coalesce("held", "inherited.on_entry"),
+        }
+    )

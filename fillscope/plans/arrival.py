@@ -18,7 +18,8 @@ from fillscope.functions.columns import ColumnLike, known
 from fillscope.functions.prices import mid_price, shortfall
 from fillscope.functions.times import epoch_second, time_diff
 from fillscope.operators.asof import asof_join
-from fillscope.operators.bands import band_join, closest_second_join
+from fillscope.operators.bands import Band, band_join, closest_second_join
+from fillscope.operators.pruning import quotes_near
 from fillscope.plans.conditions import allowed_quotes, condition_anti_join
 from fillscope.plans.series import INSTANT, mid_series, touch_series
 
@@ -46,27 +47,30 @@ def arrival_shortfalls(orders: DataFrame, quotes: DataFrame, scale: float = PERC
     )
 
 
-def _allowed_mids(quotes: DataFrame, orders: DataFrame, rules: DataFrame, *extra: str) -> DataFrame:
-    return allowed_quotes(quotes, orders, rules).select(
-        *INSTANT, mid_price().alias("mid_price"), *extra
-    )
+def before_fill(tolerance: int) -> Band:
+    """The seconds in which a quote is recent enough for a fill."""
+    return Band("fulfill_time", -tolerance, 0)
 
 
-def attach_arrival_price(
-    quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
-) -> DataFrame:
-    """Pair every order with each of its closest quotes, as ``quote_time`` and ``pre_trade_price``.
+def with_closest_quotes(orders: DataFrame, quotes: DataFrame, tolerance: int) -> DataFrame:
+    """Pair every order with the closest of ``quotes``, as ``quote_time`` and ``pre_trade_price``.
 
     All quotes of the closest second tie, so an order can give several rows, or none.
     """
-    mids = _allowed_mids(quotes, orders, rules)
+    mids = quotes.select(*INSTANT, mid_price().alias("pre_trade_price"))
     return closest_second_join(orders, mids, "fulfill_time", tolerance).select(
-        *orders.columns,
-        F.col("timestamp").alias("quote_time"),
-        F.col("mid_price").alias("pre_trade_price"),
+        *orders.columns, F.col("timestamp").alias("quote_time"), "pre_trade_price"
     )
 
 
+def attach_arrival_price(
+    quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """Pair every order with its closest quotes among those that pass the standard code filter."""
+    nearby = quotes_near(quotes, orders, before_fill(tolerance))
+    return with_closest_quotes(orders, allowed_quotes(nearby, orders, rules), tolerance)
+
+
 def closest_mid_price(
     quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
@@ -83,10 +87,13 @@ def fill_candidates(
     quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """Pair every order with all allowed quotes that are recent enough at its fill."""
-    mids = _allowed_mids(quotes, orders, rules, "trade_price")
+    band = before_fill(tolerance)
+    mids = allowed_quotes(quotes_near(quotes, orders, band), orders, rules).select(
+        *INSTANT, mid_price().alias("mid_price"), "trade_price"
+    )
     fills = orders.select("security_id", "mic_exchange", "fulfill_time")
     return (
-        band_join(fills, mids, "fulfill_time", -tolerance, 0)
+        band_join(fills, mids, band)
         .where(F.col("timestamp") <= F.col("fulfill_time"))
         .withColumn("time_diff", time_diff("fulfill_time", "timestamp"))
     )
@@ -127,9 +134,10 @@ def with_touch(
     adds a column with the mid of the touch at that moment.
     """
     also_at = also_at or {}
-    touches = touch_series(allowed_quotes(quotes, orders, rules))
-    matched = asof_join(orders, touches, {"touch": "fulfill_time", **also_at}, tolerance=tolerance)
-    return matched.select(
+    moments = {"touch": "fulfill_time", **also_at}
+    nearby = quotes_near(quotes, orders, *(Band(each, -tolerance, 0) for each in moments.values()))
+    touches = touch_series(allowed_quotes(nearby, orders, rules))
+    return asof_join(orders, touches, moments, tolerance=tolerance).select(
         *orders.columns,
         F.col("touch.timestamp").alias("quote_time"),
         "touch.bid_price",
@@ -148,11 +156,14 @@ def _venue_mids(
     quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int
 ) -> DataFrame:
     """Each exchange's own mids, only for the seconds in which one of its fills could use them."""
-    fill_second = epoch_second("fulfill_time")
-    seconds = F.explode(F.sequence(fill_second - tolerance, fill_second)).alias("second")
+    band = before_fill(tolerance)
+    reach = band.reach()
+    seconds = F.explode(F.sequence(reach["first"], reach["last"])).alias("second")
     wanted = orders.select("security_id", "mic_exchange", seconds).distinct()
-    nearby = quotes.withColumn("second", epoch_second("timestamp")).join(
-        wanted, ["security_id", "second"]
+    nearby = (
+        quotes_near(quotes, orders, band)
+        .withColumn("second", epoch_second("timestamp"))
+        .join(wanted, ["security_id", "second"])
     )
     return _with_venue(condition_anti_join(nearby, rules)).select(
         *_BY_VENUE, "timestamp", mid_price().alias("mid_price")

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.columns import or_zero, positive
 from fillscope.functions.prices import implied_side, notional, shortfall
-from fillscope.functions.times import micros_between
 from fillscope.operators.asof import asof_join, daily_lookup
 from fillscope.operators.intervals import chain_overlapping
 from fillscope.operators.lookup import lookup_join
 from fillscope.operators.price_levels import volume_around_price
-from fillscope.operators.ranges import range_sums, sum_between, sum_in_parts
-from fillscope.operators.running import IS_PROBE, attach_answers, with_probes
-from fillscope.operators.slices import BY_SECURITY, BY_SECURITY_DAY, SLICE, Slices, sliced
+from fillscope.operators.ranges import range_sums, time_weighted_mean
+from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.operators.volume_clock import volume_reached
 from fillscope.plans.series import dated, mid_series, trades, two_sided, volume_series
 from fillscope.scratch import checkpoint
@@ -41,58 +39,15 @@ def interval_twap_benchmark(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     """Compare each execution with the time-weighted average mid (TWAP) of its working interval.
 
     A two-sided mid holds until the next one, also overnight. Time before the security's first such
-    quote is left out. The average is the growth of the area under the mid, divided by the time.
+    quote is left out.
     """
-    moments = {"at_start": "order_start_time", "at_end": "order_end_time"}
-    probes = _area_under_mid(with_probes(mid_series(two_sided(quotes)), orders, moments))
-    bounded = attach_answers(orders, probes, F.struct("area", "quoted_since"), moments)
-    quoted_since = F.col("at_end.quoted_since")
-    held = micros_between(F.greatest("order_start_time", quoted_since), "order_end_time")
-    area = sum_between(F.col("at_start.area"), F.col("at_end.area"))
-    twap = F.when(quoted_since.isNotNull() & (held > 0), F.try_divide(area, held))
-    return bounded.select(*_INTERVAL, "execution_price", twap.alias("twap_price")).withColumn(
+    mids = mid_series(two_sided(quotes))
+    fills = orders.select(*_INTERVAL, "execution_price")
+    return time_weighted_mean(fills, mids, *_INTERVAL[1:], "mid_price", "twap_price").withColumn(
         "price_ratio", F.try_divide("execution_price", "twap_price")
     )
 
 
-def _area_under_mid(points: DataFrame) -> DataFrame:
-    """Give each probe the ``area`` under the mid so far, and the time of the first quote."""
-    slices = Slices(BY_SECURITY, [IS_PROBE])
-    step = micros_between(F.lag("timestamp").over(slices.inside), "timestamp")
-    quote_time = F.when(~F.col(IS_PROBE), F.col("timestamp"))
-    scanned = (
-        sliced(points)
-        .withColumn("held_mid", F.last("mid_price", ignorenulls=True).over(slices.so_far))
-        .withColumn("first_quote", F.min(quote_time).over(slices.so_far))
-        .withColumn("step_area", F.lag("held_mid").over(slices.inside) * step)
-        .withColumn("own_area", F.sum("step_area").over(slices.so_far))
-    )
-
-    def area_in_slice(entry_mid: Column) -> Column:
-        """The mid that a slice is entered with holds until the slice's own first quote."""
-        wait = micros_between(SLICE, F.coalesce("first_quote", "timestamp"))
-        return or_zero(entry_mid * wait) + or_zero("own_area")
-
-    entry_mid = F.last("held_mid", ignorenulls=True).over(slices.earlier)
-    until_next_slice = micros_between("timestamp", F.lead(SLICE).over(slices.across))
-    whole = area_in_slice(entry_mid) + or_zero(F.coalesce("held_mid", entry_mid) * until_next_slice)
-    probes = slices.inherit(
-        scanned,
-        keep=F.col(IS_PROBE),
-        entry_mid=entry_mid,
-        whole=whole,
-        earlier=F.sum(whole).over(slices.earlier),
-        first_quote=F.min("first_quote").over(slices.earlier),
-    )
-    so_far = area_in_slice(F.col("inherited.entry_mid"))
-    return probes.withColumns(
-        {
-            "area": sum_in_parts(F.col("inherited.earlier"), so_far, F.col("inherited.whole")),
-            "quoted_since": F.least("inherited.first_quote", "first_quote"),
-        }
-    )
-
-
 def implementation_shortfall(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     """Split each order's cost in money into the market's move while it waited and the price paid.
 

@@ -18,8 +18,11 @@ from fillscope.functions.times import (
 from fillscope.operators.asof import asof_join
 from fillscope.operators.bands import second_openings
 from fillscope.operators.lookup import lookup_join
+from fillscope.operators.pruning import quotes_near
 from fillscope.operators.running import accumulate_at, highest, last_seen
+from fillscope.plans.arrival import before_fill
 from fillscope.plans.conditions import allowed_quotes, mark_allowed
+from fillscope.plans.post_trade import at_horizon
 from fillscope.plans.series import INSTANT
 from fillscope.plans.vwap import horizon_vwap
 
@@ -38,8 +41,9 @@ def order_match_funnel(
     horizon: int = HORIZON_SECONDS,
 ) -> DataFrame:
     """Count each exchange's orders by the first reason that keeps them out of the full report."""
+    nearby = quotes_near(quotes, orders, before_fill(tolerance), at_horizon(horizon))
     openings = (
-        mark_allowed(quotes, orders, rules)
+        mark_allowed(nearby, orders, rules)
         .groupBy("security_id", "is_allowed", clock_floor("timestamp", 1).alias("second"))
         .agg(F.min("timestamp").alias("timestamp"))
     )
@@ -83,7 +87,8 @@ def match_tolerance_sweep(
 
     The age of an order's latest allowed quote answers all tolerances at once.
     """
-    openings = second_openings(allowed_quotes(quotes, orders, rules))
+    nearby = quotes_near(quotes, orders, before_fill(max(tolerances)))
+    openings = second_openings(allowed_quotes(nearby, orders, rules))
     matched = asof_join(orders, openings, {"latest": "fulfill_time"}, tolerance=max(tolerances))
     counts = [
         F.struct(

@@ -10,24 +10,38 @@ from fillscope.functions.columns import or_zero, positive
 from fillscope.functions.prices import implied_side, mid_price, return_after, shortfall
 from fillscope.functions.times import duration, time_diff
 from fillscope.operators.asof import asof_join
-from fillscope.operators.bands import band_join
+from fillscope.operators.bands import Band, band_join
+from fillscope.operators.pruning import quotes_near
 from fillscope.operators.running import accumulate_at, highest, lowest, total
 from fillscope.plans.series import INSTANT, mid_series
 
 MARKOUT_HORIZONS = (1, 5, 10, 30, 60, 300)
 
 
+def at_horizon(horizon: int) -> Band:
+    """The one second, ``horizon`` after an order's end, in which its end quotes lie."""
+    if horizon < 1:
+        raise ValueError(f"The horizon must be at least one second, got {horizon}")
+    return Band("order_end_time", horizon, horizon)
+
+
 def markout_join(
-    executions: DataFrame, quotes: DataFrame, horizon: int = HORIZON_SECONDS, scale: float = PERCENT
+    orders: DataFrame, quotes: DataFrame, horizon: int = HORIZON_SECONDS, scale: float = PERCENT
 ) -> DataFrame:
-    """Score each execution against every quote exactly ``horizon`` whole seconds after its end.
+    """Score each order against every quote exactly ``horizon`` whole seconds after its end.
 
-    Quotes of any code count. An execution gives one row for each such quote, so possibly none.
+    Quotes of any code count. An order gives one row for each such quote, so possibly none.
     """
-    if horizon < 1:
-        raise ValueError(f"The horizon must be at least one second, got {horizon}")
+    nearby = quotes_near(quotes, orders, at_horizon(horizon))
+    return with_end_quotes(orders, nearby, horizon, scale)
+
+
+def with_end_quotes(
+    executions: DataFrame, quotes: DataFrame, horizon: int, scale: float
+) -> DataFrame:
+    """The join of :func:`markout_join` alone, for quotes that have been narrowed down already."""
     mids = quotes.select(*INSTANT, mid_price().alias("end_price"))
-    return band_join(executions, mids, "order_end_time", horizon, horizon).select(
+    return band_join(executions, mids, at_horizon(horizon)).select(
         *executions.columns,
         "timestamp",
         "end_price",
@@ -37,19 +51,20 @@ def markout_join(
 
 
 def post_trade_join(
-    executions: DataFrame, quotes: DataFrame, horizon: int = HORIZON_SECONDS, scale: float = PERCENT
+    orders: DataFrame, quotes: DataFrame, horizon: int = HORIZON_SECONDS, scale: float = PERCENT
 ) -> DataFrame:
-    """Pair each execution with every quote from its end through ``horizon`` whole seconds later.
+    """Pair each order with every quote from its end through ``horizon`` whole seconds later.
 
     Without a horizon these would be nearly all pairs within a security. For that question see
     :func:`post_trade_summary`.
     """
-    mids = quotes.select(*INSTANT, mid_price().alias("post_trade_price"))
+    band = Band("order_end_time", 0, horizon)
+    mids = quotes_near(quotes, orders, band).select(*INSTANT, mid_price().alias("post_trade_price"))
     return (
-        band_join(executions, mids, "order_end_time", 0, horizon)
+        band_join(orders, mids, band)
         .where(F.col("timestamp") >= F.col("order_end_time"))
         .select(
-            *executions.columns,
+            *orders.columns,
             "timestamp",
             "post_trade_price",
             return_after("execution_price", "post_trade_price", scale).alias("return_bps"),

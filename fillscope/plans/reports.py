@@ -5,10 +5,12 @@ from pyspark.sql import Column, DataFrame
 from fillscope.defaults import HORIZON_SECONDS, PERCENT, TOLERANCE_SECONDS
 from fillscope.functions.prices import shortfall
 from fillscope.operators.lookup import lookup_join
+from fillscope.operators.pruning import quotes_near
 from fillscope.operators.slices import BY_SECURITY_DAY
-from fillscope.plans.arrival import attach_arrival_price, prevailing_quote_asof
-from fillscope.plans.post_trade import markout_join
-from fillscope.plans.series import dated
+from fillscope.plans.arrival import before_fill, prevailing_quote_asof, with_closest_quotes
+from fillscope.plans.conditions import allowed_quotes
+from fillscope.plans.post_trade import at_horizon, with_end_quotes
+from fillscope.plans.series import dated, in_force_during
 from fillscope.plans.vwap import daily_horizon_vwap, horizon_vwap, vwap_benchmark_join
 
 _PRICES = ("security_id", "execution_price", "pre_trade_price", "vwap_price")
@@ -36,7 +38,8 @@ def daily_shortfall_metrics(
     quotes: DataFrame, orders: DataFrame, scale: float = PERCENT
 ) -> DataFrame:
     """What :func:`shortfall_metrics` gives for each day's fills on their own, all days at once."""
-    executions = dated(prevailing_quote_asof(orders, quotes), "fulfill_time")
+    in_force = in_force_during(quotes, orders, "fulfill_time")
+    executions = dated(prevailing_quote_asof(orders, in_force), "fulfill_time")
     return lookup_join(executions, daily_horizon_vwap(quotes, orders), BY_SECURITY_DAY).select(
         "trade_date", *_PRICES, *_shortfalls(scale)
     )
@@ -56,8 +59,9 @@ def tca_report(
     ``horizon`` seconds after its end. It is only ever paired with its own quotes. Orders that lack
     either, or a VWAP, give no row; ``diagnostics.order_match_funnel`` says how many and why.
     """
-    executions = attach_arrival_price(quotes, orders, rules, tolerance)
-    marked_out = markout_join(executions, quotes, horizon, scale)
+    nearby = quotes_near(quotes, orders, before_fill(tolerance), at_horizon(horizon))
+    executions = with_closest_quotes(orders, allowed_quotes(nearby, orders, rules), tolerance)
+    marked_out = with_end_quotes(executions, nearby, horizon, scale)
     return vwap_benchmark_join(marked_out, horizon_vwap(quotes, orders)).select(
         *_PRICES,
         "end_price",

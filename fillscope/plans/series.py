@@ -7,7 +7,7 @@ collapse repeated quotes before anything is shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions.columns import known, positive
+from fillscope.functions.columns import ColumnLike, known, positive
 from fillscope.functions.prices import is_two_sided, mid_price, notional
 from fillscope.functions.times import date_of
 
@@ -34,6 +34,32 @@ def dated(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     return rows.withColumn("trade_date", date_of(time))
 
 
+def last_quotes(quotes: DataFrame, *per: ColumnLike) -> DataFrame:
+    """The time, bid and ask of each security's last quote, overall or ``per`` further keys.
+
+    Ties go to the highest mid, then bid, then ask, with null lowest.
+    """
+    rank = F.struct("timestamp", mid_price(), "bid_price", "ask_price")
+    return (
+        timed(quotes)
+        .groupBy("security_id", *per)
+        .agg(F.max(rank).alias("last"))
+        .select("security_id", "last.timestamp", "last.bid_price", "last.ask_price")
+    )
+
+
+def in_force_during(quotes: DataFrame, rows: DataFrame, time: str) -> DataFrame:
+    """The quotes that prevail at any moment from the earliest to the latest ``time`` of ``rows``.
+
+    All older history shrinks to one quote per security before it is shuffled, which is what makes
+    scoring a single day cheap.
+    """
+    first, last = (rows.agg(extreme(time)).scalar() for extreme in (F.min, F.max))
+    stamp = F.col("timestamp")
+    opening = last_quotes(quotes.where(stamp < first))
+    return opening.union(quotes.where((stamp >= first) & (stamp <= last)).select(*opening.columns))
+
+
 def mid_series(quotes: DataFrame) -> DataFrame:
     """The highest ``mid_price`` of each instant, null if none of its quotes has both sides."""
     return timed(quotes).groupBy(*INSTANT).agg(F.max(mid_price()).alias("mid_price"))

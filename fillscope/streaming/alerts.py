@@ -4,24 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fillscope.functions.prices import mid_price
 from fillscope.functions.times import date_of
-from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.plans.arrival import arrival_shortfalls
 from fillscope.plans.selection import security_filter
-from fillscope.plans.series import INSTANT, dated, timed
+from fillscope.plans.series import last_quotes
 from fillscope.scratch import checkpoint
 from fillscope.sources.tables import BatchTable
 from fillscope.streaming.runtime import Progress
 
-_QUOTE = (*INSTANT, "bid_price", "ask_price")
-
-
-def _closing_quotes(quotes: DataFrame) -> DataFrame:
-    rank = F.struct("timestamp", mid_price(), "bid_price", "ask_price")
-    closes = dated(timed(quotes)).groupBy(*BY_SECURITY_DAY).agg(F.max(rank).alias("closing"))
-    return closes.select("security_id", "closing.*").select(*_QUOTE)
-
 
 def start_cost_alerts(
     orders: DataFrame,
@@ -36,13 +26,13 @@ def start_cost_alerts(
     is that day's last. Those are set aside once, at the start. A batch then reads only the quotes
     of its own securities and days.
     """
-    closes = checkpoint(_closing_quotes(quotes))
+    closes = checkpoint(last_quotes(quotes, date_of("timestamp")))
 
     def raise_alerts(batch: DataFrame, name: str) -> None:
         first_day = batch.agg(date_of(F.min("fulfill_time")).cast("timestamp_ntz")).scalar()
         last_fill = batch.agg(F.max("fulfill_time")).scalar()
         time = F.col("timestamp")
-        recent = quotes.where((time >= first_day) & (time <= last_fill)).select(*_QUOTE)
+        recent = quotes.where((time >= first_day) & (time <= last_fill)).select(*closes.columns)
         scored = arrival_shortfalls(batch, security_filter(recent.unionByName(closes), batch))
         alerts.append(scored.where(F.abs("arrival_shortfall_bps") > threshold_pct), name)
 

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.defaults import LOOKBACK_SECONDS
 from fillscope.functions.prices import mid_price, vwap
-from fillscope.functions.times import event_time, from_epoch_second, shifted
+from fillscope.functions.times import event_time, from_event_time, shifted
 from fillscope.plans.conditions import filter_quotes
 from fillscope.plans.selection import Securities, security_filter
-from fillscope.plans.series import timed, trades
+from fillscope.plans.series import last_quotes, trades
 from fillscope.schemas import QUOTES
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable
@@ -76,14 +76,7 @@ def start_dedupe(
 
 
 def _newest(quotes: DataFrame) -> DataFrame:
-    rank = F.struct("timestamp", mid_price().alias("mid_price"), "bid_price", "ask_price")
-    return (
-        timed(quotes)
-        .groupBy("security_id")
-        .agg(F.max(rank).alias("newest"))
-        .select("security_id", "newest.*")
-        .select("security_id", "timestamp", "bid_price", "ask_price", "mid_price")
-    )
+    return last_quotes(quotes).withColumn("mid_price", mid_price())
 
 
 def start_latest_quote(
@@ -125,7 +118,7 @@ def start_trailing_vwap(
             F.sum("volume").alias("total_volume"),
             vwap().alias("vwap_price"),
         )
-        .withColumn("window_start", from_epoch_second(F.unix_seconds("window.start")))
+        .withColumn("window_start", from_event_time("window.start"))
         .drop("window")
     )
     return progress.start(windows, revisions.append, mode="update")

@@ -37,6 +37,12 @@ def duckdb_over(folder: Path | str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, with the details of its scans."""
+    helpers = result.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows of a result as plain tuples."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))

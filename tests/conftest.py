@@ -3,7 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from fillscope.operators.lookup import BROADCAST_LIMIT_SETTING
 from fillscope.session import build_session
+from fillscope.sources.dataset import Dataset
+from fillscope.sources.files import Folder
+from fillscope.sources.tables import BatchTable
+from tests.samples import AwkwardTables, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +34,47 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).build())
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_folder) -> Dataset:
+    return Dataset(spark, awkward_folder)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make every join behave as if both its sides were large."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "-1"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    yield
+    for name in limits:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Arrange for the next write to a table to stop after its data but before its commit."""
+
+    def arrange(table: BatchTable) -> None:
+        create = Folder.create
+
+        def create_or_stop(folder: Folder, name: str, text: str = "") -> None:
+            if folder.path == table.path and name.startswith("_commits"):
+                monkeypatch.setattr(Folder, "create", create)
+                raise InterruptedError("stopped for the test")
+            create(folder, name, text)
+
+        monkeypatch.setattr(Folder, "create", create_or_stop)
+
+    return arrange
