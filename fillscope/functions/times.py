@@ -5,7 +5,8 @@ Quotes and orders are stamped on one wall clock without a time zone. Spark's usu
 moves them around daylight-saving changes. Nothing here depends on the session's zone.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def date_of(time: ColumnLike) -> Column:
     return as_column(time).cast("date")
 
 
+def falls_on(time: ColumnLike, days: Iterable[date]) -> Column:
+    """True where a time or date lies on one of ``days``."""
+    return F.unix_date(date_of(time)).isin([(day - _EPOCH.date()).days for day in days])
+
+
 def epoch_second(time: ColumnLike) -> Column:
     """``time`` cut down to a whole second, counted from 1970."""
     # The cast cuts toward zero. Counting from year 1 makes that a floor for times before 1970 too.

@@ -79,9 +79,10 @@ def backfill_quote_store(
 
 
 def _chunks(history: DataFrame, chunk_days: int) -> Iterator[tuple[str, Column]]:
-    """The label and the filter of each chunk with rows. Rows without a time form one of their own."""
+    """The label and the filter of each chunk with rows. Untimed rows form one of their own."""
     stamp, day = F.col("timestamp"), date_of("timestamp")
-    for first_day in days_of(history, day - F.pmod(F.unix_date(day), chunk_days)):
+    day_in_chunk = F.datediff(day, date_of(timestamp_literal(datetime.min))) % chunk_days
+    for first_day in days_of(history, day - day_in_chunk):
         if first_day is None:
             yield "untimed", stamp.isNull()
         else:

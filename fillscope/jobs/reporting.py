@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillscope.defaults import HORIZON_SECONDS, PERCENT, TOLERANCE_SECONDS
 from fillscope.functions.prices import notional, shortfall
-from fillscope.functions.times import date_of, timestamp_literal
+from fillscope.functions.times import date_of, falls_on, timestamp_literal
 from fillscope.operators.asof import asof_join
 from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.plans import reports
@@ -62,12 +62,11 @@ def daily_shortfall_run(
     that the report already has are skipped instead. Days are computed and committed
     ``days_per_batch`` at a time: more share one pass over the quotes, fewer lose less to a stop.
     """
-    fill_day = date_of("fulfill_time")
-    filled = set(days_of(_filled_between(orders, first_day, last_day), fill_day))
+    filled = set(days_of(_filled_between(orders, first_day, last_day), date_of("fulfill_time")))
     written = {day for day in report.replaced_days() if first_day <= day <= last_day}
     due = sorted(filled - written if resume else filled | written)
     for days in batched(due, days_per_batch):
-        fills = _filled_between(orders, days[0], days[-1]).where(fill_day.isin(*days))
+        fills = _filled_between(orders, days[0], days[-1]).where(falls_on("fulfill_time", days))
         report.replace_days(reports.daily_shortfall_metrics(quotes, fills), days)
     if not report.exists():
         report.append(reports.daily_shortfall_metrics(quotes.limit(0), orders.limit(0)))
@@ -126,7 +125,7 @@ def restate_arrival_report(report: DailyTable, late_quotes: DataFrame) -> DataFr
     )
     new_shortfall = shortfall("execution_price", "new.mid_price")
     if days := days_of(compared.where(F.col("new") != F.col("old"))):
-        restated = compared.where(F.col("trade_date").isin(days)).withColumns(
+        restated = compared.where(falls_on("trade_date", days)).withColumns(
             {
                 "quote_time": F.col("new.timestamp"),
                 "pre_trade_price": F.col("new.mid_price"),

@@ -41,7 +41,7 @@ def new_quotes(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def merge_quote_feed(store: QuoteStore, feed: DataFrame) -> DataFrame:
-    """Add to the store, once, each quote of the feed that it lacks, and account for it per security.
+    """Add to the store, once, each quote of the feed that it lacks, and count rows per security.
 
     Stored rows stay as they are. Merging the same feed again inserts nothing.
     """

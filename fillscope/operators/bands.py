@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import ColumnLike
-from fillscope.functions.times import clock_floor, epoch_second
+from fillscope.functions.times import clock_floor, epoch_second, from_epoch_second
 from fillscope.operators.asof import asof_join
 from fillscope.operators.slices import BY_SECURITY
 
+CELL = "cell"
+
 
 @dataclass(frozen=True)
 class Band:
@@ -36,25 +38,48 @@ class Band:
         """How many seconds the band holds."""
         return self.last - self.first + 1
 
-    def reach(self) -> Column:
-        """A struct of the band's ``first`` and ``last`` epoch second for each row."""
+    def start(self) -> Column:
+        """The first instant of each row's band."""
+        return from_epoch_second(epoch_second(self.anchor) + self.first)
+
+    def end(self) -> Column:
+        """The first instant after each row's band."""
+        return from_epoch_second(epoch_second(self.anchor) + (self.last + 1))
+
+    def cells(self, seconds: int) -> Column:
+        """An array of the cells that the band touches, when the clock is cut every ``seconds``.
+
+        A cell's number times ``seconds`` is the epoch second at which it starts.
+        """
         second = epoch_second(self.anchor)
-        return F.struct((second + self.first).alias("first"), (second + self.last).alias("last"))
+        return F.sequence(*(F.floor((second + end) / seconds) for end in (self.first, self.last)))
+
+
+def spread_over_cells(rows: DataFrame, bands: Sequence[Band], seconds: int) -> DataFrame:
+    """Repeat each row for every cell that one of its bands touches, with the start in ``cell``."""
+    numbers = F.explode(F.concat(*(F.coalesce(band.cells(seconds), F.array()) for band in bands)))
+    return rows.withColumn(CELL, numbers).withColumn(CELL, from_epoch_second(F.col(CELL) * seconds))
+
+
+def in_cells(quotes: DataFrame, seconds: int) -> DataFrame:
+    """Add to each timed quote the start of its ``cell``."""
+    return quotes.withColumn(CELL, clock_floor("timestamp", seconds))
 
 
 def band_join(
     rows: DataFrame, quotes: DataFrame, band: Band, keys: Sequence[str] = BY_SECURITY
 ) -> DataFrame:
-    """Pair each row with the quotes in its band. The two sides may share no column but ``keys``."""
-    first, last, second = F.col("_reach.first"), F.col("_reach.last"), F.col("_second")
-    cells = F.sequence(F.floor(first / band.width), F.floor(last / band.width))
-    left = rows.withColumn("_reach", band.reach()).withColumn("_cell", F.explode(cells))
-    right = quotes.withColumn("_second", epoch_second("timestamp"))
-    return (
-        left.join(right.withColumn("_cell", F.floor(second / band.width)), [*keys, "_cell"])
-        .where(second.between(first, last))
-        .drop("_reach", "_second", "_cell")
-    )
+    """Pair each row with the quotes in its band. The two sides may share no column but ``keys``.
+
+    Cells are as wide as the band, so a row is looked up in at most two of them.
+    """
+    bounded = rows.withColumns({"_start": band.start(), "_end": band.end()})
+    spread = spread_over_cells(bounded, [band], band.width)
+    pairs = spread.join(in_cells(quotes, band.width), [*keys, CELL])
+    if band.width > 1:
+        time = F.col("timestamp")
+        pairs = pairs.where((time >= F.col("_start")) & (time < F.col("_end")))
+    return pairs.drop("_start", "_end", CELL)
 
 
 def second_openings(quotes: DataFrame, keys: Sequence[str] = BY_SECURITY) -> DataFrame:

@@ -16,7 +16,7 @@ def chain_overlapping(intervals: DataFrame, start: str, end: str) -> DataFrame:
     ``intervals`` has one row per ``security_id`` and ``start``.
     """
     every_row = F.lit(True)
-    ordered = intervals.withColumn("timestamp", F.col(start))
+    ordered = sliced(intervals.withColumn("timestamp", F.col(start)))
     reached = accumulate(ordered, {"reach": highest(end)}, inclusive=False, keep=every_row)
     opens_chain = F.col("reach").isNull() | (F.col("reach") < F.col(start))
     chain_start = highest(F.when(opens_chain, F.col(start)))

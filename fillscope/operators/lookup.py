@@ -9,7 +9,7 @@ from fillscope.functions.columns import or_zero
 from fillscope.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.fillscope.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _SALTS = 16
 

@@ -4,11 +4,13 @@ Orders are few next to quotes, and most analyses look only a few seconds around
 derive that from a time condition, and would shuffle the whole quote history.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.times import epoch_second, from_epoch_second
-from fillscope.operators.bands import Band
+from fillscope.operators.bands import CELL, Band, in_cells, spread_over_cells
 
 # The bitmap has at most this many rows of one 64-bit word each, however many orders there are.
 _BITMAP_WORDS = 2**21
@@ -24,35 +26,37 @@ def quotes_near(quotes: DataFrame, rows: DataFrame, *bands: Band) -> DataFrame:
     seconds set bits of a hashed bitmap of bounded size, which is broadcast. If they are so many
     that most bits would be set, the bitmap is left out.
     """
-    cell_seconds = max(1, max(band.width for band in bands) // _CELLS_PER_BAND)
-    reaches = rows.select("security_id", F.inline(F.array(*(band.reach() for band in bands))))
-    first_cell, last_cell = (F.floor(F.col(end) / cell_seconds) for end in ("first", "last"))
-    earliest, latest, cell_count = reaches.agg(
-        F.min("first"), F.max("last"), F.sum(last_cell - first_cell + 1)
+    firsts = (epoch_second(F.min(band.anchor)) + band.first for band in bands)
+    lasts = (epoch_second(F.max(band.anchor)) + band.last for band in bands)
+    row_count, earliest, latest = rows.agg(
+        F.count("*"), F.array_min(F.array(*firsts)), F.array_max(F.array(*lasts))
     ).first()
     if earliest is None:
         return quotes.limit(0)
 
     start, end = (from_epoch_second(F.lit(second)) for second in (earliest, latest + 1))
     in_span = quotes.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-    if cell_count > _BITMAP_BITS // 2:
+    seconds = max(1, max(band.width for band in bands) // _CELLS_PER_BAND)
+    cells_per_row = sum(ceil((band.width - 1) / seconds) + 1 for band in bands)
+    if row_count * cells_per_row > _BITMAP_BITS // 2:
         return in_span
 
     bitmap = (
-        reaches.select("security_id", F.explode(F.sequence(first_cell, last_cell)).alias("cell"))
-        .select(*_word_and_bit(F.col("cell")))
+        spread_over_cells(rows, bands, seconds)
+        .select(*_word_and_bit())
         .groupBy("_word")
         .agg(F.bit_or("_bit").alias("_bits"))
     )
     return (
-        in_span.select("*", *_word_and_bit(F.floor(epoch_second("timestamp") / cell_seconds)))
+        in_cells(in_span, seconds)
+        .select("*", *_word_and_bit())
         .join(F.broadcast(bitmap), "_word")
         .where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0)
         .select(*quotes.columns)
     )
 
 
-def _word_and_bit(cell: Column) -> tuple[Column, Column]:
-    position = F.pmod(F.hash("security_id", cell), F.lit(_BITMAP_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
+def _word_and_bit() -> tuple[Column, Column]:
+    position = F.hash("security_id", CELL).bitwiseAND(_BITMAP_BITS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63))
     return F.shiftright(position, 6).alias("_word"), bit.alias("_bit")

@@ -1,46 +1,54 @@
-"""Sums and means of a time series over intervals of any length, without forming pairs."""
+"""Sums and means of a time series over intervals of any length, without forming pairs.
+
+An interval's sum is the growth of a running sum. In floating point, years of history or one absurd
+print would swamp that difference, so the running sums are exact decimals with twelve places. A term
+that does not fit, such as NaN, makes the intervals that hold it NaN and leaves all others alone.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions.columns import ColumnLike, as_column, or_zero
+from fillscope.functions.columns import ColumnLike, as_column, known, or_zero
 from fillscope.functions.times import just_before, micros_between
 from fillscope.operators.running import (
     IS_PROBE,
     Accumulator,
+    accumulate,
     accumulate_at,
     attach_answers,
+    last_seen,
+    total,
     with_probes,
 )
-from fillscope.operators.slices import BY_SECURITY, SLICE, Slices, sliced
+from fillscope.operators.slices import sliced
 
+_EXACT = "decimal(38, 12)"
+_LARGEST_TERM = 1e21
 
-def _sum_in_parts(earlier: Column, so_far: Column, whole: Column) -> Column:
-    """A running sum kept as its parts, for :func:`_sum_between`.
 
-    The parts are the sum of all earlier slices, of this slice so far and of this slice as a whole.
-    """
-    return F.struct(
-        F.col(SLICE),
-        or_zero(earlier).alias("earlier"),
-        or_zero(so_far).alias("so_far"),
-        or_zero(whole).alias("whole"),
-    )
+def _exact_total(name: str, value: ColumnLike) -> dict[str, Accumulator]:
+    fits = F.abs(value) < _LARGEST_TERM
+    term = F.when(fits, as_column(value).try_cast(_EXACT))
+    return {
+        name: Accumulator(term, F.sum, lambda earlier, own: _narrow(earlier) + _narrow(own)),
+        f"{name}_misfits": total((~fits).cast("int")),
+    }
 
 
-def _sum_between(start: Column, end: Column) -> Column:
-    """The growth of a running sum from one :func:`_sum_in_parts` to a later one.
+def _narrow(exact: Column) -> Column:
+    """Leave one digit free. Spark would otherwise give up a decimal place to add or subtract."""
+    return or_zero(exact).cast("decimal(37, 12)")
 
-    Subtracting two sums over years of history would lose most digits of a short interval. Taken
-    part by part, the history cancels exactly unless whole slices lie between the two.
-    """
-    rest_of_first = start["whole"] - start["so_far"]
-    slices_between = end["earlier"] - (start["earlier"] + start["whole"])
-    return F.when(start[SLICE] == end[SLICE], end["so_far"] - start["so_far"]).otherwise(
-        rest_of_first + slices_between + end["so_far"]
-    )
+
+def _growth(name: str) -> Column:
+    return F.col(f"_end.{name}") - F.col(f"_start.{name}")
+
+
+def _exact_growth(name: str) -> Column:
+    difference = _narrow(F.col(f"_end.{name}")) - _narrow(F.col(f"_start.{name}"))
+    return F.when(_growth(f"{name}_misfits") > 0, float("nan")).otherwise(difference.cast("double"))
 
 
 def range_sums(
@@ -48,24 +56,24 @@ def range_sums(
     series: DataFrame,
     start: ColumnLike,
     end: ColumnLike,
-    sums: Mapping[str, ColumnLike],
+    sums: Mapping[str, str],
 ) -> DataFrame:
     """Add to each row sums over its security's series from ``start`` through ``end``.
 
-    ``series`` has one row per ``security_id`` and ``timestamp``. ``sums`` names the new columns and
-    says what they add up. A null or reversed interval holds nothing, and gets zeros.
+    ``series`` has one row per ``security_id`` and ``timestamp``. ``sums`` maps the name of each new
+    column to the column that it adds up. A null or reversed interval holds nothing, and gets zeros.
     """
+    accumulators, growths, types = {}, {}, dict(series.dtypes)
+    for name, column in sums.items():
+        is_inexact = types[column] in ("float", "double")
+        accumulators |= _exact_total(name, column) if is_inexact else {name: total(column)}
+        growths[name] = _exact_growth(name) if is_inexact else _growth(name)
     start, end = as_column(start), as_column(end)
-    bounded = accumulate_at(
-        rows,
-        series,
-        {"_start": just_before(start), "_end": end},
-        {name: Accumulator(value, F.sum, _sum_in_parts) for name, value in sums.items()},
+    bounded = accumulate_at(rows, series, {"_start": just_before(start), "_end": end}, accumulators)
+    return bounded.select(
+        *rows.columns,
+        *(or_zero(F.when(start <= end, growth)).alias(name) for name, growth in growths.items()),
     )
-    between = {name: _sum_between(F.col(f"_start.{name}"), F.col(f"_end.{name}")) for name in sums}
-    return bounded.withColumns(
-        {name: or_zero(F.when(start <= end, value)) for name, value in between.items()}
-    ).drop("_start", "_end")
 
 
 def time_weighted_mean(
@@ -77,55 +85,19 @@ def time_weighted_mean(
     the next. Time before the first is left out, and the mean is null if no time remains.
     """
     moments = {"_start": start, "_end": end}
-    probes = _area_so_far(with_probes(series, rows, moments), value)
-    answer = F.struct("area", "first_change", "last_change", "held")
-    duration = micros_between(F.greatest(start, "_end.first_change"), end)
-    area = _sum_between(F.col("_start.area"), F.col("_end.area"))
-    mean = (
-        F.when(F.isnull("_end.held") | (duration <= 0), None)
-        .when(F.col("_end.last_change") <= F.col(start), F.col("_end.held"))
-        .otherwise(F.try_divide(area, duration))
-    )
-    return attach_answers(rows, probes, answer, moments).select(*rows.columns, mean.alias(name))
-
-
-def _area_so_far(points: DataFrame, value: str) -> DataFrame:
-    """Give each probe the ``area`` under the series before it, and the value ``held`` until then."""
-    slices = Slices(BY_SECURITY, ["is_change"])
-    step = micros_between(F.lag("timestamp").over(slices.inside), "timestamp")
-    change_time = F.when(F.col("is_change"), F.col("timestamp"))
-    scanned = (
-        sliced(points.withColumn("is_change", ~F.col(IS_PROBE)))
-        .withColumn("held", F.last(value, ignorenulls=True).over(slices.so_far))
-        .withColumn("first_change", F.min(change_time).over(slices.so_far))
-        .withColumn("last_change", F.max(change_time).over(slices.so_far))
-        .withColumn("step_area", F.lag("held").over(slices.inside) * step)
-        .withColumn("own_area", F.sum("step_area").over(slices.so_far))
+    steps = accumulate(
+        sliced(with_probes(series, rows, moments)),
+        {"since": last_seen("timestamp"), "held": last_seen(value)},
+        then_by=[IS_PROBE],
+        inclusive=False,
     )
-
-    def area_in_slice(on_entry: Column) -> Column:
-        """The value that a slice is entered with holds until the slice's own first change."""
-        wait = micros_between(SLICE, F.coalesce("first_change", "timestamp"))
-        return or_zero(on_entry * wait) + or_zero("own_area")
-
-    on_entry = F.last("held", ignorenulls=True).over(slices.earlier)
-    until_next_slice = micros_between("timestamp", F.lead(SLICE).over(slices.across))
-    whole = area_in_slice(on_entry) + or_zero(F.coalesce("held", on_entry) * until_next_slice)
-    probes = slices.inherit(
-        scanned,
+    micros = F.when(known("held"), micros_between("since", "timestamp"))
+    probes = accumulate(
+        steps.withColumn("step", micros),
+        {"micros": total("step"), **_exact_total("area", F.col("held") * F.col("step"))},
+        then_by=[IS_PROBE],
         keep=F.col(IS_PROBE),
-        on_entry=on_entry,
-        whole=whole,
-        earlier=F.sum(whole).over(slices.earlier),
-        first_change=F.min("first_change").over(slices.earlier),
-        last_change=F.max("last_change").over(slices.earlier),
-    )
-    so_far = area_in_slice(F.col("inherited.on_entry"))
-    return probes.withColumns(
-        {
-            "area": _sum_in_parts(F.col("inherited.earlier"), so_far, F.col("inherited.whole")),
-            "first_change": F.least("inherited.first_change", "first_change"),
-            "last_change": F.greatest("inherited.last_change", "last_change"),
-            "held": F.coalesce("held", "inherited.on_entry"),
-        }
     )
+    mean = F.when(_growth("micros") > 0, F.try_divide(_exact_growth("area"), _growth("micros")))
+    bounded = attach_answers(rows, probes, F.struct("micros", "area", "area_misfits"), moments)
+    return bounded.select(*rows.columns, mean.alias(name))

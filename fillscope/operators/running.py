@@ -1,13 +1,14 @@
 """Running aggregates over a time series, and their values at the moments other rows ask for."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import ColumnLike, as_column, known, or_zero
-from fillscope.operators.slices import BY_SECURITY, INHERITED, Slices, sliced
+from fillscope.operators.slices import BY_SECURITY, INHERITED, SLICE, Slices, sliced
 
 IS_PROBE = "is_probe"
 
@@ -21,37 +22,33 @@ class Accumulator:
     Attributes:
         value: What each row contributes. Nulls contribute nothing.
         fold: The window function that combines contributions.
-        merge: Makes a row's result from three folds: that of all earlier slices, that of its own
-            slice so far and that of its own slice as a whole.
+        merge: Combines the fold of all earlier slices with that of the row's own slice so far.
     """
 
     value: ColumnLike
     fold: Callable[[ColumnLike], Column]
-    merge: Callable[[Column, Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
 
 
 def total(value: ColumnLike) -> Accumulator:
     """The sum so far, zero before the first contribution."""
-    return Accumulator(value, F.sum, lambda earlier, so_far, _: or_zero(earlier) + or_zero(so_far))
+    return Accumulator(value, F.sum, lambda earlier, own: or_zero(earlier) + or_zero(own))
 
 
 def lowest(value: ColumnLike) -> Accumulator:
     """The minimum so far."""
-    return Accumulator(value, F.min, lambda earlier, so_far, _: F.least(earlier, so_far))
+    return Accumulator(value, F.min, F.least)
 
 
 def highest(value: ColumnLike) -> Accumulator:
     """The maximum so far."""
-    return Accumulator(value, F.max, lambda earlier, so_far, _: F.greatest(earlier, so_far))
+    return Accumulator(value, F.max, F.greatest)
 
 
 def last_seen(value: ColumnLike) -> Accumulator:
     """The most recent contribution in the direction of the scan."""
-    return Accumulator(
-        value,
-        lambda column: F.last(column, ignorenulls=True),
-        lambda earlier, so_far, _: F.coalesce(so_far, earlier),
-    )
+    latest = partial(F.last, ignorenulls=True)
+    return Accumulator(value, latest, lambda earlier, own: F.coalesce(own, earlier))
 
 
 def accumulate(
@@ -68,6 +65,7 @@ def accumulate(
 
     Args:
         series: Rows with non-null ``keys``, in a total order by ``timestamp`` and ``then_by``.
+            Rows that come ``sliced`` keep their slice, which spares a second pass its shuffle.
         accumulators: The new columns by name.
         keys: The columns that tell one series from another.
         then_by: Tie-breakers among rows of one timestamp, always ascending.
@@ -76,22 +74,21 @@ def accumulate(
         keep: Return only these rows. The others still contribute.
     """
     slices = Slices(keys, then_by, backward)
-    frame = slices.so_far if inclusive else slices.inside.rowsBetween(Window.unboundedPreceding, -1)
-    scanned, legacy, results = {}, {}, {}
+    before = slices.inside.rowsBetween(Window.unboundedPreceding, -1)
+    scanned, handed_on, results = {}, {}, {}
     for name, accumulator in accumulators.items():
-        so_far, through = f"_{name}_so_far", f"_{name}_through"
+        through = f"_{name}_through"
+        own = through if inclusive else f"_{name}_before"
         scanned[through] = accumulator.fold(accumulator.value).over(slices.so_far)
         if not inclusive:
-            scanned[so_far] = accumulator.fold(accumulator.value).over(frame)
-        legacy[f"{name}_earlier"] = accumulator.fold(through).over(slices.earlier)
-        legacy[f"{name}_whole"] = F.col(through)
-        results[name] = accumulator.merge(
-            F.col(f"{INHERITED}.{name}_earlier"),
-            F.col(through if inclusive else so_far),
-            F.col(f"{INHERITED}.{name}_whole"),
-        )
-    rows = slices.inherit(sliced(series).withColumns(scanned), keep, **legacy)
-    return rows.withColumns(results).select(*dict.fromkeys([*series.columns, *accumulators]))
+            scanned[own] = accumulator.fold(accumulator.value).over(before)
+        handed_on[name] = accumulator.fold(through).over(slices.earlier)
+        results[name] = accumulator.merge(F.col(f"{INHERITED}.{name}"), F.col(own))
+    rows = series if SLICE in series.columns else sliced(series)
+    return slices.inherit(rows.withColumns(scanned), handed_on, keep).select(
+        *(name for name in series.columns if name not in results),
+        *(result.alias(name) for name, result in results.items()),
+    )
 
 
 def with_probes(
@@ -149,7 +146,7 @@ def accumulate_at(
     """
     is_probe = F.col(IS_PROBE)
     from_series = {
-        name: Accumulator(F.when(~is_probe, as_column(each.value)), each.fold, each.merge)
+        name: replace(each, value=F.when(~is_probe, as_column(each.value)))
         for name, each in accumulators.items()
     }
     probes = accumulate(

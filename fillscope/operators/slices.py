@@ -10,11 +10,12 @@ can hold a third of all quotes. Here a series is cut into five-minute slices ins
 Callers reduce their input to one row per instant first, so copies of a row cannot swell a slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillscope.functions.columns import known
 from fillscope.functions.times import clock_floor
 
 BY_SECURITY = ("security_id",)
@@ -25,6 +26,7 @@ SLICE = "slice_start"
 INHERITED = "inherited"
 
 _CLOSES = "_closes_slice"
+_STAYS_IN = "_stays_in_slice"
 
 
 class Slices:
@@ -42,30 +44,33 @@ class Slices:
         self._slice_keys = [*keys, SLICE]
         self.inside = Window.partitionBy(*keys, SLICE).orderBy(direction("timestamp"), *then_by)
         self.so_far = self.inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        # Only the last rows gather by series. Any other row stays with its own slice.
-        own_slice = F.when(~F.col(_CLOSES), F.col(SLICE))
-        self.across = Window.partitionBy(*keys, own_slice).orderBy(direction(SLICE))
+        self.across = Window.partitionBy(*keys, _STAYS_IN).orderBy(direction(SLICE))
         self.earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
 
-    def inherit(self, rows: DataFrame, keep: Column | None = None, **values: Column) -> DataFrame:
+    def inherit(
+        self, rows: DataFrame, values: Mapping[str, Column], keep: Column | None = None
+    ) -> DataFrame:
         """Give each row the struct ``inherited``: ``values`` as evaluated on its slice's last row.
 
         ``values`` reach other slices through the windows ``across`` and ``earlier``. With ``keep``,
         the rows that fail it are dropped right after the scan and the few others travel along with
         the last rows. Without it, all rows stay where they are and the values are joined to them.
         """
+        rows = rows.where(known(*self._slice_keys))
         marked = rows.withColumn(_CLOSES, F.lead("timestamp").over(self.inside).isNull())
-        legacy = F.struct(*(value.alias(name) for name, value in values.items()))
+        # Only the last rows gather by series. Any other row stays with its own slice.
+        marked = marked.withColumn(_STAYS_IN, F.when(~F.col(_CLOSES), F.col(SLICE)))
+        handed_on = F.struct(*(value.alias(name) for name, value in values.items()))
         if keep is None:
-            legacies = marked.where(_CLOSES).select(*self._slice_keys, legacy.alias(INHERITED))
-            return rows.join(legacies, self._slice_keys)
+            per_slice = marked.where(_CLOSES).select(*self._slice_keys, handed_on.alias(INHERITED))
+            return rows.join(per_slice, self._slice_keys)
         last_row_first = Window.partitionBy(*self._slice_keys).orderBy(F.desc(_CLOSES))
         return (
             marked.where(keep | F.col(_CLOSES))
-            .withColumn(INHERITED, legacy)
+            .withColumn(INHERITED, handed_on)
             .withColumn(INHERITED, F.first(INHERITED).over(last_row_first))
             .where(keep)
-            .drop(_CLOSES)
+            .drop(_CLOSES, _STAYS_IN)
         )
 
 

@@ -4,14 +4,15 @@ The search has two levels. The totals of a day's slices, of which there are at m
 which slice the volume is reached. A scan of that slice then finds the instant.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import known, or_zero, positive
 from fillscope.functions.times import date_of
-from fillscope.operators.running import IS_PROBE, with_probes
 from fillscope.operators.slices import BY_SECURITY, BY_SECURITY_DAY, SLICE, Slices, sliced
 
+_SUMS = ("volume", "notional")
+
 
 def volume_reached(rows: DataFrame, series: DataFrame, start: str, volume: str) -> DataFrame:
     """Add ``reached_at``, when the volume traded since ``start`` first reaches ``volume``.
@@ -22,60 +23,54 @@ def volume_reached(rows: DataFrame, series: DataFrame, start: str, volume: str)
     """
     question = ["security_id", start, volume]
     questions = rows.select(*question).where(known(*question) & positive(volume)).distinct()
-    starts = _days_ahead(series, questions, start)
-    targets = _targets(questions.join(starts, ["security_id", start]), start, volume)
+    targets = _targets(_with_slices_ahead(questions, series, start), question, volume)
     answers = _search_slices(series, targets).select(*question, "reached_at", "average_price")
     return rows.join(answers, question, "left")
 
 
-def _days_ahead(series: DataFrame, questions: DataFrame, start: str) -> DataFrame:
-    """For each start: what its slice had traded by then, and the totals of the slices ahead."""
-    points = with_probes(series, questions, {start: start}).withColumns(
-        {"trade_date": date_of("timestamp"), "is_trade": ~F.col(IS_PROBE)}
+def _with_slices_ahead(questions: DataFrame, series: DataFrame, start: str) -> DataFrame:
+    """Add what the start's slice had ``missed``, and the totals from that slice ``ahead``."""
+    is_question = ~F.col("is_trade")
+    points = series.withColumn("is_trade", F.lit(True)).unionByName(
+        questions.withColumns({"timestamp": F.col(start), "is_trade": F.lit(False)}),
+        allowMissingColumns=True,
     )
     slices = Slices(BY_SECURITY_DAY, ["is_trade"])
-    scanned = sliced(points).withColumns(
-        {name: or_zero(F.sum(name).over(slices.so_far)) for name in ("volume", "notional")}
+    scanned = (
+        sliced(points.withColumn("trade_date", date_of("timestamp")))
+        .withColumns({name: or_zero(F.sum(name).over(slices.so_far)) for name in _SUMS})
+        .withColumn("has_question", F.bool_or(is_question).over(slices.so_far))
     )
     rest_of_day = slices.across.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    ahead = F.collect_list(F.struct(SLICE, "volume", "notional")).over(rest_of_day)
-    return slices.inherit(scanned, keep=F.col(IS_PROBE), ahead=ahead).select(
-        "security_id",
-        F.col("timestamp").alias(start),
-        F.col("volume").alias("volume_missed"),
-        F.col("notional").alias("notional_missed"),
-        "inherited.ahead",
+    ahead = F.when(F.col("has_question"), F.collect_list(F.struct(SLICE, *_SUMS)).over(rest_of_day))
+    return slices.inherit(scanned, {"ahead": ahead}, keep=is_question).select(
+        *questions.columns, F.struct(*_SUMS).alias("missed"), "inherited.ahead"
     )
 
 
-def _targets(starts: DataFrame, start: str, volume: str) -> DataFrame:
-    """Walk the slices ahead to the one that completes the volume, and say how far into it to go."""
-    needed = F.col(volume)
-    passed = F.aggregate(
-        "ahead",
-        F.struct(
-            F.lit(None).cast("timestamp_ntz").alias(SLICE),
-            (-F.col("volume_missed")).alias("volume"),
-            (-F.col("notional_missed")).alias("notional"),
-        ),
-        lambda done, entered: (
-            F.when(done[SLICE].isNotNull(), done)
-            .when(needed - done.volume <= entered.volume, done.withField(SLICE, entered[SLICE]))
-            .otherwise(
-                done.withField("volume", done.volume + entered.volume).withField(
-                    "notional", done.notional + entered.notional
-                )
-            )
-        ),
-    )
-    return starts.select("security_id", start, volume, F.inline(F.array(passed))).select(
-        "security_id",
-        start,
-        volume,
-        SLICE,
-        (needed - F.col("volume")).alias("depth"),
-        F.col("volume").alias("volume_passed"),
-        F.col("notional").alias("notional_passed"),
+def _targets(starts: DataFrame, question: list[str], volume: str) -> DataFrame:
+    """Walk the slices ahead to the one that completes the volume.
+
+    ``passed`` is what was traded from the start until that slice began, so it is negative for the
+    start's own slice. ``depth`` is the volume that the slice then has to trade.
+    """
+
+    def walk(passed: Column, entered: Column) -> Column:
+        grown = ((passed[name] + entered[name]).alias(name) for name in _SUMS)
+        completes = F.col(volume) - passed["volume"] <= entered["volume"]
+        return (
+            F.when(passed[SLICE].isNotNull(), passed)
+            .when(completes, passed.withField(SLICE, entered[SLICE]))
+            .otherwise(F.struct(passed[SLICE].alias(SLICE), *grown))
+        )
+
+    no_slice_yet = F.lit(None).cast("timestamp_ntz").alias(SLICE)
+    at_start = F.struct(no_slice_yet, *((-F.col("missed")[name]).alias(name) for name in _SUMS))
+    return starts.withColumn("passed", F.aggregate("ahead", at_start, walk)).select(
+        *question,
+        "passed",
+        f"passed.{SLICE}",
+        (F.col(volume) - F.col("passed.volume")).alias("depth"),
     )
 
 
@@ -83,9 +78,7 @@ def _search_slices(series: DataFrame, targets: DataFrame) -> DataFrame:
     """Give each target the first instant at which its slice's running volume reaches its depth."""
     is_target = F.isnotnull("depth")
     so_far = Slices(BY_SECURITY).so_far
-    running = F.struct(
-        "timestamp", *(F.sum(name).over(so_far).alias(name) for name in ("volume", "notional"))
-    )
+    running = F.struct("timestamp", *(F.sum(name).over(so_far).alias(name) for name in _SUMS))
     deepest_first = (
         Window.partitionBy("security_id", SLICE)
         .orderBy(F.coalesce("depth", "running.volume").desc(), is_target, F.desc("timestamp"))
@@ -98,19 +91,13 @@ def _search_slices(series: DataFrame, targets: DataFrame) -> DataFrame:
         F.last(instant, ignorenulls=True).over(deepest_first),
         F.first(instant, ignorenulls=True).over(whole_slice),
     )
+    volume, notional = (F.col("passed")[name] + F.col("found")[name] for name in _SUMS)
     return (
         sliced(series)
         .unionByName(targets.where(known(SLICE)), allowMissingColumns=True)
         .withColumn("running", running)
         .withColumn("found", found)
         .where(is_target)
-        .withColumns(
-            {
-                "reached_at": F.col("found.timestamp"),
-                "average_price": F.try_divide(
-                    F.col("notional_passed") + F.col("found.notional"),
-                    F.col("volume_passed") + F.col("found.volume"),
-                ),
-            }
-        )
+        .withColumn("reached_at", F.col("found.timestamp"))
+        .withColumn("average_price", F.try_divide(notional, volume))
     )

@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 from fillscope.defaults import PERCENT, TOLERANCE_SECONDS
 from fillscope.functions.columns import ColumnLike, known
 from fillscope.functions.prices import mid_price, shortfall
-from fillscope.functions.times import epoch_second, time_diff
+from fillscope.functions.times import time_diff
 from fillscope.operators.asof import asof_join
-from fillscope.operators.bands import Band, band_join, closest_second_join
+from fillscope.operators.bands import (
+    CELL,
+    Band,
+    band_join,
+    closest_second_join,
+    in_cells,
+    spread_over_cells,
+)
 from fillscope.operators.pruning import quotes_near
 from fillscope.plans.conditions import allowed_quotes, condition_anti_join
 from fillscope.plans.series import INSTANT, mid_series, touch_series
+from fillscope.scratch import checkpoint
 
 _FILL = ["security_id", "fulfill_time"]
 _BY_VENUE = ("security_id", "venue")
@@ -157,15 +165,10 @@ def _venue_mids(
 ) -> DataFrame:
     """Each exchange's own mids, only for the seconds in which one of its fills could use them."""
     band = before_fill(tolerance)
-    reach = band.reach()
-    seconds = F.explode(F.sequence(reach["first"], reach["last"])).alias("second")
-    wanted = orders.select("security_id", "mic_exchange", seconds).distinct()
-    nearby = (
-        quotes_near(quotes, orders, band)
-        .withColumn("second", epoch_second("timestamp"))
-        .join(wanted, ["security_id", "second"])
-    )
-    return _with_venue(condition_anti_join(nearby, rules)).select(
+    wanted = spread_over_cells(orders, [band], 1).select("security_id", "mic_exchange", CELL)
+    nearby = in_cells(quotes_near(quotes, orders, band), 1)
+    tagged = nearby.join(wanted.distinct(), ["security_id", CELL])
+    return _with_venue(condition_anti_join(tagged, rules)).select(
         *_BY_VENUE, "timestamp", mid_price().alias("mid_price")
     )
 
@@ -177,7 +180,7 @@ def own_exchange_closest_mids(
 
     An order's result then does not depend on any other order, which live matching needs.
     """
-    mids = _venue_mids(quotes, orders, rules, tolerance)
+    mids = checkpoint(_venue_mids(quotes, orders, rules, tolerance))
     matches = closest_second_join(_with_venue(orders), mids, "fulfill_time", tolerance, _BY_VENUE)
     return matches.select("security_id", "mic_exchange", "fulfill_time", "timestamp", "mid_price")
 

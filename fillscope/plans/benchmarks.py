@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions.columns import or_zero, positive
+from fillscope.functions.columns import positive
 from fillscope.functions.prices import implied_side, notional, shortfall
 from fillscope.operators.asof import asof_join, daily_lookup
 from fillscope.operators.intervals import chain_overlapping

@@ -1,6 +1,6 @@
 """Descriptions of the market itself, the backdrop against which executions are judged."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillscope.defaults import PERCENT
@@ -18,7 +18,7 @@ from fillscope.operators.slices import BY_SECURITY_DAY, SLICE, SLICE_SECONDS, Sl
 from fillscope.plans.series import INSTANT, dated, mid_series, trades, two_sided
 
 
-def _through_the_day(order: str) -> Window:
+def _through_the_day(order: str) -> WindowSpec:
     """For rows that were already reduced to one per minute or slice, so that a day is short."""
     return Window.partitionBy(*BY_SECURITY_DAY).orderBy(order)
 
@@ -80,7 +80,7 @@ def mid_price_grid(quotes: DataFrame, step_seconds: int = 300) -> DataFrame:
 
 
 def time_weighted_spread(quotes: DataFrame) -> DataFrame:
-    """Each security's daily quoted spread, weighting each instant's tightest by how long it stood."""
+    """Each security's daily spread, weighting each instant's tightest by how long it stood."""
     instants = two_sided(quotes).groupBy(*INSTANT).agg(F.min(spread_pct()).alias("spread"))
     next_instant = F.lead("timestamp").over(Slices(BY_SECURITY_DAY).inside)
     slices = (
@@ -255,6 +255,6 @@ def smoothed_mid_price(quotes: DataFrame, half_life: float = 30) -> DataFrame:
         lambda trail, each: trail + or_zero(each.trail * decay(each.time, "first_time")),
     )
     smoothed = mid + F.col("trail") + decayed * F.col("inherited.entry_trail")
-    return slices.inherit(scanned, entry_trail=entry_trail).select(
+    return slices.inherit(scanned, {"entry_trail": entry_trail}).select(
         *INSTANT, "mid_price", smoothed.alias("smoothed_mid")
     )

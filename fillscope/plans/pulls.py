@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from fillscope.defaults import LOOKBACK_SECONDS
 from fillscope.functions.columns import or_zero
 from fillscope.functions.times import MICROSECOND, just_before, seconds_between, shifted
+from fillscope.operators.bands import Band
 from fillscope.operators.intervals import least_covering
+from fillscope.operators.pruning import quotes_near
 from fillscope.operators.ranges import range_sums
 from fillscope.operators.running import accumulate, accumulate_at, highest, total
 from fillscope.plans.series import count_series
@@ -50,7 +52,8 @@ def pull_overlap_audit(
         "covered": F.greatest(covered_until, before_window),
         "through": F.col("pulled_at"),
     }
-    counted = accumulate_at(linked, count_series(quotes), moments, {"rows": total("quote_count")})
+    nearby = quotes_near(quotes, pulls.where(_is_complete()), Band("pulled_at", -lookback, 0))
+    counted = accumulate_at(linked, count_series(nearby), moments, {"rows": total("quote_count")})
 
     def fetched_until(moment: str) -> Column:
         return or_zero(F.when(_is_complete(), F.col(f"{moment}.rows") - F.col("before.rows")))
@@ -91,5 +94,6 @@ def missed_quotes(
     """
     # Complete pulls sort first, so the least covering pull has failed only if all of them have.
     outcome = F.struct((~_is_complete()).alias("failed"), "pull_id")
-    covered = least_covering(quotes, pulls, "pulled_at", lookback, outcome, "pull")
+    nearby = quotes_near(quotes, pulls.where(~_is_complete()), Band("pulled_at", -lookback, 0))
+    covered = least_covering(nearby, pulls, "pulled_at", lookback, outcome, "pull")
     return covered.where("pull.failed").select("pull.pull_id", *quotes.columns)

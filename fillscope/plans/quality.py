@@ -1,6 +1,6 @@
 """Finding the faults in quotes, orders and the live feed that would distort a cost report."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillscope.defaults import LOOKBACK_SECONDS
@@ -13,6 +13,7 @@ from fillscope.operators.running import accumulate, lowest
 from fillscope.operators.slices import BY_SECURITY_DAY, Slices, sliced
 from fillscope.plans.series import INSTANT, dated, timed, trades
 from fillscope.schemas import ORDERS
+from fillscope.scratch import checkpoint
 
 VALID = "valid"
 
@@ -68,42 +69,37 @@ def bad_tick_detection(
     order = ["timestamp", "trade_price", "volume", "copy_no"]
     inside = Slices(BY_SECURITY_DAY, order[1:]).inside
     whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.row_number().over(inside)
-    from_edge = F.col("from_edge")
-
-    def neighbours(window: Window) -> Column:
-        offsets = [offset for offset in range(-reach, reach + 1) if offset]
-        return F.array(*(F.lag("trade_price", offset).over(window) for offset in offsets))
-
+    place, from_edge = F.row_number().over(inside), F.col("from_edge")
     placed = sliced(dated(prints)).withColumn(
         "from_edge", F.least(place - 1, F.count("*").over(whole_slice) - place)
     )
-    interior = placed.withColumn("around", neighbours(inside)).where(from_edge >= reach)
+    offsets = {f"neighbour_{n}": n - reach for n in range(2 * reach + 1) if n != reach}
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead("trade_price", n).over(window) for name, n in offsets.items()}
+
+    interior = placed.withColumns(neighbours(inside)).where(from_edge >= reach)
     edges = (
         placed.where(from_edge < 2 * reach)
-        .withColumn("around", neighbours(Window.partitionBy(*BY_SECURITY_DAY).orderBy(*order)))
+        .withColumns(neighbours(Window.partitionBy(*BY_SECURITY_DAY).orderBy(*order)))
         .where(from_edge < reach)
     )
-    median = F.col("neighbour_median")
-    return (
-        _with_neighbour_median(interior.unionByName(edges), 2 * reach)
-        .where(F.col("neighbour_count") >= min_neighbours)
-        .where(100 * F.abs(F.col("trade_price") - median) > threshold_pct * median)
-        .select(*trade, median)
-    )
 
+    def is_far_from(price: Column) -> Column:
+        return 100 * F.abs(F.col("trade_price") - price) > threshold_pct * price
 
-def _with_neighbour_median(prints: DataFrame, slots: int) -> DataFrame:
-    """Add the count and the median of the non-null prices in the array ``around``."""
-    around, count = F.col("around"), F.col("neighbour_count")
-    upper, lower = (F.get(around, F.floor(place / 2).cast("int")) for place in (count - 1, count))
-    # Exploding a single element makes Spark sort once, and not again for each use of the result.
-    descending = F.explode(F.array(F.sort_array(around, asc=False)))
-    return (
-        prints.withColumn("around", descending)
-        .withColumn("neighbour_count", sum(known(around[at]).cast("int") for at in range(slots)))
-        .withColumn("neighbour_median", (lower + upper) / 2)
+    # The median lies between the extremes, so only the few trades far from one need it worked out.
+    suspects = interior.unionByName(edges).where(
+        is_far_from(F.least(*offsets)) | is_far_from(F.greatest(*offsets))
+    )
+    count = F.size("around")
+    lower, upper = (F.get("around", F.shiftright(each, 1)) for each in (count - 1, count))
+    medians = checkpoint(
+        suspects.withColumn("around", F.sort_array(F.array_compact(F.array(*offsets))))
+        .withColumn("neighbour_median", F.when(count >= min_neighbours, (lower + upper) / 2))
+        .select(*trade, "neighbour_median")
     )
+    return medians.where(is_far_from(F.col("neighbour_median")))
 
 
 def crossed_market_spells(quotes: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The volume-weighted average price (VWAP) over the span of time that a set of orders covers."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillscope.functions.columns import known
 from fillscope.functions.prices import notional, vwap
 from fillscope.functions.times import MICROSECOND, date_of, shifted
 from fillscope.operators.lookup import lookup_join
@@ -56,47 +57,35 @@ def daily_horizon_vwap(quotes: DataFrame, orders: DataFrame) -> DataFrame:
     Horizons of different days can overlap. So time is cut into pieces at every midnight and at
     every end of a horizon. One pass adds each quote to its piece, and pieces add up to horizons.
     """
-    horizons = (
-        dated(orders, "fulfill_time")
+    horizons = checkpoint(
+        dated(orders.where(known("fulfill_time")), "fulfill_time")
         .groupBy("trade_date")
         .agg(*_horizon_bounds())
-        .where(F.col("trade_date").isNotNull() & (F.col("horizon_start") <= F.col("horizon_end")))
     )
-    membership = checkpoint(_pieces_of(horizons))
-    pieces = membership.select("day", "piece_start", "piece_end").distinct()
+    ends = F.array("horizon_start", shifted("horizon_end", MICROSECOND))
+    cuts_by_day = (
+        horizons.select(F.explode(ends).alias("cut"))
+        .groupBy(date_of("cut").alias("day"))
+        .agg(F.collect_set("cut").alias("cuts"))
+    )
     time = F.col("timestamp")
-    piece_sums = (
-        lookup_join(timed(quotes).withColumn("day", date_of(time)), pieces, ["day"])
-        .where((time >= F.col("piece_start")) & (time < F.col("piece_end")))
-        .groupBy("security_id", "piece_start")
-        .agg(F.sum(notional()).alias("notional"), F.sum("volume").alias("volume"))
+    in_reach = order_horizon_filter(timed(quotes), orders).withColumn("day", date_of(time))
+    pieces = (
+        lookup_join(in_reach, cuts_by_day, ["day"], "left")
+        .withColumn("cuts_passed", F.size(F.filter("cuts", lambda cut: cut <= time)))
+        .groupBy("security_id", "day", "cuts_passed")
+        .agg(
+            F.min(time).alias("timestamp"),
+            F.sum(notional()).alias("notional"),
+            F.sum("volume").alias("volume"),
+        )
     )
+    # There is one horizon a day, so all of them fit in a single value.
+    all_horizons = horizons.agg(F.collect_list(F.struct(*horizons.columns))).scalar()
+    holding = F.filter("horizons", lambda each: time.between(each.horizon_start, each.horizon_end))
     return (
-        piece_sums.join(membership, "piece_start")
+        pieces.withColumn("horizons", all_horizons)
+        .withColumn("trade_date", F.explode(holding.trade_date))
         .groupBy(*BY_SECURITY_DAY)
         .agg(F.try_divide(F.sum("notional"), F.sum("volume")).alias("vwap_price"))
     )
-
-
-def _pieces_of(horizons: DataFrame) -> DataFrame:
-    """One row per ``trade_date`` and piece of its horizon. A piece excludes its end."""
-    days = F.sequence(date_of("horizon_start"), date_of("horizon_end"))
-    midnight, next_midnight = ((F.col("day") + days_on).cast("timestamp_ntz") for days_on in (0, 1))
-    spans = horizons.withColumn("day", F.explode(days)).select(
-        "trade_date",
-        "day",
-        F.greatest("horizon_start", midnight).alias("span_start"),
-        F.least(shifted("horizon_end", MICROSECOND), next_midnight).alias("span_end"),
-    )
-    next_cut = F.lead("piece_start").over(Window.partitionBy("day").orderBy("piece_start"))
-    pieces = (
-        spans.select("day", F.explode(F.array("span_start", "span_end")).alias("piece_start"))
-        .distinct()
-        .withColumn("piece_end", next_cut)
-    )
-    starts_inside = F.col("piece_start") >= F.col("span_start")
-    return (
-        spans.join(pieces, "day")
-        .where(starts_inside & (F.col("piece_end") <= F.col("span_end")))
-        .select("trade_date", "day", "piece_start", "piece_end")
-    )

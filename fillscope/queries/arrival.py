@@ -120,7 +120,8 @@ SELECT mic_exchange, tolerance_seconds, count(*) AS order_count,
        count(*) FILTER ({recent_enough("timestamp", "fulfill_time", "tolerance_seconds")})
            AS matched_count,
        matched_count / order_count AS match_rate
-FROM (SELECT *, unnest([0, 1, 2, 3, 5, 10, 30, 60, 300]) AS tolerance_seconds FROM executed_orders) o
+FROM (SELECT *, unnest([0, 1, 2, 3, 5, 10, 30, 60, 300]) AS tolerance_seconds
+      FROM executed_orders) o
 ASOF LEFT JOIN {mids_of(ALLOWED)} q ON o.security_id = q.security_id AND fulfill_time >= timestamp
 GROUP BY mic_exchange, tolerance_seconds
 """

@@ -47,7 +47,8 @@ WITH days AS (
     FROM {SCORED} o
 )
 SELECT CASE WHEN share IS NULL OR share <= 0 THEN 'unknown' WHEN share < 0.01 THEN 'small'
-            WHEN share < 0.1 THEN 'medium' WHEN share < 1 THEN 'large' ELSE 'block' END AS size_band,
+            WHEN share < 0.1 THEN 'medium' WHEN share < 1 THEN 'large'
+            ELSE 'block' END AS size_band,
        count(*) AS order_count, avg(cost) AS mean_cost, median(cost) AS median_cost
 FROM sized GROUP BY ALL
 """

@@ -113,7 +113,8 @@ WITH changes AS (
     FROM changes
 )
 SELECT security_id, timestamp::DATE AS trade_date, sum(if(side = 1, volume, 0)) AS buy_volume,
-       sum(if(side = -1, volume, 0)) AS sell_volume, sum(if(side = 0, volume, 0)) AS unsigned_volume,
+       sum(if(side = -1, volume, 0)) AS sell_volume,
+       sum(if(side = 0, volume, 0)) AS unsigned_volume,
        sum(side * volume) / nullif(sum(abs(side) * volume), 0) AS imbalance
 FROM signed GROUP BY ALL
 """

@@ -82,8 +82,8 @@ FROM (
            sign(execution_price - pre_trade_price) * {percent_above("mid", "execution_price")}
            END AS markout
     FROM (SELECT *, unnest([1, 5, 10, 30, 60, 300]) AS horizon_seconds FROM {SCORED}) o
-    ASOF JOIN {MIDS} q
-      ON o.security_id = q.security_id AND order_end_time + to_seconds(horizon_seconds) >= timestamp)
+    ASOF JOIN {MIDS} q ON o.security_id = q.security_id
+     AND order_end_time + to_seconds(horizon_seconds) >= timestamp)
 WHERE markout IS NOT NULL
 GROUP BY ALL
 """

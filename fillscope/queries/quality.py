@@ -61,7 +61,8 @@ FROM market_quotes GROUP BY ALL
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the faulty orders, and list each with all its faults."""
-    data, target = Dataset(spark, folder), ScreenedTable(spark, new_folder(spark, "screened-orders"))
+    data = Dataset(spark, folder)
+    target = ScreenedTable(spark, new_folder(spark, "screened-orders"))
     return intake.validate_orders(data.orders, data.quotes, target)
 
 
@@ -73,7 +74,8 @@ SELECT *, concat_ws(',',
     if(order_end_time < order_start_time, 'interval', NULL),
     if(fulfill_time < order_start_time OR fulfill_time > order_end_time, 'fill_outside', NULL),
     if(security_id IS NOT NULL
-       AND NOT EXISTS (FROM market_quotes q WHERE q.security_id = o.security_id), 'no_quotes', NULL),
+       AND NOT EXISTS (FROM market_quotes q WHERE q.security_id = o.security_id),
+       'no_quotes', NULL),
     if(count(*) OVER (PARTITION BY {", ".join(ORDERS.names)}) > 1, 'repeated', NULL)) AS faults
 FROM executed_orders o QUALIFY faults <> ''
 """

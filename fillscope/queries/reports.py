@@ -1,7 +1,5 @@
 """The cost reports and the jobs that publish them."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.jobs import reporting
@@ -29,14 +27,11 @@ _SHORTFALLS = f"""{percent_above("execution_price", "pre_trade_price")} AS arriv
        {percent_above("execution_price", "vwap_price")} AS vwap_shortfall_bps"""
 
 
-def _new_tables(spark: SparkSession) -> AnalysisTables:
-    return AnalysisTables(spark, f"fillscope_{uuid.uuid4().hex}")
-
-
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load quotes, orders and rules into typed tables, and count the rows and nulls stored."""
     data, home = Dataset(spark, folder), new_folder(spark, "tables")
-    tables = _new_tables(spark).create(home).load(data.quotes, data.orders, data.rules)
+    tables = AnalysisTables.in_new_namespace(spark).create(home)
+    tables.load(data.quotes, data.orders, data.rules)
     return tables.create(home).inventory()
 
 
@@ -51,7 +46,7 @@ LOAD_TABLES_SQL = " UNION ALL ".join(
 
 def closest_mid_price(spark: SparkSession, folder: str) -> DataFrame:
     """The mids of the closest allowed quotes within 3 seconds before each fill."""
-    return arrival.closest_mid_price(*_new_tables(spark).create(folder).read())
+    return arrival.closest_mid_price(*AnalysisTables.in_new_namespace(spark).create(folder).read())
 
 
 CLOSEST_MID_PRICE_SQL = f"SELECT security_id, fulfill_time, mid_price FROM {CLOSEST}"
@@ -59,8 +54,8 @@ CLOSEST_MID_PRICE_SQL = f"SELECT security_id, fulfill_time, mid_price FROM {CLOS
 
 def shortfall_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Load quotes and orders, and score each order against its prevailing mid and the VWAP."""
-    data, home = Dataset(spark, folder), new_folder(spark, "tables")
-    return reporting.load_and_score(_new_tables(spark), home, data.quotes, data.orders)
+    data, tables = Dataset(spark, folder), AnalysisTables.in_new_namespace(spark)
+    return reporting.load_and_score(tables, new_folder(spark, "tables"), data.quotes, data.orders)
 
 
 SHORTFALL_METRICS_SQL = f"""
@@ -71,8 +66,9 @@ FROM {ARRIVALS} JOIN {VWAPS} USING (security_id)
 
 def tca_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the inputs, and score each execution against arrival, VWAP and the mid 10 seconds on."""
-    data, home = Dataset(spark, folder), new_folder(spark, "tables")
-    return reporting.load_and_report(_new_tables(spark), home, data.quotes, data.orders, data.rules)
+    data, tables = Dataset(spark, folder), AnalysisTables.in_new_namespace(spark)
+    inputs = (data.quotes, data.orders, data.rules)
+    return reporting.load_and_report(tables, new_folder(spark, "tables"), *inputs)
 
 
 TCA_REPORT_SQL = f"""

@@ -45,7 +45,8 @@ OWN_EXCHANGE_BANS = """EXISTS (
 IS_DROPPED = f"""(
     EXISTS (SELECT 1 FROM {VENUES} o WHERE o.security_id = q.security_id)
     AND NOT EXISTS (
-        SELECT 1 FROM {VENUES} o WHERE o.security_id = q.security_id AND NOT {OWN_EXCHANGE_BANS}))"""
+        SELECT 1 FROM {VENUES} o
+        WHERE o.security_id = q.security_id AND NOT {OWN_EXCHANGE_BANS}))"""
 
 ALLOWED = f"(SELECT * FROM market_quotes q WHERE NOT {IS_DROPPED})"
 

@@ -1,12 +1,16 @@
 """The three analysis tables as typed tables of the Spark catalog, where SQL can reach them too."""
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fillscope import schemas
+from fillscope.scratch import new_folder
 from fillscope.sources.dataset import table_path
+from fillscope.sources.files import Folder
 
 Frame = DataFrame | pd.DataFrame
 
@@ -42,13 +46,23 @@ class AnalysisTables:
         self.spark = spark
         self.namespace = namespace
 
+    @classmethod
+    def in_new_namespace(cls, spark: SparkSession) -> "AnalysisTables":
+        """Tables for one run, in a namespace of their own that is rooted in the scratch folder."""
+        tables = cls(spark, f"fillscope_{uuid.uuid4().hex}")
+        root = _text(new_folder(spark, "namespace"))
+        spark.sql(f"CREATE NAMESPACE {tables.namespace} LOCATION {root}")
+        return tables
+
     def create(self, folder: str) -> "AnalysisTables":
         """Create the namespace and the tables that are absent, with their files in ``folder``.
 
         Existing tables and data are left alone. The files are laid out like a ``Dataset``, so
-        naming a dataset's folder makes its tables available without copying them.
+        naming a dataset's folder makes its tables available without copying them. The tables are
+        external: dropping them, or the namespace, leaves the files.
         """
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_text(folder)}")
+        folder = Folder(self.spark, folder).path
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
         for name, schema in LAYOUTS.items():
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.namespace}.{name} ({schema.toDDL()}) "
@@ -88,7 +102,7 @@ class AnalysisTables:
 
 
 def _text(value: str) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
 
 

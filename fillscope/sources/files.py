@@ -7,11 +7,11 @@ class Folder:
     """A folder on one of the session's Hadoop file systems. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path_class(self.path).getFileSystem(settings)
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        given = self._path_class(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(given).toString()
 
     def _resolve(self, name: str):
         return self._path_class(f"{self.path}/{name}")
@@ -21,7 +21,10 @@ class Folder:
         path = self._resolve(subfolder)
         if not self._system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+        # Joined in the JVM, so that a long listing reaches Python in one call and not one each.
+        entries = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(path))
+        listing = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
     def create(self, name: str, text: str = "") -> None:
         """Write a small new file. Fails if it exists."""

@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillscope.functions.times import date_of
 from fillscope.plans.selection import Securities, security_filter, security_table
 from fillscope.sources.tables import BatchTable
 
 DEFAULT_SHARDS = 16
 
+# A shard's days are dealt out to this many writers, so that the busiest security starts out split.
+_LANES = 4
+
 
 class QuoteStore(BatchTable):
     """Quotes in folders by a hash of their security, sorted by security and time within each file.
@@ -28,7 +32,7 @@ class QuoteStore(BatchTable):
     @property
     def shards(self) -> int:
         """Over how many folders the securities are spread."""
-        return self._first_manifest()["shards"] if self.exists() else self._initial_shards
+        return self._latest_manifest()["shards"] if self.exists() else self._initial_shards
 
     def read(self) -> DataFrame:
         """All stored quotes."""
@@ -43,7 +47,13 @@ class QuoteStore(BatchTable):
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         sharded = rows.withColumn("shard", _shard_of(F.col("security_id"), self.shards))
-        return super()._arranged(sharded).sortWithinPartitions("shard", "security_id", "timestamp")
+        lane = F.pmod(F.unix_date(date_of("timestamp")), F.lit(_LANES))
+        return (
+            sharded.withColumn("_lane", lane)
+            .hint("rebalance", "shard", "_lane")
+            .drop("_lane")
+            .sortWithinPartitions("shard", "security_id", "timestamp")
+        )
 
     def _commit(self, rows: DataFrame, name: str | None, mode: str, **details) -> bool:
         return super()._commit(rows, name, mode, shards=self.shards, **details)

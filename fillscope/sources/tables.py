@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +42,10 @@ class _Commit:
         label, mode, name = marker.split(".", 2)
         return cls(label, mode, unquote(name))
 
+    @property
+    def sequence(self) -> int:
+        return int(self.label.split("-")[0])
+
     @property
     def marker(self) -> str:
         return f"{self.label}.{self.mode}.{quote(self.name, safe='')}"
@@ -85,6 +89,10 @@ class BatchTable:
         """Make ``rows``, which may be derived from the table, its whole content."""
         return self._commit(rows, name, _REPLACE)
 
+    def consolidate(self) -> None:
+        """Rewrite the table as a single batch, since many small ones make it slow to read."""
+        self.replace(self.read())
+
     def read(self) -> DataFrame:
         """The committed rows, as of this call."""
         return self._scan(self._current_folders())
@@ -121,14 +129,14 @@ class BatchTable:
     def _manifest(self, commit: _Commit) -> dict:
         return json.loads(self._folder.read(f"{commit.folder}/{_MANIFEST}"))
 
-    def _first_manifest(self) -> dict:
+    def _latest_manifest(self) -> dict:
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self._manifest(commits[0])
+        return self._manifest(commits[-1])
 
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._first_manifest()["schema"])
+        return StructType.fromJson(self._latest_manifest()["schema"])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self._schema()
@@ -146,7 +154,8 @@ class BatchTable:
                 raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
 
         token = uuid.uuid4().hex
-        commit = _Commit(f"{len(before):08d}-{token}", mode, name or token)
+        sequence = before[-1].sequence + 1 if before else 0
+        commit = _Commit(f"{sequence:08d}-{token}", mode, name or token)
         rows.write.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_column)
         manifest = {"schema": rows.schema.jsonValue(), **details}
         self._folder.create(f"{commit.folder}/{_MANIFEST}", json.dumps(manifest))
@@ -167,6 +176,11 @@ class DailyTable(BatchTable):
         """Make ``rows`` the content of ``days``, all at once, and leave other days alone."""
         return self._commit(rows, name, _APPEND, replaces=[_day_label(day) for day in days])
 
+    def consolidate(self) -> None:
+        """Rewrite the table as a single batch that remembers which days were written whole."""
+        days = [_day_label(day) for day in self.replaced_days()]
+        self._commit(self.read(), None, _REPLACE, replaces=days)
+
     def replaced_days(self) -> set[date]:
         """The days that have been written as a whole, even if with no rows."""
         manifests = map(self._manifest, self._current_commits())
@@ -202,8 +216,9 @@ def _label_of(partition_folder: str) -> str:
 
 def days_of(rows: DataFrame, day: Column | str = "trade_date") -> list[date | None]:
     """The distinct days of ``rows``, null first. The calendar bounds the length of this list."""
-    days = [row[0] for row in rows.select(day).distinct().collect()]
-    return sorted(days, key=lambda each: each or date.min)
+    days = rows.select(day).toDF("day").distinct()
+    in_calendar = days.where(F.isnull("day") | F.year("day").between(MINYEAR, MAXYEAR))
+    return sorted((row.day for row in in_calendar.collect()), key=lambda each: each or date.min)
 
 
 class ScreenedTable(BatchTable):

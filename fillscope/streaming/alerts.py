@@ -10,7 +10,7 @@ from fillscope.plans.selection import security_filter
 from fillscope.plans.series import last_quotes
 from fillscope.scratch import checkpoint
 from fillscope.sources.tables import BatchTable
-from fillscope.streaming.runtime import Progress
+from fillscope.streaming.runtime import Progress, computed_once
 
 
 def start_cost_alerts(
@@ -37,4 +37,4 @@ def start_cost_alerts(
         alerts.append(scored.where(F.abs("arrival_shortfall_bps") > threshold_pct), name)
 
     fills = orders.select("security_id", "mic_exchange", "fulfill_time", "execution_price")
-    return progress.start(fills, raise_alerts)
+    return progress.start(fills, computed_once(raise_alerts))

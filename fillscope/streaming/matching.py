@@ -17,7 +17,7 @@ from fillscope.plans.arrival import own_exchange_closest_mids
 from fillscope.plans.post_trade import markout_join
 from fillscope.plans.series import dated, timed
 from fillscope.sources.tables import BatchTable, DailyTable, days_of
-from fillscope.streaming.runtime import Progress
+from fillscope.streaming.runtime import Progress, computed_once
 
 
 class LiveMatcher(ABC):
@@ -50,7 +50,7 @@ class LiveMatcher(ABC):
             timed(quotes).select(*self.quote_columns, F.lit(False).alias("is_order")),
             allowMissingColumns=True,
         )
-        return progress.start(both, self._take_in)
+        return progress.start(both, computed_once(self._take_in))
 
     def _take_in(self, batch: DataFrame, name: str) -> None:
         orders = dated(batch.where("is_order").select(*self.order_columns), self.anchor)
@@ -124,7 +124,7 @@ class LiveMarkouts(LiveMatcher):
     def unscored(self) -> DataFrame:
         """The orders whose quote has not arrived, and may never."""
         key = ["security_id", "order_end_time"]
-        scored = self.matches.read().select(*key).distinct()
+        scored = self.matches.read().select(*self.order_columns).distinct().select(*key)
         return self.seen_orders.read().join(scored, key, "left_anti").select(*self.order_columns)
 
     def read(self) -> DataFrame:

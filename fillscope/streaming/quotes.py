@@ -13,7 +13,7 @@ from fillscope.plans.series import last_quotes, trades
 from fillscope.schemas import QUOTES
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable
-from fillscope.streaming.runtime import Progress
+from fillscope.streaming.runtime import Progress, computed_once
 
 
 def start_ingest(
@@ -72,7 +72,7 @@ def start_dedupe(
         store.append(batch.where("on_time").select(*QUOTES.names), name)
         set_aside.append(batch.where(F.isnull("on_time")).select(*feed.columns), name)
 
-    return progress.start(both, land)
+    return progress.start(both, computed_once(land))
 
 
 def _newest(quotes: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def start_trailing_vwap(
         .withColumn("window_start", from_event_time("window.start"))
         .drop("window")
     )
-    return progress.start(windows, revisions.append, mode="update")
+    return progress.start(windows, computed_once(revisions.append), mode="update")
 
 
 def trailing_vwaps(revisions: BatchTable) -> DataFrame:

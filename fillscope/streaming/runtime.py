@@ -15,6 +15,24 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType) -> Data
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
+def computed_once(handle: BatchHandler) -> BatchHandler:
+    """Compute each batch in full and hold it while ``handle`` runs.
+
+    This is for handlers that read their batch several times, and for stateful streams, which save
+    their state only when every partition runs, even if the handler has nothing left to write.
+    """
+
+    def handle_held(batch: DataFrame, name: str) -> None:
+        batch.persist()
+        try:
+            batch.count()
+            handle(batch, name)
+        finally:
+            batch.unpersist()
+
+    return handle_held
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where a live job records how far it has got, and how often it looks for more.
@@ -37,13 +55,7 @@ class Progress:
 
         def handle_batch(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            batch.persist()
-            try:
-                # Counting runs every partition, which a stateful stream needs to save its state.
-                batch.count()
-                handle(batch, f"{query_id}-{number}")
-            finally:
-                batch.unpersist()
+            handle(batch, f"{query_id}-{number}")
 
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.folder)
         if self.every_seconds is None:

@@ -10,6 +10,9 @@ from fillscope.sources.files import Folder
 from fillscope.sources.tables import BatchTable
 from tests.samples import AwkwardTables, write_dataset
 
+# The tests run thousands of tiny jobs, which never repay optimizing compilation.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,7 +26,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.stream.error.file={os.devnull}",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -94,10 +94,11 @@ class AwkwardTables:
         quotes = self._with_copies([self._quote() for _ in range(quote_count)])
         orders = self._with_copies([self._order() for _ in range(quote_count // 5)])
         landed = [self._quote() for _ in range(quote_count // 4)] + quotes[: quote_count // 20]
+        extreme_quotes, extreme_orders = self._placeholder_rows()
         rules = [("XA", "X"), ("XA", "X"), ("XB", "X"), ("XA", "Y"), ("XC", ""), ("XZ", "R")]
         return {
-            "market_quotes": quotes,
-            "executed_orders": orders,
+            "market_quotes": quotes + extreme_quotes,
+            "executed_orders": orders + extreme_orders,
             "condition_filter": [*rules, (None, "R"), ("XB", None)],
             "watchlist": [(each,) for each in (*AWKWARD_IDS[2:], "HOT", "HOT", "ZZ%", None)],
             "quote_feed": sorted(map(self._landed, self._with_copies(landed)), key=lambda r: r[-1]),
@@ -114,6 +115,13 @@ class AwkwardTables:
     def _security(self) -> str:
         return self._pick("HOT", "HOT", "HOT", *AWKWARD_IDS)
 
+    def _placeholder_rows(self) -> tuple[list[tuple], list[tuple]]:
+        """Quotes and orders with the stamps that some systems write for "unknown" or "never"."""
+        stamps = (datetime.min, self._time(), datetime.max)
+        quotes = [("HOT", stamp, "R", 99.0, 101.0, 100.0, 10.0) for stamp in stamps]
+        orders = [("HOT", "XA", fill, fill, end, 1.0, 99.5) for fill in stamps for end in stamps]
+        return quotes, orders
+
     def _time(self) -> datetime:
         reach = self._pick(2, 15, 15, 45, 700, 5000)
         seconds = self._pick(self._random.randint(-reach, reach), self._random.randint(-4, 4) * 10)

@@ -41,8 +41,8 @@ def _assert_quantiles(result, ascending_by_group: dict, levels):
 def test_spread_quantiles(spark, folder):
     spreads = """
         SELECT security_id, list_sort(list(200 * (ask_price - bid_price) / (ask_price + bid_price)))
-        FROM market_quotes WHERE security_id IS NOT NULL AND bid_price > 0 AND bid_price <= ask_price
-        GROUP BY ALL"""
+        FROM market_quotes
+        WHERE security_id IS NOT NULL AND bid_price > 0 AND bid_price <= ask_price GROUP BY ALL"""
     result = estimates.approx_spread_quantiles(spark, folder)
     _assert_quantiles(result, dict(_exact(folder, spreads)), (0.5, 0.9, 0.99))
 
@@ -79,7 +79,8 @@ def test_quote_coverage(spark, folder):
         FROM (SELECT *, unnest(['day', 'week', 'all']) AS grain FROM market_quotes WHERE {TIMED})
         GROUP BY ALL"""
     exact = {row[:2]: row[2:] for row in _exact(folder, counts)}
-    estimated = {row[:2]: row[2:] for row in rows_of(estimates.approx_quote_coverage(spark, folder))}
+    coverage = estimates.approx_quote_coverage(spark, folder)
+    estimated = {row[:2]: row[2:] for row in rows_of(coverage)}
     assert estimated.keys() == exact.keys()
     for period, (quote_count, *distinct_counts) in estimated.items():
         assert quote_count == exact[period][0]

@@ -162,7 +162,8 @@ def test_a_restated_report_equals_a_fresh_one_and_then_stays(awkward, daily):
     assert daily.batch_names() == batches
 
     all_quotes = awkward.quotes.union(awkward.feed.drop("received_at"))
-    assert_same_rows(daily.read().drop("trade_date"), arrival_shortfalls(awkward.orders, all_quotes))
+    fresh = arrival_shortfalls(awkward.orders, all_quotes)
+    assert_same_rows(daily.read().drop("trade_date"), fresh)
 
 
 def test_the_daily_run_resumes_and_a_rerun_replaces_only_its_days(spark, daily):
@@ -204,7 +205,8 @@ def _expected_nightly_report(folder: str) -> list[tuple]:
         ),
         (
             "executed_orders",
-            f"FROM executed_orders EXCEPT SELECT * EXCLUDE faults FROM ({quality.VALIDATE_ORDERS_SQL})",
+            f"""FROM executed_orders
+                EXCEPT SELECT * EXCLUDE faults FROM ({quality.VALIDATE_ORDERS_SQL})""",
         ),
     ]
     with duckdb_over(folder) as database:

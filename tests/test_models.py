@@ -84,7 +84,8 @@ def test_an_impact_model_without_a_unique_fit_is_null(spark):
 
 def test_the_cost_forecast_beats_the_median_on_held_out_orders(spark, recorded):
     result = models.pre_trade_cost_forecast(spark, recorded)
-    assert_matches_sql(result.drop("predicted_cost"), f"SELECT {_ORDER}, cost {_HELD_OUT}", recorded)
+    costs = f"SELECT {_ORDER}, cost {_HELD_OUT}"
+    assert_matches_sql(result.drop("predicted_cost"), costs, recorded)
     used = _executions(recorded).query("order_size > 0")
     median = used[used.fulfill_time < models.CUTOFF].cost.median()
     cost, predicted = np.array(rows_of(result.select("cost", "predicted_cost"))).T

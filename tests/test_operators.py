@@ -22,7 +22,7 @@ from fillscope.operators.lookup import lookup_join
 from fillscope.operators.price_levels import volume_around_price
 from fillscope.operators.pruning import quotes_near
 from fillscope.operators.quantiles import exact_quantiles
-from fillscope.operators.ranges import range_sums
+from fillscope.operators.ranges import range_sums, time_weighted_mean
 from fillscope.operators.ranking import number_copies, stratified_sample, top_with_ties
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.samples import at, frame
@@ -93,7 +93,7 @@ def test_asof_join_finds_the_latest_row_and_never_looks_ahead(spark, tolerance,
 
 @few_examples
 @given(moments=_moments, series=_series, first=st.integers(-5, 3), width=st.integers(1, 310))
-def test_band_join_of_pruned_quotes_equals_the_inequality_join(spark, moments, series, first, width):
+def test_a_pruned_band_join_equals_the_inequality_join(spark, moments, series, first, width):
     band = Band("moment", first, first + width - 1)
     rows, quotes = _frames(spark, moments, series)
     assert_same_rows(
@@ -130,8 +130,8 @@ def test_pruning_drops_the_quotes_between_orders(spark):
 @pytest.mark.parametrize(("backward", "inclusive"), [(False, True), (True, False)])
 def test_accumulate_equals_one_window_over_the_security(spark, backward, inclusive, keep_all):
     chance = random.Random(0)
-    seconds = chance.sample(range(4000), 200)
-    points = [(chance.choice("AAB"), at(s), chance.choice([None, chance.random()])) for s in seconds]
+    stamps = map(at, chance.sample(range(4000), 200))
+    points = [(chance.choice("AAB"), t, chance.choice([None, chance.random()])) for t in stamps]
     series = frame(spark, points, SERIES)
     wanted = F.lit(True) if keep_all else F.col("value") > 0.5
     kinds = (running.total, running.lowest, running.highest, running.last_seen)
@@ -155,12 +155,16 @@ def test_accumulate_equals_one_window_over_the_security(spark, backward, inclusi
     assert_same_rows(actual, expected.where(wanted))
 
 
-def test_a_huge_history_does_not_blur_the_sum_of_a_short_interval(spark):
-    points = [("A", at(0), 1e18), ("A", at(899), 0.1), ("A", at(900), 0.2), ("A", at(901), 0.4)]
-    spans = [("A", at(899), at(900)), ("A", at(901), at(901)), ("A", at(5), at(800))]
+@pytest.mark.parametrize("absurd", [1e18, 1e300, float("inf"), float("nan")])
+def test_an_absurd_value_does_not_blur_the_intervals_after_it(spark, absurd):
+    values = {0: absurd, 1: 0.8, 899: 0.1, 900: 0.2, 901: 0.4}
+    series = frame(spark, [("A", at(second), value) for second, value in values.items()], SERIES)
+    spans = [("A", at(start), at(end)) for start, end in [(899, 900), (1, 902), (5, 800)]]
     rows = frame(spark, spans, "security_id string, start timestamp_ntz, end timestamp_ntz")
-    summed = range_sums(rows, frame(spark, points, SERIES), "start", "end", {"sum": "value"})
-    assert_same_rows(summed.select("sum"), [(0.3,), (0.4,), (0.0,)])
+    summed = range_sums(rows, series, "start", "end", {"sum": "value"})
+    assert_same_rows(summed.select("sum"), [(0.3,), (1.5,), (0.0,)])
+    averaged = time_weighted_mean(rows, series, "start", "end", "value", "mean")
+    assert_same_rows(averaged.select("mean"), [(0.1,), ((898 * 0.8 + 0.7) / 901,), (0.8,)])
 
 
 def test_volume_around_price_with_hundreds_of_nested_intervals(spark):
@@ -182,7 +186,8 @@ def test_volume_around_price_with_hundreds_of_nested_intervals(spark):
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(spark, how):
-    rows = frame(spark, [(key, n % 50) for key in ("A", "B", None) for n in range(99)], "k string, n int")
+    keyed = [(key, n % 50) for key in ("A", "B", None) for n in range(99)]
+    rows = frame(spark, keyed, "k string, n int")
     lookup = frame(spark, [("A", 1), ("A", 2), ("C", 3), (None, 4)], "k string, v int")
     joined = lookup_join(rows, lookup, ["k"], how)
     assert "Broadcast" not in plan_of(joined) and "_salt" in plan_of(joined)

@@ -86,6 +86,11 @@ def test_replacing_days_leaves_the_others_and_can_empty_a_day(spark, tmp_path):
     assert_same_rows(table.read_days([TUESDAY]), [])
     assert table.replaced_days() == {TUESDAY}
 
+    table.consolidate()
+    assert_same_rows(table.read(), [(MONDAY, 1), (None, 4)])
+    assert table.replaced_days() == {TUESDAY}
+    assert len(table.unused_folders()) == 2
+
 
 def test_a_security_is_read_from_its_own_shard_with_its_id_intact(spark, tmp_path):
     rows = [quote(security, second) for security in (*AWKWARD_IDS, None) for second in (1, None)]

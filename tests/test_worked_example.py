@@ -144,7 +144,8 @@ def test_the_funnel_accounts_for_every_order(quotes, orders, rules):
 
 def test_an_order_without_a_vwap_is_not_reported(spark, quotes, rules):
     unstarted = frame(spark, [order("AAA", 5.9, start=None)], ORDERS)
-    assert rows_of(diagnostics.order_match_funnel(quotes, unstarted, rules)) == [("XA", "no_vwap", 1)]
+    funnel = diagnostics.order_match_funnel(quotes, unstarted, rules)
+    assert rows_of(funnel) == [("XA", "no_vwap", 1)]
     assert reports.tca_report(quotes, unstarted, rules).isEmpty()
 
 
