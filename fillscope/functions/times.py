@@ -93,9 +93,3 @@ def event_time(time: ColumnLike) -> Column:
     is moved on by 2,000 years, after which the calendar repeats exactly.
     """
     return F.timestamp_micros(micros_between(timestamp_literal(_EPOCH), time) + _EVENT_TIME_LEAD)
-
-
-def from_event_time(time: ColumnLike) -> Column:
-    """The inverse of :func:`event_time`."""
-    micros = F.unix_micros(time) - _EVENT_TIME_LEAD
-    return timestamp_literal(_EPOCH) + duration(MICROSECOND) * micros

@@ -22,7 +22,7 @@ _ORDER = ("security_id", "mic_exchange", "fulfill_time", "order_size")
 
 # Half a basis point, added to costs and spreads so that zero has a logarithm.
 _FLOOR_PCT = 0.005
-_EXCHANGE_SLOTS = 256
+_CODE_SLOTS = 512
 _RIDGE = 0.01
 
 
@@ -44,6 +44,7 @@ def _past_and_future(executions: DataFrame, cutoff: datetime) -> tuple[DataFrame
     measured = checkpoint(
         executions.where(positive("order_size")).select(
             *_ORDER,
+            "condition_code",
             "cost",
             "is_outside",
             *(or_zero(finite(value)).alias(name) for name, value in measures.items()),
@@ -52,10 +53,11 @@ def _past_and_future(executions: DataFrame, cutoff: datetime) -> tuple[DataFrame
     usual = measured.where(is_past).groupBy("security_id").agg(F.avg("log_size").alias("usual"))
     relative_size = or_zero(F.col("log_size") - F.col("usual"))
     sizes = {"relative_size": relative_size, "oversize": F.greatest(relative_size, F.lit(0.0))}
+    # The code matters because quotes of some codes lie off the market, and make any fill look dear.
     hasher = FeatureHasher(
-        inputCols=["mic_exchange"], outputCol="exchange", numFeatures=_EXCHANGE_SLOTS
+        inputCols=["mic_exchange", "condition_code"], outputCol="codes", numFeatures=_CODE_SLOTS
     )
-    assembler = VectorAssembler(inputCols=[*measures, *sizes, "exchange"], outputCol="features")
+    assembler = VectorAssembler(inputCols=[*measures, *sizes, "codes"], outputCol="features")
     sized = lookup_join(measured, usual, ["security_id"], "left").withColumns(sizes)
     featured = assembler.transform(hasher.transform(sized))
     return featured.where(is_past & finite("cost").isNotNull()), featured.where(~is_past)

@@ -1,6 +1,7 @@
 """Least-squares models of cost, solved exactly from sums that one aggregation gathers."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,5 +107,5 @@ def _solve_effects(cells: DataFrame, totals: DataFrame, penalty: float) -> DataF
     for exchange, other, coupling in couplings.collect():
         system[place[exchange], place[other]] -= coupling
     effects = np.linalg.solve(system, [row.excess for row in exchanges])
-    rows = list(zip(place, effects.tolist(), strict=True))
-    return cells.sparkSession.createDataFrame(rows, "mic_exchange string, effect double")
+    solution = pa.table({"mic_exchange": pa.array(place.keys(), pa.string()), "effect": effects})
+    return cells.sparkSession.createDataFrame(solution)

@@ -136,7 +136,7 @@ def with_touch(
     tolerance: int = TOLERANCE_SECONDS,
     also_at: Mapping[str, ColumnLike] | None = None,
 ) -> DataFrame:
-    """Add to every order the ``quote_time``, bid, ask and mid of the touch at its fill.
+    """Add to every order the ``quote_time``, code, bid, ask and mid of the touch at its fill.
 
     They are null if no quote is recent enough. ``also_at`` names further moments, each of which
     adds a column with the mid of the touch at that moment.
@@ -148,6 +148,7 @@ def with_touch(
     return asof_join(orders, touches, moments, tolerance=tolerance).select(
         *orders.columns,
         F.col("touch.timestamp").alias("quote_time"),
+        "touch.condition_code",
         "touch.bid_price",
         "touch.ask_price",
         mid_price("touch.bid_price", "touch.ask_price").alias("mid_price"),

@@ -108,8 +108,9 @@ def execution_price_percentile(orders: DataFrame, quotes: DataFrame) -> DataFram
     columns = [*_INTERVAL, "execution_price"]
     placed = volume_around_price(orders.select(*columns), trades(quotes), *columns[1:])
     below, equal, above = F.col("volume_below"), F.col("volume_equal"), F.col("volume_above")
-    percentile = 100 * F.try_divide(below + equal / 2, below + equal + above)
-    return placed.withColumn("price_percentile", percentile)
+    percentile = F.try_divide(100 * (below + equal / 2), below + equal + above)
+    all_below = equal + above == 0
+    return placed.withColumn("price_percentile", F.when(all_below, 100.0).otherwise(percentile))
 
 
 def participation_weighted_price(

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ _LONGEST_IN_LIST = 500
 def security_table(spark: SparkSession, securities: Securities) -> DataFrame:
     """The distinct, non-null ``security_id`` values of a watchlist table or a list of ids."""
     if not isinstance(securities, DataFrame):
-        ids = [securities] if isinstance(securities, str) else securities
-        securities = spark.createDataFrame([(each,) for each in ids], "security_id string")
+        ids = [securities] if isinstance(securities, str) else list(securities)
+        securities = spark.createDataFrame(pa.table({"security_id": pa.array(ids, pa.string())}))
     return securities.select("security_id").dropna().distinct()
 
 

@@ -67,12 +67,13 @@ def mid_series(quotes: DataFrame) -> DataFrame:
 
 def touch_series(quotes: DataFrame) -> DataFrame:
     """The best two-sided quote of each instant: the highest bid, then the lowest ask."""
-    rank = F.struct("bid_price", (-F.col("ask_price")).alias("negated_ask"))
+    quote = ("bid_price", "ask_price", "condition_code")
+    rank = F.struct("bid_price", -F.col("ask_price"), *quote[1:])
     return (
         two_sided(quotes)
         .groupBy(*INSTANT)
         .agg(F.max(rank).alias("best"))
-        .select(*INSTANT, "best.bid_price", (-F.col("best.negated_ask")).alias("ask_price"))
+        .select(*INSTANT, *(f"best.{name}" for name in quote))
     )
 
 

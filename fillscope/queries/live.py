@@ -90,10 +90,10 @@ ORDER BY timestamp DESC, mid_price DESC NULLS LAST, bid_price DESC NULLS LAST,
 
 def stream_trailing_vwap(spark: SparkSession, folder: str) -> DataFrame:
     """Each security's VWAP over the trailing 30 seconds of the feed, every 10 seconds."""
-    revisions = BatchTable(spark, new_folder(spark, "trailing-vwap"))
-    job = partial(quotes.start_trailing_vwap, revisions=revisions)
+    window_sums = BatchTable(spark, new_folder(spark, "trailing-vwap"))
+    job = partial(quotes.start_trailing_vwap, window_sums=window_sums)
     replay(job, feed=_feed_parts(Dataset(spark, folder)))
-    return quotes.trailing_vwaps(revisions)
+    return quotes.trailing_vwaps(window_sums)
 
 
 STREAM_TRAILING_VWAP_SQL = f"""

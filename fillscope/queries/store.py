@@ -1,9 +1,10 @@
 """Landing quotes in the store and looking after it. The quote history stands for the warehouse."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fillscope.defaults import LOOKBACK_SECONDS
 from fillscope.jobs import ingest, upkeep
 from fillscope.plans import pulls, selection
 from fillscope.schemas import QUOTES
@@ -75,6 +76,15 @@ FROM market_quotes WHERE {IS_WATCHED} QUALIFY recency_rank <= 10
 """
 
 
+def multi_security_extract(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The last 30 seconds of all watched securities, fetched together."""
+    data, since = Dataset(spark, folder), as_of - timedelta(seconds=LOOKBACK_SECONDS)
+    return TableSource(data.quotes).extract(selection.security_table(spark, data.watchlist), since)
+
+
+MULTI_SECURITY_EXTRACT_SQL = f"SELECT * FROM market_quotes WHERE {IS_WATCHED} AND {IS_RECENT}"
+
+
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many quotes each watched security has, 0 if none."""
     data = Dataset(spark, folder)

@@ -3,24 +3,25 @@
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.operators.lookup import lookup_join
-from fillscope.plans.selection import recent_quotes, security_filter, short_list
+from fillscope.plans.selection import recent_quotes, security_filter, security_table, short_list
+from fillscope.schemas import QUOTES
 from fillscope.scratch import checkpoint
 from fillscope.sources.connections import Connection
-from fillscope.sources.remote import REMOTE_ERRORS, is_rejection, quoted, read_pieces
+from fillscope.sources.remote import is_rejection, quoted, read_pieces
 
 log = logging.getLogger(__name__)
 
-# Oracle accepts no longer IN list, and other databases slow down on one.
-_IDS_PER_STATEMENT = 1000
+# Well below the 1,000 entries that Oracle accepts in an IN list.
+_IDS_PER_STATEMENT = 500
 
 
 class QuoteSource(Protocol):
@@ -48,8 +49,12 @@ class TableSource:
         return self.quotes.sparkSession
 
     def pull(self, securities: DataFrame, since: datetime, skip_rejected: bool) -> DataFrame:
-        """Scan the table once for all securities, with both filters pushed to the scan."""
-        return checkpoint(security_filter(recent_quotes(self.quotes, 0, since), securities))
+        """Scan the table once, in parallel, for all securities."""
+        return checkpoint(self.extract(securities, since))
+
+    def extract(self, securities: DataFrame, since: datetime) -> DataFrame:
+        """The quotes of ``securities`` from ``since`` on, with both filters pushed to the scan."""
+        return security_filter(recent_quotes(self.quotes, lookback=0, as_of=since), securities)
 
 
 @dataclass(frozen=True)
@@ -66,19 +71,12 @@ class DatabaseSource:
     connections: int = 16
 
     def pull(self, securities: DataFrame, since: datetime, skip_rejected: bool) -> DataFrame:
-        """Fetch all securities together and, if the database refuses that, each on its own."""
-        try:
+        """Fetch all securities together, and narrow a refusal down to the ones that cause it."""
+        ids = self._listed(securities) if skip_rejected else None
+        if not ids:
             return checkpoint(self.extract(securities, since))
-        except REMOTE_ERRORS as error:
-            if not (skip_rejected and is_rejection(error)):
-                raise
-            ids = self._listed(securities)
-            if ids is None:
-                raise
-        nothing = self._read(["1 = 0"])
-        with ThreadPoolExecutor(self.connections) as pool:
-            pulls = pool.map(lambda each: self._pull_unless_rejected(each, since), ids)
-            return reduce(DataFrame.union, (rows for rows in pulls if rows is not None), nothing)
+        parts = self._accepted_parts(ids, since)
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], QUOTES)
 
     def extract(self, securities: DataFrame, since: datetime) -> DataFrame:
         """The quotes of ``securities`` from ``since`` on, as a read that has not happened yet.
@@ -99,7 +97,7 @@ class DatabaseSource:
         return lookup_join(rows, securities, ["security_id"], "left_semi").select(*rows.columns)
 
     def _listed(self, securities: DataFrame) -> list[str] | None:
-        return short_list(securities, self.connections * _IDS_PER_STATEMENT // 2)
+        return short_list(securities, self.connections * _IDS_PER_STATEMENT)
 
     def _shares(self, ids: Sequence[str]) -> list[list[str]]:
         """Deal ids out to the statements. Those a database might confuse go to the same one."""
@@ -118,12 +116,14 @@ class DatabaseSource:
         rows = read_pieces(self.spark, self.connection, self.table, conditions)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
-    def _pull_unless_rejected(self, security_id: str, since: datetime) -> DataFrame | None:
-        security = self.spark.sql("SELECT :id AS security_id", {"id": security_id})
+    def _accepted_parts(self, ids: list[str], since: datetime) -> list[DataFrame]:
         try:
-            return checkpoint(self.extract(security, since))
-        except REMOTE_ERRORS as error:
+            return [checkpoint(self.extract(security_table(self.spark, ids), since))]
+        except Py4JJavaError as error:
             if not is_rejection(error):
                 raise
-            log.warning("The warehouse rejected the pull of %r", security_id)
-            return None
+        if len(ids) == 1:
+            log.warning("The warehouse rejected the pull of %r", ids[0])
+            return []
+        half = len(ids) // 2
+        return self._accepted_parts(ids[:half], since) + self._accepted_parts(ids[half:], since)

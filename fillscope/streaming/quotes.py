@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.defaults import LOOKBACK_SECONDS
-from fillscope.functions.prices import mid_price, vwap
-from fillscope.functions.times import event_time, from_event_time, shifted
+from fillscope.functions.prices import mid_price, notional
+from fillscope.functions.times import event_time, shifted
 from fillscope.plans.conditions import filter_quotes
 from fillscope.plans.selection import Securities, security_filter
 from fillscope.plans.series import last_quotes, trades
@@ -39,17 +39,23 @@ def _is_on_time(lookback: int) -> Column:
 
 
 def distinct_on_time(feed: DataFrame, lookback: int = LOOKBACK_SECONDS) -> DataFrame:
-    """Each quote that landed within ``lookback`` seconds of its timestamp, once.
+    """Each quote that landed within ``lookback`` seconds of its timestamp, once, in update mode.
 
     The feed must arrive in the order of ``received_at``. No on-time quote is then older than the
     newest one seen by more than the look-back, so that is all the state that has to be kept.
+
+    ``dropDuplicates`` would send all copies of a quote to one task. An aggregation merges them
+    before the shuffle, and a quote is new if the first batch to bring it is also the latest.
     """
     return (
         feed.where(_is_on_time(lookback))
-        .select(*QUOTES.names, event_time("timestamp").alias("event_time"))
+        .withColumns({"event_time": event_time("timestamp"), "batch_time": F.current_timestamp()})
         # Spark drops rows that lie exactly on the watermark, so it trails by one more second.
         .withWatermark("event_time", f"{lookback + 1} seconds")
-        .dropDuplicates()
+        .groupBy("event_time", *QUOTES.names)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*QUOTES.names)
     )
 
 
@@ -63,7 +69,6 @@ def start_dedupe(
     """Land each on-time quote once. Late, early and untimed rows go to ``set_aside``."""
     both = (
         distinct_on_time(feed, lookback)
-        .drop("event_time")
         .withColumn("on_time", F.lit(True))
         .unionByName(feed.where(~_is_on_time(lookback)), allowMissingColumns=True)
     )
@@ -72,7 +77,7 @@ def start_dedupe(
         store.append(batch.where("on_time").select(*QUOTES.names), name)
         set_aside.append(batch.where(F.isnull("on_time")).select(*feed.columns), name)
 
-    return progress.start(both, computed_once(land))
+    return progress.start(both, computed_once(land), mode="update")
 
 
 def _newest(quotes: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def start_latest_quote(
 
 def start_trailing_vwap(
     feed: DataFrame,
-    revisions: BatchTable,
+    window_sums: BatchTable,
     progress: Progress,
     window_seconds: int = 30,
     slide_seconds: int = 10,
@@ -106,29 +111,31 @@ def start_trailing_vwap(
 ) -> StreamingQuery:
     """Publish each security's VWAP over sliding windows of its distinct on-time trades.
 
-    A window is written as soon as it has a trade, and again whenever it grows. Read the table with
-    :func:`trailing_vwaps`.
+    Each batch appends what it adds to each window, so a window shows from its first trade on and
+    need not wait to be closed. Read the table with :func:`trailing_vwaps`.
     """
-    window = F.window("event_time", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    windows = (
-        distinct_on_time(trades(feed), lookback)
-        .groupBy("security_id", window)
-        .agg(
+
+    def add_to_windows(batch: DataFrame, name: str) -> None:
+        window = F.window("timestamp", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+        sums = batch.groupBy("security_id", window.start.alias("window_start")).agg(
             F.count("*").alias("trade_count"),
             F.sum("volume").alias("total_volume"),
-            vwap().alias("vwap_price"),
+            F.sum(notional()).alias("notional"),
         )
-        .withColumn("window_start", from_event_time("window.start"))
-        .drop("window")
-    )
-    return progress.start(windows, computed_once(revisions.append), mode="update")
+        window_sums.append(sums, name)
 
+    new_trades = distinct_on_time(trades(feed), lookback)
+    return progress.start(new_trades, computed_once(add_to_windows), mode="update")
 
-def trailing_vwaps(revisions: BatchTable) -> DataFrame:
-    """The current figures of every window, open or closed: its revision with the most trades."""
-    figures = ("trade_count", "total_volume", "vwap_price")
+
+def trailing_vwaps(window_sums: BatchTable) -> DataFrame:
+    """The current figures of every window, open or closed."""
     return (
-        revisions.read()
+        window_sums.read()
         .groupBy("security_id", "window_start")
-        .agg(*(F.max_by(name, "trade_count").alias(name) for name in figures))
+        .agg(
+            F.sum("trade_count").alias("trade_count"),
+            F.sum("total_volume").alias("total_volume"),
+            F.try_divide(F.sum("notional"), F.sum("total_volume")).alias("vwap_price"),
+        )
     )

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from itertools import pairwise, zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,8 @@ from fillscope.functions.times import timestamp_literal
 from fillscope.scratch import new_folder
 from fillscope.streaming.runtime import Progress, arriving_files
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def deliveries(recorded: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
     """Cut a table into about ``count`` equal parts by its ``arrival`` time, earliest first.
@@ -36,7 +38,7 @@ def replay(start_job: Callable[..., StreamingQuery], **inputs: list[DataFrame])
     ``start_job`` is called with a stream under the name of each input, and with ``progress``. The
     job stops between parts and is started anew from its recorded progress, as under a scheduler.
     """
-    spark = next(iter(inputs.values()))[0].sparkSession
+    spark = _session_for([parts[0] for parts in inputs.values()])
     folder = new_folder(spark, "replay")
     for parts in zip_longest(*inputs.values()):
         for name, part in zip(inputs, parts, strict=True):
@@ -47,3 +49,19 @@ def replay(start_job: Callable[..., StreamingQuery], **inputs: list[DataFrame])
             for name, recorded in inputs.items()
         }
         start_job(**streams, progress=Progress(f"{folder}/progress")).awaitTermination()
+
+
+def _session_for(recorded: list[DataFrame]) -> SparkSession:
+    """A copy of the tables' session, with no more state partitions than their size calls for.
+
+    Adaptive execution cannot merge those, and each one writes files of its own in every batch.
+    """
+    original = recorded[0].sparkSession
+    session = original.newSession()
+    for name, value in original.conf.getAll.items():
+        if original.conf.isModifiable(name) or name.startswith("spark.fillscope."):
+            session.conf.set(name, value)
+    splits = sum(table.rdd.getNumPartitions() for table in recorded)
+    needed = max(splits, session.sparkContext.defaultParallelism)
+    session.conf.set(_PARTITIONS, min(needed, int(session.conf.get(_PARTITIONS))))
+    return session

@@ -103,6 +103,19 @@ def test_dedupe_keeps_a_quote_that_is_only_just_on_time(spark, store, table):
     assert_same_rows(store.read(), [newest, oldest])
 
 
+def test_dedupe_forgets_the_quotes_that_can_no_longer_come_again(spark, store, table):
+    runs = []
+
+    def start(feed, progress):
+        runs.append(quotes.start_dedupe(feed, store, table, progress))
+        return runs[-1]
+
+    minutes = [[(*quote("A", s), at(s)) for s in range(first, first + 5)] for first in (0, 60)]
+    replay(start, feed=[frame(spark, rows, FEED) for rows in minutes])
+    assert store.read().count() == 10
+    assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 5
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_filter(awkward, table, feed_parts, replay_with_crash):
     job = partial(quotes.start_filter, orders=awkward.orders, rules=awkward.rules, target=table)
@@ -117,7 +130,8 @@ def test_latest_quote(awkward, table, feed_parts, replay_with_crash):
 
 
 def test_trailing_vwap(awkward, table, feed_parts, replay_with_crash):
-    replay_with_crash(partial(quotes.start_trailing_vwap, revisions=table), table, feed=feed_parts)
+    job = partial(quotes.start_trailing_vwap, window_sums=table)
+    replay_with_crash(job, table, feed=feed_parts)
     assert_matches_sql(quotes.trailing_vwaps(table), live.STREAM_TRAILING_VWAP_SQL, awkward.folder)
 
 
