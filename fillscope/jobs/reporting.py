@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from fillscope.defaults import HORIZON_SECONDS, PERCENT, TOLERANCE_SECONDS
 from fillscope.functions.prices import notional, shortfall
 from fillscope.functions.times import date_of, falls_on, timestamp_literal
-from fillscope.operators.asof import asof_join
 from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.plans import reports
-from fillscope.plans.arrival import arrival_shortfalls
-from fillscope.plans.series import dated, mid_series, timed
+from fillscope.plans.arrival import arrival_shortfalls, prevailing_mids
+from fillscope.plans.series import dated, timed
 from fillscope.scratch import checkpoint
 from fillscope.sources.catalog import AnalysisTables, Frame
 from fillscope.sources.tables import DailyTable, days_of
@@ -119,7 +118,7 @@ def restate_arrival_report(report: DailyTable, late_quotes: DataFrame) -> DataFr
         F.col("quote_time").alias("timestamp"), F.col("pre_trade_price").alias("mid_price")
     )
     compared = checkpoint(
-        asof_join(stored, mid_series(late_quotes), {"late": "fulfill_time"})
+        prevailing_mids(stored, late_quotes, {"late": "fulfill_time"})
         .withColumn("old", stored_quote)
         .withColumn("new", F.greatest("old", "late"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.columns import known
 from fillscope.functions.times import just_before
+from fillscope.operators.pruning import merge_between
 from fillscope.operators.running import accumulate, attach_answers, total
 from fillscope.scratch import checkpoint
 
@@ -69,9 +70,8 @@ def _numbered_timeline(
         .groupBy("security_id", "timestamp")
         .agg(F.sum("opened").alias("opened"), F.lit(True).alias("is_cut"))
     )
-    prints = trades.groupBy("security_id", "timestamp", "trade_price").agg(
-        F.sum("volume").alias("volume"), F.lit(False).alias("is_cut")
-    )
+    volumes = {"volume": F.sum("volume"), "is_cut": F.lit(False)}
+    prints = merge_between(trades, questions, [opens, closes], volumes, by=["trade_price"])
     timeline = accumulate(
         prints.unionByName(cuts, allowMissingColumns=True),
         {"segment": total(F.col("is_cut").cast("long")), "open_intervals": total("opened")},

@@ -1,20 +1,23 @@
-"""Discarding, during the scan, the quotes that no order is near enough to use.
+"""Shrinking the quotes, during the scan, to what a set of orders can tell apart.
 
-Orders are few next to quotes, and most analyses look only a few seconds around each. Spark cannot
-derive that from a time condition, and would shuffle the whole quote history.
+Orders are few next to quotes, and most analyses look only at a few seconds around each. Spark
+cannot derive that from a time condition, and would shuffle the whole quote history. So the seconds
+that matter set bits of a hashed bitmap, which is broadcast. It never exceeds two million words.
+More orders only mean more collisions, which keep quotes needlessly but never change a result.
 """
 
+from collections.abc import Iterable, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillscope.functions.columns import ColumnLike, known, or_zero
 from fillscope.functions.times import epoch_second, from_epoch_second
 from fillscope.operators.bands import CELL, Band, in_cells, spread_over_cells
 
-# The bitmap has at most this many rows of one 64-bit word each, however many orders there are.
+_WORD_BITS = 64
 _BITMAP_WORDS = 2**21
-_BITMAP_BITS = 64 * _BITMAP_WORDS
 
 _CELLS_PER_BAND = 4
 
@@ -22,9 +25,8 @@ _CELLS_PER_BAND = 4
 def quotes_near(quotes: DataFrame, rows: DataFrame, *bands: Band) -> DataFrame:
     """Keep all quotes that lie in a band of some row of their security, and few others.
 
-    The span of all bands becomes a filter that reaches the scan. Within it, each security's wanted
-    seconds set bits of a hashed bitmap of bounded size, which is broadcast. If they are so many
-    that most bits would be set, the bitmap is left out.
+    The span of all bands becomes a filter that reaches the scan, and the bitmap works within it. If
+    the rows are so many that most bits would be set, the bitmap is left out.
     """
     firsts = (epoch_second(F.min(band.anchor)) + band.first for band in bands)
     lasts = (epoch_second(F.max(band.anchor)) + band.last for band in bands)
@@ -38,25 +40,65 @@ def quotes_near(quotes: DataFrame, rows: DataFrame, *bands: Band) -> DataFrame:
     in_span = quotes.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
     seconds = max(1, max(band.width for band in bands) // _CELLS_PER_BAND)
     cells_per_row = sum(ceil((band.width - 1) / seconds) + 1 for band in bands)
-    if row_count * cells_per_row > _BITMAP_BITS // 2:
+    if row_count * cells_per_row > _WORD_BITS * _BITMAP_WORDS // 2:
         return in_span
 
+    position = F.hash("security_id", CELL)
+    wanted = spread_over_cells(rows, bands, seconds)
+    looked_up = _with_bits_ahead(in_cells(in_span, seconds), wanted, position)
+    return looked_up.where(_is_marked()).select(*quotes.columns)
+
+
+def merge_between(
+    quotes: DataFrame,
+    rows: DataFrame,
+    moments: Iterable[ColumnLike],
+    aggregates: Mapping[str, Column],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Aggregate each run of a security's quotes that no moment of ``rows`` falls into.
+
+    A run becomes one row, or one for each value of ``by``, with its last ``timestamp``. It lies
+    wholly before or wholly after any of the moments, so running aggregates at those moments stay
+    what they were. In a second that holds a moment, every instant is a run of its own.
+    """
+    second = F.col("_second")
+    # Neighbouring seconds share a word, so the bits ahead tell how many marked ones are to come.
+    block = F.shiftright(second, 6)
+    position = F.hash("security_id", block).cast("long") * _WORD_BITS + F.pmod(second, _WORD_BITS)
+    wanted = rows.withColumn("_second", F.explode(F.array(*map(epoch_second, moments))))
+    timed = quotes.where(known("security_id", "timestamp"))
+    run = block * _WORD_BITS + F.bit_count("_bits_ahead")
+    instant = F.when(_is_marked(), F.col("timestamp"))
+    return (
+        _with_bits_ahead(timed.withColumn("_second", epoch_second("timestamp")), wanted, position)
+        .groupBy(run.alias("_run"), "security_id", instant.alias("_instant"), *by)
+        .agg(F.max("timestamp"), *aggregates.values())
+        .drop("_run", "_instant")
+        .toDF("security_id", *by, "timestamp", *aggregates)
+    )
+
+
+def _with_bits_ahead(quotes: DataFrame, wanted: DataFrame, position: Column) -> DataFrame:
+    """Set the bit at the ``position`` of each wanted row, and look each quote's position up.
+
+    ``_bits_ahead`` is the rest of the quote's word, starting with its own bit.
+    """
+    place = {
+        "_word": F.shiftright(position, 6).bitwiseAND(_BITMAP_WORDS - 1),
+        "_bit": position.bitwiseAND(_WORD_BITS - 1).cast("int"),
+    }
     bitmap = (
-        spread_over_cells(rows, bands, seconds)
-        .select(*_word_and_bit())
+        wanted.withColumns(place)
         .groupBy("_word")
-        .agg(F.bit_or("_bit").alias("_bits"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
     )
     return (
-        in_cells(in_span, seconds)
-        .select("*", *_word_and_bit())
-        .join(F.broadcast(bitmap), "_word")
-        .where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0)
-        .select(*quotes.columns)
+        quotes.withColumns(place)
+        .join(F.broadcast(bitmap), "_word", "left")
+        .withColumn("_bits_ahead", or_zero(F.expr("shiftrightunsigned(_bits, _bit)")))
     )
 
 
-def _word_and_bit() -> tuple[Column, Column]:
-    position = F.hash("security_id", CELL).bitwiseAND(_BITMAP_BITS - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63))
-    return F.shiftright(position, 6).alias("_word"), bit.alias("_bit")
+def _is_marked() -> Column:
+    return F.col("_bits_ahead").bitwiseAND(1) == 1

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.columns import ColumnLike, as_column, known, or_zero
 from fillscope.functions.times import just_before, micros_between
+from fillscope.operators.pruning import merge_between
 from fillscope.operators.running import (
     IS_PROBE,
     Accumulator,
@@ -56,20 +57,22 @@ def range_sums(
     series: DataFrame,
     start: ColumnLike,
     end: ColumnLike,
-    sums: Mapping[str, str],
+    sums: Mapping[str, ColumnLike],
 ) -> DataFrame:
     """Add to each row sums over its security's series from ``start`` through ``end``.
 
-    ``series`` has one row per ``security_id`` and ``timestamp``. ``sums`` maps the name of each new
-    column to the column that it adds up. A null or reversed interval holds nothing, and gets zeros.
+    ``sums`` maps the name of each new column to what it adds up. A null or reversed interval holds
+    nothing, and gets zeros.
     """
-    accumulators, growths, types = {}, {}, dict(series.dtypes)
-    for name, column in sums.items():
-        is_inexact = types[column] in ("float", "double")
-        accumulators |= _exact_total(name, column) if is_inexact else {name: total(column)}
-        growths[name] = _exact_growth(name) if is_inexact else _growth(name)
     start, end = as_column(start), as_column(end)
-    bounded = accumulate_at(rows, series, {"_start": just_before(start), "_end": end}, accumulators)
+    moments = {"_start": just_before(start), "_end": end}
+    subtotals = {name: F.sum(value) for name, value in sums.items()}
+    runs = merge_between(series, rows, moments.values(), subtotals)
+    accumulators, growths = {}, {}
+    for name, kind in runs.select(*sums).dtypes:
+        accumulators |= _exact_total(name, name) if kind == "double" else {name: total(name)}
+        growths[name] = _exact_growth(name) if kind == "double" else _growth(name)
+    bounded = accumulate_at(rows, runs, moments, accumulators)
     return bounded.select(
         *rows.columns,
         *(or_zero(F.when(start <= end, growth)).alias(name) for name, growth in growths.items()),

@@ -26,22 +26,30 @@ from fillscope.operators.bands import (
     in_cells,
     spread_over_cells,
 )
-from fillscope.operators.pruning import quotes_near
+from fillscope.operators.pruning import merge_between, quotes_near
 from fillscope.plans.conditions import allowed_quotes, condition_anti_join
-from fillscope.plans.series import INSTANT, mid_series, touch_series
+from fillscope.plans.series import INSTANT, closing_quote, touch_series
 from fillscope.scratch import checkpoint
 
 _FILL = ["security_id", "fulfill_time"]
 _BY_VENUE = ("security_id", "venue")
 
 
-def prevailing_quote_asof(orders: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Add to every order the ``quote_time`` and mid (``pre_trade_price``) of its prevailing quote.
+def prevailing_mids(
+    rows: DataFrame, quotes: DataFrame, moments: Mapping[str, ColumnLike]
+) -> DataFrame:
+    """Add, for each moment, a struct with the prevailing quote's ``timestamp`` and ``mid_price``.
 
     Among quotes of one timestamp the highest mid wins. If that quote has no mid the price is null:
     an older quote is never used in its place.
     """
-    return asof_join(orders, mid_series(quotes), {"arrival": "fulfill_time"}).select(
+    mids = merge_between(quotes, rows, moments.values(), {"mid_price": closing_quote().mid_price})
+    return asof_join(rows, mids, moments)
+
+
+def prevailing_quote_asof(orders: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add to every order its prevailing quote, as ``quote_time`` and ``pre_trade_price``."""
+    return prevailing_mids(orders, quotes, {"arrival": "fulfill_time"}).select(
         *orders.columns,
         F.col("arrival.timestamp").alias("quote_time"),
         F.col("arrival.mid_price").alias("pre_trade_price"),

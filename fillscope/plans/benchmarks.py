@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.columns import positive
 from fillscope.functions.prices import implied_side, notional, shortfall
-from fillscope.operators.asof import asof_join, daily_lookup
+from fillscope.operators.asof import daily_lookup
 from fillscope.operators.intervals import chain_overlapping
 from fillscope.operators.lookup import lookup_join
 from fillscope.operators.price_levels import volume_around_price
 from fillscope.operators.ranges import range_sums, time_weighted_mean
 from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.operators.volume_clock import volume_reached
-from fillscope.plans.series import dated, mid_series, trades, two_sided, volume_series
+from fillscope.plans.arrival import prevailing_mids
+from fillscope.plans.series import dated, two_sided_mid_series, trades, volume_series
 from fillscope.scratch import checkpoint
 
 _INTERVAL = ("security_id", "order_start_time", "order_end_time")
@@ -20,8 +21,8 @@ _INTERVAL = ("security_id", "order_start_time", "order_end_time")
 
 def interval_vwap_shortfall(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     """Score each order against the VWAP of its working interval, with its share of that volume."""
-    sums = {"trade_count": "trade_count", "market_volume": "volume", "market_notional": "notional"}
-    summed = range_sums(orders, volume_series(quotes), "order_start_time", "order_end_time", sums)
+    sums = {"trade_count": F.lit(1), "market_volume": "volume", "market_notional": notional()}
+    summed = range_sums(orders, trades(quotes), "order_start_time", "order_end_time", sums)
     interval_vwap = F.try_divide("market_notional", "market_volume")
     return summed.select(
         *_INTERVAL,
@@ -41,7 +42,7 @@ def interval_twap_benchmark(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     A two-sided mid holds until the next one, also overnight. Time before the security's first such
     quote is left out.
     """
-    mids = mid_series(two_sided(quotes))
+    mids = two_sided_mid_series(quotes)
     fills = orders.select(*_INTERVAL, "execution_price")
     return time_weighted_mean(fills, mids, *_INTERVAL[1:], "mid_price", "twap_price").withColumn(
         "price_ratio", F.try_divide("execution_price", "twap_price")
@@ -55,7 +56,7 @@ def implementation_shortfall(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     the price. Orders without a positive size, price and both mids are left out.
     """
     moments = {"decision": "order_start_time", "arrival": "fulfill_time"}
-    priced = asof_join(orders, mid_series(quotes), moments).select(
+    priced = prevailing_mids(orders, quotes, moments).select(
         "security_id",
         "fulfill_time",
         "order_size",
@@ -161,7 +162,7 @@ def order_episodes(orders: DataFrame, quotes: DataFrame) -> DataFrame:
             F.try_divide(F.sum("notional"), F.sum("total_size")).alias("average_price"),
         )
     )
-    return asof_join(episodes, mid_series(quotes), {"at_start": "start_time"}).select(
+    return prevailing_mids(episodes, quotes, {"at_start": "start_time"}).select(
         *episodes.columns,
         F.col("at_start.mid_price").alias("start_mid"),
         shortfall("average_price", "at_start.mid_price").alias("shortfall_pct"),

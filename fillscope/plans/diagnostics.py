@@ -13,17 +13,18 @@ from fillscope.functions.times import (
     epoch_second,
     from_epoch_second,
     just_before,
+    shifted,
     time_diff,
 )
 from fillscope.operators.asof import asof_join
 from fillscope.operators.bands import second_openings
 from fillscope.operators.lookup import lookup_join
-from fillscope.operators.pruning import quotes_near
+from fillscope.operators.pruning import merge_between, quotes_near
 from fillscope.operators.running import accumulate_at, highest, last_seen
 from fillscope.plans.arrival import before_fill
 from fillscope.plans.conditions import allowed_quotes, mark_allowed
 from fillscope.plans.post_trade import at_horizon
-from fillscope.plans.series import INSTANT
+from fillscope.plans.series import closing_quote
 from fillscope.plans.vwap import horizon_vwap
 
 SWEPT_TOLERANCES = (0, 1, 2, 3, 5, 10, 30, 60, 300)
@@ -116,15 +117,16 @@ def arrival_method_comparison(
     beyond their range. The range is a running extreme within each second, so no pairs are formed.
     """
     allowed_mid = F.when(F.col("is_allowed"), mid_price())
-    instants = (
-        mark_allowed(quotes, orders, rules)
-        .groupBy(*INSTANT)
-        .agg(
-            F.max(mid_price()).alias("mid"),
-            F.bool_or("is_allowed").alias("any_allowed"),
-            F.max(allowed_mid).alias("high"),
-            F.max(-allowed_mid).alias("negated_low"),
-        )
+    runs = merge_between(
+        mark_allowed(quotes, orders, rules),
+        orders,
+        [shifted("fulfill_time", -age) for age in range(tolerance + 1)],
+        {
+            "mid": closing_quote().mid_price,
+            "any_allowed": F.bool_or("is_allowed"),
+            "high": F.max(allowed_mid),
+            "negated_low": F.max(-allowed_mid),
+        },
     )
 
     def in_latest_second(value: str) -> Column:
@@ -133,7 +135,7 @@ def arrival_method_comparison(
 
     seen = accumulate_at(
         orders,
-        instants,
+        runs,
         {"at_fill": "fulfill_time"},
         {
             "prevailing": last_seen(F.struct("mid")),

@@ -15,7 +15,14 @@ from fillscope.functions.times import (
     shifted,
 )
 from fillscope.operators.slices import BY_SECURITY_DAY, SLICE, SLICE_SECONDS, Slices, sliced
-from fillscope.plans.series import INSTANT, dated, mid_series, trades, two_sided
+from fillscope.plans.series import (
+    INSTANT,
+    closing_quote,
+    dated,
+    trades,
+    two_sided,
+    two_sided_mid_series,
+)
 
 
 def _through_the_day(order: str) -> WindowSpec:
@@ -48,10 +55,6 @@ def minute_bars(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _closing_quote() -> Column:
-    return F.max(F.struct("timestamp", mid_price().alias("mid_price"))).alias("closing")
-
-
 def mid_price_grid(quotes: DataFrame, step_seconds: int = 300) -> DataFrame:
     """Resample two-sided mids onto a regular grid, between each day's first and last quote.
 
@@ -62,7 +65,7 @@ def mid_price_grid(quotes: DataFrame, step_seconds: int = 300) -> DataFrame:
         dated(two_sided(quotes))
         .withColumn("previous_point", clock_floor(just_before("timestamp"), step_seconds))
         .groupBy(*BY_SECURITY_DAY, "previous_point")
-        .agg(_closing_quote())
+        .agg(closing_quote().alias("closing"))
     )
     first_point, last_point = F.col("first_point"), F.col("last_point")
     taken_over = F.lead("previous_point").over(_through_the_day("previous_point"))
@@ -113,7 +116,7 @@ def realized_volatility(quotes: DataFrame) -> DataFrame:
     minutes = (
         two_sided(quotes)
         .groupBy("security_id", clock_floor("timestamp", 60).alias("minute"))
-        .agg(_closing_quote())
+        .agg(closing_quote().alias("closing"))
     )
     previous_mid = F.lag("closing.mid_price").over(_through_the_day("minute"))
     log_return = F.col("log_return")
@@ -233,7 +236,7 @@ def smoothed_mid_price(quotes: DataFrame, half_life: float = 30) -> DataFrame:
     move = F.lag(mid).over(slices.inside) - mid
     decayed = F.col("decayed")
     scanned = (
-        sliced(dated(mid_series(two_sided(quotes))))
+        sliced(dated(two_sided_mid_series(quotes)))
         .withColumn("first_time", F.first("timestamp").over(slices.so_far))
         .withColumn("first_mid", F.first(mid).over(slices.so_far))
         .withColumn("decayed", decay("first_time", "timestamp"))

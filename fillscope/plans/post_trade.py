@@ -9,11 +9,11 @@ from fillscope.defaults import HORIZON_SECONDS, PERCENT
 from fillscope.functions.columns import or_zero, positive
 from fillscope.functions.prices import implied_side, mid_price, return_after, shortfall
 from fillscope.functions.times import duration, time_diff
-from fillscope.operators.asof import asof_join
 from fillscope.operators.bands import Band, band_join
-from fillscope.operators.pruning import quotes_near
+from fillscope.operators.pruning import merge_between, quotes_near
 from fillscope.operators.running import accumulate_at, highest, lowest, total
-from fillscope.plans.series import INSTANT, mid_series
+from fillscope.plans.arrival import prevailing_mids
+from fillscope.plans.series import INSTANT
 
 MARKOUT_HORIZONS = (1, 5, 10, 30, 60, 300)
 
@@ -90,18 +90,15 @@ def post_trade_summary(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     A return is monotone in the mid, so its extremes come from the lowest and the highest later mid.
     One backward scan gives those for all orders.
     """
-    instants = quotes.groupBy(*INSTANT).agg(
-        F.count("*").alias("quotes"),
-        F.count(mid_price()).alias("mids"),
-        F.sum(mid_price()).alias("mid_sum"),
-        F.min(mid_price()).alias("low"),
-        F.max(mid_price()).alias("high"),
+    mid, moments = mid_price(), {"later": "order_end_time"}
+    sums = {"quotes": F.count("*"), "mids": F.count(mid), "mid_sum": F.sum(mid)}
+    runs = merge_between(
+        quotes, orders, moments.values(), {**sums, "low": F.min(mid), "high": F.max(mid)}
     )
-    accumulators = {name: total(name) for name in ("quotes", "mids", "mid_sum")}
+    accumulators = {name: total(name) for name in sums}
     accumulators.update(low=lowest("low"), high=highest("high"))
-    moments = {"later": "order_end_time"}
     extremes = [return_after("execution_price", mid) for mid in ("later.low", "later.high")]
-    return accumulate_at(orders, instants, moments, accumulators, backward=True).select(
+    return accumulate_at(orders, runs, moments, accumulators, backward=True).select(
         "security_id",
         "order_end_time",
         "execution_price",
@@ -129,7 +126,7 @@ def markout_curve(
     side = implied_side("execution_price", "arrival.mid_price")
     markout = side * return_after("execution_price", "later.mid_price")
     return (
-        asof_join(priced, mid_series(quotes), moments)
+        prevailing_mids(priced, quotes, moments)
         .where(positive("arrival.mid_price", "later.mid_price"))
         .groupBy("mic_exchange", "horizon_seconds")
         .agg(

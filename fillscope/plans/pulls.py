@@ -82,7 +82,7 @@ def pull_coverage_gaps(
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     )
     first, last = shifted("gap_start", MICROSECOND), just_before("gap_end")
-    return range_sums(gaps, count_series(quotes), first, last, {"missed_quotes": "quote_count"})
+    return range_sums(gaps, quotes, first, last, {"missed_quotes": F.lit(1)})
 
 
 def missed_quotes(

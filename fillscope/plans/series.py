@@ -4,7 +4,7 @@ The ``*_series`` functions give one row per security and timestamp. They settle
 collapse repeated quotes before anything is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import ColumnLike, known, positive
@@ -34,6 +34,11 @@ def dated(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     return rows.withColumn("trade_date", date_of(time))
 
 
+def closing_quote() -> Column:
+    """Aggregate: the last ``timestamp`` and its highest ``mid_price``, as a struct."""
+    return F.max(F.struct("timestamp", mid_price().alias("mid_price")))
+
+
 def last_quotes(quotes: DataFrame, *per: ColumnLike) -> DataFrame:
     """The time, bid and ask of each security's last quote, overall or ``per`` further keys.
 
@@ -60,9 +65,9 @@ def in_force_during(quotes: DataFrame, rows: DataFrame, time: str) -> DataFrame:
     return opening.union(quotes.where((stamp >= first) & (stamp <= last)).select(*opening.columns))
 
 
-def mid_series(quotes: DataFrame) -> DataFrame:
-    """The highest ``mid_price`` of each instant, null if none of its quotes has both sides."""
-    return timed(quotes).groupBy(*INSTANT).agg(F.max(mid_price()).alias("mid_price"))
+def two_sided_mid_series(quotes: DataFrame) -> DataFrame:
+    """The highest ``mid_price`` among the two-sided quotes of each instant."""
+    return two_sided(quotes).groupBy(*INSTANT).agg(F.max(mid_price()).alias("mid_price"))
 
 
 def touch_series(quotes: DataFrame) -> DataFrame:
@@ -78,15 +83,11 @@ def touch_series(quotes: DataFrame) -> DataFrame:
 
 
 def volume_series(quotes: DataFrame) -> DataFrame:
-    """The ``trade_count``, ``volume`` and ``notional`` of the trades at each instant."""
+    """The ``volume`` and ``notional`` of the trades at each instant."""
     return (
         trades(quotes)
         .groupBy(*INSTANT)
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.sum("volume").alias("volume"),
-            F.sum(notional()).alias("notional"),
-        )
+        .agg(F.sum("volume").alias("volume"), F.sum(notional()).alias("notional"))
     )
 
 

@@ -1,12 +1,14 @@
 """The few file operations that tables need, on any file system that Spark can read."""
 
+from os import PathLike
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder on one of the session's Hadoop file systems. Nothing here deletes or overwrites."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | PathLike):
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_class(str(path))

@@ -1,5 +1,7 @@
 """The store of landed quotes, laid out so that each security can be read alone."""
 
+from os import PathLike
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ class QuoteStore(BatchTable):
 
     partition_column = "shard"
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = DEFAULT_SHARDS):
+    def __init__(self, spark: SparkSession, path: str | PathLike, shards: int = DEFAULT_SHARDS):
         super().__init__(spark, path)
         self._initial_shards = shards
 

@@ -4,6 +4,7 @@ A plain Parquet append that is retried doubles rows, and an overwrite that fails
 write here goes to a folder of its own, and counts only once an empty marker file names it::
 
     <table>/batch=00000003-<token>/part-*.parquet
+    <table>/_manifests/00000003-<token>.json
     <table>/_commits/00000003-<token>.append.<batch name>
 
 A batch whose name is already committed is skipped, and a half-written one is never read. A table
@@ -15,6 +16,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import MAXYEAR, MINYEAR, date
+from os import PathLike
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +26,6 @@ from pyspark.sql.types import StructType
 from fillscope.sources.files import Folder
 
 _COMMITS = "_commits"
-_MANIFEST = "_manifest.json"
 _APPEND, _REPLACE = "append", "replace"
 
 # The folder name under which Spark writes the rows whose partition column is null.
@@ -54,13 +55,17 @@ class _Commit:
     def folder(self) -> str:
         return f"batch={self.label}"
 
+    @property
+    def manifest(self) -> str:
+        return f"_manifests/{self.label}.json"
+
 
 class BatchTable:
     """A table that changes by whole, named batches. Its first batch fixes its columns."""
 
     partition_column: str | None = None
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
@@ -127,7 +132,7 @@ class BatchTable:
         return [commit.folder for commit in self._current_commits()]
 
     def _manifest(self, commit: _Commit) -> dict:
-        return json.loads(self._folder.read(f"{commit.folder}/{_MANIFEST}"))
+        return json.loads(self._folder.read(commit.manifest))
 
     def _latest_manifest(self) -> dict:
         commits = self._commits()
@@ -158,7 +163,7 @@ class BatchTable:
         commit = _Commit(f"{sequence:08d}-{token}", mode, name or token)
         rows.write.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_column)
         manifest = {"schema": rows.schema.jsonValue(), **details}
-        self._folder.create(f"{commit.folder}/{_MANIFEST}", json.dumps(manifest))
+        self._folder.create(commit.manifest, json.dumps(manifest))
         if self._commits() != before:
             raise RuntimeError(f"Another job changed {self.path} meanwhile; run this one again")
         self._folder.create(f"{_COMMITS}/{commit.marker}")

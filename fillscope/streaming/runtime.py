@@ -10,9 +10,13 @@ from pyspark.sql.types import StructType
 BatchHandler = Callable[[DataFrame, str], object]
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The Parquet files that land in ``folder`` or below it, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def arriving_files(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
+    """The Parquet files that land in ``folder`` or below it, as a stream, oldest file first.
+
+    ``options`` go to Spark's file source. ``maxBytesPerTrigger`` works off a backlog in steps.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    return reader.parquet(folder)
 
 
 def computed_once(handle: BatchHandler) -> BatchHandler:

@@ -1,5 +1,7 @@
 """The commands, run as a scheduler would run them."""
 
+from pathlib import Path
+
 import pytest
 
 from fillscope.cli import main
@@ -29,6 +31,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_guide_describes_every_query_as_the_code_does():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert all(f"| `{name}` | {query.__doc__} |" in guide for name, query in QUERIES.items())
+
+
 def test_a_query_and_the_report(run, awkward_folder):
     data = ("--data", awkward_folder)
     assert_matches_sql(run("query", "vwap", *data), measures.VWAP_SQL, awkward_folder)

@@ -20,11 +20,13 @@ from fillscope.operators.bands import Band, band_join, closest_second_join
 from fillscope.operators.clipping import sigma_clip
 from fillscope.operators.lookup import lookup_join
 from fillscope.operators.price_levels import volume_around_price
-from fillscope.operators.pruning import quotes_near
+from fillscope.operators.pruning import merge_between, quotes_near
 from fillscope.operators.quantiles import exact_quantiles
 from fillscope.operators.ranges import range_sums, time_weighted_mean
 from fillscope.operators.ranking import number_copies, stratified_sample, top_with_ties
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from fillscope.plans.reports import shortfall_metrics, tca_report
+from fillscope.queries.reports import SHORTFALL_METRICS_SQL, TCA_REPORT_SQL
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.samples import at, frame
 
 SERIES = "security_id string, timestamp timestamp_ntz, value double"
@@ -126,6 +128,25 @@ def test_pruning_drops_the_quotes_between_orders(spark):
     assert_same_rows(kept, [("A", at(second), 1.0) for second in (9, 10, 899, 900)])
 
 
+def test_quotes_merge_except_in_the_seconds_that_hold_a_moment(spark):
+    quotes = frame(spark, [("A", at(half / 2), 1.0) for half in range(1280)] * 2, SERIES)
+    rows = frame(spark, [("A", at(100.2)), ("A", at(103)), ("B", at(7)), ("A", None)], MOMENTS)
+    runs = rows_of(merge_between(quotes, rows, ["moment"], {"size": F.count("*")}))
+    assert len(runs) < 20
+    for moment in (at(100.2), at(103), at(999)):
+        exact = 2 * sum(at(half / 2) <= moment for half in range(1280))
+        assert sum(size for _, last, size in runs if last <= moment) == exact
+
+
+@pytest.mark.parametrize("words", [1, 128])
+def test_an_overfull_bitmap_changes_no_result(awkward, monkeypatch, words):
+    monkeypatch.setattr("fillscope.operators.pruning._BITMAP_WORDS", words)
+    report = tca_report(awkward.quotes, awkward.orders, awkward.rules)
+    assert_matches_sql(report, TCA_REPORT_SQL, awkward.folder)
+    shortfalls = shortfall_metrics(awkward.quotes, awkward.orders)
+    assert_matches_sql(shortfalls, SHORTFALL_METRICS_SQL, awkward.folder)
+
+
 @pytest.mark.parametrize("keep_all", [False, True])
 @pytest.mark.parametrize(("backward", "inclusive"), [(False, True), (True, False)])
 def test_accumulate_equals_one_window_over_the_security(spark, backward, inclusive, keep_all):

@@ -1,5 +1,6 @@
 """Tables keep what they are given, once, whenever a writer stops."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -92,6 +93,18 @@ def test_replacing_days_leaves_the_others_and_can_empty_a_day(spark, tmp_path):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_table_does_not_need_its_unused_folders(spark, tmp_path):
+    table = DailyTable(spark, tmp_path / "table")
+    for day, rows in [(MONDAY, [(MONDAY, 1)]), (MONDAY, [(MONDAY, 2)]), (TUESDAY, [])]:
+        table.replace_days(frame(spark, rows, "trade_date date, n int"), [day])
+    unused = table.unused_folders()
+    assert len(unused) == 2
+    for folder in unused:
+        shutil.rmtree(tmp_path / "table" / Path(folder).name)
+    assert_same_rows(table.read(), [(MONDAY, 2)])
+    assert table.replaced_days() == {MONDAY, TUESDAY}
+
+
 def test_a_security_is_read_from_its_own_shard_with_its_id_intact(spark, tmp_path):
     rows = [quote(security, second) for security in (*AWKWARD_IDS, None) for second in (1, None)]
     QuoteStore(spark, tmp_path / "store", shards=5).append(frame(spark, rows, QUOTES))
