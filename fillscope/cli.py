@@ -254,5 +254,9 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, by default the one given to this process."""
-    options = _parser().parse_args(arguments)
-    options.run(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.run(options)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.error(str(refusal))

@@ -11,13 +11,20 @@ from fillscope.functions.prices import notional, shortfall
 from fillscope.functions.times import date_of, falls_on, timestamp_literal
 from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.plans import reports
-from fillscope.plans.arrival import arrival_shortfalls, prevailing_mids
+from fillscope.plans.arrival import arrival_shortfalls, closest_mid_price, prevailing_mids
 from fillscope.plans.series import dated, timed
 from fillscope.scratch import checkpoint
 from fillscope.sources.catalog import AnalysisTables, Frame
 from fillscope.sources.tables import DailyTable, days_of
 
 
+def stored_closest_mids(
+    tables: AnalysisTables, folder: str, tolerance: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """Set up the tables in ``folder`` if they are absent, and give each fill its closest mids."""
+    return closest_mid_price(*tables.create(folder).read(), tolerance)
+
+
 def load_and_score(
     tables: AnalysisTables,
     folder: str,

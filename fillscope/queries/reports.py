@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.jobs import reporting
 from fillscope.jobs.end_of_day import EndOfDay
-from fillscope.plans import arrival
 from fillscope.queries.shared_sql import (
     ARRIVALS,
     CLOSEST,
@@ -46,7 +45,7 @@ LOAD_TABLES_SQL = " UNION ALL ".join(
 
 def closest_mid_price(spark: SparkSession, folder: str) -> DataFrame:
     """The mids of the closest allowed quotes within 3 seconds before each fill."""
-    return arrival.closest_mid_price(*AnalysisTables.in_new_namespace(spark).create(folder).read())
+    return reporting.stored_closest_mids(AnalysisTables.in_new_namespace(spark), folder)
 
 
 CLOSEST_MID_PRICE_SQL = f"SELECT security_id, fulfill_time, mid_price FROM {CLOSEST}"
@@ -107,7 +106,7 @@ def incremental_daily_vwap(spark: SparkSession, folder: str) -> DataFrame:
     """Build a table of daily VWAPs from the history, then add the feed to it batch by batch."""
     data, table = Dataset(spark, folder), DailyTable(spark, new_folder(spark, "daily-vwap"))
     reporting.update_daily_vwap(table, data.quotes, "history")
-    for number, batch in enumerate(deliveries(data.feed, "received_at")):
+    for number, batch in enumerate(deliveries(data.feed, "received_at", count=3)):
         reporting.update_daily_vwap(table, batch, f"feed-{number}")
     return table.read().drop("notional")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.times import date_of
 from fillscope.plans.selection import Securities, security_filter, security_table
-from fillscope.sources.tables import BatchTable
+from fillscope.sources.tables import BatchTable, rebalanced
 
 DEFAULT_SHARDS = 16
 
@@ -50,12 +50,8 @@ class QuoteStore(BatchTable):
     def _arranged(self, rows: DataFrame) -> DataFrame:
         sharded = rows.withColumn("shard", _shard_of(F.col("security_id"), self.shards))
         lane = F.pmod(F.unix_date(date_of("timestamp")), F.lit(_LANES))
-        return (
-            sharded.withColumn("_lane", lane)
-            .hint("rebalance", "shard", "_lane")
-            .drop("_lane")
-            .sortWithinPartitions("shard", "security_id", "timestamp")
-        )
+        dealt = rebalanced(sharded.withColumn("_lane", lane), "shard", "_lane").drop("_lane")
+        return dealt.sortWithinPartitions("shard", "security_id", "timestamp")
 
     def _commit(self, rows: DataFrame, name: str | None, mode: str, **details) -> bool:
         return super()._commit(rows, name, mode, shards=self.shards, **details)

@@ -60,6 +60,15 @@ class _Commit:
         return f"_manifests/{self.label}.json"
 
 
+def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring together the rows that go to one folder, so that it gets few and even files.
+
+    Adaptive execution merges small groups and splits large ones. Stateful streams run without it.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", *columns) if is_adaptive else rows.repartition(*columns)
+
+
 class BatchTable:
     """A table that changes by whole, named batches. Its first batch fixes its columns."""
 
@@ -116,8 +125,7 @@ class BatchTable:
         return [f"{self.path}/{name}" for name in batches if name not in used]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out for writing. Rebalancing merges small partitions and splits large ones."""
-        return rows.hint("rebalance", self.partition_column) if self.partition_column else rows
+        return rebalanced(rows, self.partition_column) if self.partition_column else rows
 
     def _commits(self) -> list[_Commit]:
         markers = self._folder.names(_COMMITS)

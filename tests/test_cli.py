@@ -84,3 +84,10 @@ def test_checking_settings_prints_no_password(monkeypatch, capsys):
     settings = ["--setting=host=db.example", "--setting=port=1600", "--setting=sid=TRADES"]
     main(["check-settings", "--db-type", "Oracle", "--user", "ana", *settings])
     assert capsys.readouterr().out == "jdbc:oracle:thin:@db.example:1600:TRADES\n"
+
+
+def test_a_missing_store_ends_with_a_plain_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stop:
+        main(["compact", "--store", str(tmp_path / "absent")])
+    assert stop.value.code == 2
+    assert "There is no table at" in capsys.readouterr().err

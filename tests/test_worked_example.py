@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from fillscope.defaults import BASIS_POINTS
-from fillscope.jobs.reporting import load_and_report, load_and_score
+from fillscope.jobs.reporting import load_and_report, load_and_score, stored_closest_mids
 from fillscope.plans import arrival, conditions, diagnostics, post_trade, reports, vwap
 from fillscope.schemas import ORDERS, QUOTES, RULES
 from fillscope.sources.catalog import AnalysisTables
@@ -78,6 +78,13 @@ def test_closest_mids_keep_ties_and_need_only_the_leading_columns(quotes, orders
     )
 
 
+def test_closest_mids_of_narrow_stored_tables_without_a_rule_table(spark, quotes, orders, tmp_path):
+    quotes.select(QUOTES.names[:5]).write.parquet(str(tmp_path / "market_quotes.parquet"))
+    orders.select(ORDERS.names[:3]).write.parquet(str(tmp_path / "executed_orders.parquet"))
+    closest = stored_closest_mids(AnalysisTables(spark, "worked_narrow"), tmp_path, tolerance=0)
+    assert rows_of(closest) == [("AAA", at(5.9), 110.0)]
+
+
 @pytest.mark.parametrize(
     ("tolerance", "matched"),
     [(0, set()), (1, {"BBB", "EEE"}), (4, {"AAA", "BBB", "CCC", "EEE"})],
