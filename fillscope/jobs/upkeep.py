@@ -67,9 +67,9 @@ def compact_quote_store(store: QuoteStore) -> DataFrame:
 
     Readers see the old store until the new one is complete.
     """
-    before = store.read()
+    batches, before = store.batch_names(), store.read()
     counted = checkpoint(before.groupBy(*before.columns).agg(F.count("*").alias("copies")))
-    store.replace(counted.drop("copies"))
+    store.replace(counted.drop("copies"), based_on=batches)
     return (
         dated(counted)
         .groupBy("trade_date")

@@ -76,6 +76,7 @@ def _numbered_timeline(
         prints.unionByName(cuts, allowMissingColumns=True),
         {"segment": total(F.col("is_cut").cast("long")), "open_intervals": total("opened")},
         then_by=["is_cut", "trade_price"],
+        keep=F.lit(True),
     )
     return timeline.where(F.col("is_cut") | (F.col("open_intervals") > 0)).drop(
         "opened", "open_intervals"

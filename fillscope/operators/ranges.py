@@ -1,14 +1,16 @@
 """Sums and means of a time series over intervals of any length, without forming pairs.
 
 An interval's sum is the growth of a running sum. In floating point, years of history or one absurd
-print would swamp that difference, so the running sums are exact decimals with twelve places. A term
-that does not fit, such as NaN, makes the intervals that hold it NaN and leaves all others alone.
+print would swamp that difference, so the running sums are exact decimals. A term that does not fit,
+such as NaN, makes the intervals that hold it NaN and leaves all others alone.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from fillscope.functions.columns import ColumnLike, as_column, known, or_zero
 from fillscope.functions.times import just_before, micros_between
@@ -25,31 +27,46 @@ from fillscope.operators.running import (
 )
 from fillscope.operators.slices import sliced
 
-_EXACT = "decimal(38, 12)"
-_LARGEST_TERM = 1e21
+# One digit less than Spark allows, or it would give up a decimal place to add two such numbers.
+_DIGITS = 37
 
+# How many digits a sum may grow beyond its largest term.
+_HEADROOM = 4
 
-def _exact_total(name: str, value: ColumnLike) -> dict[str, Accumulator]:
-    fits = F.abs(value) < _LARGEST_TERM
-    term = F.when(fits, as_column(value).try_cast(_EXACT))
-    return {
-        name: Accumulator(term, F.sum, lambda earlier, own: _narrow(earlier) + _narrow(own)),
-        f"{name}_misfits": total((~fits).cast("int")),
-    }
 
+def _growth(name: str) -> Column:
+    return F.col(f"_end.{name}") - F.col(f"_start.{name}")
 
-def _narrow(exact: Column) -> Column:
-    """Leave one digit free. Spark would otherwise give up a decimal place to add or subtract."""
-    return or_zero(exact).cast("decimal(37, 12)")
 
+@dataclass(frozen=True)
+class _ExactSum:
+    """The running sum of the floating-point column ``name``, kept to some decimal ``places``."""
 
-def _growth(name: str) -> Column:
-    return F.col(f"_end.{name}") - F.col(f"_start.{name}")
+    name: str
+    places: int
+
+    def accumulators(self) -> dict[str, Accumulator]:
+        """The sum of the terms that fit, and the count of those that do not."""
+        fits = F.abs(self.name) < 10.0 ** (_DIGITS - _HEADROOM - self.places)
+        term = F.when(fits, F.col(self.name).try_cast(self._type))
+        exact = Accumulator(term, F.sum, lambda earlier, own: self._of(earlier) + self._of(own))
+        return {self.name: exact, self._misfits: total((~fits).cast("int"))}
+
+    def growth(self) -> Column:
+        """How much the sum grew from ``_start`` to ``_end``."""
+        exact = self._of(f"_end.{self.name}") - self._of(f"_start.{self.name}")
+        return F.when(_growth(self._misfits) > 0, float("nan")).otherwise(exact.cast("double"))
+
+    @property
+    def _type(self) -> DecimalType:
+        return DecimalType(_DIGITS, self.places)
 
+    @property
+    def _misfits(self) -> str:
+        return f"{self.name}_misfits"
 
-def _exact_growth(name: str) -> Column:
-    difference = _narrow(F.col(f"_end.{name}")) - _narrow(F.col(f"_start.{name}"))
-    return F.when(_growth(f"{name}_misfits") > 0, float("nan")).otherwise(difference.cast("double"))
+    def _of(self, partial_sum: ColumnLike) -> Column:
+        return or_zero(partial_sum).cast(self._type)
 
 
 def range_sums(
@@ -70,8 +87,9 @@ def range_sums(
     runs = merge_between(series, rows, moments.values(), subtotals)
     accumulators, growths = {}, {}
     for name, kind in runs.select(*sums).dtypes:
-        accumulators |= _exact_total(name, name) if kind == "double" else {name: total(name)}
-        growths[name] = _exact_growth(name) if kind == "double" else _growth(name)
+        exact = _ExactSum(name, places=16)
+        accumulators |= exact.accumulators() if kind == "double" else {name: total(name)}
+        growths[name] = exact.growth() if kind == "double" else _growth(name)
     bounded = accumulate_at(rows, runs, moments, accumulators)
     return bounded.select(
         *rows.columns,
@@ -95,12 +113,14 @@ def time_weighted_mean(
         inclusive=False,
     )
     micros = F.when(known("held"), micros_between("since", "timestamp"))
+    area = _ExactSum("area", places=12)
+    sums = {"micros": total("micros"), **area.accumulators()}
     probes = accumulate(
-        steps.withColumn("step", micros),
-        {"micros": total("step"), **_exact_total("area", F.col("held") * F.col("step"))},
+        steps.withColumn("micros", micros).withColumn("area", F.col("held") * F.col("micros")),
+        sums,
         then_by=[IS_PROBE],
         keep=F.col(IS_PROBE),
     )
-    mean = F.when(_growth("micros") > 0, F.try_divide(_exact_growth("area"), _growth("micros")))
-    bounded = attach_answers(rows, probes, F.struct("micros", "area", "area_misfits"), moments)
+    mean = F.when(_growth("micros") > 0, F.try_divide(area.growth(), _growth("micros")))
+    bounded = attach_answers(rows, probes, F.struct(*sums), moments)
     return bounded.select(*rows.columns, mean.alias(name))

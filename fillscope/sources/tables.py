@@ -99,13 +99,22 @@ class BatchTable:
         """Like :meth:`append`, but an empty batch leaves no trace. ``rows`` are read twice."""
         return not rows.isEmpty() and self.append(rows, name)
 
-    def replace(self, rows: DataFrame, name: str | None = None) -> bool:
-        """Make ``rows``, which may be derived from the table, its whole content."""
+    def replace(
+        self, rows: DataFrame, name: str | None = None, based_on: list[str] | None = None
+    ) -> bool:
+        """Make ``rows`` the table's whole content.
+
+        If they were derived from the table, pass its :meth:`batch_names` from before reading it as
+        ``based_on``. A batch that has landed since then raises an error instead of being lost.
+        """
+        if based_on is not None:
+            self._require_batches(based_on)
         return self._commit(rows, name, _REPLACE)
 
     def consolidate(self) -> None:
         """Rewrite the table as a single batch, since many small ones make it slow to read."""
-        self.replace(self.read())
+        batches = self.batch_names()
+        self.replace(self.read(), based_on=batches)
 
     def read(self) -> DataFrame:
         """The committed rows, as of this call."""
@@ -156,6 +165,10 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{each}" for each in folders)).select(*schema.names)
 
+    def _require_batches(self, names: list[str]) -> None:
+        if self.batch_names() != names:
+            raise RuntimeError(f"Another job changed {self.path} meanwhile; run this one again")
+
     def _commit(self, rows: DataFrame, name: str | None, mode: str, **details) -> bool:
         before = self._commits()
         if any(commit.name == name for commit in before):
@@ -172,8 +185,7 @@ class BatchTable:
         rows.write.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_column)
         manifest = {"schema": rows.schema.jsonValue(), **details}
         self._folder.create(commit.manifest, json.dumps(manifest))
-        if self._commits() != before:
-            raise RuntimeError(f"Another job changed {self.path} meanwhile; run this one again")
+        self._require_batches([each.name for each in before])
         self._folder.create(f"{_COMMITS}/{commit.marker}")
         return True
 

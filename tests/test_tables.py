@@ -79,6 +79,17 @@ def test_a_rewrite_does_not_swallow_a_batch_that_landed_meanwhile(spark, tmp_pat
     assert _numbers(table) == [0, 7]
 
 
+def test_a_rewrite_from_an_outdated_read_is_refused(spark, tmp_path):
+    table = BatchTable(spark, tmp_path / "table")
+    table.append(spark.range(1))
+    batches, rows = table.batch_names(), table.read()
+    table.append(spark.range(7, 8))
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        table.replace(rows, based_on=batches)
+    table.consolidate()
+    assert _numbers(table) == [0, 7]
+
+
 def test_replacing_days_leaves_the_others_and_can_empty_a_day(spark, tmp_path):
     table, layout = DailyTable(spark, tmp_path / "table"), "trade_date date, n int"
     table.append(frame(spark, [(MONDAY, 1), (TUESDAY, 2), (None, 3)], layout))
