@@ -1,4 +1,6 @@
-"""Least-squares models of cost, solved exactly from sums that one aggregation gathers."""
+"""Least-squares models of cost, solved from sums that the cluster gathers."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,8 @@ from fillscope.scratch import checkpoint
 # Two regressors count as collinear if their squared correlation is this close to 1.
 _COLLINEAR = 1e-12
 
-# Several times the number of exchange codes in use worldwide (ISO 10383).
-_MOST_EXCHANGES = 10_000
+# How close, in percent of the mid, the exchanges' effects come to the exact solution.
+_PRECISION = 1e-11
 
 
 def impact_model_fit(executions: DataFrame, min_orders: int = 30) -> DataFrame:
@@ -63,8 +65,8 @@ def exchange_cost_effects(executions: DataFrame, penalty: float = 1.0) -> DataFr
     Cost is modelled as a level per security plus an effect per exchange, with a ridge ``penalty``
     on the effects. ``adjusted_cost`` is the overall mean cost plus the effect.
 
-    The levels, of which there are many, are eliminated on the cluster. What remains is one linear
-    equation per exchange, whatever the number of orders and securities.
+    A security's best level follows from the effects, which leaves one linear equation per exchange.
+    They are solved by iteration over the sums per security and exchange, never over the orders.
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique")
@@ -80,6 +82,7 @@ def exchange_cost_effects(executions: DataFrame, penalty: float = 1.0) -> DataFr
         F.sum("orders").alias("order_count"),
         (F.sum("cost") / F.sum("orders")).alias("mean_cost"),
         F.sum("excess").alias("excess"),
+        (F.sum(F.col("orders") * (1 - F.col("share"))) + penalty).alias("diagonal"),
     )
     overall_mean = cells.agg(F.try_divide(F.sum("cost"), F.sum("orders"))).scalar()
     return totals.join(_solve_effects(cells, totals, penalty), "mic_exchange").select(
@@ -91,21 +94,39 @@ def exchange_cost_effects(executions: DataFrame, penalty: float = 1.0) -> DataFr
 
 
 def _solve_effects(cells: DataFrame, totals: DataFrame, penalty: float) -> DataFrame:
-    exchanges = totals.take(_MOST_EXCHANGES + 1)
-    if len(exchanges) > _MOST_EXCHANGES:
-        raise ValueError(f"mic_exchange holds over {_MOST_EXCHANGES} values, so not exchange codes")
-    # How far a change in one exchange's effect moves the levels of another one's securities.
-    shares = cells.select("security_id", F.col("mic_exchange").alias("other"), "share")
-    couplings = (
-        cells.select("security_id", "mic_exchange", "orders")
-        .join(shares, "security_id")
-        .groupBy("mic_exchange", "other")
-        .agg(F.sum(F.col("orders") * F.col("share")))
-    )
-    place = {row.mic_exchange: number for number, row in enumerate(exchanges)}
-    system = np.diag([row.order_count + penalty for row in exchanges])
-    for exchange, other, coupling in couplings.collect():
-        system[place[exchange], place[other]] -= coupling
-    effects = np.linalg.solve(system, [row.excess for row in exchanges])
-    solution = pa.table({"mic_exchange": pa.array(place.keys(), pa.string()), "effect": effects})
-    return cells.sparkSession.createDataFrame(solution)
+    """Find the effects that explain each exchange's ``excess`` cost over its securities' means."""
+    exchanges = totals.toArrow()
+    places = np.arange(len(exchanges))
+
+    def as_table(effects: np.ndarray) -> DataFrame:
+        columns = {"mic_exchange": exchanges["mic_exchange"], "place": places, "effect": effects}
+        return cells.sparkSession.createDataFrame(pa.table(columns))
+
+    effect = F.col("effect")
+    mean_effect = F.sum(F.col("share") * effect).over(Window.partitionBy("security_id"))
+    explained = (F.col("orders") * (effect - mean_effect)).alias("explained")
+
+    def excess_from(effects: np.ndarray) -> np.ndarray:
+        per_cell = cells.join(as_table(effects), "mic_exchange").select("place", explained)
+        sums = per_cell.groupBy("place").agg(F.sum("explained").alias("explained")).toArrow()
+        return sums.sort_by("place")["explained"].to_numpy() + penalty * effects
+
+    excess, diagonal = (exchanges[name].to_numpy() for name in ("excess", "diagonal"))
+    return as_table(_conjugate_gradients(excess_from, excess, diagonal, _PRECISION * penalty))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """Solve ``multiply(x) = target`` for a positive definite matrix with the given diagonal."""
+    solution, residual = np.zeros_like(target), target
+    direction = residual / diagonal
+    while np.linalg.norm(residual) > tolerance:
+        image, remaining = multiply(direction), residual @ (residual / diagonal)
+        step = remaining / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / diagonal + residual @ (residual / diagonal) / remaining * direction
+    return solution

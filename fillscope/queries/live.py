@@ -1,4 +1,4 @@
-"""The live jobs, run on a replay of the recorded tables with a stop and restart halfway."""
+"""The live jobs, run on a replay of the recorded tables with a stop and restart on the way."""
 
 from functools import partial
 

@@ -71,7 +71,10 @@ class DatabaseSource:
     connections: int = 16
 
     def pull(self, securities: DataFrame, since: datetime, skip_rejected: bool) -> DataFrame:
-        """Fetch all securities together, and narrow a refusal down to the ones that cause it."""
+        """Fetch all securities together, and narrow a refusal down to the ones that cause it.
+
+        Securities that are too many to be listed share one statement, whose refusal always raises.
+        """
         ids = self._listed(securities) if skip_rejected else None
         if not ids:
             return checkpoint(self.extract(securities, since))

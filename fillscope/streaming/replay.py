@@ -14,11 +14,14 @@ from fillscope.streaming.runtime import Progress, arriving_files
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def deliveries(recorded: DataFrame, arrival: str, count: int = 2) -> list[DataFrame]:
+def deliveries(recorded: DataFrame, arrival: str, count: int | None = None) -> list[DataFrame]:
     """Cut a table into about ``count`` equal parts by its ``arrival`` time, earliest first.
 
-    Rows without that time come with the last part.
+    Rows without that time come with the last part. By default there are at least two parts, and
+    enough that each is no more than the cluster reads at once. That bounds a job's state.
     """
+    cores = recorded.sparkSession.sparkContext.defaultParallelism
+    count = count or max(2, recorded.rdd.getNumPartitions() // cores)
     levels = [step / count for step in range(1, count)]
     times = levels and recorded.agg(F.percentile_approx(arrival, levels, 100)).first()[0]
     if not times:

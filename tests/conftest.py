@@ -10,8 +10,14 @@ from fillscope.sources.files import Folder
 from fillscope.sources.tables import BatchTable
 from tests.samples import AwkwardTables, write_dataset
 
-# The tests run thousands of tiny jobs, which never repay optimizing compilation.
+# The tests run thousands of tiny jobs. These settings cut the fixed cost of each.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_FOR_TINY_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +33,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.stream.error.file={os.devnull}",
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.sql.ui.explainMode": "simple",
+            **_FOR_TINY_JOBS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
