@@ -15,7 +15,7 @@ from fillscope.functions.times import clock_floor, epoch_second, from_epoch_seco
 from fillscope.operators.asof import asof_join
 from fillscope.operators.slices import BY_SECURITY
 
-CELL = "cell"
+CELL = "_cell"
 
 
 @dataclass(frozen=True)
@@ -56,13 +56,13 @@ class Band:
 
 
 def spread_over_cells(rows: DataFrame, bands: Sequence[Band], seconds: int) -> DataFrame:
-    """Repeat each row for every cell that one of its bands touches, with the start in ``cell``."""
+    """Repeat each row for every cell that one of its bands touches, with the start in ``CELL``."""
     numbers = F.explode(F.concat(*(F.coalesce(band.cells(seconds), F.array()) for band in bands)))
     return rows.withColumn(CELL, numbers).withColumn(CELL, from_epoch_second(F.col(CELL) * seconds))
 
 
 def in_cells(quotes: DataFrame, seconds: int) -> DataFrame:
-    """Add to each timed quote the start of its ``cell``."""
+    """Add to each timed quote the start of its cell, as ``CELL``."""
     return quotes.withColumn(CELL, clock_floor("timestamp", seconds))
 
 
@@ -105,7 +105,7 @@ def closest_second_join(
 
     Quotes after the anchor never count, and the second may be at most ``tolerance`` before the
     anchor's. This equals ranking a backward band join and keeping rank 1 with its ties, but finds
-    the second first, so that only the pairs of the result are ever formed.
+    the second first, so that a row never meets the quotes of the other seconds.
     """
     located = asof_join(
         rows, second_openings(quotes, keys), {"_opening": anchor}, keys=keys, tolerance=tolerance

@@ -117,6 +117,7 @@ def arrival_method_comparison(
     beyond their range. The range is a running extreme within each second, so no pairs are formed.
     """
     allowed_mid = F.when(F.col("is_allowed"), mid_price())
+    # Naming every second of the tolerance as a moment keeps those seconds' instants apart.
     runs = merge_between(
         mark_allowed(quotes, orders, rules),
         orders,

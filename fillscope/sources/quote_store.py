@@ -5,13 +5,12 @@ from os import PathLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.functions.times import date_of
 from fillscope.plans.selection import Securities, security_filter, security_table
 from fillscope.sources.tables import BatchTable, rebalanced
 
 DEFAULT_SHARDS = 16
 
-# A shard's days are dealt out to this many writers, so that the busiest security starts out split.
+# A shard's rows are dealt out to this many writers, so that the busiest security starts out split.
 _LANES = 4
 
 
@@ -49,7 +48,7 @@ class QuoteStore(BatchTable):
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         sharded = rows.withColumn("shard", _shard_of(F.col("security_id"), self.shards))
-        lane = F.pmod(F.unix_date(date_of("timestamp")), F.lit(_LANES))
+        lane = F.pmod(F.hash("timestamp"), F.lit(_LANES))
         dealt = rebalanced(sharded.withColumn("_lane", lane), "shard", "_lane").drop("_lane")
         return dealt.sortWithinPartitions("shard", "security_id", "timestamp")
 
