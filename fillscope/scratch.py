@@ -32,3 +32,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them without their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is compressed and later steps read only the columns they use.
+    """
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -28,3 +28,8 @@ def build_session(
     """
     builder = SparkSession.builder.appName("fillscope").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session deals a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,11 +28,11 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
         return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Write a small new file. Fails if it exists."""
         stream = self._system.create(self._resolve(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 

@@ -79,11 +79,11 @@ def stop_before_commit(monkeypatch):
     def arrange(table: BatchTable) -> None:
         create = Folder.create
 
-        def create_or_stop(folder: Folder, name: str, text: str = "") -> None:
+        def create_or_stop(folder: Folder, name: str, content: str | bytes = "") -> None:
             if folder.path == table.path and name.startswith("_commits"):
                 monkeypatch.setattr(Folder, "create", create)
                 raise InterruptedError("stopped for the test")
-            create(folder, name, text)
+            create(folder, name, content)
 
         monkeypatch.setattr(Folder, "create", create_or_stop)
 
