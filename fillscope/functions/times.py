@@ -5,7 +5,7 @@ Quotes and orders are stamped on one wall clock without a time zone. Spark's usu
 moves them around daylight-saving changes. Nothing here depends on the session's zone.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from fillscope.functions.columns import ColumnLike, as_column
 
 MICROSECOND = 1e-6
+SECONDS_PER_DAY = 86_400
+
+# A day counted from 1970, or None for the rows that have no day.
+Day = int | None
 
 _EPOCH = datetime(1970, 1, 1)
 _SECONDS_BEFORE_EPOCH = int((_EPOCH - datetime.min).total_seconds())
@@ -45,9 +49,20 @@ def date_of(time: ColumnLike) -> Column:
     return as_column(time).cast("date")
 
 
-def falls_on(time: ColumnLike, days: Iterable[date]) -> Column:
+def day_of(time: ColumnLike) -> Column:
+    """The epoch day of a time or date."""
+    return F.unix_date(date_of(time))
+
+
+def epoch_day(day: date) -> int:
+    """The epoch day of a Python date."""
+    return (day - _EPOCH.date()).days
+
+
+def falls_on(time: ColumnLike, days: Collection[Day]) -> Column:
     """True where a time or date lies on one of ``days``."""
-    return F.unix_date(date_of(time)).isin([(day - _EPOCH.date()).days for day in days])
+    on_a_day = day_of(time).isin([day for day in days if day is not None])
+    return on_a_day | as_column(time).isNull() if None in days else on_a_day
 
 
 def epoch_second(time: ColumnLike) -> Column:
@@ -62,6 +77,16 @@ def from_epoch_second(second: ColumnLike) -> Column:
     return timestamp_literal(_EPOCH) + duration(1) * as_column(second)
 
 
+def epoch_micros(time: ColumnLike) -> Column:
+    """``time`` in microseconds, counted from 1970."""
+    return micros_between(timestamp_literal(_EPOCH), time)
+
+
+def from_epoch_micros(micros: ColumnLike) -> Column:
+    """The instant that lies some microseconds after the start of 1970."""
+    return timestamp_literal(_EPOCH) + duration(MICROSECOND) * as_column(micros)
+
+
 def clock_floor(time: ColumnLike, seconds: int) -> Column:
     """``time`` cut down to a whole multiple of ``seconds`` on the clock.
 
@@ -92,4 +117,4 @@ def event_time(time: ColumnLike) -> Column:
     Spark's first watermark is the start of 1970, and it drops whatever is not later. So the reading
     is moved on by 2,000 years, after which the calendar repeats exactly.
     """
-    return F.timestamp_micros(micros_between(timestamp_literal(_EPOCH), time) + _EVENT_TIME_LEAD)
+    return F.timestamp_micros(epoch_micros(time) + _EVENT_TIME_LEAD)

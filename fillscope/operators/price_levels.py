@@ -1,26 +1,16 @@
 """The volume traded below, at and above a price during an interval of any length.
 
-Joining intervals to their trades would pair each long order with days of trades. Instead:
-
-1. The ends of a security's intervals cut its timeline into numbered segments.
-2. Segments are grouped into blocks of 1, 8, 64, ... segments, and each block gets a ladder of its
-   volume by price.
-3. Any interval is the union of a few blocks of each size, so it takes a few ladder readings.
-
-The work grows with the trades and intervals times the logarithm of the longest interval.
+Each block of the timeline gets a ladder of its volume by price, so an interval takes a few readings.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillscope.functions.columns import known
+from fillscope.functions.columns import known, or_zero
 from fillscope.functions.times import just_before
 from fillscope.operators.pruning import merge_between
-from fillscope.operators.running import accumulate, attach_answers, total
-from fillscope.scratch import checkpoint
+from fillscope.operators.segments import BLOCK, Segments
 
-_FAN_OUT = 8
-_BLOCK = ["security_id", "block_size", "block_no"]
 _VOLUMES = ["volume_below", "volume_equal", "volume_above"]
 
 
@@ -35,20 +25,14 @@ def volume_around_price(
     question = ["security_id", start, end, price]
     questions = rows.select(*question).where(known(*question) & (F.col(start) <= F.col(end)))
     questions = questions.distinct()
-    bounds = {"first_segment": just_before(start), "end_segment": F.col(end)}
-    timeline = checkpoint(_numbered_timeline(questions, trades, *bounds.values()))
-    spans = checkpoint(attach_answers(questions, timeline.where("is_cut"), "segment", bounds))
-
-    longest = spans.agg(F.max(F.col("end_segment") - F.col("first_segment"))).first()[0] or 1
-    sizes = [1]
-    while sizes[-1] * _FAN_OUT <= longest:
-        sizes.append(sizes[-1] * _FAN_OUT)
+    bounds = just_before(start), F.col(end)
+    prints = merge_between(trades, questions, bounds, {"volume": F.sum("volume")}, ["trade_price"])
+    segments = Segments(questions, prints, *bounds, then_by=["trade_price"])
 
-    blocks = F.concat(*(_blocks_of_span(size) for size in sizes))
-    readings = spans.select(*question, F.col(price).alias("trade_price"), F.inline(blocks))
-    ladders = _ladders(timeline.where(~F.col("is_cut")), readings, sizes)
+    readings = segments.interval_blocks().withColumn("trade_price", F.col(price))
+    ladders = _ladders(segments.in_blocks(segments.timeline.where(~F.col("is_cut"))), readings)
     answers = (
-        readings.join(ladders, [*_BLOCK, "trade_price"])
+        readings.join(ladders, [*BLOCK, "trade_price"])
         .groupBy(F.struct(*question).alias("question"))
         .agg(*(F.sum(name).alias(name) for name in _VOLUMES))
         .where(F.greatest(*_VOLUMES) > 0)
@@ -57,73 +41,23 @@ def volume_around_price(
     return rows.join(answers, question)
 
 
-def _numbered_timeline(
-    questions: DataFrame, trades: DataFrame, opens: Column, closes: Column
-) -> DataFrame:
-    """The cuts and the trades that some interval holds, each with the number of cuts so far."""
-    ends = F.array(
-        F.struct(opens.alias("timestamp"), F.lit(1).alias("opened")),
-        F.struct(closes.alias("timestamp"), F.lit(-1).alias("opened")),
-    )
-    cuts = (
-        questions.select("security_id", F.inline(ends))
-        .groupBy("security_id", "timestamp")
-        .agg(F.sum("opened").alias("opened"), F.lit(True).alias("is_cut"))
-    )
-    volumes = {"volume": F.sum("volume"), "is_cut": F.lit(False)}
-    prints = merge_between(trades, questions, [opens, closes], volumes, by=["trade_price"])
-    timeline = accumulate(
-        prints.unionByName(cuts, allowMissingColumns=True),
-        {"segment": total(F.col("is_cut").cast("long")), "open_intervals": total("opened")},
-        then_by=["is_cut", "trade_price"],
-        keep=F.lit(True),
-    )
-    return timeline.where(F.col("is_cut") | (F.col("open_intervals") > 0)).drop(
-        "opened", "open_intervals"
-    )
-
-
-def _block(size: int, number: Column) -> Column:
-    return F.struct(F.lit(size).cast("long").alias("block_size"), number.alias("block_no"))
-
-
-def _blocks_of_span(size: int) -> Column:
-    """The blocks of one size that lie within a span of segments but in no larger such block."""
-
-    def whole_blocks(block_size: int) -> tuple[Column, Column]:
-        first, end = F.col("first_segment") / block_size, F.col("end_segment") / block_size
-        return F.ceil(first), F.floor(end)
-
-    def numbers(first: Column, end: Column) -> Column:
-        return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
-
-    first, end = whole_blocks(size)
-    first_parent, end_parent = whole_blocks(size * _FAN_OUT)
-    fringes = F.concat(numbers(first, first_parent * _FAN_OUT), numbers(end_parent * _FAN_OUT, end))
-    chosen = F.when(first_parent < end_parent, fringes).otherwise(numbers(first, end))
-    return F.transform(chosen, lambda number: _block(size, number))
-
-
-def _ladders(prints: DataFrame, readings: DataFrame, sizes: list[int]) -> DataFrame:
+def _ladders(prints: DataFrame, readings: DataFrame) -> DataFrame:
     """For each block and price that is read, the block's volume below, at and above that price."""
-    blocks = F.array(*(_block(size, F.floor(F.col("segment") / size)) for size in sizes))
-    traded = prints.select(
-        "security_id", F.inline(blocks), "trade_price", "volume", F.lit(False).alias("is_read")
-    )
+    traded = prints.select(*BLOCK, "trade_price", "volume", F.lit(False).alias("is_read"))
     asked = readings.select(
-        *_BLOCK, "trade_price", F.lit(0.0).alias("volume"), F.lit(True).alias("is_read")
+        *BLOCK, "trade_price", F.lit(0.0).alias("volume"), F.lit(True).alias("is_read")
     )
-    ladder = Window.partitionBy(*_BLOCK).orderBy("trade_price")
 
-    def volume_up_to(rung: int) -> Column:
-        return F.sum("volume_equal").over(ladder.rowsBetween(Window.unboundedPreceding, rung))
+    def volume_before(order: Column) -> Column:
+        rungs = Window.partitionBy(*BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return or_zero(F.sum("volume_equal").over(rungs))
 
     return (
         traded.unionByName(asked)
-        .groupBy(*_BLOCK, "trade_price")
+        .groupBy(*BLOCK, "trade_price")
         .agg(F.sum("volume").alias("volume_equal"), F.max("is_read").alias("is_read"))
-        .withColumn("volume_below", F.coalesce(volume_up_to(-1), F.lit(0.0)))
-        .withColumn("volume_above", volume_up_to(Window.unboundedFollowing) - volume_up_to(0))
+        .withColumn("volume_below", volume_before(F.asc("trade_price")))
+        .withColumn("volume_above", volume_before(F.desc("trade_price")))
         .where("is_read")
         .drop("is_read")
     )

@@ -1,72 +1,20 @@
 """Sums and means of a time series over intervals of any length, without forming pairs.
 
-An interval's sum is the growth of a running sum. In floating point, years of history or one absurd
-print would swamp that difference, so the running sums are exact decimals. A term that does not fit,
-such as NaN, makes the intervals that hold it NaN and leaves all others alone.
+Only terms inside an interval are ever added up for it, so nothing outside can change its result.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from fillscope.functions.columns import ColumnLike, as_column, known, or_zero
 from fillscope.functions.times import just_before, micros_between
 from fillscope.operators.pruning import merge_between
-from fillscope.operators.running import (
-    IS_PROBE,
-    Accumulator,
-    accumulate,
-    accumulate_at,
-    attach_answers,
-    last_seen,
-    total,
-    with_probes,
-)
-from fillscope.operators.slices import sliced
+from fillscope.operators.running import Accumulator, last_seen
+from fillscope.operators.segments import BLOCK, Segments
 
-# One digit less than Spark allows, or it would give up a decimal place to add two such numbers.
-_DIGITS = 37
-
-# How many digits a sum may grow beyond its largest term.
-_HEADROOM = 4
-
-
-def _growth(name: str) -> Column:
-    return F.col(f"_end.{name}") - F.col(f"_start.{name}")
-
-
-@dataclass(frozen=True)
-class _ExactSum:
-    """The running sum of the floating-point column ``name``, kept to some decimal ``places``."""
-
-    name: str
-    places: int
-
-    def accumulators(self) -> dict[str, Accumulator]:
-        """The sum of the terms that fit, and the count of those that do not."""
-        fits = F.abs(self.name) < 10.0 ** (_DIGITS - _HEADROOM - self.places)
-        term = F.when(fits, F.col(self.name).try_cast(self._type))
-        exact = Accumulator(term, F.sum, lambda earlier, own: self._of(earlier) + self._of(own))
-        return {self.name: exact, self._misfits: total((~fits).cast("int"))}
-
-    def growth(self) -> Column:
-        """How much the sum grew from ``_start`` to ``_end``."""
-        exact = self._of(f"_end.{self.name}") - self._of(f"_start.{self.name}")
-        return F.when(_growth(self._misfits) > 0, float("nan")).otherwise(exact.cast("double"))
-
-    @property
-    def _type(self) -> DecimalType:
-        return DecimalType(_DIGITS, self.places)
-
-    @property
-    def _misfits(self) -> str:
-        return f"{self.name}_misfits"
-
-    def _of(self, partial_sum: ColumnLike) -> Column:
-        return or_zero(partial_sum).cast(self._type)
+_INTERVAL = ["security_id", "_opens", "_closes"]
 
 
 def range_sums(
@@ -81,20 +29,10 @@ def range_sums(
     ``sums`` maps the name of each new column to what it adds up. A null or reversed interval holds
     nothing, and gets zeros.
     """
-    start, end = as_column(start), as_column(end)
-    moments = {"_start": just_before(start), "_end": end}
-    subtotals = {name: F.sum(value) for name, value in sums.items()}
-    runs = merge_between(series, rows, moments.values(), subtotals)
-    accumulators, growths = {}, {}
-    for name, kind in runs.select(*sums).dtypes:
-        exact = _ExactSum(name, places=16)
-        accumulators |= exact.accumulators() if kind == "double" else {name: total(name)}
-        growths[name] = exact.growth() if kind == "double" else _growth(name)
-    bounded = accumulate_at(rows, runs, moments, accumulators)
-    return bounded.select(
-        *rows.columns,
-        *(or_zero(F.when(start <= end, growth)).alias(name) for name, growth in growths.items()),
-    )
+    bounds = just_before(start), as_column(end)
+    runs = merge_between(series, rows, bounds, {name: F.sum(each) for name, each in sums.items()})
+    summed = _with_sums(rows, runs, *bounds, {name: F.col(name) for name in sums})
+    return summed.select(*rows.columns, *(or_zero(name).alias(name) for name in sums))
 
 
 def time_weighted_mean(
@@ -105,22 +43,36 @@ def time_weighted_mean(
     ``series`` has one non-null ``value`` per ``security_id`` and ``timestamp``, which holds until
     the next. Time before the first is left out, and the mean is null if no time remains.
     """
-    moments = {"_start": start, "_end": end}
-    steps = accumulate(
-        sliced(with_probes(series, rows, moments)),
-        {"since": last_seen("timestamp"), "held": last_seen(value)},
-        then_by=[IS_PROBE],
-        inclusive=False,
+    carried = {"since": last_seen("timestamp"), "held": last_seen(value)}
+    elapsed = micros_between("since", "timestamp")
+    micros = F.when(known("held") & (elapsed > 0), elapsed.cast("double"))
+    terms = {"_micros": micros, "_area": F.col("held") * micros}
+    summed = _with_sums(rows, series, F.col(start), F.col(end), terms, carried)
+    return summed.select(*rows.columns, F.try_divide("_area", "_micros").alias(name))
+
+
+def _with_sums(
+    rows: DataFrame,
+    series: DataFrame,
+    opens: Column,
+    closes: Column,
+    terms: Mapping[str, Column],
+    carried: Mapping[str, Accumulator] | None = None,
+) -> DataFrame:
+    """Add the sums of ``terms`` from just after ``opens`` through ``closes``, null if none."""
+    rows = rows.withColumns({"_opens": opens, "_closes": closes})
+    opens, closes = F.col("_opens"), F.col("_closes")
+    intervals = rows.select(*_INTERVAL).where(known("security_id") & (opens < closes)).distinct()
+    segments = Segments(intervals, series, opens, closes, carried=carried)
+    blocks = (
+        segments.in_blocks(segments.timeline)
+        .groupBy(*BLOCK)
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     )
-    micros = F.when(known("held"), micros_between("since", "timestamp"))
-    area = _ExactSum("area", places=12)
-    sums = {"micros": total("micros"), **area.accumulators()}
-    probes = accumulate(
-        steps.withColumn("micros", micros).withColumn("area", F.col("held") * F.col("micros")),
-        sums,
-        then_by=[IS_PROBE],
-        keep=F.col(IS_PROBE),
+    sums = (
+        segments.interval_blocks()
+        .join(blocks, list(BLOCK))
+        .groupBy(F.struct(*_INTERVAL).alias("interval"))
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
-    mean = F.when(_growth("micros") > 0, F.try_divide(area.growth(), _growth("micros")))
-    bounded = attach_answers(rows, probes, F.struct(*sums), moments)
-    return bounded.select(*rows.columns, mean.alias(name))
+    return rows.join(sums.select("interval.*", *terms), _INTERVAL, "left")

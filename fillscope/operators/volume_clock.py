@@ -1,18 +1,26 @@
 """Finding the moment by which the market has traded a given volume since a given start.
 
-The search has two levels. The totals of a day's slices, of which there are at most 288, tell in
-which slice the volume is reached. A scan of that slice then finds the instant.
+The clock is a tree of cells: instants make up seconds, those make up five-minute slices, and those a
+day. A search climbs from its start, taking in the later cells of each level, until one of them would
+complete the volume. It then descends into that cell. Volume is only ever added from the start on, so
+no earlier trade can touch the result, and no step looks at more than one cell's children.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions.columns import known, or_zero, positive
-from fillscope.functions.times import date_of
-from fillscope.operators.slices import BY_SECURITY, BY_SECURITY_DAY, SLICE, Slices, sliced
+from fillscope.functions.columns import known, positive
+from fillscope.functions.times import SECONDS_PER_DAY, epoch_micros, from_epoch_micros
+from fillscope.operators.slices import SLICE_SECONDS
+from fillscope.scratch import checkpoint
 
 _SUMS = ("volume", "notional")
 
+# The widths of the cells in microseconds, from the instant to the day.
+_WIDTHS = (1, *(seconds * 1_000_000 for seconds in (1, SLICE_SECONDS, SECONDS_PER_DAY)))
+
 
 def volume_reached(rows: DataFrame, series: DataFrame, start: str, volume: str) -> DataFrame:
     """Add ``reached_at``, when the volume traded since ``start`` first reaches ``volume``.
@@ -22,82 +30,93 @@ def volume_reached(rows: DataFrame, series: DataFrame, start: str, volume: str)
     positive ``volume`` and a ``notional`` for each security and timestamp.
     """
     question = ["security_id", start, volume]
-    questions = rows.select(*question).where(known(*question) & positive(volume)).distinct()
-    targets = _targets(_with_slices_ahead(questions, series, start), question, volume)
-    answers = _search_slices(series, targets).select(*question, "reached_at", "average_price")
+    nothing = _sums(*(F.lit(0.0) for _ in _SUMS))
+    searches = (
+        rows.select(*question)
+        .where(known(*question) & positive(volume))
+        .distinct()
+        .withColumn("search", _search(epoch_micros(start), None, nothing, nothing))
+    )
+    levels, cells = [], series.withColumn("begins", epoch_micros("timestamp"))
+    for child_width, width in pairwise(_WIDTHS):
+        cells = checkpoint(_parents(cells, width))
+        levels.append((cells, width, child_width))
+    for level in levels:
+        searches = _step(searches, *level, F.col(volume), climbing=True)
+    for level in reversed(levels[:-1]):
+        searches = _step(searches, *level, F.col(volume), climbing=False)
+
+    answers = searches.select(
+        *question,
+        F.when(known("search.width"), from_epoch_micros("search.begins")).alias("reached_at"),
+        F.try_divide("search.through.notional", "search.through.volume").alias("average_price"),
+    )
     return rows.join(answers, question, "left")
 
 
-def _with_slices_ahead(questions: DataFrame, series: DataFrame, start: str) -> DataFrame:
-    """Add what the start's slice had ``missed``, and the totals from that slice ``ahead``."""
-    is_question = ~F.col("is_trade")
-    points = series.withColumn("is_trade", F.lit(True)).unionByName(
-        questions.withColumns({"timestamp": F.col(start), "is_trade": F.lit(False)}),
-        allowMissingColumns=True,
-    )
-    slices = Slices(BY_SECURITY_DAY, ["is_trade"])
-    scanned = (
-        sliced(points.withColumn("trade_date", date_of("timestamp")))
-        .withColumns({name: or_zero(F.sum(name).over(slices.so_far)) for name in _SUMS})
-        .withColumn("has_question", F.bool_or(is_question).over(slices.so_far))
-    )
-    rest_of_day = slices.across.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    ahead = F.when(F.col("has_question"), F.collect_list(F.struct(SLICE, *_SUMS)).over(rest_of_day))
-    return slices.inherit(scanned, {"ahead": ahead}, keep=is_question).select(
-        *questions.columns, F.struct(*_SUMS).alias("missed"), "inherited.ahead"
-    )
+def _sums(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for value, name in zip(values, _SUMS, strict=True)))
 
 
-def _targets(starts: DataFrame, question: list[str], volume: str) -> DataFrame:
-    """Walk the slices ahead to the one that completes the volume.
+def _search(begins: Column, width: int | None, before: Column, through: Column) -> Column:
+    """The state of a search.
 
-    ``passed`` is what was traded from the start until that slice began, so it is negative for the
-    start's own slice. ``depth`` is the volume that the slice then has to trade.
+    Once a cell is known to complete the volume, these are its start and width, and the sums from the
+    search's start up to and through it. Until then ``begins`` is that start, and the width is null.
     """
+    fields = begins, F.lit(width).cast("long"), before, through
+    names = "begins", "width", "before", "through"
+    return F.struct(*(field.alias(name) for field, name in zip(fields, names, strict=True)))
 
-    def walk(passed: Column, entered: Column) -> Column:
-        grown = ((passed[name] + entered[name]).alias(name) for name in _SUMS)
-        completes = F.col(volume) - passed["volume"] <= entered["volume"]
-        return (
-            F.when(passed[SLICE].isNotNull(), passed)
-            .when(completes, passed.withField(SLICE, entered[SLICE]))
-            .otherwise(F.struct(passed[SLICE].alias(SLICE), *grown))
-        )
 
-    no_slice_yet = F.lit(None).cast("timestamp_ntz").alias(SLICE)
-    at_start = F.struct(no_slice_yet, *((-F.col("missed")[name]).alias(name) for name in _SUMS))
-    return starts.withColumn("passed", F.aggregate("ahead", at_start, walk)).select(
-        *question,
-        "passed",
-        f"passed.{SLICE}",
-        (F.col(volume) - F.col("passed.volume")).alias("depth"),
-    )
+def _cell_start(micros: str, width: int) -> Column:
+    return F.col(micros) - F.pmod(micros, F.lit(width))
 
 
-def _search_slices(series: DataFrame, targets: DataFrame) -> DataFrame:
-    """Give each target the first instant at which its slice's running volume reaches its depth."""
-    is_target = F.isnotnull("depth")
-    so_far = Slices(BY_SECURITY).so_far
-    running = F.struct("timestamp", *(F.sum(name).over(so_far).alias(name) for name in _SUMS))
-    deepest_first = (
-        Window.partitionBy("security_id", SLICE)
-        .orderBy(F.coalesce("depth", "running.volume").desc(), is_target, F.desc("timestamp"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    instant = F.when(~is_target, F.col("running"))
-    # Rounding can put a depth a hair beyond the slice's total. The last instant is then the answer.
-    whole_slice = deepest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    found = F.coalesce(
-        F.last(instant, ignorenulls=True).over(deepest_first),
-        F.first(instant, ignorenulls=True).over(whole_slice),
+def _parents(cells: DataFrame, width: int) -> DataFrame:
+    """The cells of the next level, each with its sums and its ``children`` in order."""
+    return (
+        cells.groupBy("security_id", _cell_start("begins", width).alias("parent"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("begins", *_SUMS))).alias("children"),
+            *(F.sum(name).alias(name) for name in _SUMS),
+        )
+        .withColumnRenamed("parent", "begins")
     )
-    volume, notional = (F.col("passed")[name] + F.col("found")[name] for name in _SUMS)
+
+
+def _step(
+    searches: DataFrame,
+    cells: DataFrame,
+    width: int,
+    child_width: int,
+    needed: Column,
+    climbing: bool,
+) -> DataFrame:
+    """Let each search that is due at this level walk the children of the cell that it is in."""
+    search, children = F.col("search"), F.col("children")
+    if climbing:
+        # The start's own instant counts. Its own wider cells have been walked on the level below.
+        first = search.begins if child_width == 1 else search.begins + 1
+        ahead = F.when(search.width.isNull(), F.filter(children, lambda each: each.begins >= first))
+        last_chance = F.lit(None)
+    else:
+        ahead = F.when(search.width == width, children)
+        # The cell as a whole completes the volume, whatever rounding does to the sum of its parts.
+        last_chance = F.element_at(children, -1).begins
+
+    def enter(state: Column, child: Column) -> Column:
+        grown = _sums(*(state.before[name] + child[name] for name in _SUMS))
+        completes = (grown.volume >= needed) | (child.begins == last_chance)
+        return (
+            F.when(state.width == child_width, state)
+            .when(completes, _search(child.begins, child_width, state.before, grown))
+            .otherwise(state.withField("before", grown))
+        )
+
     return (
-        sliced(series)
-        .unionByName(targets.where(known(SLICE)), allowMissingColumns=True)
-        .withColumn("running", running)
-        .withColumn("found", found)
-        .where(is_target)
-        .withColumn("reached_at", F.col("found.timestamp"))
-        .withColumn("average_price", F.try_divide(notional, volume))
+        searches.withColumn("begins", _cell_start("search.begins", width))
+        .join(cells.select("security_id", "begins", "children"), ["security_id", "begins"], "left")
+        .withColumn("search", F.coalesce(F.aggregate(ahead, search, enter), search))
+        .select(*searches.columns)
     )

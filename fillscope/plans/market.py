@@ -1,7 +1,5 @@
 """Descriptions of the market itself, the backdrop against which executions are judged."""
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,9 +24,6 @@ from fillscope.plans.series import (
     two_sided_mid_series,
 )
 
-# By then a move has shrunk to 1e-30 of its size, far below the last digit of any price.
-_FORGOTTEN_AFTER_HALF_LIVES = 100
-
 
 def _through_the_day(order: str) -> WindowSpec:
     """For rows that were already reduced to one per minute or slice, so that a day is short."""
@@ -228,7 +223,7 @@ def smoothed_mid_price(quotes: DataFrame, half_life: float = 30) -> DataFrame:
 
     The smoothed mid trails the mid by the sum of all earlier moves, each decayed by its age. That
     makes the recurrence a running sum, which slices compute on their own. What a slice trails by on
-    entry comes from a fold over the few slices before it.
+    entry comes from a fold over the day's slices before it, of which there are under 288.
     """
     if half_life < SLICE_SECONDS / 500:
         raise ValueError(f"A half-life of {half_life} seconds is too short for double precision")
@@ -257,9 +252,9 @@ def smoothed_mid_price(quotes: DataFrame, half_life: float = 30) -> DataFrame:
         previous("timestamp").alias("time"),
         (previous("trail") + (previous(mid) - F.col("first_mid"))).alias("trail"),
     )
-    memory = ceil(_FORGOTTEN_AFTER_HALF_LIVES * half_life / SLICE_SECONDS)
+    day_so_far = slices.across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entry_trail = F.aggregate(
-        F.collect_list(handover).over(slices.across.rowsBetween(-memory, Window.currentRow)),
+        F.collect_list(handover).over(day_so_far),
         F.lit(0.0),
         lambda trail, each: trail + or_zero(each.trail * decay(each.time, "first_time")),
     )
