@@ -17,6 +17,7 @@ from fillscope.schemas import FEED
 from fillscope.session import build_session
 from fillscope.sources.connections import DATABASE_TYPES, Connection, connection
 from fillscope.sources.dataset import Dataset
+from fillscope.sources.landed import LandedDataset
 from fillscope.sources.order_files import read_order_lines
 from fillscope.sources.quote_store import DEFAULT_SHARDS, QuoteStore
 from fillscope.sources.remote import read_table
@@ -32,6 +33,10 @@ def _dataset(options: Namespace) -> Dataset:
     return Dataset(build_session(), options.data)
 
 
+def _inputs(options: Namespace) -> Dataset:
+    return LandedDataset(build_session(), options.data, options.store, options.orders)
+
+
 def _store(options: Namespace) -> QuoteStore:
     return QuoteStore(build_session(), options.store, options.shards)
 
@@ -63,8 +68,8 @@ def _query(options: Namespace) -> None:
 
 
 def _report(options: Namespace) -> None:
-    """Compute the full cost report straight from a dataset."""
-    data = _dataset(options)
+    """Compute the full cost report from a dataset, or from landed quotes and loaded orders."""
+    data = _inputs(options)
     scale = defaults.BASIS_POINTS if options.basis_points else defaults.PERCENT
     rules = (options.tolerance, options.horizon, scale)
     _deliver(tca_report(data.quotes, data.orders, data.rules, *rules), options)
@@ -72,7 +77,7 @@ def _report(options: Namespace) -> None:
 
 def _daily_shortfall(options: Namespace) -> None:
     """Write each day's shortfalls to a dated report table."""
-    data = _dataset(options)
+    data = _inputs(options)
     report, span = DailyTable(data.spark, options.table), (options.first_day, options.last_day)
     days = reporting.daily_shortfall_run(
         data.quotes, data.orders, report, *span, resume=options.resume
@@ -82,7 +87,7 @@ def _daily_shortfall(options: Namespace) -> None:
 
 def _end_of_day(options: Namespace) -> None:
     """Run or resume one night, from raw input to the published cost report."""
-    _deliver(EndOfDay(_dataset(options), options.tables).run(options.night), options)
+    _deliver(EndOfDay(_inputs(options), options.tables).run(options.night), options)
 
 
 def _load_orders(options: Namespace) -> None:
@@ -140,8 +145,9 @@ def _backfill(options: Namespace) -> None:
 
 
 def _merge_feed(options: Namespace) -> None:
-    """Add the feed's quotes that the quote store lacks."""
-    _deliver(upkeep.merge_quote_feed(_store(options), _dataset(options).feed), options)
+    """Add the feed's quotes that the quote store lacks, and count them per security."""
+    inserted = upkeep.insert_new_quotes(_store(options), _dataset(options).feed)
+    _deliver(inserted.groupBy("security_id").count(), options)
 
 
 def _retry_pulls(options: Namespace) -> None:
@@ -151,10 +157,26 @@ def _retry_pulls(options: Namespace) -> None:
 
 
 def _compact(options: Namespace) -> None:
-    """Rewrite the quote store without its repeated rows."""
+    """Rewrite the quote store's changed days without their repeated rows."""
     _deliver(upkeep.compact_quote_store(_store(options)), options)
 
 
+def _archive(options: Namespace) -> None:
+    """Move old quotes that no order's prices rest on from the quote store to an archive."""
+    archive, orders = BatchTable(build_session(), options.archive), _inputs(options).orders
+    _deliver(upkeep.archive_quote_store(_store(options), archive, orders, options.cutoff), options)
+
+
+def _order_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", help="the folder of the input tables that are not given otherwise")
+    parser.add_argument("--orders", help='take the orders from the table that "load-orders" fills')
+
+
+def _input_options(parser: ArgumentParser) -> None:
+    _order_options(parser)
+    parser.add_argument("--store", help="take the quotes from this quote store")
+
+
 def _data_option(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="the folder of the input tables")
 
@@ -201,18 +223,18 @@ def _parser() -> ArgumentParser:
     option = command(_query, _data_option, _output_option)
     option("name", choices=QUERIES, metavar="NAME")
 
-    option = command(_report, _data_option, _output_option)
+    option = command(_report, _input_options, _output_option)
     option("--tolerance", type=int, default=defaults.TOLERANCE_SECONDS, help="whole seconds")
     option("--horizon", type=int, default=defaults.HORIZON_SECONDS, help="whole seconds")
     option("--basis-points", action="store_true", help="instead of percent")
 
-    option = command(_daily_shortfall, _data_option)
+    option = command(_daily_shortfall, _input_options)
     option("--table", required=True, help="the folder of the report table")
-    option("--first-day", type=date.fromisoformat, default=date.min)
-    option("--last-day", type=date.fromisoformat, default=date.max)
+    option("--first-day", type=date.fromisoformat)
+    option("--last-day", type=date.fromisoformat)
     option("--resume", action="store_true", help="skip the days that are already written")
 
-    option = command(_end_of_day, _data_option, _output_option)
+    option = command(_end_of_day, _input_options, _output_option)
     option("--tables", required=True, help="the folder of the nightly tables")
     option("--night", required=True, help="a name for this night, such as its date")
 
@@ -231,7 +253,7 @@ def _parser() -> ArgumentParser:
     option("--table", default=DatabaseSource.table)
     option("--connections", type=int, default=DatabaseSource.connections)
     option("--lookback", type=float, default=defaults.LOOKBACK_SECONDS, help="seconds")
-    option("--as-of", type=datetime.fromisoformat, help="by default now")
+    option("--as-of", type=datetime.fromisoformat, help="by default the database's clock")
     option("--skip-rejected", action="store_true", help="count a refused security as 0 rows")
 
     option = command(_follow_feed, _security_options, _store_options)
@@ -249,6 +271,10 @@ def _parser() -> ArgumentParser:
     command(_merge_feed, _data_option, _store_options, _output_option)
     command(_retry_pulls, _data_option, _store_options, _output_option)
     command(_compact, _store_options, _output_option)
+
+    option = command(_archive, _order_options, _store_options, _output_option)
+    option("--archive", required=True, help="the folder of the archive table")
+    option("--cutoff", required=True, type=datetime.fromisoformat, help="newer quotes stay")
     return parser
 
 

@@ -1,5 +1,6 @@
 """The nightly run, from raw input to the published cost report."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from fillscope.jobs.intake import load_order_files, validate_orders
 from fillscope.jobs.upkeep import new_quotes
 from fillscope.plans.quality import VALID, quote_verdict
 from fillscope.plans.reports import tca_report
-from fillscope.schemas import ORDERS
+from fillscope.schemas import ORDERS, QUOTES
 from fillscope.sources.dataset import Dataset
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable, ScreenedTable
@@ -27,6 +28,7 @@ class EndOfDay:
         self.rejected_lines = BatchTable(spark, f"{folder}/rejected_lines")
         self.feed_quotes = QuoteStore(spark, f"{folder}/feed_quotes")
         self.rejected_quotes = BatchTable(spark, f"{folder}/rejected_quotes")
+        self.screened_files = BatchTable(spark, f"{folder}/screened_files")
         self.screened_orders = ScreenedTable(spark, f"{folder}/screened_orders")
         self.report = BatchTable(spark, f"{folder}/report")
 
@@ -40,9 +42,9 @@ class EndOfDay:
         if not self.feed_quotes.has(name):
             self.feed_quotes.append(new_quotes(self.quotes(), self.inputs.feed), name)
 
-        judged = self.quotes().withColumn("verdict", quote_verdict())
-        valid_quotes = judged.where(F.col("verdict") == VALID).drop("verdict")
-        self.rejected_quotes.replace(judged.where(F.col("verdict") != VALID), name)
+        if not self.rejected_quotes.has(name):
+            self._quarantine_new_quotes(name)
+        valid_quotes = self.quotes().where(quote_verdict() == VALID)
         if not self.screened_orders.has(name):
             validate_orders(self.orders(), valid_quotes, self.screened_orders, name)
 
@@ -54,8 +56,37 @@ class EndOfDay:
     def quotes(self) -> DataFrame:
         """The history together with the feed quotes merged so far."""
         history = self.inputs.quotes
-        return history.unionByName(self.feed_quotes.read_or_empty(like=history))
+        if not self.feed_quotes.exists():
+            return history
+        return history.union(self.feed_quotes.read_dated().select(*history.columns))
 
     def orders(self) -> DataFrame:
         """The executed orders together with those loaded from files so far."""
         return self.inputs.orders.unionByName(self.file_orders.read().select(*ORDERS.names))
+
+    def _quarantine_new_quotes(self, name: str) -> None:
+        """Validate the quote files that no earlier night has, and append their rejects.
+
+        If files have gone since, the history was rewritten, and the quarantine is made anew.
+        """
+        spark, quotes = self.inputs.spark, self.quotes()
+        files, screened = set(quotes.inputFiles()), self._screened_files()
+        write = self.rejected_quotes.replace
+        if screened and screened <= files:
+            write = self.rejected_quotes.append
+            quotes = spark.read.schema(QUOTES).option("recursiveFileLookup", True)
+            quotes = quotes.parquet(*sorted(files - screened))
+        judged = quotes.select(*QUOTES.names, quote_verdict().alias("verdict"))
+
+        # A list of files counts once the quarantine names it, so a stop in between does no harm.
+        self.screened_files.replace(
+            spark.createDataFrame(pa.table({"path": pa.array(sorted(files), pa.string())}))
+        )
+        listing = self.screened_files.manifest().version
+        write(judged.where(F.col("verdict") != VALID), name, screened_files=listing)
+
+    def _screened_files(self) -> set[str]:
+        listing = self.rejected_quotes.manifest().notes.get("screened_files")
+        if listing is None:
+            return set()
+        return set(self.screened_files.read(listing).toArrow()["path"].to_pylist())

@@ -1,16 +1,16 @@
 """Landing quotes from the warehouse in the quote store."""
 
-from collections.abc import Iterator
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.defaults import LOOKBACK_SECONDS
-from fillscope.functions.times import date_of, shifted, timestamp_literal
-from fillscope.plans.selection import Securities, security_table
+from fillscope.functions.times import Day, falls_on
+from fillscope.operators.days import days_of
+from fillscope.plans.pulls import pulled_quotes
+from fillscope.plans.selection import Securities, security_filter, security_table
 from fillscope.sources.quote_store import QuoteStore
-from fillscope.sources.tables import days_of
 from fillscope.sources.warehouse import QuoteSource
 
 CHUNK_DAYS = 28
@@ -20,8 +20,12 @@ _BACKFILL = "backfill"
 
 def ingest_counts(batch: DataFrame, securities: Securities) -> DataFrame:
     """The ``row_count`` of ``batch`` for each security that was asked for, 0 if it has none."""
-    counts = batch.groupBy("security_id").agg(F.count("*").alias("row_count"))
     wanted = security_table(batch.sparkSession, securities)
+    return _counts_of(wanted, security_filter(batch, wanted))
+
+
+def _counts_of(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
+    counts = quotes.groupBy("security_id").agg(F.count("*").alias("row_count"))
     return wanted.join(counts, "security_id", "left").fillna({"row_count": 0})
 
 
@@ -42,15 +46,29 @@ def ingest_recent_quotes(
         securities: A watchlist table or a list of ids. Repeats and nulls are ignored.
         target: The store. It is created from the first pull that brings any rows.
         lookback: How many seconds before ``as_of`` the pull begins. It has no end.
-        as_of: The one clock reading for all securities, by default now in the session's zone.
+        as_of: The one clock reading for all securities, by default the source's own.
         skip_rejected: Count a security that the warehouse refuses as 0, instead of raising.
         batch_name: Makes a repeated run store nothing. Without it every run appends.
     """
-    as_of = as_of or source.spark.range(1).select(F.localtimestamp()).first()[0]
+    since = (as_of or source.now()) - timedelta(seconds=lookback)
     wanted = security_table(source.spark, securities)
-    batch = source.pull(wanted, as_of - timedelta(seconds=lookback), skip_rejected)
+    batch = source.pull(wanted, since, skip_rejected)
     target.append_if_any(batch, batch_name)
-    return ingest_counts(batch, wanted)
+    return _counts_of(wanted, batch)
+
+
+def land_logged_pulls(
+    warehouse: DataFrame,
+    pulls: DataFrame,
+    target: QuoteStore,
+    lookback: int = LOOKBACK_SECONDS,
+    batch_name: str | None = None,
+) -> None:
+    """Land, in one pass, what the complete pulls of a log fetched by the warehouse's clock.
+
+    A row that several pulls cover lands once.
+    """
+    target.append(pulled_quotes(pulls, warehouse, lookback), batch_name)
 
 
 def backfill_quote_store(
@@ -59,36 +77,29 @@ def backfill_quote_store(
     chunk_days: int = CHUNK_DAYS,
     max_chunks: int | None = None,
 ) -> int:
-    """Copy a quote history into the store, one span of ``chunk_days`` days at a time.
+    """Copy the chunks of a quote history that the store lacks, and return how many are left.
 
-    Each chunk is read with a time filter that reaches the source and is committed on its own, so a
-    rerun continues with the chunks that are missing. ``max_chunks`` ends a run early, for example
-    to fit it into a quiet night. Returns how many chunks are left.
+    A chunk is a span of ``chunk_days`` days, and untimed rows form one of their own. A run copies
+    its chunks in one pass and commits them together, so a rerun continues with the missing ones.
+    ``max_chunks`` ends a run early, to fit it into a quiet night or to bound what a stop can lose.
+    If the history has a ``trade_date``, a run reads only its own days.
     """
     prefix = f"{_BACKFILL}-{chunk_days}d-"
     done = {name for name in store.batch_names() if name.startswith(_BACKFILL)}
     if any(not name.startswith(prefix) for name in done):
         raise ValueError("Resume the backfill with the chunk length that it began with")
-    pending = [each for each in _chunks(history, chunk_days) if prefix + each[0] not in done]
-    due = pending[:max_chunks]
-    for label, condition in due:
-        store.append(history.where(condition), prefix + label)
-    if not store.exists():
-        store.append(history.limit(0))
-    return len(pending) - len(due)
 
+    def chunk_of(day: Day) -> str:
+        return prefix + ("untimed" if day is None else str(day // chunk_days))
 
-def _chunks(history: DataFrame, chunk_days: int) -> Iterator[tuple[str, Column]]:
-    """The label and the filter of each chunk with rows. Untimed rows form one of their own."""
-    stamp, day = F.col("timestamp"), date_of("timestamp")
-    day_in_chunk = F.datediff(day, date_of(timestamp_literal(datetime.min))) % chunk_days
-    for first_day in days_of(history, day - day_in_chunk):
-        if first_day is None:
-            yield "untimed", stamp.isNull()
-        else:
-            start = timestamp_literal(datetime.combine(first_day, time.min))
-            end = shifted(start, timedelta(days=chunk_days).total_seconds())
-            yield first_day.isoformat(), (stamp >= start) & (stamp < end)
+    time = "trade_date" if "trade_date" in history.columns else "timestamp"
+    chunks = {day: chunk_of(day) for day in days_of(history, time)}
+    pending = [chunk for chunk in dict.fromkeys(chunks.values()) if chunk not in done]
+    due = set(pending[:max_chunks])
+    if due or not store.exists():
+        days = [day for day, chunk in chunks.items() if chunk in due]
+        store.append(history.where(falls_on(time, days)).drop("trade_date"), *sorted(due))
+    return len(pending) - len(due)
 
 
 def store_inventory(store: QuoteStore) -> DataFrame:

@@ -1,21 +1,38 @@
 """Publishing cost reports, and keeping them current as further quotes land."""
 
-from datetime import date, datetime, time
+from datetime import date
 from itertools import batched
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.defaults import HORIZON_SECONDS, PERCENT, TOLERANCE_SECONDS
 from fillscope.functions.prices import notional, shortfall
-from fillscope.functions.times import date_of, falls_on, timestamp_literal
+from fillscope.functions.times import epoch_day, falls_on
+from fillscope.operators.days import days_of
 from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.plans import reports
-from fillscope.plans.arrival import arrival_shortfalls, closest_mid_price, prevailing_mids
+from fillscope.plans.arrival import (
+    arrival_shortfalls,
+    closest_mid_price,
+    closest_shortfalls,
+    prevailing_mids,
+)
 from fillscope.plans.series import dated, timed
-from fillscope.scratch import checkpoint
+from fillscope.scratch import checkpoint, new_folder
 from fillscope.sources.catalog import AnalysisTables, Frame
-from fillscope.sources.tables import DailyTable, days_of
+from fillscope.sources.history import QuoteHistory
+from fillscope.sources.quote_store import QuoteStore
+from fillscope.sources.tables import DailyTable
+
+
+def score_landed(
+    store: QuoteStore, tables: AnalysisTables, tolerance: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """Score the loaded orders against the landed quotes alone, without asking the warehouse."""
+    _, orders, rules = tables.read()
+    return closest_shortfalls(store.read_dated(), orders, rules, tolerance)
 
 
 def stored_closest_mids(
@@ -56,41 +73,46 @@ def daily_shortfall_run(
     quotes: DataFrame,
     orders: DataFrame,
     report: DailyTable,
-    first_day: date = date.min,
-    last_day: date = date.max,
+    first_day: date | None = None,
+    last_day: date | None = None,
     *,
     resume: bool = False,
-    days_per_batch: int = 92,
-) -> list[date]:
-    """Write the shortfalls of each day's fills to that day of ``report``, and return the days done.
+    days_per_batch: int = 10,
+) -> list[int]:
+    """Write the shortfalls of each day's fills to that day of ``report``. Returns the epoch days.
 
     A day that is run again is replaced, and other days are left alone. With ``resume``, the days
     that the report already has are skipped instead. Days are computed and committed
-    ``days_per_batch`` at a time: more share one pass over the quotes, fewer lose less to a stop.
+    ``days_per_batch`` at a time, so a stop loses no more than those. For several batches the quotes
+    are first prepared by day, so that each batch reads only its own.
     """
-    filled = set(days_of(_filled_between(orders, first_day, last_day), date_of("fulfill_time")))
-    written = {day for day in report.replaced_days() if first_day <= day <= last_day}
-    due = sorted(filled - written if resume else filled | written)
+    first = epoch_day(first_day) if first_day else -inf
+    last = epoch_day(last_day) if last_day else inf
+    filled, written = set(days_of(orders, "fulfill_time")), report.finished_days()
+    wanted = filled - written if resume else filled | written
+    due = sorted(day for day in wanted - {None} if first <= day <= last)
+    history = None
+    if len(due) > days_per_batch:
+        history = QuoteHistory(quotes, new_folder(quotes.sparkSession, "history"))
+        quotes = history.quotes
     for days in batched(due, days_per_batch):
-        fills = _filled_between(orders, days[0], days[-1]).where(falls_on("fulfill_time", days))
-        report.replace_days(reports.daily_shortfall_metrics(quotes, fills), days)
+        fills, in_force = orders.where(falls_on("fulfill_time", days)), None
+        if history:
+            in_force = history.in_force_on(days)
+        report.replace_days(reports.daily_shortfall_metrics(quotes, fills, in_force=in_force), days)
     if not report.exists():
         report.append(reports.daily_shortfall_metrics(quotes.limit(0), orders.limit(0)))
     return due
 
 
-def _filled_between(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    start, end = datetime.combine(first_day, time.min), datetime.combine(last_day, time.max)
-    return orders.where(F.col("fulfill_time").between(*map(timestamp_literal, (start, end))))
-
-
 def update_daily_vwap(table: DailyTable, quotes: DataFrame, batch_name: str) -> None:
     """Add a batch of quotes, new or late, to a table of each security's daily VWAP.
 
     The table keeps the sums behind each VWAP, so only the batch and the table's own rows for its
     days are read. A batch that is replayed under the same name counts once.
     """
-    if table.has(batch_name):
+    state = table.manifest()
+    if state.has(batch_name):
         return
     sums = ["quote_count", "total_volume", "notional"]
     added = checkpoint(
@@ -106,7 +128,7 @@ def update_daily_vwap(table: DailyTable, quotes: DataFrame, batch_name: str) ->
         .agg(*(F.sum(name).alias(name) for name in sums))
         .withColumn("vwap_price", F.try_divide("notional", "total_volume"))
     )
-    table.replace_days(merged, days, batch_name)
+    table.replace_days(merged, days, batch_name, based_on=state)
 
 
 def publish_arrival_report(quotes: DataFrame, orders: DataFrame, report: DailyTable) -> None:
@@ -120,7 +142,7 @@ def restate_arrival_report(report: DailyTable, late_quotes: DataFrame) -> DataFr
     The report remembers which quote each order was scored against. A late quote matters only if it
     beats that one, so the history is not read again. Only days with a changed row are rewritten.
     """
-    stored = report.read()
+    state, stored = report.manifest(), report.read()
     stored_quote = F.struct(
         F.col("quote_time").alias("timestamp"), F.col("pre_trade_price").alias("mid_price")
     )
@@ -138,7 +160,7 @@ def restate_arrival_report(report: DailyTable, late_quotes: DataFrame) -> DataFr
                 "arrival_shortfall_bps": new_shortfall,
             }
         )
-        report.replace_days(restated.select(*stored.columns), days)
+        report.replace_days(restated.select(*stored.columns), days, based_on=state)
     return compared.where(~F.col("new.mid_price").eqNullSafe(F.col("old.mid_price"))).select(
         "security_id",
         "mic_exchange",

@@ -3,34 +3,38 @@
 Quotes have no key. Two are the same if all their columns are equal, null being equal to null.
 """
 
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fillscope.defaults import LOOKBACK_SECONDS
+from fillscope.functions.times import day_of, falls_on
+from fillscope.operators.days import days_of
 from fillscope.operators.lookup import lookup_join
 from fillscope.plans.pulls import missed_quotes
-from fillscope.plans.series import dated
+from fillscope.plans.retention import ARCHIVED, with_fates
 from fillscope.schemas import QUOTES
 from fillscope.scratch import checkpoint
 from fillscope.sources.quote_store import QuoteStore
+from fillscope.sources.tables import BatchTable
 
 
 def absent_from(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The rows of ``candidates`` that equal no stored quote. ``candidates`` are read repeatedly.
 
-    The history is far larger than a batch, so it is not shuffled whole. It is first cut down to
-    the batch's span of time, and then to the rows whose hash occurs in the batch.
+    The history is far larger than a batch, so it is not shuffled whole. It is first cut down to the
+    batch's days, which skips the others if it has a ``trade_date``, and then to the rows whose hash
+    occurs in the batch.
     """
-    stamp, quote = F.col("timestamp"), F.struct(*QUOTES.names)
-    span = candidates.agg(F.min(stamp).alias("first"), F.max(stamp).alias("last"))
-    first, last = (span.select(bound).scalar() for bound in span.columns)
-    in_span = stored.where(stamp.isNull() | ((stamp >= first) & (stamp <= last)))
+    time = "trade_date" if "trade_date" in stored.columns else "timestamp"
+    same_days = stored.where(falls_on(time, days_of(candidates, "timestamp")))
 
+    quote = F.struct(*QUOTES.names)
     digest = F.xxhash64(quote).alias("digest")
     digests = candidates.select(digest).distinct()
-    suspects = lookup_join(in_span.select("*", digest), digests, ["digest"], "left_semi")
+    suspects = lookup_join(same_days.select("*", digest), digests, ["digest"], "left_semi")
     present = suspects.select(*QUOTES.names).distinct().select(quote.alias("quote"))
     return candidates.withColumn("quote", quote).join(present, "quote", "left_anti").drop("quote")
 
@@ -40,20 +44,27 @@ def new_quotes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return absent_from(stored, feed.select(*QUOTES.names)).distinct()
 
 
-def merge_quote_feed(store: QuoteStore, feed: DataFrame) -> DataFrame:
-    """Add to the store, once, each quote of the feed that it lacks, and count rows per security.
+def insert_new_quotes(store: QuoteStore, feed: DataFrame) -> DataFrame:
+    """Add to the store, once, each quote of the feed that it lacks, and return those quotes.
 
-    Stored rows stay as they are. Merging the same feed again inserts nothing.
+    Only the store's days that the feed has quotes of are read. Stored rows stay as they are, and
+    the same feed again inserts nothing.
     """
-    before = store.read_or_empty(like=feed.select(*QUOTES.names))
-    inserted = checkpoint(new_quotes(before, feed))
+    stored = store.read_days(days_of(feed, "timestamp"), like=feed.select(*QUOTES.names))
+    inserted = checkpoint(new_quotes(stored, feed))
     store.append_if_any(inserted)
-    return _counts_by_security(
-        rows_before=before,
-        feed_rows=feed,
-        inserted=inserted,
-        rows_after=store.read_or_empty(like=before),
-    )
+    return inserted
+
+
+def merge_quote_feed(store: QuoteStore, feed: DataFrame) -> DataFrame:
+    """Insert the feed's new quotes, and account for each security's rows before and after.
+
+    The account is computed only if it is read, and then takes one pass over the stored ids.
+    """
+    before = store.read_or_empty(like=feed)
+    inserted = insert_new_quotes(store, feed)
+    counts = _counts_by_security(rows_before=before, feed_rows=feed, inserted=inserted)
+    return counts.withColumn("rows_after", F.col("rows_before") + F.col("inserted"))
 
 
 def _counts_by_security(**tables: DataFrame) -> DataFrame:
@@ -63,24 +74,67 @@ def _counts_by_security(**tables: DataFrame) -> DataFrame:
 
 
 def compact_quote_store(store: QuoteStore) -> DataFrame:
-    """Rewrite the store as one batch with each distinct row once, and account for it per day.
+    """Rewrite the days that changed since they were last compacted, with each distinct row once.
 
-    Readers see the old store until the new one is complete.
+    Readers see the old days until all new ones are complete. The account covers every day, and
+    counts rows from the files' footers.
     """
-    batches, before = store.batch_names(), store.read()
-    counted = checkpoint(before.groupBy(*before.columns).agg(F.count("*").alias("copies")))
-    store.replace(counted.drop("copies"), based_on=batches)
+    state, before = store.manifest(), store.read_dated()
+    copies = []
+    if days := set(store.days()) - store.finished_days():
+        changed, seen = store.read_days(days), Observation()
+        group_sizes = F.collect_set(F.struct(day_of("timestamp"), "count")).alias("sizes")
+        counted = changed.groupBy(*changed.columns).count().observe(seen, group_sizes)
+        store.replace_days(counted.drop("count"), days, based_on=state)
+        copies = [tuple(size) for size in seen.get["sizes"]]
+    largest = store.spark.createDataFrame(copies, "day int, copies long")
+    parts = (
+        before.select("trade_date", F.lit(1).alias("before")),
+        store.read_dated().select("trade_date", F.lit(1).alias("after")),
+        largest.select(F.date_from_unix_date("day").alias("trade_date"), "copies"),
+    )
     return (
-        dated(counted)
+        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
         .groupBy("trade_date")
         .agg(
-            F.sum("copies").alias("rows_before"),
-            F.count("*").alias("rows_after"),
-            F.max("copies").alias("max_copies"),
+            F.count("before").alias("rows_before"),
+            F.count("after").alias("rows_after"),
+            F.coalesce(F.max("copies"), F.lit(1)).alias("max_copies"),
         )
     )
 
 
+def archive_quote_store(
+    store: QuoteStore, archive: BatchTable, orders: DataFrame, cutoff: datetime
+) -> DataFrame:
+    """Move to ``archive`` the quotes from before ``cutoff`` on which no order's prices rest.
+
+    Returns the count and the last time of each security's quotes by their fate. Only days that lose
+    a row are rewritten. The archive takes the rows before the store gives them up. If a run stops in
+    between, the next takes that half of the move back and starts afresh, so the archive should have
+    no other writer.
+    """
+    state, prefix = store.manifest(), "archive-move-"
+    move = f"{prefix}{sum(name.startswith(prefix) for name in state.applied)}"
+    if archive.has(move):
+        archive.revert()
+    fated = with_fates(store.read_dated(), orders, cutoff)
+    by_day = checkpoint(
+        fated.groupBy("security_id", "fate", "trade_date").agg(
+            F.count("*").alias("quote_count"), F.max("timestamp").alias("last_time")
+        )
+    )
+    leaves = F.col("fate") == ARCHIVED
+    if days := days_of(by_day.where(leaves)):
+        affected = fated.where(falls_on("trade_date", days))
+        archive.append(affected.where(leaves).drop("fate", "trade_date"), move)
+        staying = affected.where(~leaves).drop("fate", "trade_date")
+        store.replace_days(staying, days, move, based_on=state, finished=False)
+    return by_day.groupBy("security_id", "fate").agg(
+        F.sum("quote_count").alias("quote_count"), F.max("last_time").alias("last_time")
+    )
+
+
 def retry_failed_pulls(
     warehouse: DataFrame, pulls: DataFrame, store: QuoteStore, lookback: int = LOOKBACK_SECONDS
 ) -> DataFrame:
@@ -90,6 +144,7 @@ def retry_failed_pulls(
     """
     recovered = checkpoint(missed_quotes(pulls, warehouse, lookback))
     if store.exists():
-        recovered = checkpoint(absent_from(store.read(), recovered))
+        stored = store.read_days(days_of(recovered, "timestamp"))
+        recovered = checkpoint(absent_from(stored, recovered))
     store.append_if_any(recovered.drop("pull_id"))
     return recovered

@@ -1,18 +1,18 @@
 """Joining a large, skewed table to a derived table whose size is not known in advance."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import or_zero
 from fillscope.scratch import checkpoint
+from fillscope.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.fillscope.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-_SALTS = 16
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are small enough to be copied to every executor.
@@ -24,6 +24,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(or_zero(F.sum(F.octet_length(text)))).first()[0] <= int(limit)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup and mark it for broadcast if it fits. For joins in which no key is hot."""
+    lookup = checkpoint(lookup)
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -41,6 +47,8 @@ def lookup_join(
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    # More salts spread a hot key further but copy the lookup more often. This balances the two.
+    salts = 2 * isqrt(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

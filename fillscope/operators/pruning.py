@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import ColumnLike, known, or_zero
-from fillscope.functions.times import epoch_second, from_epoch_second
+from fillscope.functions.times import epoch_second, from_epoch_second, just_before
 from fillscope.operators.bands import CELL, Band, in_cells, spread_over_cells
+from fillscope.operators.days import stamped_between
+from fillscope.scratch import checkpoint
 
 _WORD_BITS = 64
 _BITMAP_WORDS = 2**21
@@ -22,11 +24,16 @@ _BITMAP_WORDS = 2**21
 _CELLS_PER_BAND = 4
 
 
-def quotes_near(quotes: DataFrame, rows: DataFrame, *bands: Band) -> DataFrame:
+def quotes_near(
+    quotes: DataFrame, rows: DataFrame, *bands: Band, for_reuse: bool = False
+) -> DataFrame:
     """Keep all quotes that lie in a band of some row of their security, and few others.
 
-    The span of all bands becomes a filter that reaches the scan, and the bitmap works within it. If
-    the rows are so many that most bits would be set, the bitmap is left out.
+    The span of all bands skips the other days of quotes that have a ``trade_date``, and the bitmap
+    works within it. If the rows are so many that most bits would be set, the bitmap is left out.
+
+    With ``for_reuse`` the result is computed right away, so that the quotes are scanned once however
+    often it is read. A join with the wanted seconds then stands in for a bitmap that is left out.
     """
     firsts = (epoch_second(F.min(band.anchor)) + band.first for band in bands)
     lasts = (epoch_second(F.max(band.anchor)) + band.last for band in bands)
@@ -37,16 +44,16 @@ def quotes_near(quotes: DataFrame, rows: DataFrame, *bands: Band) -> DataFrame:
         return quotes.limit(0)
 
     start, end = (from_epoch_second(F.lit(second)) for second in (earliest, latest + 1))
-    in_span = quotes.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+    near = stamped_between(quotes, start, just_before(end))
     seconds = max(1, max(band.width for band in bands) // _CELLS_PER_BAND)
     cells_per_row = sum(ceil((band.width - 1) / seconds) + 1 for band in bands)
-    if row_count * cells_per_row > _WORD_BITS * _BITMAP_WORDS // 2:
-        return in_span
-
-    position = F.hash("security_id", CELL)
-    wanted = spread_over_cells(rows, bands, seconds)
-    looked_up = _with_bits_ahead(in_cells(in_span, seconds), wanted, position)
-    return looked_up.where(_is_marked()).select(*quotes.columns)
+    wanted, cell = spread_over_cells(rows, bands, seconds), ["security_id", CELL]
+    if row_count * cells_per_row <= _WORD_BITS * _BITMAP_WORDS // 2:
+        near = _with_bits_ahead(in_cells(near, seconds), wanted, F.hash(*cell)).where(_is_marked())
+    elif for_reuse:
+        near = in_cells(near, seconds).join(wanted.select(*cell).distinct(), cell, "left_semi")
+    near = near.select(*quotes.columns)
+    return checkpoint(near) if for_reuse else near
 
 
 def merge_between(

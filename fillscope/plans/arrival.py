@@ -28,7 +28,7 @@ from fillscope.operators.bands import (
 )
 from fillscope.operators.pruning import merge_between, quotes_near
 from fillscope.plans.conditions import allowed_quotes, condition_anti_join
-from fillscope.plans.series import INSTANT, closing_quote, touch_series
+from fillscope.plans.series import INSTANT, closing_quote, touch_series, without_trades
 from fillscope.scratch import checkpoint
 
 _FILL = ["security_id", "fulfill_time"]
@@ -83,7 +83,7 @@ def attach_arrival_price(
     quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """Pair every order with its closest quotes among those that pass the standard code filter."""
-    nearby = quotes_near(quotes, orders, before_fill(tolerance))
+    nearby = quotes_near(without_trades(quotes), orders, before_fill(tolerance), for_reuse=True)
     return with_closest_quotes(orders, allowed_quotes(nearby, orders, rules), tolerance)
 
 
@@ -134,7 +134,39 @@ def quote_band_join(
     quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """The evidence behind the arrival prices: each fill's candidates, ranked by their age."""
-    return rank_candidates(fill_candidates(quotes, orders, rules, tolerance))
+    return rank_candidates(checkpoint(fill_candidates(quotes, orders, rules, tolerance)))
+
+
+def rank_closest_quotes(
+    quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """The rows of :func:`quote_band_join` that rank first, found without listing the others."""
+    nearby = quotes_near(quotes.drop("volume"), orders, before_fill(tolerance), for_reuse=True)
+    mids = allowed_quotes(nearby, orders, rules).select(
+        *INSTANT, mid_price().alias("mid_price"), "trade_price"
+    )
+    fills = orders.select("security_id", "mic_exchange", "fulfill_time")
+    return closest_second_join(fills, mids, "fulfill_time", tolerance).withColumns(
+        {"time_diff": time_diff("fulfill_time", "timestamp"), "quote_rank": F.lit(1)}
+    )
+
+
+def closest_shortfalls(
+    quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """Score every order against each of its closest quotes. One that has none comes once, unscored."""
+    nearby = quotes_near(without_trades(quotes), orders, before_fill(tolerance), for_reuse=True)
+    fills = orders.select(*_FILL).distinct()
+    matches = with_closest_quotes(fills, allowed_quotes(nearby, orders, rules), tolerance)
+    return orders.join(matches, _FILL, "left").select(
+        "security_id",
+        "mic_exchange",
+        "fulfill_time",
+        "execution_price",
+        "quote_time",
+        "pre_trade_price",
+        shortfall("execution_price", "pre_trade_price").alias("arrival_shortfall_bps"),
+    )
 
 
 def with_touch(

@@ -14,6 +14,7 @@ from fillscope.operators.pruning import merge_between, quotes_near
 from fillscope.operators.running import accumulate_at, highest, lowest, total
 from fillscope.plans.arrival import prevailing_mids
 from fillscope.plans.series import INSTANT
+from fillscope.scratch import checkpoint
 
 MARKOUT_HORIZONS = (1, 5, 10, 30, 60, 300)
 
@@ -78,10 +79,10 @@ def post_trade_path_sorted(
 ) -> DataFrame:
     """The return on each execution quote by quote, sorted by security and seconds since its end."""
     executions = orders.select("security_id", "execution_price", "order_end_time")
+    # A sort samples its input first, which would run the join twice.
+    pairs = checkpoint(post_trade_join(executions, quotes, horizon))
     # The timestamp gives the sort enough distinct keys to split a busy security over many tasks.
-    return post_trade_join(executions, quotes, horizon).orderBy(
-        "security_id", "time_diff", "timestamp"
-    )
+    return pairs.orderBy("security_id", "time_diff", "timestamp")
 
 
 def post_trade_summary(orders: DataFrame, quotes: DataFrame) -> DataFrame:

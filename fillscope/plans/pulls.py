@@ -85,6 +85,16 @@ def pull_coverage_gaps(
     return range_sums(gaps, quotes, first, last, {"missed_quotes": F.lit(1)})
 
 
+def pulled_quotes(
+    pulls: DataFrame, quotes: DataFrame, lookback: int = LOOKBACK_SECONDS
+) -> DataFrame:
+    """The quotes in the window of a complete pull, each once however many windows hold it."""
+    complete = pulls.where(_is_complete())
+    nearby = quotes_near(quotes, complete, Band("pulled_at", -lookback, 0), for_reuse=True)
+    covered = least_covering(nearby, complete, "pulled_at", lookback, F.col("pull_id"), "pull")
+    return covered.where(F.isnotnull("pull")).select(*quotes.columns)
+
+
 def missed_quotes(
     pulls: DataFrame, quotes: DataFrame, lookback: int = LOOKBACK_SECONDS
 ) -> DataFrame:
@@ -94,6 +104,7 @@ def missed_quotes(
     """
     # Complete pulls sort first, so the least covering pull has failed only if all of them have.
     outcome = F.struct((~_is_complete()).alias("failed"), "pull_id")
-    nearby = quotes_near(quotes, pulls.where(~_is_complete()), Band("pulled_at", -lookback, 0))
+    failed = pulls.where(~_is_complete())
+    nearby = quotes_near(quotes, failed, Band("pulled_at", -lookback, 0), for_reuse=True)
     covered = least_covering(nearby, pulls, "pulled_at", lookback, outcome, "pull")
     return covered.where("pull.failed").select("pull.pull_id", *quotes.columns)

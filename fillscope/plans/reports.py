@@ -1,16 +1,18 @@
 """The cost reports, which score each execution against several benchmarks at once."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fillscope.defaults import HORIZON_SECONDS, PERCENT, TOLERANCE_SECONDS
 from fillscope.functions.prices import shortfall
+from fillscope.operators.days import stamped_between
 from fillscope.operators.lookup import lookup_join
 from fillscope.operators.pruning import quotes_near
 from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.plans.arrival import before_fill, prevailing_quote_asof, with_closest_quotes
 from fillscope.plans.conditions import allowed_quotes
 from fillscope.plans.post_trade import at_horizon, with_end_quotes
-from fillscope.plans.series import dated, in_force_during
+from fillscope.plans.series import dated, without_trades
 from fillscope.plans.vwap import daily_horizon_vwap, horizon_vwap, vwap_benchmark_join
 
 _PRICES = ("security_id", "execution_price", "pre_trade_price", "vwap_price")
@@ -35,10 +37,15 @@ def shortfall_metrics(quotes: DataFrame, orders: DataFrame, scale: float = PERCE
 
 
 def daily_shortfall_metrics(
-    quotes: DataFrame, orders: DataFrame, scale: float = PERCENT
+    quotes: DataFrame, orders: DataFrame, scale: float = PERCENT, in_force: DataFrame | None = None
 ) -> DataFrame:
-    """What :func:`shortfall_metrics` gives for each day's fills on their own, all days at once."""
-    in_force = in_force_during(quotes, orders, "fulfill_time")
+    """What :func:`shortfall_metrics` gives for each day's fills on their own, all days at once.
+
+    A prevailing quote may be of any age, so all history up to the last fill is read for it, unless
+    ``in_force`` gives the quotes that prevail on those days.
+    """
+    if in_force is None:
+        in_force = stamped_between(quotes, None, orders.agg(F.max("fulfill_time")).scalar())
     executions = dated(prevailing_quote_asof(orders, in_force), "fulfill_time")
     return lookup_join(executions, daily_horizon_vwap(quotes, orders), BY_SECURITY_DAY).select(
         "trade_date", *_PRICES, *_shortfalls(scale)
@@ -59,7 +66,8 @@ def tca_report(
     ``horizon`` seconds after its end. It is only ever paired with its own quotes. Orders that lack
     either, or a VWAP, give no row; ``diagnostics.order_match_funnel`` says how many and why.
     """
-    nearby = quotes_near(quotes, orders, before_fill(tolerance), at_horizon(horizon))
+    bands = before_fill(tolerance), at_horizon(horizon)
+    nearby = quotes_near(without_trades(quotes), orders, *bands, for_reuse=True)
     executions = with_closest_quotes(orders, allowed_quotes(nearby, orders, rules), tolerance)
     marked_out = with_end_quotes(executions, nearby, horizon, scale)
     return vwap_benchmark_join(marked_out, horizon_vwap(quotes, orders)).select(

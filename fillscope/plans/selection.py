@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fillscope.defaults import LOOKBACK_SECONDS
 from fillscope.functions.times import shifted, timestamp_literal
+from fillscope.operators.days import stamped_between
 from fillscope.operators.lookup import lookup_join
 
 Securities = DataFrame | Iterable[str | None]
@@ -24,20 +25,14 @@ def security_table(spark: SparkSession, securities: Securities) -> DataFrame:
     return securities.select("security_id").dropna().distinct()
 
 
-def short_list(securities: DataFrame, longest: int) -> list[str] | None:
-    """The ids of a :func:`security_table` as a list, or None if there are more than ``longest``."""
-    rows = securities.take(longest + 1)
-    return sorted(row.security_id for row in rows) if len(rows) <= longest else None
-
-
 def security_filter(quotes: DataFrame, securities: Securities) -> DataFrame:
     """Keep the quotes of the given securities, matched exactly. ``quotes`` may be a stream.
 
     A short list becomes a filter that reaches the scan. A long one is joined instead.
     """
     wanted = security_table(quotes.sparkSession, securities)
-    ids = short_list(wanted, _LONGEST_IN_LIST)
-    if ids is None:
+    ids = sorted(row.security_id for row in wanted.take(_LONGEST_IN_LIST + 1))
+    if len(ids) > _LONGEST_IN_LIST:
         return lookup_join(quotes, wanted, ["security_id"], "left_semi").select(*quotes.columns)
     return quotes.where(F.col("security_id").isin(ids))
 
@@ -47,10 +42,11 @@ def recent_quotes(
 ) -> DataFrame:
     """Keep the quotes stamped at most ``lookback`` seconds before ``as_of``, by default now.
 
-    There is no upper bound, so that quotes from a clock that runs ahead are not lost.
+    There is no upper bound, so that quotes from a clock that runs ahead are not lost. Earlier days
+    are skipped if the quotes have a ``trade_date``, and otherwise read and dropped.
     """
     now = F.localtimestamp() if as_of is None else timestamp_literal(as_of)
-    return quotes.where(F.col("timestamp") >= shifted(now, -lookback))
+    return stamped_between(quotes, shifted(now, -lookback), None)
 
 
 def latest_quotes(quotes: DataFrame, securities: Securities, count: int = 10) -> DataFrame:

@@ -29,6 +29,11 @@ def trades(quotes: DataFrame) -> DataFrame:
     return timed(quotes).where(positive("trade_price", "volume"))
 
 
+def without_trades(quotes: DataFrame) -> DataFrame:
+    """The quotes without the columns of their trades, for steps that store or shuffle them."""
+    return quotes.drop("trade_price", "volume")
+
+
 def dated(rows: DataFrame, time: str = "timestamp") -> DataFrame:
     """Add ``trade_date``, the date of ``time``."""
     return rows.withColumn("trade_date", date_of(time))
@@ -53,18 +58,6 @@ def last_quotes(quotes: DataFrame, *per: ColumnLike) -> DataFrame:
     )
 
 
-def in_force_during(quotes: DataFrame, rows: DataFrame, time: str) -> DataFrame:
-    """The quotes that prevail at any moment from the earliest to the latest ``time`` of ``rows``.
-
-    All older history shrinks to one quote per security before it is shuffled, which is what makes
-    scoring a single day cheap.
-    """
-    first, last = (rows.agg(extreme(time)).scalar() for extreme in (F.min, F.max))
-    stamp = F.col("timestamp")
-    opening = last_quotes(quotes.where(stamp < first))
-    return opening.union(quotes.where((stamp >= first) & (stamp <= last)).select(*opening.columns))
-
-
 def two_sided_mid_series(quotes: DataFrame) -> DataFrame:
     """The highest ``mid_price`` among the two-sided quotes of each instant."""
     return two_sided(quotes).groupBy(*INSTANT).agg(F.max(mid_price()).alias("mid_price"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fillscope.functions.columns import known
 from fillscope.functions.prices import notional, vwap
 from fillscope.functions.times import MICROSECOND, date_of, shifted
+from fillscope.operators.days import stamped_between
 from fillscope.operators.lookup import lookup_join
 from fillscope.operators.slices import BY_SECURITY_DAY
 from fillscope.plans.series import dated, timed
@@ -31,8 +32,7 @@ def _horizon_value(orders: DataFrame) -> Column:
 def order_horizon_filter(quotes: DataFrame, orders: DataFrame) -> DataFrame:
     """Keep the quotes within the orders' horizon, both ends included."""
     horizon = order_horizon(orders)
-    start, end = (horizon.select(bound).scalar() for bound in horizon.columns)
-    return quotes.where((F.col("timestamp") >= start) & (F.col("timestamp") <= end))
+    return stamped_between(quotes, *(horizon.select(bound).scalar() for bound in horizon.columns))
 
 
 def horizon_vwap(quotes: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Matching each fill with the quotes before it, and judging how well that works."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fillscope.plans import arrival, diagnostics
 from fillscope.queries.shared_sql import (
@@ -47,7 +46,8 @@ FROM {CANDIDATES}
 
 def rank_closest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes that rank first before each fill, with all that tie."""
-    return quote_band_join(spark, folder).where(F.col("quote_rank") == 1)
+    data = Dataset(spark, folder)
+    return arrival.rank_closest_quotes(data.quotes, data.orders, data.rules)
 
 
 RANK_CLOSEST_QUOTES_SQL = f"{QUOTE_BAND_JOIN_SQL} QUALIFY quote_rank = 1"

@@ -17,6 +17,7 @@ from fillscope.queries.shared_sql import (
 )
 from fillscope.scratch import new_folder
 from fillscope.sources.dataset import Dataset
+from fillscope.sources.live_table import LiveTable
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable
 from fillscope.streaming import quotes
@@ -90,10 +91,10 @@ ORDER BY timestamp DESC, mid_price DESC NULLS LAST, bid_price DESC NULLS LAST,
 
 def stream_trailing_vwap(spark: SparkSession, folder: str) -> DataFrame:
     """Each security's VWAP over the trailing 30 seconds of the feed, every 10 seconds."""
-    window_sums = BatchTable(spark, new_folder(spark, "trailing-vwap"))
-    job = partial(quotes.start_trailing_vwap, window_sums=window_sums)
+    windows = LiveTable(spark, new_folder(spark, "trailing-vwap"), "window_start")
+    job = partial(quotes.start_trailing_vwap, windows=windows)
     replay(job, feed=_feed_parts(Dataset(spark, folder)))
-    return quotes.trailing_vwaps(window_sums)
+    return windows.read()
 
 
 STREAM_TRAILING_VWAP_SQL = f"""

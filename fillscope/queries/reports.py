@@ -2,21 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.jobs import reporting
+from fillscope.jobs import ingest, reporting
 from fillscope.jobs.end_of_day import EndOfDay
 from fillscope.queries.shared_sql import (
     ARRIVALS,
     CLOSEST,
+    IS_DROPPED,
     MID,
+    NUMBERED_ORDERS,
     TIMED,
     VWAP,
     VWAPS,
     mids_of,
     percent_above,
+    recent_enough,
 )
 from fillscope.scratch import new_folder
 from fillscope.sources.catalog import LAYOUTS, AnalysisTables
 from fillscope.sources.dataset import Dataset
+from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import DailyTable
 from fillscope.streaming.replay import deliveries
 
@@ -29,9 +33,9 @@ _SHORTFALLS = f"""{percent_above("execution_price", "pre_trade_price")} AS arriv
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load quotes, orders and rules into typed tables, and count the rows and nulls stored."""
     data, home = Dataset(spark, folder), new_folder(spark, "tables")
-    tables = AnalysisTables.in_new_namespace(spark).create(home)
-    tables.load(data.quotes, data.orders, data.rules)
-    return tables.create(home).inventory()
+    with AnalysisTables.temporary(spark) as tables:
+        tables.create(home).load(data.quotes, data.orders, data.rules)
+        return tables.create(home).inventory()
 
 
 LOAD_TABLES_SQL = " UNION ALL ".join(
@@ -45,7 +49,8 @@ LOAD_TABLES_SQL = " UNION ALL ".join(
 
 def closest_mid_price(spark: SparkSession, folder: str) -> DataFrame:
     """The mids of the closest allowed quotes within 3 seconds before each fill."""
-    return reporting.stored_closest_mids(AnalysisTables.in_new_namespace(spark), folder)
+    with AnalysisTables.temporary(spark) as tables:
+        return reporting.stored_closest_mids(tables, folder)
 
 
 CLOSEST_MID_PRICE_SQL = f"SELECT security_id, fulfill_time, mid_price FROM {CLOSEST}"
@@ -53,8 +58,9 @@ CLOSEST_MID_PRICE_SQL = f"SELECT security_id, fulfill_time, mid_price FROM {CLOS
 
 def shortfall_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Load quotes and orders, and score each order against its prevailing mid and the VWAP."""
-    data, tables = Dataset(spark, folder), AnalysisTables.in_new_namespace(spark)
-    return reporting.load_and_score(tables, new_folder(spark, "tables"), data.quotes, data.orders)
+    data, home = Dataset(spark, folder), new_folder(spark, "tables")
+    with AnalysisTables.temporary(spark) as tables:
+        return reporting.load_and_score(tables, home, data.quotes, data.orders)
 
 
 SHORTFALL_METRICS_SQL = f"""
@@ -65,9 +71,9 @@ FROM {ARRIVALS} JOIN {VWAPS} USING (security_id)
 
 def tca_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the inputs, and score each execution against arrival, VWAP and the mid 10 seconds on."""
-    data, tables = Dataset(spark, folder), AnalysisTables.in_new_namespace(spark)
-    inputs = (data.quotes, data.orders, data.rules)
-    return reporting.load_and_report(tables, new_folder(spark, "tables"), *inputs)
+    data, home = Dataset(spark, folder), new_folder(spark, "tables")
+    with AnalysisTables.temporary(spark) as tables:
+        return reporting.load_and_report(tables, home, data.quotes, data.orders, data.rules)
 
 
 TCA_REPORT_SQL = f"""
@@ -81,6 +87,30 @@ WHERE date_trunc('second', later.timestamp)
 """
 
 
+def pull_and_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Land what the logged pulls fetched, and score every order against only those quotes."""
+    data, store = Dataset(spark, folder), QuoteStore(spark, new_folder(spark, "quote-store"))
+    ingest.land_logged_pulls(data.quotes, data.pulls, store)
+    with AnalysisTables.temporary(spark) as tables:
+        tables.create(new_folder(spark, "tables")).load(orders=data.orders, rules=data.rules)
+        return reporting.score_landed(store, tables)
+
+
+PULL_AND_SCORE_SQL = f"""
+WITH landed AS (
+    FROM market_quotes q WHERE NOT {IS_DROPPED} AND EXISTS (
+        FROM pull_log p WHERE p.security_id = q.security_id AND status = 'COMPLETE'
+        AND timestamp BETWEEN pulled_at - INTERVAL 30 SECOND AND pulled_at)
+)
+SELECT o.security_id, mic_exchange, fulfill_time, execution_price, timestamp AS quote_time,
+       {MID} AS pre_trade_price,
+       {percent_above("execution_price", "pre_trade_price")} AS arrival_shortfall_bps
+FROM {NUMBERED_ORDERS} o
+LEFT JOIN landed q ON q.security_id = o.security_id AND {recent_enough("timestamp", "fulfill_time")}
+QUALIFY rank() OVER (PARTITION BY order_no ORDER BY date_trunc('second', timestamp) DESC) = 1
+"""
+
+
 def daily_shortfall_run(spark: SparkSession, folder: str) -> DataFrame:
     """Write each day's shortfalls to a dated report table, and read the table back."""
     data, report = Dataset(spark, folder), DailyTable(spark, new_folder(spark, "shortfalls"))

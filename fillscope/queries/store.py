@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fillscope.defaults import LOOKBACK_SECONDS
 from fillscope.jobs import ingest, upkeep
 from fillscope.plans import pulls, selection
+from fillscope.queries.shared_sql import ARRIVALS, recent_enough
 from fillscope.schemas import QUOTES
 from fillscope.scratch import new_folder
 from fillscope.sources.dataset import Dataset
@@ -17,6 +18,7 @@ from fillscope.streaming.replay import deliveries
 
 # A recorded history has no "now", so these queries take the clock as a parameter with this default.
 AS_OF = datetime(2024, 3, 29, 16, 30)
+CUTOFF = datetime(2024, 3, 1)
 
 IS_WATCHED = "security_id IN (SELECT security_id FROM watchlist)"
 IS_RECENT = f"timestamp >= TIMESTAMP '{AS_OF}' - INTERVAL 30 SECOND"
@@ -107,10 +109,10 @@ INGEST_RECENT_QUOTES_SQL = _watched_counts(IS_RECENT)
 
 def create_or_append(spark: SparkSession, folder: str) -> DataFrame:
     """Create a table from the feed's first batch, append the others, and read it back."""
-    table = BatchTable(spark, new_folder(spark, "landed-feed"))
-    for batch in deliveries(Dataset(spark, folder).feed, "received_at"):
-        table.append(batch)
-    return table.read()
+    feed, table = Dataset(spark, folder).feed, BatchTable(spark, new_folder(spark, "landed-feed"))
+    for batch in deliveries(feed, "received_at"):
+        table.append_if_any(batch)
+    return table.read_or_empty(like=feed)
 
 
 CREATE_OR_APPEND_SQL = "SELECT * FROM quote_feed"
@@ -180,6 +182,30 @@ GROUP BY ALL
 """
 
 
+def archive_quote_store(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Move old quotes that no order's prices rest on to an archive, and count them all by fate."""
+    data, archive = Dataset(spark, folder), BatchTable(spark, new_folder(spark, "archive"))
+    return upkeep.archive_quote_store(_store_of(data.quotes), archive, data.orders, cutoff)
+
+
+ARCHIVE_QUOTE_STORE_SQL = f"""
+SELECT security_id, fate, count(*) AS quote_count, max(timestamp) AS last_time
+FROM (
+    SELECT *, CASE
+        WHEN timestamp IS NULL OR timestamp >= '{CUTOFF}' THEN 'current'
+        WHEN EXISTS (
+            FROM {ARRIVALS} a WHERE a.security_id = m.security_id AND (
+                quote_time = timestamp OR {recent_enough("timestamp", "fulfill_time")}
+                OR date_diff('second', order_end_time, timestamp) = 10)) THEN 'evidence'
+        WHEN timestamp = (
+            SELECT max(timestamp) FROM market_quotes q
+            WHERE q.security_id = m.security_id AND timestamp < '{CUTOFF}') THEN 'last_known'
+        ELSE 'archived' END AS fate
+    FROM market_quotes m)
+GROUP BY ALL
+"""
+
+
 def pull_overlap_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each logged pull fetched, and how many of them it fetched again."""
     data = Dataset(spark, folder)

@@ -1,6 +1,8 @@
 """The three analysis tables as typed tables of the Spark catalog, where SQL can reach them too."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +49,19 @@ class AnalysisTables:
         self.namespace = namespace
 
     @classmethod
-    def in_new_namespace(cls, spark: SparkSession) -> "AnalysisTables":
-        """Tables for one run, in a namespace of their own that is rooted in the scratch folder."""
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["AnalysisTables"]:
+        """Tables in a namespace of their own, which is dropped from the catalog afterwards.
+
+        Their files stay, so DataFrames that were built on them remain valid.
+        """
         tables = cls(spark, f"fillscope_{uuid.uuid4().hex}")
         root = _text(new_folder(spark, "namespace"))
         spark.sql(f"CREATE NAMESPACE {tables.namespace} LOCATION {root}")
-        return tables
+        try:
+            yield tables
+        finally:
+            spark.sql(f"DROP NAMESPACE {tables.namespace} CASCADE")
 
     def create(self, folder: str) -> "AnalysisTables":
         """Create the namespace and the tables that are absent, with their files in ``folder``.

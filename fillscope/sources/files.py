@@ -1,5 +1,6 @@
 """The few file operations that tables need, on any file system that Spark can read."""
 
+import uuid
 from os import PathLike
 
 from pyspark.sql import SparkSession
@@ -19,27 +20,37 @@ class Folder:
         return self._path_class(f"{self.path}/{name}")
 
     def names(self, subfolder: str) -> list[str]:
-        """The sorted names of the entries of a subfolder, none if it does not exist."""
+        """The sorted names of a subfolder's entries, but for hidden ones. None if it is absent."""
         path = self._resolve(subfolder)
         if not self._system.exists(path):
             return []
         # Joined in the JVM, so that a long listing reaches Python in one call and not one each.
-        entries = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(path))
-        listing = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
-        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+        files = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        entries = files.stat2Paths(self._system.listStatus(path))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(entries).mkString("\n")
+        names = (line.rpartition("/")[2] for line in listing.splitlines())
+        return sorted(name for name in names if not name.startswith("."))
 
     def create(self, name: str, content: str | bytes = "") -> None:
-        """Write a small new file. Fails if it exists."""
-        stream = self._system.create(self._resolve(name), False)
+        """Write a small file that appears whole or not at all, or raise ``FileExistsError``.
+
+        The name is claimed by renaming a hidden draft, as in Spark's own streaming logs. That is
+        one exclusive step on HDFS and other file systems with atomic renames.
+        """
+        target = self._resolve(name)
+        draft = self._path_class(target.getParent(), f".{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def read(self, name: str) -> str:
         """The text of a small file."""
         stream = self._system.open(self._resolve(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()

@@ -1,59 +1,71 @@
-"""The store of landed quotes, laid out so that each security can be read alone."""
+"""The store of landed quotes, laid out so that each day and each security can be read alone."""
 
+from collections.abc import Iterable, Sequence
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillscope.functions.times import day_of
 from fillscope.plans.selection import Securities, security_filter, security_table
-from fillscope.sources.tables import BatchTable, rebalanced
+from fillscope.session import shuffle_partitions
+from fillscope.sources.manifests import BatchName, Manifest
+from fillscope.sources.tables import DAY, DailyTable, is_adaptive, rebalanced
 
-DEFAULT_SHARDS = 16
+DEFAULT_SHARDS = 4
 
-# A shard's rows are dealt out to this many writers, so that the busiest security starts out split.
-_LANES = 4
 
+class QuoteStore(DailyTable):
+    """Quotes in folders by day and then by a hash of their security, sorted by security and time.
 
-class QuoteStore(BatchTable):
-    """Quotes in folders by a hash of their security, sorted by security and time within each file.
-
-    Reading one security opens one shard of each batch and, by Parquet's statistics, only its own
+    Reading one security opens one shard of each day and, by Parquet's statistics, only its own
     row groups. A folder per security would give each small batch thousands of tiny files, and ids
     with slashes, mixed case or great length do not survive as folder names.
 
     ``shards`` applies when the store is created. An existing store keeps its own number.
     """
 
-    partition_column = "shard"
+    partition_columns = _layout_columns = (DAY, "shard")
 
     def __init__(self, spark: SparkSession, path: str | PathLike, shards: int = DEFAULT_SHARDS):
-        super().__init__(spark, path)
+        super().__init__(spark, path, "timestamp")
         self._initial_shards = shards
 
     @property
     def shards(self) -> int:
-        """Over how many folders the securities are spread."""
-        return self._latest_manifest()["shards"] if self.exists() else self._initial_shards
-
-    def read(self) -> DataFrame:
-        """All stored quotes."""
-        return super().read().drop("shard")
+        """Over how many folders a day's securities are spread."""
+        return self.manifest().notes.get("shards", self._initial_shards)
 
     def read_securities(self, securities: Securities) -> DataFrame:
         """The stored quotes of some securities, without touching the shards of the others."""
-        wanted = security_table(self.spark, securities)
+        wanted, state = security_table(self.spark, securities), self.manifest()
         shards = wanted.select(_shard_of(F.col("security_id"), self.shards)).distinct().collect()
-        in_shards = super().read().where(F.col("shard").isin([row[0] for row in shards]))
-        return security_filter(in_shards.drop("shard"), wanted)
+        in_shards = self._scan(state, state.folders).where(F.col("shard").isin([n for n, in shards]))
+        return security_filter(self._visible(in_shards), wanted)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        sharded = rows.withColumn("shard", _shard_of(F.col("security_id"), self.shards))
-        lane = F.pmod(F.hash("timestamp"), F.lit(_LANES))
-        dealt = rebalanced(sharded.withColumn("_lane", lane), "shard", "_lane").drop("_lane")
-        return dealt.sortWithinPartitions("shard", "security_id", "timestamp")
-
-    def _commit(self, rows: DataFrame, name: str | None, mode: str, **details) -> bool:
-        return super()._commit(rows, name, mode, shards=self.shards, **details)
+        shards = self.shards
+        # Adaptive execution splits a busy shard by its size. Without it, every shard is dealt out.
+        lanes = 1 if is_adaptive(rows) else max(1, shuffle_partitions(rows.sparkSession) // shards)
+        placed = rows.withColumns(
+            {
+                DAY: day_of("timestamp"),
+                "shard": _shard_of(F.col("security_id"), shards),
+                "_lane": F.pmod(F.hash("timestamp"), F.lit(lanes)),
+            }
+        )
+        dealt = rebalanced(placed, DAY, "shard", "_lane").drop("_lane")
+        return dealt.sortWithinPartitions(DAY, "shard", "security_id", "timestamp")
+
+    def _commit(
+        self,
+        base: Manifest,
+        kept: Iterable[str],
+        batches: Sequence[DataFrame],
+        names: Sequence[BatchName | None],
+        notes: dict,
+    ) -> bool:
+        return super()._commit(base, kept, batches, names, notes | {"shards": self.shards})
 
 
 def _shard_of(security_id: Column, shards: int) -> Column:

@@ -1,124 +1,120 @@
 """Parquet tables that jobs can safely write to again after a stop.
 
 A plain Parquet append that is retried doubles rows, and an overwrite that fails loses them. So each
-write here goes to a folder of its own, and counts only once an empty marker file names it::
+write here goes to a folder of its own, and counts only once a manifest lists it::
 
     <table>/batch=00000003-<token>/part-*.parquet
-    <table>/_manifests/00000003-<token>.json
-    <table>/_commits/00000003-<token>.append.<batch name>
+    <table>/_commits/000000/000000003.json
 
-A batch whose name is already committed is skipped, and a half-written one is never read. A table
-takes one writer at a time. Nothing is ever deleted: see :meth:`BatchTable.unused_folders`.
+A batch whose name is already committed is skipped, and a half-written one is never read. Of two
+writers at once, one fails. Nothing is ever deleted: see :meth:`BatchTable.unused_folders`.
+
+Days are given as epoch days, counted from 1970, because a faulty stamp can lie outside the years
+that Python's dates cover. None stands for the rows without a day.
 """
 
-import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from datetime import MAXYEAR, MINYEAR, date
+from dataclasses import replace
 from os import PathLike
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fillscope.functions.times import Day, day_of
 from fillscope.sources.files import Folder
+from fillscope.sources.manifests import BatchName, Manifest, applied_entries, changed_meanwhile
 
-_COMMITS = "_commits"
-_APPEND, _REPLACE = "append", "replace"
+DAY = "epoch_day"
 
 # The folder name under which Spark writes the rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class _Commit:
-    label: str
-    mode: str
-    name: str
-
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Commit":
-        label, mode, name = marker.split(".", 2)
-        return cls(label, mode, unquote(name))
-
-    @property
-    def sequence(self) -> int:
-        return int(self.label.split("-")[0])
-
-    @property
-    def marker(self) -> str:
-        return f"{self.label}.{self.mode}.{quote(self.name, safe='')}"
-
-    @property
-    def folder(self) -> str:
-        return f"batch={self.label}"
-
-    @property
-    def manifest(self) -> str:
-        return f"_manifests/{self.label}.json"
+def is_adaptive(rows: DataFrame) -> bool:
+    """Whether adaptive execution applies to ``rows``. Stateful streams run without it."""
+    return rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
 
 
 def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring together the rows that go to one folder, so that it gets few and even files.
 
-    Adaptive execution merges small groups and splits large ones. Stateful streams run without it.
+    Adaptive execution merges small groups and splits large ones.
     """
-    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return rows.hint("rebalance", *columns) if is_adaptive else rows.repartition(*columns)
+    return rows.hint("rebalance", *columns) if is_adaptive(rows) else rows.repartition(*columns)
 
 
 class BatchTable:
     """A table that changes by whole, named batches. Its first batch fixes its columns."""
 
-    partition_column: str | None = None
+    partition_columns: tuple[str, ...] = ()
+
+    # Columns that only serve the layout. They are added on writing and hidden on reading.
+    _layout_columns: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
+    def manifest(self) -> Manifest:
+        """The table's current state."""
+        return Manifest.latest(self._folder)
+
     def exists(self) -> bool:
         """Whether any batch has been committed."""
-        return bool(self._commits())
+        return self.manifest().version > 0
 
     def batch_names(self) -> list[str]:
-        """The names of all batches ever committed, oldest first."""
-        return [commit.name for commit in self._commits()]
+        """The names of all named batches and streams ever committed, oldest first."""
+        return list(self.manifest().applied)
 
-    def has(self, name: str) -> bool:
+    def has(self, name: BatchName) -> bool:
         """Whether a batch of this name has ever been committed."""
-        return name in self.batch_names()
+        return self.manifest().has(name)
 
-    def append(self, rows: DataFrame, name: str | None = None) -> bool:
-        """Add ``rows``, creating the table if need be. Returns False if ``name`` was there."""
-        return self._commit(rows, name, _APPEND)
+    def append(self, rows: DataFrame, *names: BatchName | None, **notes) -> bool:
+        """Add ``rows``, creating the table if need be. Returns False if one of ``names`` was there.
 
-    def append_if_any(self, rows: DataFrame, name: str | None = None) -> bool:
+        ``notes`` are committed along with the rows, and stay in the manifest until replaced.
+        """
+        base = self.manifest()
+        return self._commit(base, base.folders, [rows], names, notes)
+
+    def append_if_any(self, rows: DataFrame, name: BatchName | None = None) -> bool:
         """Like :meth:`append`, but an empty batch leaves no trace. ``rows`` are read twice."""
         return not rows.isEmpty() and self.append(rows, name)
 
     def replace(
-        self, rows: DataFrame, name: str | None = None, based_on: list[str] | None = None
+        self,
+        rows: DataFrame,
+        name: BatchName | None = None,
+        based_on: Manifest | None = None,
+        **notes,
     ) -> bool:
         """Make ``rows`` the table's whole content.
 
-        If they were derived from the table, pass its :meth:`batch_names` from before reading it as
+        If they were derived from the table, pass its :meth:`manifest` from before reading it as
         ``based_on``. A batch that has landed since then raises an error instead of being lost.
         """
-        if based_on is not None:
-            self._require_batches(based_on)
-        return self._commit(rows, name, _REPLACE)
+        return self._commit(self._still_current(based_on), [], [rows], [name], notes)
 
     def consolidate(self) -> None:
         """Rewrite the table as a single batch, since many small ones make it slow to read."""
-        batches = self.batch_names()
-        self.replace(self.read(), based_on=batches)
+        base = self.manifest()
+        self._commit(base, [], [self._rows(base, base.folders)], [], {})
+
+    def revert(self) -> None:
+        """Take back the last commit, with its rows and its name."""
+        last = self.manifest()
+        earlier = Manifest.numbered(self._folder, last.version - 1)
+        replace(earlier, version=last.version + 1, schema=last.schema).commit(self._folder)
 
-    def read(self) -> DataFrame:
-        """The committed rows, as of this call."""
-        return self._scan(self._current_folders())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The committed rows, as of this call or as they were after ``version`` commits."""
+        state = self.manifest() if version is None else Manifest.numbered(self._folder, version)
+        return self._rows(state, state.folders)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The committed rows, or no rows with the columns of ``like`` if there is no table yet."""
@@ -129,129 +125,149 @@ class BatchTable:
 
         That is safe while no writer and no reader of an older state is running.
         """
-        used = {folder.split("/")[0] for folder in self._current_folders()}
+        used = {folder.split("/")[0] for folder in self.manifest().folders}
         batches = (name for name in self._folder.names("") if name.startswith("batch="))
         return [f"{self.path}/{name}" for name in batches if name not in used]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rebalanced(rows, self.partition_column) if self.partition_column else rows
-
-    def _commits(self) -> list[_Commit]:
-        markers = self._folder.names(_COMMITS)
-        return [_Commit.from_marker(marker) for marker in markers if not marker.startswith(".")]
-
-    def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        replacements = (place for place, commit in enumerate(commits) if commit.mode == _REPLACE)
-        return commits[max(replacements, default=0) :]
+        """``rows`` as they are to be written, with the layout's columns."""
+        return rows
 
-    def _current_folders(self) -> list[str]:
-        return [commit.folder for commit in self._current_commits()]
+    def _folders_of(self, batch: str) -> list[str]:
+        """The parts of a written batch that can be replaced on their own."""
+        return [batch]
 
-    def _manifest(self, commit: _Commit) -> dict:
-        return json.loads(self._folder.read(commit.manifest))
+    def _still_current(self, based_on: Manifest | None) -> Manifest:
+        current = self.manifest()
+        if based_on not in (None, current):
+            raise changed_meanwhile(self._folder)
+        return current
 
-    def _latest_manifest(self) -> dict:
-        commits = self._commits()
-        if not commits:
+    def _scan(self, state: Manifest, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders, with the layout's columns and that of their ``batch``."""
+        if not state.version:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return self._manifest(commits[-1])
-
-    def _schema(self) -> StructType:
-        return StructType.fromJson(self._latest_manifest()["schema"])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = self._schema()
+        schema = StructType.fromJson(state.schema).add("batch", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{each}" for each in folders)).select(*schema.names)
 
-    def _require_batches(self, names: list[str]) -> None:
-        if self.batch_names() != names:
-            raise RuntimeError(f"Another job changed {self.path} meanwhile; run this one again")
+    def _rows(self, state: Manifest, folders: Sequence[str]) -> DataFrame:
+        return self._visible(self._scan(state, folders))
+
+    def _visible(self, scanned: DataFrame) -> DataFrame:
+        return scanned.drop("batch", *self._layout_columns)
 
-    def _commit(self, rows: DataFrame, name: str | None, mode: str, **details) -> bool:
-        before = self._commits()
-        if any(commit.name == name for commit in before):
+    def _commit(
+        self,
+        base: Manifest,
+        kept: Iterable[str],
+        batches: Sequence[DataFrame],
+        names: Sequence[BatchName | None],
+        notes: dict,
+    ) -> bool:
+        """Follow ``base`` with a state of the ``kept`` folders and the newly written ``batches``."""
+        if any(map(base.has, names)):
             return False
-        rows = self._arranged(rows)
-        if before:
-            stored = {field.name: field.dataType.simpleString() for field in self._schema()}
+        schema, folders = base.schema, list(kept)
+        for rows in map(self._arranged, batches):
+            schema = schema or rows.schema.jsonValue()
+            stored = {each.name: each.dataType.simpleString() for each in StructType.fromJson(schema)}
             if dict(rows.dtypes) != stored:
                 raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
-
-        token = uuid.uuid4().hex
-        sequence = before[-1].sequence + 1 if before else 0
-        commit = _Commit(f"{sequence:08d}-{token}", mode, name or token)
-        rows.write.parquet(f"{self.path}/{commit.folder}", partitionBy=self.partition_column)
-        manifest = {"schema": rows.schema.jsonValue(), **details}
-        self._folder.create(commit.manifest, json.dumps(manifest))
-        self._require_batches([each.name for each in before])
-        self._folder.create(f"{_COMMITS}/{commit.marker}")
+            batch = f"batch={base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+            rows.write.parquet(f"{self.path}/{batch}", partitionBy=list(self.partition_columns))
+            folders += self._folders_of(batch)
+        applied = base.applied | applied_entries(*names)
+        Manifest(base.version + 1, schema, folders, applied, base.notes | notes).commit(self._folder)
         return True
 
 
 class DailyTable(BatchTable):
-    """A table laid out by ``trade_date``, whose days can be read and replaced on their own."""
+    """A table laid out by the day of ``time_column``, whose days can be read and replaced alone."""
+
+    partition_columns = _layout_columns = (DAY,)
 
-    partition_column = "trade_date"
+    def __init__(self, spark: SparkSession, path: str | PathLike, time_column: str = "trade_date"):
+        super().__init__(spark, path)
+        self.time_column = time_column
+
+    def days(self) -> list[Day]:
+        """The days that have rows."""
+        return list(dict.fromkeys(map(day_of_folder, self.manifest().folders)))
+
+    def read_days(self, days: Iterable[Day], like: DataFrame | None = None) -> DataFrame:
+        """The rows of some days. Given ``like``, a missing table reads as none of its rows."""
+        state = self.manifest()
+        if like is not None and not state.version:
+            return like.limit(0)
+        return self._rows(state, folders_of_days(state, days))
+
+    def read_dated(self) -> DataFrame:
+        """All rows with their ``trade_date``. A filter on it skips the files of other days."""
+        state = self.manifest()
+        scanned = self._scan(state, state.folders)
+        return self._visible(scanned.withColumn("trade_date", F.date_from_unix_date(DAY)))
 
     def replace_days(
-        self, rows: DataFrame, days: Iterable[date | None], name: str | None = None
+        self,
+        rows: DataFrame,
+        days: Iterable[Day],
+        name: BatchName | None = None,
+        based_on: Manifest | None = None,
+        finished: bool = True,
     ) -> bool:
-        """Make ``rows`` the content of ``days``, all at once, and leave other days alone."""
-        return self._commit(rows, name, _APPEND, replaces=[_day_label(day) for day in days])
+        """Make ``rows`` the content of ``days``, all at once, and leave other days alone.
 
-    def consolidate(self) -> None:
-        """Rewrite the table as a single batch that remembers which days were written whole."""
-        days = [_day_label(day) for day in self.replaced_days()]
-        self._commit(self.read(), None, _REPLACE, replaces=days)
+        With ``finished``, the days count among the :meth:`finished_days`.
+        """
+        base, days = self._still_current(based_on), set(days)
+        kept = [folder for folder in base.folders if day_of_folder(folder) not in days]
+        marks = {day: version for day, version in base.notes.get("finished", []) if day not in days}
+        marks |= dict.fromkeys(days if finished else [], base.version + 1)
+        return self._commit(base, kept, [rows], [name], {"finished": list(map(list, marks.items()))})
+
+    def finished_days(self) -> set[Day]:
+        """The days that were written as a whole, even with no rows, and not added to since."""
+        state = self.manifest()
+        marks = dict(state.notes.get("finished", []))
+        later = (each for each in state.folders if _version(each) > marks.get(day_of_folder(each), 0))
+        return marks.keys() - map(day_of_folder, later)
 
-    def replaced_days(self) -> set[date]:
-        """The days that have been written as a whole, even if with no rows."""
-        manifests = map(self._manifest, self._current_commits())
-        labels = {label for manifest in manifests for label in manifest.get("replaces", [])}
-        return {date.fromisoformat(label) for label in labels - {_NULL_PARTITION}}
+    def consolidate(self) -> None:
+        """Rewrite the table as a single batch, in which finished days stay so."""
+        base = self.manifest()
+        marks = [[day, base.version + 1] for day in self.finished_days()]
+        self._commit(base, [], [self._rows(base, base.folders)], [], {"finished": marks})
 
-    def read_days(self, days: Iterable[date | None], like: DataFrame | None = None) -> DataFrame:
-        """The rows of some days. Given ``like``, a missing table reads as none of its rows."""
-        if like is not None and not self.exists():
-            return like.limit(0)
-        labels = {_day_label(day) for day in days}
-        return self._scan([each for each in self._current_folders() if _label_of(each) in labels])
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rebalanced(rows.withColumn(DAY, day_of(self.time_column)), DAY)
 
-    def _current_folders(self) -> list[str]:
-        folders, replaced = [], set()
-        for commit in reversed(self._current_commits()):
-            folders += [
-                f"{commit.folder}/{name}"
-                for name in self._folder.names(commit.folder)
-                if name.startswith("trade_date=") and _label_of(name) not in replaced
-            ]
-            replaced.update(self._manifest(commit).get("replaces", []))
-        return folders
+    def _folders_of(self, batch: str) -> list[str]:
+        return [f"{batch}/{name}" for name in self._folder.names(batch) if name.startswith(DAY)]
 
 
-def _day_label(day: date | None) -> str:
-    return day.isoformat() if day else _NULL_PARTITION
+def day_of_folder(folder: str) -> Day:
+    """The day whose rows a folder of a daily table holds."""
+    label = folder.rpartition("=")[2]
+    return None if label == _NULL_PARTITION else int(label)
 
 
-def _label_of(partition_folder: str) -> str:
-    return partition_folder.rpartition("=")[2]
+def folders_of_days(state: Manifest, days: Iterable[Day]) -> list[str]:
+    """The folders of a daily table that hold some days."""
+    wanted = set(days)
+    return [folder for folder in state.folders if day_of_folder(folder) in wanted]
 
 
-def days_of(rows: DataFrame, day: Column | str = "trade_date") -> list[date | None]:
-    """The distinct days of ``rows``, null first. The calendar bounds the length of this list."""
-    days = rows.select(day).toDF("day").distinct()
-    in_calendar = days.where(F.isnull("day") | F.year("day").between(MINYEAR, MAXYEAR))
-    return sorted((row.day for row in in_calendar.collect()), key=lambda each: each or date.min)
+def _version(folder: str) -> int:
+    return int(folder.removeprefix("batch=").partition("-")[0])
 
 
 class ScreenedTable(BatchTable):
     """Accepted rows and their quarantine, in separate folders but written in one pass."""
 
-    partition_column = "screening"
+    partition_columns = ("screening",)
 
-    def publish(self, rows: DataFrame, accepted: Column, name: str | None = None) -> bool:
+    def publish(self, rows: DataFrame, accepted: Column, name: BatchName | None = None) -> bool:
         """Replace both parts with ``rows``, split by the condition ``accepted``."""
         screening = F.when(accepted, "accepted").otherwise("quarantined")
         return self.replace(rows.withColumn("screening", screening), name)
@@ -263,6 +279,3 @@ class ScreenedTable(BatchTable):
     def quarantined(self) -> DataFrame:
         """The rows that did not pass."""
         return self.read().where(F.col("screening") == "quarantined").drop("screening")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows

@@ -2,21 +2,24 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from math import ceil
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fillscope.functions.times import from_epoch_micros
 from fillscope.operators.lookup import lookup_join
-from fillscope.plans.selection import recent_quotes, security_filter, security_table, short_list
+from fillscope.plans.selection import recent_quotes, security_filter, security_table
 from fillscope.schemas import QUOTES
 from fillscope.scratch import checkpoint
 from fillscope.sources.connections import Connection
-from fillscope.sources.remote import is_rejection, quoted, read_pieces
+from fillscope.sources.remote import is_rejection, quoted, read_pieces, read_query
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,9 @@ class QuoteSource(Protocol):
 
     spark: SparkSession
 
+    def now(self) -> datetime:
+        """Read the clock by which the source stamps its quotes."""
+
     def pull(self, securities: DataFrame, since: datetime, skip_rejected: bool) -> DataFrame:
         """Fetch the quotes of ``securities`` stamped at or after ``since``.
 
@@ -39,21 +45,31 @@ class QuoteSource(Protocol):
 
 @dataclass(frozen=True)
 class TableSource:
-    """A warehouse whose quote table Spark reads directly. It never refuses a security."""
+    """A warehouse whose quote table Spark reads directly. It never refuses a security.
+
+    ``time_zone`` is that of the clock by which the quotes are stamped, by default the session's.
+    """
 
     quotes: DataFrame
+    time_zone: str | None = None
 
     @property
     def spark(self) -> SparkSession:
         """The session of the table."""
         return self.quotes.sparkSession
 
+    def now(self) -> datetime:
+        """The time in the table's zone."""
+        zone = F.lit(self.time_zone) if self.time_zone else F.current_timezone()
+        utc = from_epoch_micros(F.unix_micros(F.current_timestamp()))
+        return self.spark.range(1).select(F.convert_timezone(F.lit("UTC"), zone, utc)).first()[0]
+
     def pull(self, securities: DataFrame, since: datetime, skip_rejected: bool) -> DataFrame:
         """Scan the table once, in parallel, for all securities."""
         return checkpoint(self.extract(securities, since))
 
     def extract(self, securities: DataFrame, since: datetime) -> DataFrame:
-        """The quotes of ``securities`` from ``since`` on, with both filters pushed to the scan."""
+        """The quotes of ``securities`` from ``since`` on, as a read that has not happened yet."""
         return security_filter(recent_quotes(self.quotes, lookback=0, as_of=since), securities)
 
 
@@ -70,47 +86,49 @@ class DatabaseSource:
     table: str = "quotes"
     connections: int = 16
 
-    def pull(self, securities: DataFrame, since: datetime, skip_rejected: bool) -> DataFrame:
-        """Fetch all securities together, and narrow a refusal down to the ones that cause it.
+    def now(self) -> datetime:
+        """The time on the database's own clock."""
+        clock_query = self.connection.database_type.clock_query
+        return read_query(self.spark, self.connection, clock_query).first()[0]
 
-        Securities that are too many to be listed share one statement, whose refusal always raises.
-        """
-        ids = self._listed(securities) if skip_rejected else None
+    def pull(self, securities: DataFrame, since: datetime, skip_rejected: bool) -> DataFrame:
+        """Fetch all securities together, and narrow a refusal down to the ones that cause it."""
+        ids = _listed(securities) if skip_rejected else None
         if not ids:
             return checkpoint(self.extract(securities, since))
-        parts = self._accepted_parts(ids, since)
+        if _unless_rejected(self._remote_columns):
+            parts = self._accepted_parts(ids, since)
+        else:
+            log.warning("The warehouse rejected the table %r", self.table)
+            parts = []
         return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], QUOTES)
 
     def extract(self, securities: DataFrame, since: datetime) -> DataFrame:
         """The quotes of ``securities`` from ``since`` on, as a read that has not happened yet.
 
-        Each statement asks for its share of the securities. If they are too many to be listed, the
-        database is asked for all recent quotes instead.
+        Each statement asks for at most 500 securities. If that makes more statements than there are
+        connections, each connection runs several in turn.
         """
         columns = {name.lower(): quoted(name) for name in self._remote_columns()}
         recent = f"{columns['timestamp']} >= {self.connection.literal(since)}"
-        ids = self._listed(securities)
-        if ids is None:
-            conditions = [recent]
-        else:
-            lists = (", ".join(map(self.connection.literal, each)) for each in self._shares(ids))
-            conditions = [f"{columns['security_id']} IN ({each}) AND {recent}" for each in lists]
-        rows = self._read(conditions or ["1 = 0"])
+        shares = self._shares(_listed(securities))
+        lists = (", ".join(map(self.connection.literal, share)) for share in shares)
+        conditions = [f"{columns['security_id']} IN ({each}) AND {recent}" for each in lists]
+        rows = self._read(conditions or ["1 = 0"]).coalesce(self.connections)
         # Some databases ignore case or trailing spaces, so ids are matched again, exactly.
         return lookup_join(rows, securities, ["security_id"], "left_semi").select(*rows.columns)
 
-    def _listed(self, securities: DataFrame) -> list[str] | None:
-        return short_list(securities, self.connections * _IDS_PER_STATEMENT)
-
     def _shares(self, ids: Sequence[str]) -> list[list[str]]:
         """Deal ids out to the statements. Those a database might confuse go to the same one."""
         lookalikes = defaultdict(list)
         for each in ids:
             lookalikes[each.rstrip().casefold()].append(each)
-        shares = defaultdict(list)
-        for number, group in enumerate(lookalikes.values()):
-            shares[number % self.connections] += group
-        return list(shares.values())
+        shares, size = [], min(_IDS_PER_STATEMENT, ceil(len(ids) / self.connections))
+        for group in lookalikes.values():
+            if not shares or len(shares[-1]) + len(group) > size:
+                shares.append([])
+            shares[-1] += group
+        return shares
 
     def _remote_columns(self) -> list[str]:
         return read_pieces(self.spark, self.connection, self.table, ["1 = 0"]).columns
@@ -120,13 +138,25 @@ class DatabaseSource:
         return rows.toDF(*(name.lower() for name in rows.columns))
 
     def _accepted_parts(self, ids: list[str], since: datetime) -> list[DataFrame]:
-        try:
-            return [checkpoint(self.extract(security_table(self.spark, ids), since))]
-        except Py4JJavaError as error:
-            if not is_rejection(error):
-                raise
+        securities = security_table(self.spark, ids)
+        if (rows := _unless_rejected(lambda: checkpoint(self.extract(securities, since)))) is not None:
+            return [rows]
         if len(ids) == 1:
             log.warning("The warehouse rejected the pull of %r", ids[0])
             return []
         half = len(ids) // 2
         return self._accepted_parts(ids[:half], since) + self._accepted_parts(ids[half:], since)
+
+
+def _listed(securities: DataFrame) -> list[str]:
+    """The ids, which have to be on this machine to be written into statements."""
+    return sorted(row.security_id for row in securities.collect())
+
+
+def _unless_rejected[T](read: Callable[[], T]) -> T | None:
+    try:
+        return read()
+    except Py4JJavaError as error:
+        if not is_rejection(error):
+            raise
+    return None

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fillscope.functions.times import date_of
+from fillscope.operators.days import days_of
 from fillscope.plans.arrival import arrival_shortfalls
 from fillscope.plans.selection import security_filter
-from fillscope.plans.series import last_quotes
-from fillscope.scratch import checkpoint
+from fillscope.sources.history import QuoteHistory
+from fillscope.sources.manifests import BatchName
 from fillscope.sources.tables import BatchTable
 from fillscope.streaming.runtime import Progress, computed_once
 
@@ -22,18 +22,15 @@ def start_cost_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` the orders whose arrival shortfall exceeds the threshold either way.
 
-    ``quotes`` is a fixed history. A prevailing quote may be of any age, but one from an earlier day
-    is that day's last. Those are set aside once, at the start. A batch then reads only the quotes
-    of its own securities and days.
+    ``quotes`` is a fixed history. The job's first start lays it out by day, beside the job's
+    progress. A batch then reads only its own days, and the closing quotes that carry into them.
     """
-    closes = checkpoint(last_quotes(quotes, date_of("timestamp")))
+    prices = quotes.drop("condition_code", "trade_price", "volume")
+    history = QuoteHistory(prices, f"{progress.folder}/history")
 
-    def raise_alerts(batch: DataFrame, name: str) -> None:
-        first_day = batch.agg(date_of(F.min("fulfill_time")).cast("timestamp_ntz")).scalar()
-        last_fill = batch.agg(F.max("fulfill_time")).scalar()
-        time = F.col("timestamp")
-        recent = quotes.where((time >= first_day) & (time <= last_fill)).select(*closes.columns)
-        scored = arrival_shortfalls(batch, security_filter(recent.unionByName(closes), batch))
+    def raise_alerts(batch: DataFrame, name: BatchName) -> None:
+        in_force = history.in_force_on(days_of(batch, "fulfill_time"))
+        scored = arrival_shortfalls(batch, security_filter(in_force, batch))
         alerts.append(scored.where(F.abs("arrival_shortfall_bps") > threshold_pct), name)
 
     fills = orders.select("security_id", "mic_exchange", "fulfill_time", "execution_price")

@@ -2,7 +2,7 @@
 
 Quotes can land days late, and none may be lost for it. A stream-stream join would need a watermark,
 which drops such rows, or else would keep every quote in its state for good. So both streams are
-kept in tables by day, and each batch reads only the days that its own rows can match.
+kept in tables by day, and each batch reads only the times that its own rows can match.
 """
 
 from abc import ABC, abstractmethod
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.defaults import HORIZON_SECONDS, TOLERANCE_SECONDS
-from fillscope.functions.times import date_of, epoch_second, shifted
+from fillscope.functions.times import epoch_second
 from fillscope.plans.arrival import own_exchange_closest_mids
 from fillscope.plans.post_trade import markout_join
-from fillscope.plans.series import dated, timed
-from fillscope.sources.tables import BatchTable, DailyTable, days_of
+from fillscope.plans.series import timed
+from fillscope.scratch import checkpoint
+from fillscope.sources.live_table import LiveTable, spans_of
+from fillscope.sources.manifests import BatchName
 from fillscope.streaming.runtime import Progress, computed_once
 
 
@@ -32,9 +34,9 @@ class LiveMatcher(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, first: int, last: int):
         self.first, self.last = first, last
-        self.seen_orders = DailyTable(spark, f"{folder}/orders")
-        self.seen_quotes = DailyTable(spark, f"{folder}/quotes")
-        self.matches = BatchTable(spark, f"{folder}/matches")
+        self.seen_orders = LiveTable(spark, f"{folder}/orders", self.anchor)
+        self.seen_quotes = LiveTable(spark, f"{folder}/quotes", "timestamp")
+        self.matches = LiveTable(spark, f"{folder}/matches", self.anchor)
 
     @abstractmethod
     def match(self, orders: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -52,37 +54,35 @@ class LiveMatcher(ABC):
         )
         return progress.start(both, computed_once(self._take_in))
 
-    def _take_in(self, batch: DataFrame, name: str) -> None:
-        orders = dated(batch.where("is_order").select(*self.order_columns), self.anchor)
-        quotes = dated(batch.where(~F.col("is_order")).select(*self.quote_columns))
+    def _take_in(self, batch: DataFrame, name: BatchName) -> None:
+        orders = batch.where("is_order").select(*self.order_columns)
+        quotes = batch.where(~F.col("is_order")).select(*self.quote_columns)
         # Matches are committed first, so that they never see their own batch among the seen rows.
         if not self.matches.has(name):
-            earlier_quotes = _within_reach(
-                self.seen_quotes, quotes, orders, self.anchor, self.first, self.last
-            )
-            earlier_orders = _within_reach(
-                self.seen_orders, orders, quotes, "timestamp", -self.last, -self.first
-            )
-            of_new_orders = self.match(orders, quotes.unionByName(earlier_quotes))
-            self.matches.append(of_new_orders.unionByName(self.match(earlier_orders, quotes)), name)
+            self._record(self._new_matches(orders, quotes), name)
         self.seen_quotes.append(quotes, name)
         self.seen_orders.append(orders, name)
 
+    def _new_matches(self, orders: DataFrame, quotes: DataFrame) -> DataFrame:
+        """The matches of the new orders with all quotes, and of earlier orders with new quotes."""
+        if not self.seen_orders.exists():
+            return self.match(orders, quotes)
+        quote_times = spans_of(orders, self.anchor, self.first, self.last)
+        order_times = spans_of(quotes, "timestamp", -self.last, -self.first)
+        earlier_quotes = self.seen_quotes.read_spans(quote_times, like=quotes)
+        earlier_orders = self.seen_orders.read_spans(order_times, like=orders)
+        of_new_orders = self.match(orders, quotes.unionByName(earlier_quotes))
+        return of_new_orders.unionByName(self.match(earlier_orders, quotes))
 
-def _within_reach(
-    seen: DailyTable, like: DataFrame, arrivals: DataFrame, time: str, first: int, last: int
-) -> DataFrame:
-    """The seen rows of the days from ``first`` to ``last`` seconds after any arrival's time."""
-    reach = F.sequence(date_of(shifted(time, first)), date_of(shifted(time, last)))
-    days = days_of(arrivals, F.explode(reach)) if seen.exists() else []
-    return seen.read_days(days, like)
+    def _record(self, found: DataFrame, name: BatchName) -> None:
+        self.matches.append(found, name)
 
 
 class LiveClosestMids(LiveMatcher):
     """Each fill's closest quotes among those that its own exchange allows.
 
-    A batch records the closest quotes that it knows of. A later one may record closer ones, which
-    then take their place in :meth:`read`.
+    A batch records the closest quotes that it knows of. If a later one brings closer ones, they take
+    their place in the table of ``matches``.
     """
 
     anchor = "fulfill_time"
@@ -98,12 +98,25 @@ class LiveClosestMids(LiveMatcher):
         return own_exchange_closest_mids(quotes, orders, self.rules, -self.first)
 
     def read(self) -> DataFrame:
-        """Of each fill's recorded quotes, those of the latest second."""
-        recorded = self.matches.read()
-        fill = F.struct(*self.order_columns)
-        keyed = recorded.withColumns({"fill": fill, "second": epoch_second("timestamp")})
-        closest = keyed.groupBy("fill").agg(F.max("second").alias("second"))
-        return keyed.join(closest, ["fill", "second"], "left_semi").select(*recorded.columns)
+        """The table of matches."""
+        return self.matches.read()
+
+    def _record(self, found: DataFrame, name: BatchName) -> None:
+        """Of the found and the stored quotes of each affected fill, keep the latest second's."""
+        if not self.matches.exists():
+            self.matches.append(found, name)
+            return
+        found, fill = checkpoint(found), F.struct(*self.order_columns)
+        stored = self.matches.read_spans(spans_of(found, self.anchor), like=found)
+        keyed = (
+            found.withColumn("is_new", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .withColumns({"fill": fill, "second": epoch_second("timestamp")})
+        )
+        closest = keyed.groupBy("fill").agg(F.max("second"), F.bool_or("is_new"))
+        affected = closest.toDF("fill", "second", "is_new").where("is_new")
+        current = keyed.join(affected, ["fill", "second"], "left_semi").select(*found.columns)
+        self.matches.upsert(checkpoint(current), self.order_columns, name)
 
 
 class LiveMarkouts(LiveMatcher):

@@ -11,6 +11,9 @@ from fillscope.plans.conditions import filter_quotes
 from fillscope.plans.selection import Securities, security_filter
 from fillscope.plans.series import last_quotes, trades
 from fillscope.schemas import QUOTES
+from fillscope.scratch import checkpoint
+from fillscope.sources.live_table import LiveTable, spans_of
+from fillscope.sources.manifests import BatchName
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable
 from fillscope.streaming.runtime import Progress, computed_once
@@ -73,7 +76,7 @@ def start_dedupe(
         .unionByName(feed.where(~_is_on_time(lookback)), allowMissingColumns=True)
     )
 
-    def land(batch: DataFrame, name: str) -> None:
+    def land(batch: DataFrame, name: BatchName) -> None:
         store.append(batch.where("on_time").select(*QUOTES.names), name)
         set_aside.append(batch.where(F.isnull("on_time")).select(*feed.columns), name)
 
@@ -95,7 +98,7 @@ def start_latest_quote(
     if not board.exists():
         board.replace(_newest(history))
 
-    def upsert(batch: DataFrame, name: str) -> None:
+    def upsert(batch: DataFrame, name: BatchName) -> None:
         board.replace(_newest(board.read().unionByName(batch, allowMissingColumns=True)), name)
 
     return progress.start(feed, upsert)
@@ -103,7 +106,7 @@ def start_latest_quote(
 
 def start_trailing_vwap(
     feed: DataFrame,
-    window_sums: BatchTable,
+    windows: LiveTable,
     progress: Progress,
     window_seconds: int = 30,
     slide_seconds: int = 10,
@@ -111,31 +114,36 @@ def start_trailing_vwap(
 ) -> StreamingQuery:
     """Publish each security's VWAP over sliding windows of its distinct on-time trades.
 
-    Each batch appends what it adds to each window, so a window shows from its first trade on and
-    need not wait to be closed. Read the table with :func:`trailing_vwaps`.
+    ``windows`` is a table by ``window_start`` with one row per security and window. A window shows
+    from its first trade on, and its row is updated while further trades come.
     """
-
-    def add_to_windows(batch: DataFrame, name: str) -> None:
-        window = F.window("timestamp", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-        sums = batch.groupBy("security_id", window.start.alias("window_start")).agg(
-            F.count("*").alias("trade_count"),
-            F.sum("volume").alias("total_volume"),
-            F.sum(notional()).alias("notional"),
+    key = ["security_id", "window_start"]
+    window = F.window("timestamp", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+
+    def add_to_windows(batch: DataFrame, name: BatchName) -> None:
+        if windows.has(name):
+            return
+        added = batch.select(
+            "security_id",
+            window.start.alias("window_start"),
+            F.lit(1).cast("long").alias("trade_count"),
+            F.col("volume").alias("total_volume"),
+            F.col("trade_price").alias("vwap_price"),
+        )
+        stored = windows.read_spans(spans_of(batch, "timestamp", -window_seconds), like=added)
+        paid = F.sum(notional("vwap_price", "total_volume"))
+        merged = (
+            added.withColumn("is_new", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(
+                F.sum("trade_count").alias("trade_count"),
+                F.sum("total_volume").alias("total_volume"),
+                F.try_divide(paid, F.sum("total_volume")).alias("vwap_price"),
+                F.bool_or("is_new").alias("is_new"),
+            )
         )
-        window_sums.append(sums, name)
+        windows.upsert(checkpoint(merged.where("is_new").drop("is_new")), key, name)
 
     new_trades = distinct_on_time(trades(feed), lookback)
     return progress.start(new_trades, computed_once(add_to_windows), mode="update")
-
-
-def trailing_vwaps(window_sums: BatchTable) -> DataFrame:
-    """The current figures of every window, open or closed."""
-    return (
-        window_sums.read()
-        .groupBy("security_id", "window_start")
-        .agg(
-            F.sum("trade_count").alias("trade_count"),
-            F.sum("total_volume").alias("total_volume"),
-            F.try_divide(F.sum("notional"), F.sum("total_volume")).alias("vwap_price"),
-        )
-    )

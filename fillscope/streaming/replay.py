@@ -1,13 +1,13 @@
 """Playing a recorded table through a live job, to backtest the job or to rebuild its tables."""
 
-from collections.abc import Callable
-from itertools import pairwise, zip_longest
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fillscope.functions.times import timestamp_literal
+from fillscope.functions.times import epoch_second
 from fillscope.scratch import new_folder
 from fillscope.streaming.runtime import Progress, arriving_files
 
@@ -18,21 +18,35 @@ def deliveries(recorded: DataFrame, arrival: str, count: int | None = None) -> l
     """Cut a table into about ``count`` equal parts by its ``arrival`` time, earliest first.
 
     Rows without that time come with the last part. By default there are at least two parts, and
-    enough that each is no more than the cluster reads at once. That bounds a job's state.
+    enough that each is no more than the cluster reads at once. That bounds a job's state. However
+    many the parts are, reading them all takes no more than two passes over the table.
     """
     cores = recorded.sparkSession.sparkContext.defaultParallelism
     count = count or max(2, recorded.rdd.getNumPartitions() // cores)
     levels = [step / count for step in range(1, count)]
-    times = levels and recorded.agg(F.percentile_approx(arrival, levels, 100)).first()[0]
-    if not times:
+    second = epoch_second(arrival)
+    cuts = levels and recorded.agg(F.percentile_approx(second, levels, 50 * count)).first()[0]
+    if not cuts:
         return [recorded]
-    time, cuts = F.col(arrival), [timestamp_literal(each) for each in sorted(set(times))]
-    conditions = [
-        time <= cuts[0],
-        *((time > start) & (time <= end) for start, end in pairwise(cuts)),
-        (time > cuts[-1]) | time.isNull(),
-    ]
-    return [recorded.where(condition) for condition in conditions]
+    cuts = sorted(set(cuts))
+    part, numbers = _part_number(second, cuts), range(len(cuts) + 1)
+    if len(numbers) == 2:
+        return [recorded.where(part == number) for number in numbers]
+    spark = recorded.sparkSession
+    folder, numbered = new_folder(spark, "deliveries"), recorded.withColumn("part", part)
+    numbered.write.parquet(folder, partitionBy="part")
+    stored = spark.read.schema(numbered.schema).parquet(folder)
+    return [stored.where(F.col("part") == number).drop("part") for number in numbers]
+
+
+def _part_number(second: Column, cuts: Sequence[int], first: int = 0) -> Column:
+    """How many of the sorted cuts lie before a second, by binary search. All of them, if null."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _part_number(second, cuts[:middle], first)
+    later = _part_number(second, cuts[middle + 1 :], first + middle + 1)
+    return F.when(second <= cuts[middle], earlier).otherwise(later)
 
 
 def replay(start_job: Callable[..., StreamingQuery], **inputs: list[DataFrame]) -> None:

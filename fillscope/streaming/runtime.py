@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-BatchHandler = Callable[[DataFrame, str], object]
+from fillscope.sources.manifests import BatchName, StreamBatch
+
+BatchHandler = Callable[[DataFrame, BatchName], object]
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
@@ -26,7 +28,7 @@ def computed_once(handle: BatchHandler) -> BatchHandler:
     their state only when every partition runs, even if the handler has nothing left to write.
     """
 
-    def handle_held(batch: DataFrame, name: str) -> None:
+    def handle_held(batch: DataFrame, name: BatchName) -> None:
         batch.persist()
         try:
             batch.count()
@@ -59,7 +61,7 @@ class Progress:
 
         def handle_batch(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{number}")
+            handle(batch, StreamBatch(query_id, number))
 
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", self.folder)
         if self.every_seconds is None:

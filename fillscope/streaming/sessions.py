@@ -13,6 +13,7 @@ from fillscope.defaults import LOOKBACK_SECONDS
 from fillscope.functions.columns import known
 from fillscope.functions.times import clock_floor, shifted
 from fillscope.scratch import checkpoint
+from fillscope.sources.manifests import BatchName
 from fillscope.sources.tables import BatchTable
 from fillscope.streaming.runtime import Progress
 
@@ -56,7 +57,7 @@ class FeedSessions:
         # Between a batch's two commits, a session that has just closed is in both tables.
         return closed.unionByName(self.open.read().join(closed, key, "left_anti"))
 
-    def _extend(self, arrivals: DataFrame, name: str) -> None:
+    def _extend(self, arrivals: DataFrame, name: BatchName) -> None:
         if self.open.has(name):
             return
         # Arrivals within one gap's length of the clock always belong to the same session.
