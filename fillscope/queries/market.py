@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.plans import market
+from fillscope.plans import backtests, market
 from fillscope.queries.shared_sql import MID, TRADES, TWO_SIDED, TWO_SIDED_MIDS, VWAP
 from fillscope.sources.dataset import Dataset
 
@@ -139,3 +139,35 @@ WITH RECURSIVE steps AS MATERIALIZED (
 )
 SELECT * FROM smoothed
 """
+
+
+def vwap_schedule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely following a security's past volume curve would have tracked each day's VWAP."""
+    return backtests.vwap_schedule_backtest(Dataset(spark, folder).quotes)
+
+
+VWAP_SCHEDULE_BACKTEST_SQL = f"""
+WITH slots AS (
+    SELECT security_id, timestamp::DATE AS trade_date,
+           hour(timestamp) * 2 + minute(timestamp) // 30 AS slot, sum(volume) AS size,
+           {VWAP} AS price
+    FROM {TRADES} GROUP BY ALL
+), numbered AS (
+    SELECT *, dense_rank() OVER (PARTITION BY security_id ORDER BY trade_date) AS day_no FROM slots
+), days AS (
+    SELECT security_id, trade_date, day_no, sum(size * price) / sum(size) AS day_vwap,
+           arg_max(price, slot) AS last_price
+    FROM numbered GROUP BY ALL
+), planned AS (
+    SELECT d.*, p.slot, p.size FROM days d JOIN numbered p
+      ON p.security_id = d.security_id AND d.day_no - p.day_no BETWEEN 1 AND 20
+)
+SELECT p.security_id, p.trade_date, least(day_no - 1, 20)::INT AS history_days, day_vwap,
+       sum(p.size * coalesce(s.price, last_price)) / sum(p.size) AS schedule_price,
+       sum(p.size * (s.slot IS DISTINCT FROM p.slot)::INT) / sum(p.size) AS moved_share,
+       schedule_price / day_vwap AS price_ratio
+FROM planned p
+ASOF LEFT JOIN slots s
+  ON s.security_id = p.security_id AND s.trade_date = p.trade_date AND p.slot <= s.slot
+GROUP BY 1, 2, 3, 4
+"""

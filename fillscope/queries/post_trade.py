@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.plans import post_trade
-from fillscope.queries.shared_sql import MID, MIDS, NUMBERED_ORDERS, SCORED, percent_above
+from fillscope.plans import backtests, post_trade
+from fillscope.queries.shared_sql import (
+    MID,
+    MIDS,
+    NUMBERED_ORDERS,
+    SCORED,
+    TWO_SIDED_MIDS,
+    percent_above,
+)
 from fillscope.sources.dataset import Dataset
 
 
@@ -87,3 +94,33 @@ FROM (
 WHERE markout IS NOT NULL
 GROUP BY ALL
 """
+
+
+def market_adjusted_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each execution against the next day's close, with that day's market-wide move taken out."""
+    data = Dataset(spark, folder)
+    return backtests.market_adjusted_returns(data.orders, data.quotes)
+
+
+MARKET_ADJUSTED_RETURNS_SQL = f"""
+WITH closes AS (
+    SELECT security_id, timestamp::DATE AS next_date, arg_max(mid, timestamp) AS next_close
+    FROM {TWO_SIDED_MIDS} GROUP BY ALL
+), moves AS (
+    SELECT *, ln(next_close / lag(next_close) OVER (PARTITION BY security_id ORDER BY next_date)) r
+    FROM closes QUALIFY r IS NOT NULL
+), beside_market AS (
+    SELECT *, median(r) OVER (PARTITION BY next_date) AS market_return FROM moves
+), betas AS (
+    SELECT security_id, regr_slope(r, market_return) AS beta FROM beside_market
+    GROUP BY ALL HAVING count(*) >= 10 AND count(DISTINCT market_return) > 1
+)
+SELECT o.security_id, mic_exchange, fulfill_time, execution_price, next_date, next_close,
+       market_return, beta,
+       {percent_above("next_close * exp(-beta * market_return)", "execution_price")}
+       AS adjusted_return_pct
+FROM executed_orders o
+ASOF JOIN beside_market m ON m.security_id = o.security_id AND fulfill_time::DATE < next_date
+LEFT JOIN betas b ON b.security_id = o.security_id
+WHERE execution_price > 0
+"""
