@@ -43,6 +43,14 @@ def plan_of(result: DataFrame) -> str:
     return helpers.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a result that has no shuffle, and add up the ``numOutputRows`` of its scans."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(number).metrics() for number in range(scans.size()))
+    return sum(each.apply("numOutputRows").value() for each in metrics)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows of a result as plain tuples."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))

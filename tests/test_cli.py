@@ -7,9 +7,12 @@ import pytest
 from fillscope.cli import main
 from fillscope.queries import measures, reports, store
 from fillscope.queries.catalogue import QUERIES
+from fillscope.schemas import FEED
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable, DailyTable
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.samples import at, frame, write_dataset
+from tests.test_worked_example import FULL_REPORT, ORDER_ROWS, QUOTE_ROWS, RULE_ROWS, SHORTFALLS
 
 
 @pytest.fixture
@@ -78,6 +81,25 @@ def test_loading_an_order_file(spark, run, tmp_path):
     assert rows_of(loaded) == [("A", "XA", None, None, None, 100.0, 9.5, 2)]
 
 
+def test_reporting_on_landed_quotes_and_loaded_orders(spark, run, tmp_path):
+    names = ("landing", "store", "progress", "orders", "quarantine", "table")
+    option = {name: f"--{name}={tmp_path / name}" for name in names}
+    feed = frame(spark, [(*row, at(99)) for row in QUOTE_ROWS], FEED)
+    feed.write.parquet(str(tmp_path / "landing"))
+    securities = sorted({row[0] for row in QUOTE_ROWS})
+    main(["follow-feed", "--securities", *securities, *map(option.get, names[:3])])
+    lines = ["header", *(",".join(map(str, row)) for row in ORDER_ROWS)]
+    (tmp_path / "desk.csv").write_text("\n".join(lines))
+    files = ("--files", tmp_path / "desk.csv", "--table", tmp_path / "orders")
+    run("load-orders", *files, option["quarantine"])
+
+    landed = option["store"], option["orders"]
+    rules = write_dataset(tmp_path / "rules", condition_filter=RULE_ROWS)
+    assert_same_rows(run("report", *landed, "--data", rules), FULL_REPORT)
+    main(["daily-shortfall", *landed, option["table"]])
+    assert_same_rows(DailyTable(spark, tmp_path / "table").read().drop("trade_date"), SHORTFALLS)
+
+
 def test_checking_settings_prints_no_password(monkeypatch, capsys):
     # The password is made up for the test.
     monkeypatch.setenv("ORACLE_PASSWORD", "made-up")

@@ -1,6 +1,7 @@
 """What the batch jobs leave in their tables, also when they are stopped or run again."""
 
 from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from fillscope.jobs import ingest, intake, reporting, upkeep
 from fillscope.jobs.end_of_day import EndOfDay
 from fillscope.plans.arrival import arrival_shortfalls
+from fillscope.plans.post_trade import markout_join
 from fillscope.plans.selection import security_filter
 from fillscope.queries import quality, reports
 from fillscope.schemas import ORDERS, QUOTES
+from fillscope.sources.landed import LandedDataset
 from fillscope.sources.order_files import read_order_lines
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable, DailyTable, ScreenedTable
@@ -50,6 +53,14 @@ def test_ingest_reads_the_clock_and_an_empty_pull_creates_nothing(spark, store):
     assert rows_of(ingest.ingest_recent_quotes(source, ["AHEAD"], store)) == [("AHEAD", 1)]
 
 
+def test_ingest_counts_back_from_a_source_whose_clock_is_hours_behind(spark, store):
+    there = (datetime.now(ZoneInfo("Pacific/Honolulu")).replace(tzinfo=None) - OPEN).total_seconds()
+    rows = [quote("A", there - 3600), quote("A", there)]
+    source = TableSource(frame(spark, rows, QUOTES), time_zone="Pacific/Honolulu")
+    ingest.ingest_recent_quotes(source, ["A"], store, lookback=600)
+    assert rows_of(store.read()) == rows[1:]
+
+
 def test_a_watchlist_may_be_empty_or_too_long_for_a_list(spark):
     quotes = frame(spark, [quote("7", 1), quote("07", 1), quote(None, 1)], QUOTES)
     many = spark.range(5000).select(F.col("id").cast("string").alias("security_id"))
@@ -96,6 +107,33 @@ def test_compaction_is_all_or_nothing(awkward, store, stop_before_commit):
     assert_same_rows(store.read(), set(rows_of(awkward.quotes)))
 
 
+def test_compaction_rewrites_only_the_days_that_changed(spark, store):
+    store.append(frame(spark, [quote("A", 1), quote("A", 1), quote("A", DAY)], QUOTES))
+    upkeep.compact_quote_store(store)
+    first_day = store.read_days([min(store.days())]).inputFiles()
+    store.append(frame(spark, [quote("A", DAY)] * 2, QUOTES))
+    account = upkeep.compact_quote_store(store)
+    assert_same_rows(account, [(at(1).date(), 1, 1, 1), (at(DAY).date(), 3, 1, 3)])
+    assert store.read_days([min(store.days())]).inputFiles() == first_day
+
+
+def test_archiving_resumes_after_a_stop_and_changes_no_orders_prices(
+    awkward, store, tmp_path, stop_before_commit
+):
+    archive, orders = BatchTable(awkward.spark, tmp_path / "archive"), awkward.orders
+    store.append(awkward.quotes)
+    stop_before_commit(store)
+    with pytest.raises(InterruptedError):
+        upkeep.archive_quote_store(store, archive, orders, datetime(2024, 3, 9))
+    assert archive.exists()
+    for fates in (4, 3):
+        counted = upkeep.archive_quote_store(store, archive, orders, datetime(2024, 3, 10))
+        assert counted.select("fate").distinct().count() == fates
+        assert_same_rows(store.read().union(archive.read()), awkward.quotes)
+    for prices in (arrival_shortfalls, markout_join):
+        assert_same_rows(prices(orders, store.read()), prices(orders, awkward.quotes))
+
+
 def test_a_second_retry_recovers_nothing(awkward, store):
     recovered = upkeep.retry_failed_pulls(awkward.quotes, awkward.pulls, store)
     assert not recovered.isEmpty()
@@ -175,7 +213,8 @@ def test_the_daily_run_resumes_and_a_rerun_replaces_only_its_days(spark, daily):
         return frame(spark, rows, ORDERS)
 
     def run(orders, *days, **options):
-        return reporting.daily_shortfall_run(quotes, orders, daily, *days, **options)
+        done = reporting.daily_shortfall_run(quotes, orders, daily, *days, **options)
+        return [date(1970, 1, 1) + timedelta(days=day) for day in done]
 
     def stored():
         return daily.read().select("trade_date", "execution_price", "pre_trade_price")
@@ -189,6 +228,24 @@ def test_the_daily_run_resumes_and_a_rerun_replaces_only_its_days(spark, daily):
     assert_same_rows(stored(), [(first, 1.0, None), (second, 4.0, 100.0)])
 
 
+def test_a_stopped_daily_run_keeps_its_finished_days(spark, daily, monkeypatch):
+    quotes = frame(spark, [quote("A", n * DAY) for n in range(12)], QUOTES)
+    fills = [order("A", n * DAY - 1, start=n * DAY, end=n * DAY) for n in range(12)]
+    orders, write = frame(spark, fills, ORDERS), daily.replace_days
+
+    def write_once(*arguments):
+        if daily.exists():
+            raise InterruptedError("stopped for the test")
+        write(*arguments)
+
+    monkeypatch.setattr(daily, "replace_days", write_once)
+    with pytest.raises(InterruptedError):
+        reporting.daily_shortfall_run(quotes, orders, daily)
+    monkeypatch.undo()
+    assert len(reporting.daily_shortfall_run(quotes, orders, daily, resume=True)) == 2
+    assert_same_rows(daily.read().select("pre_trade_price"), [(None,), *[(100.0,)] * 11])
+
+
 def _expected_nightly_report(folder: str) -> list[tuple]:
     """The night's steps one after another in SQL, each replacing the table that it cleans."""
     steps = [
@@ -229,3 +286,16 @@ def test_the_nightly_run_continues_where_it_stopped(awkward, tmp_path, stop_befo
     assert night.feed_quotes.batch_names() == ["monday"]
     assert not night.rejected_quotes.read().isEmpty() and not night.rejected_lines.read().isEmpty()
     assert_same_rows(night.run("tuesday"), expected)
+
+
+def test_a_later_night_validates_only_new_quotes(awkward, store, tmp_path):
+    store.append(awkward.quotes)
+    night = EndOfDay(LandedDataset(awkward.spark, awkward.folder, store.path), str(tmp_path))
+    assert_same_rows(night.run("monday"), _expected_nightly_report(awkward.folder))
+    rejected, folders = rows_of(night.rejected_quotes.read()), night.rejected_quotes.manifest().folders
+
+    crossed = quote("NEW", 1, bid=102)
+    store.append(frame(awkward.spark, [crossed, quote("NEW", 2)], QUOTES))
+    night.run("tuesday")
+    assert_same_rows(night.rejected_quotes.read(), [*rejected, (*crossed, "crossed")])
+    assert night.rejected_quotes.manifest().folders[:-1] == folders

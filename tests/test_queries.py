@@ -23,24 +23,23 @@ def _check(spark, name: str, folder: str) -> None:
         result.write.format("noop").mode("append").save()
 
 
-@pytest.fixture(scope="module")
-def checks(request, spark, data_root, awkward_folder, empty_folder):
-    """The outcome of each selected case."""
-    folders = {"recorded": data_root / "sf0.001", "awkward": awkward_folder, "empty": empty_folder}
+@pytest.fixture(scope="module", params=["recorded", "awkward", "empty"])
+def checks(request, spark):
+    """The outcome of each selected query on one kind of tables."""
+    if request.param == "recorded":
+        folder = request.getfixturevalue("data_root") / "sf0.001"
+    else:
+        folder = request.getfixturevalue(f"{request.param}_folder")
     selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
+        item.callspec.params["name"]
         for item in request.session.items
-        if item.function is test_query
+        if item.function is test_query and item.callspec.params["checks"] == request.param
     ]
     with ThreadPoolExecutor(_CONCURRENT_QUERIES) as pool:
-        yield {
-            (name, tables): pool.submit(_check, spark, name, str(folders[tables]))
-            for name, tables in selected
-        }
+        yield {name: pool.submit(_check, spark, name, str(folder)) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["recorded", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(checks, name, tables):
-    checks[name, tables].result()
+def test_query(checks, name):
+    checks[name].result()

@@ -1,16 +1,65 @@
 """Properties of the plans that matter on a cluster, and that small results cannot reveal."""
 
 import re
+from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions.times import from_epoch_second
-from fillscope.plans import conditions, market, post_trade, selection
+from fillscope.functions.times import epoch_day, from_epoch_second
+from fillscope.jobs import ingest, reporting, upkeep
+from fillscope.plans import arrival, conditions, market, post_trade, reports, selection
 from fillscope.plans.arrival import prevailing_quote_asof
 from fillscope.plans.benchmarks import interval_vwap_shortfall
-from tests.comparing import plan_of
-from tests.samples import OPEN
+from fillscope.schemas import ORDERS, QUOTES
+from fillscope.sources.history import QuoteHistory
+from fillscope.sources.live_table import LiveTable, spans_of
+from fillscope.sources.quote_store import QuoteStore
+from fillscope.sources.tables import BatchTable, DailyTable
+from fillscope.streaming.alerts import start_cost_alerts
+from fillscope.streaming.replay import deliveries, replay
+from tests.comparing import plan_of, rows_of, rows_scanned
+from tests.samples import OPEN, at, frame, order, quote
+
+DAY = 86_400
+TODAY = epoch_day(OPEN.date())
+
+
+class _Watched:
+    """Quotes that count how often they are read."""
+
+    def __init__(self, quotes: DataFrame):
+        self._size = quotes.count()
+        self._rows = rows = quotes.sparkSession.sparkContext.accumulator(0)
+        self.quotes = quotes.mapInArrow(
+            lambda batches: (rows.add(len(batch)) or batch for batch in batches), quotes.schema
+        )
+
+    @property
+    def passes(self) -> float:
+        return self._rows.value / self._size
+
+
+@pytest.fixture
+def watched(awkward) -> _Watched:
+    return _Watched(awkward.quotes)
+
+
+@pytest.fixture
+def five_days(spark) -> DataFrame:
+    """A hundred quotes a day, up to and including today."""
+    return frame(spark, [quote("A", n - day * DAY) for day in range(5) for n in range(100)], QUOTES)
+
+
+def _spoil_other_days(folder: Path | str) -> None:
+    """Spoiled on purpose, so that opening a file of any day but today fails."""
+    files = list(Path(str(folder).removeprefix("file:")).glob("*/epoch_day=*/**/*.parquet"))
+    assert files
+    for file in files:
+        if f"epoch_day={TODAY}" not in file.parts:
+            file.write_bytes(b"not parquet")
 
 
 def _quote_scans(result) -> list[str]:
@@ -27,7 +76,7 @@ def test_the_watchlist_and_the_look_back_reach_the_scan(awkward):
 
 def test_a_band_join_reads_only_the_span_and_columns_it_needs(awkward):
     (scan,) = _quote_scans(post_trade.markout_join(awkward.orders, awkward.quotes))
-    assert "GreaterThanOrEqual(timestamp" in scan and "LessThan(timestamp" in scan
+    assert "GreaterThanOrEqual(timestamp" in scan and "LessThanOrEqual(timestamp" in scan
     assert "volume" not in scan and "condition_code" not in scan
 
 
@@ -47,11 +96,77 @@ def test_an_asof_join_scans_the_quotes_once(awkward):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_both_ends_of_an_interval_share_one_pass_over_the_quotes(awkward):
-    result = interval_vwap_shortfall(awkward.orders, awkward.quotes)
-    result.collect()
-    executed = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert len(re.findall(r"FileScan parquet \[security_id#\d+,timestamp", executed)) == 1
+def test_both_ends_of_an_interval_share_one_pass_over_the_quotes(awkward, watched):
+    rows_of(interval_vwap_shortfall(awkward.orders, watched.quotes))
+    assert watched.passes == 1
+
+
+@pytest.mark.parametrize(
+    ("plan", "passes"),
+    [
+        (reports.tca_report, 2),
+        (arrival.closest_mid_price, 1),
+        (arrival.attach_arrival_price, 1),
+        (arrival.quote_band_join, 1),
+        (arrival.rank_closest_quotes, 1),
+        (lambda quotes, orders, _: post_trade.post_trade_path_sorted(orders, quotes), 1),
+    ],
+)
+def test_matching_reads_the_quotes_once_and_the_vwap_once_more(awkward, watched, plan, passes):
+    assert rows_of(plan(watched.quotes, awkward.orders, awkward.rules))
+    assert watched.passes == passes
+
+
+def test_a_backfill_takes_two_passes_however_many_its_chunks(spark, watched, tmp_path):
+    ingest.backfill_quote_store(watched.quotes, QuoteStore(spark, tmp_path), chunk_days=1)
+    assert watched.passes == 2
+
+
+def test_a_replay_takes_two_passes_however_many_its_parts(watched):
+    assert all(part.count() for part in deliveries(watched.quotes, "timestamp", 9))
+    assert watched.passes == 2
+
+
+@pytest.mark.parametrize(("days_per_batch", "passes"), [(99, 2), (3, 1)])
+def test_the_daily_run_does_not_reread_the_history(awkward, watched, tmp_path, days_per_batch, passes):
+    report = DailyTable(awkward.spark, tmp_path)
+    reporting.daily_shortfall_run(watched.quotes, awkward.orders, report, days_per_batch=days_per_batch)
+    assert watched.passes == passes
+
+
+def test_a_time_filter_on_the_store_skips_the_other_days(spark, five_days, tmp_path):
+    store = QuoteStore(spark, tmp_path)
+    store.append(five_days)
+    assert rows_scanned(selection.recent_quotes(store.read_dated(), as_of=at(99))) == 100
+    assert rows_scanned(store.read_days([TODAY, TODAY - 3])) == 200
+
+    _spoil_other_days(tmp_path)
+    feed = frame(spark, [quote("A", 1), quote("A", 1.5)], QUOTES)
+    assert rows_of(upkeep.insert_new_quotes(store, feed)) == [quote("A", 1.5)]
+
+
+def test_an_alert_batch_reads_only_its_own_days(spark, five_days, tmp_path):
+    history = QuoteHistory(five_days, str(tmp_path / "history"))
+    assert 100 < rows_scanned(history.in_force_on([TODAY])) <= 105
+
+    alerts = BatchTable(spark, tmp_path / "alerts")
+    job = partial(start_cost_alerts, quotes=five_days, alerts=alerts)
+
+    def start(orders, progress):
+        if alerts.exists():
+            _spoil_other_days(f"{progress.folder}/history/quotes")
+        return job(orders=orders, progress=progress)
+
+    replay(start, orders=[frame(spark, [order("A", fill, 200)], ORDERS) for fill in (-DAY, -1)])
+    assert sorted(rows_of(alerts.read().select("quote_time"))) == [(at(-DAY),), (at(99 - DAY),)]
+
+
+def test_a_live_table_skips_the_days_earlier_batches(spark, tmp_path):
+    table = LiveTable(spark, tmp_path, "timestamp")
+    batches = [frame(spark, [quote("A", t + n) for n in range(30)], QUOTES) for t in (0, 30, 60)]
+    for batch in batches:
+        table.append(batch)
+    assert rows_scanned(table.read_spans(spans_of(batches[2], "timestamp"), batches[2])) == 30
 
 
 def test_one_securitys_day_is_spread_over_all_tasks(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fillscope.queries import live
 from fillscope.schemas import FEED, ORDERS, QUOTES, RULES
+from fillscope.sources.live_table import LiveTable
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable
 from fillscope.streaming import quotes
@@ -129,10 +130,21 @@ def test_latest_quote(awkward, table, feed_parts, replay_with_crash):
     assert_matches_sql(table.read(), live.STREAM_LATEST_QUOTE_SQL, awkward.folder)
 
 
-def test_trailing_vwap(awkward, table, feed_parts, replay_with_crash):
-    job = partial(quotes.start_trailing_vwap, window_sums=table)
-    replay_with_crash(job, table, feed=feed_parts)
-    assert_matches_sql(quotes.trailing_vwaps(table), live.STREAM_TRAILING_VWAP_SQL, awkward.folder)
+def test_trailing_vwap(spark, awkward, tmp_path, feed_parts, replay_with_crash):
+    windows = LiveTable(spark, tmp_path, "window_start")
+    job = partial(quotes.start_trailing_vwap, windows=windows)
+    replay_with_crash(job, windows, feed=feed_parts)
+    assert_matches_sql(windows.read(), live.STREAM_TRAILING_VWAP_SQL, awkward.folder)
+
+
+def test_a_late_trade_updates_the_stored_rows_of_its_windows(spark, tmp_path):
+    trades = [(quote("A", 21, trade=10, volume=1), 22), (quote("A", 19, trade=20, volume=3), 40)]
+    windows = LiveTable(spark, tmp_path, "window_start")
+    parts = [frame(spark, [(*row, at(received))], FEED) for row, received in trades]
+    replay(partial(quotes.start_trailing_vwap, windows=windows), feed=parts)
+    shared = [("A", at(start), 2, 4.0, 17.5) for start in (0, 10)]
+    alone = [("A", at(-10), 1, 3.0, 20.0), ("A", at(20), 1, 1.0, 10.0)]
+    assert_same_rows(windows.read(), shared + alone)
 
 
 def test_feed_sessions(spark, awkward, tmp_path, feed_parts, replay_with_crash):
@@ -156,7 +168,7 @@ def test_closest_mids(awkward, tmp_path, replay_with_crash):
     matcher = LiveClosestMids(awkward.rules, str(tmp_path))
     inputs = {"orders": _scrambled(awkward.orders), "quotes": _scrambled(awkward.quotes)}
     replay_with_crash(matcher.start, matcher.seen_orders, **inputs)
-    assert_matches_sql(matcher.read(), live.STREAM_CLOSEST_MID_PRICE_SQL, awkward.folder)
+    assert_matches_sql(matcher.matches.read(), live.STREAM_CLOSEST_MID_PRICE_SQL, awkward.folder)
 
 
 def test_a_late_quote_from_before_midnight_replaces_a_fills_match(spark, tmp_path):
@@ -167,7 +179,8 @@ def test_a_late_quote_from_before_midnight_replaces_a_fills_match(spark, tmp_pat
         orders=[frame(spark, [order("A", midnight + 1)], ORDERS)],
         quotes=[frame(spark, [quote("A", midnight - age)], QUOTES) for age in (2, 1)],
     )
-    assert rows_of(matcher.read()) == [("A", "XA", at(midnight + 1), at(midnight - 1), 100.0)]
+    stored = rows_of(matcher.matches.read())
+    assert stored == [("A", "XA", at(midnight + 1), at(midnight - 1), 100.0)]
 
 
 def test_markouts(spark, awkward, tmp_path, replay_with_crash):

@@ -9,16 +9,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fillscope.functions.times import epoch_day
+from fillscope.queries import reports, store
 from fillscope.schemas import ORDERS, QUOTES, RULES
 from fillscope.scratch import new_folder, shared_folder
 from fillscope.sources.catalog import AnalysisTables, bind_by_position
 from fillscope.sources.files import Folder
+from fillscope.sources.live_table import LiveTable
+from fillscope.sources.manifests import StreamBatch
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable, DailyTable
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import AWKWARD_IDS, frame, order, quote
+from tests.samples import AWKWARD_IDS, at, frame, order, quote
 
 MONDAY, TUESDAY = date(2024, 1, 8), date(2024, 1, 9)
+FIRST, SECOND = epoch_day(MONDAY), epoch_day(TUESDAY)
 
 
 def _numbers(table: BatchTable) -> list[int]:
@@ -82,38 +87,93 @@ def test_a_rewrite_does_not_swallow_a_batch_that_landed_meanwhile(spark, tmp_pat
 def test_a_rewrite_from_an_outdated_read_is_refused(spark, tmp_path):
     table = BatchTable(spark, tmp_path / "table")
     table.append(spark.range(1))
-    batches, rows = table.batch_names(), table.read()
+    state, rows = table.manifest(), table.read()
     table.append(spark.range(7, 8))
     with pytest.raises(RuntimeError, match="meanwhile"):
-        table.replace(rows, based_on=batches)
+        table.replace(rows, based_on=state)
     table.consolidate()
     assert _numbers(table) == [0, 7]
 
 
+def test_a_read_takes_the_same_file_calls_after_thousands_of_commits(spark, tmp_path, monkeypatch):
+    table, calls = BatchTable(spark, tmp_path), []
+    table.append(spark.range(1))
+    manifest = (tmp_path / "_commits/000000/000000001.json").read_text()
+
+    def calls_after(commits: int) -> list[str]:
+        for version in range(2, commits + 1):
+            subfolder = tmp_path / f"_commits/{version // 1000:06d}"
+            subfolder.mkdir(exist_ok=True)
+            copy = manifest.replace('"version": 1', f'"version": {version}')
+            (subfolder / f"{version:09d}.json").write_text(copy)
+        assert table.manifest().version == commits
+        calls.clear()
+        assert _numbers(table) == [0]
+        return list(calls)
+
+    for name in ("names", "read"):
+        original = getattr(Folder, name)
+        monkeypatch.setattr(Folder, name, lambda *given, f=original: calls.append(f) or f(*given))
+    assert calls_after(10) == calls_after(2880)
+
+
+def test_a_table_remembers_only_the_last_batch_of_a_stream(spark, tmp_path):
+    table = BatchTable(spark, tmp_path)
+    outcomes = [table.append(spark.range(n, n + 1), StreamBatch("feed", n)) for n in (0, 1, 1, 0, 2)]
+    assert outcomes == [True, True, False, False, True]
+    assert _numbers(table) == [0, 1, 2] and table.batch_names() == ["feed"]
+
+
+def test_an_upsert_rewrites_only_the_folders_with_a_replaced_row(spark, tmp_path):
+    table, layout = LiveTable(spark, tmp_path, "time"), "key string, time timestamp_ntz, n int"
+    batches = [[("A", at(0), 1)], [(None, at(5), 2), ("B", at(5), 3)], [(None, at(5), 4)]]
+    for number, rows in enumerate(batches):
+        table.upsert(frame(spark, rows, layout), ["key", "time"], StreamBatch("feed", number))
+    assert_same_rows(table.read(), [("A", at(0), 1), ("B", at(5), 3), (None, at(5), 4)])
+    (replaced,) = table.unused_folders()
+    assert "batch=00000002" in replaced
+
+
+def test_an_empty_feed_creates_no_table(spark, empty_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "new_folder", lambda *_: str(tmp_path / "table"))
+    assert store.create_or_append(spark, empty_folder).isEmpty()
+    assert not (tmp_path / "table").exists()
+
+
+def test_a_report_leaves_no_namespace_behind(spark, awkward_folder):
+    before = spark.catalog.listDatabases()
+    report = reports.tca_report(spark, awkward_folder)
+    assert spark.catalog.listDatabases() == before
+    assert not report.isEmpty()
+
+
 def test_replacing_days_leaves_the_others_and_can_empty_a_day(spark, tmp_path):
     table, layout = DailyTable(spark, tmp_path / "table"), "trade_date date, n int"
     table.append(frame(spark, [(MONDAY, 1), (TUESDAY, 2), (None, 3)], layout))
-    table.replace_days(frame(spark, [(None, 4)], layout), [TUESDAY, None])
+    table.replace_days(frame(spark, [(None, 4)], layout), [SECOND, None])
     assert_same_rows(table.read(), [(MONDAY, 1), (None, 4)])
-    assert_same_rows(table.read_days([TUESDAY]), [])
-    assert table.replaced_days() == {TUESDAY}
+    assert_same_rows(table.read_days([SECOND]), [])
+    assert table.finished_days() == {SECOND, None}
 
     table.consolidate()
     assert_same_rows(table.read(), [(MONDAY, 1), (None, 4)])
-    assert table.replaced_days() == {TUESDAY}
+    assert table.finished_days() == {SECOND, None}
     assert len(table.unused_folders()) == 2
 
+    table.append(frame(spark, [(TUESDAY, 5)], layout))
+    assert table.finished_days() == {None}
+
 
 def test_a_table_does_not_need_its_unused_folders(spark, tmp_path):
     table = DailyTable(spark, tmp_path / "table")
-    for day, rows in [(MONDAY, [(MONDAY, 1)]), (MONDAY, [(MONDAY, 2)]), (TUESDAY, [])]:
+    for day, rows in [(FIRST, [(MONDAY, 1)]), (FIRST, [(MONDAY, 2)]), (SECOND, [])]:
         table.replace_days(frame(spark, rows, "trade_date date, n int"), [day])
     unused = table.unused_folders()
     assert len(unused) == 2
     for folder in unused:
         shutil.rmtree(tmp_path / "table" / Path(folder).name)
     assert_same_rows(table.read(), [(MONDAY, 2)])
-    assert table.replaced_days() == {MONDAY, TUESDAY}
+    assert table.finished_days() == {FIRST, SECOND}
 
 
 def test_a_security_is_read_from_its_own_shard_with_its_id_intact(spark, tmp_path):
