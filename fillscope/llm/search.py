@@ -178,7 +178,7 @@ def _survivors(
 ) -> np.ndarray:
     """Which pairs of a query and a candidate pass the bound at every level."""
     alive = (queries.ids[:, None] != run.ids) | (not skip_own_id)
-    needed = to_beat[:, None] + 1.0
+    needed = np.where(to_beat == _LONG.min, -np.inf, to_beat + 1.0)[:, None]
     if metric == "euclidean":
         needed = (needed + queries.squares[:, None] + run.squares) / 2
     needed -= _ROUNDING * (queries.squares.max() + run.squares.max())

@@ -66,12 +66,16 @@ def with_computed(
     """
     added = StructType.fromDDL(schema)
     kept = [place for place, name in enumerate(rows.columns) if name.lower() not in added.names]
+    places = [f"column_{place}" for place in range(len(rows.columns))]
+    given = [places[rows.columns.index(name)] for name in inputs]
 
     def extend(batches: Batches) -> Iterator[Columns]:
-        for batch in in_slices(batches, inputs[0], slice_size):
-            yield [*batch.select(kept).columns, *compute(*batch.select(list(inputs)).columns)]
+        for batch in in_slices(batches, given[0], slice_size):
+            yield [*batch.select(kept).columns, *compute(*batch.select(given).columns)]
 
-    return map_batches(rows, extend, StructType([*(rows.schema[at] for at in kept), *added]))
+    # Spark would take a dot in the name of an input column for a field of a struct.
+    result = StructType([*(rows.schema[place] for place in kept), *added])
+    return map_batches(rows.toDF(*places), extend, result)
 
 
 def in_slices(batches: Batches, column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
