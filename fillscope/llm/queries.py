@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import batched, chain, groupby
 from operator import itemgetter
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from fillscope.llm.search import quantize, top_k
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
 from fillscope.scratch import new_folder
 
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each pair of a document and a benchmark item that it quotes. Clean documents have no row."""
@@ -49,6 +53,23 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+# Needs a function crc32 of a text, which DuckDB lacks.
+LANGUAGE_MODEL_SCORES_SQL = f"""
+WITH folded AS MATERIALIZED (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out, text FROM documents
+), tokens AS (
+    SELECT doc_id, held_out, unnest({_WORDS} || [' end']) AS token FROM folded
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY ALL
+), totals AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text read back from the output."""
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
@@ -73,6 +94,29 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard.components(docs, jaccard.Similarity(width=3, threshold=0.9)).drop("text_hash")
 
 
+NEAR_DUPLICATE_COMPONENTS_SQL = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, unnest([w[i:i + 2] FOR i IN range(1, greatest(len(w) - 1, 2))]) shingle
+    FROM (SELECT doc_id, {_WORDS} AS w FROM documents) WHERE len(w) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT one, other, 2 * s.n = a.n + b.n AS equal
+    FROM shared s JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * s.n >= 90 * (a.n + b.n - s.n)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id,
+       coalesce((SELECT min(other) FROM links WHERE one = doc_id AND equal), doc_id) AS class_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantised inner product."""
     embeddings = read_table(spark, sf_dir, "embeddings")
@@ -80,6 +124,20 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20, skip_own_id=True)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language and spans, by profiles that are learned from two thirds of them."""
     docs = read_table(spark, sf_dir, "documents")
@@ -99,6 +157,26 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, sf_dir, "documents"))
 
 
+DOCUMENT_LICENSES_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM documents
+), runs AS (
+    SELECT doc_id, unnest(range(len(w))) AS word, unnest([w[i + 1:i + 3] FOR i IN range(len(w))]) run
+    FROM texts
+), places AS (
+    SELECT doc_id, word, CASE WHEN run[1:2] = ['cc', 'by'] THEN 'cc-by'
+        WHEN run = ['general', 'public', 'license'] THEN 'gpl'
+        WHEN run = ['all', 'rights', 'reserved'] THEN 'reserved' END AS label
+    FROM runs WHERE label IS NOT NULL
+)
+SELECT doc_id, len(w) AS n_words, count(word) AS n_base, min(word) AS first_word,
+       max(word) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY ALL
+"""
+
+
 def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's sampled piece ids, and whether they decode to its text."""
     return piece_round_trip(read_table(spark, sf_dir, "documents"))
@@ -123,6 +201,24 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+DEDUPLICATED_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS text, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, regexp_replace({_LOWERED}, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER same >= 5
+              AND doc_id < max(doc_id) OVER same AS goes
+    FROM keyed WINDOW same AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(text, chr(10) ORDER BY place) FILTER (NOT goes), '')) kept_sha256
+FROM judged GROUP BY ALL
+"""
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to web archives, and describe each record as it is read back."""
     records = warc.page_records(read_table(spark, sf_dir, "pages"), datetime.now(UTC))
@@ -130,6 +226,17 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warc.resolve_payloads(warc.read_archives(manifest, with_data=False)).drop("record_id")
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(is_revisit, 'revisit', 'response') AS record_type,
+       if(is_revisit, newest, NULL) AS refers_to
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS newest,
+           strlen(payload) >= 1000 AND page_id < newest AS is_revisit
+    FROM pages)
+"""
+
+
 def _digest_conversations(batches: Batches) -> Iterator[Columns]:
     """Stream the sorted parts through running digests, so that no conversation is held whole."""
     rows = chain.from_iterable(batch.to_pylist() for batch in in_slices(batches, "transcript"))
