@@ -25,7 +25,8 @@ from fillscope.llm.jaccard_candidates import candidate_cells, prefixed_sets, siz
 from fillscope.llm.shingles import fingerprints, overlaps, shingle_sets
 from fillscope.llm.skew import join_summary, summarise, with_lane
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
-from fillscope.operators.lookup import lookup_join
+from fillscope.llm.words import spaced_words
+from fillscope.operators.lookup import broadcast_if_small, lookup_join
 from fillscope.scratch import store
 
 # Toward the size of a block, a set counts as at least this many shingles.
@@ -60,9 +61,10 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Return every link between classes, and the classes' members.
 
-    A class is named by its smallest ``doc_id``. A link has ``left_id`` up to ``right_id``, and their
-    ``jaccard``. Each row of ``docs`` is a member, with ``doc_id``, ``n_shingles`` and ``class_id``.
-    A group of near copies has quadratically many links, which ``components`` never lists.
+    A class is named by its smallest ``doc_id``. A link has ``left_id`` up to ``right_id``, and
+    their ``jaccard``. Each row of ``docs`` is a member, with ``doc_id``, ``n_shingles``,
+    ``class_id`` and ``text_hash``. A group of near copies has quadratically many links, which
+    ``components`` never lists.
     """
     join = _Join(docs, similarity)
     names = join.classes.select("set_id", "class_id")
@@ -110,10 +112,10 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
     verdicts = store(verdicts, "duplicates")
     keys = ["doc_id", "text_hash"]
     keyed = docs.select(F.struct("*"), "doc_id", F.xxhash64("text")).toDF("doc", *keys)
-    kept = lookup_join(keyed, verdicts.select(*keys), keys, "left_anti")
+    kept = keyed.join(broadcast_if_small(verdicts.select(*keys)), keys, "left_anti")
     repeated = verdicts.where("stays").select(*keys)
     if not repeated.isEmpty():
-        once = lookup_join(keyed, repeated, keys, "left_semi").dropDuplicates(keys)
+        once = keyed.join(broadcast_if_small(repeated), keys, "left_semi").dropDuplicates(keys)
         kept = kept.unionByName(once)
     return kept.select("doc.*")
 
@@ -147,17 +149,19 @@ class _Join:
 
     def cell_sets(self) -> DataFrame:
         """The members of each cell that has several, with their whole sets read from the texts."""
-        ratio, width, boundary = self.similarity.ratio, self.similarity.width, self.similarity.boundary
+        ratio, width = self.similarity.ratio, self.similarity.width
+        boundary = self.similarity.boundary
         if boundary is None:
             boundary = size_boundary(self.classes, ratio)
         representatives = self.rows.join(self.classes.select("set_id"), "set_id", "left_semi")
-        members = with_lane(store(candidate_cells(representatives, ratio, boundary), "cells"), "set_id")
+        candidates = store(candidate_cells(representatives, ratio, boundary), "candidates")
+        members = with_lane(candidates, "set_id")
         cells = summarise(members, ["hub"], {"members": F.count("*")}).where("members > 1")
         members = store(join_summary(members, cells, ["hub"], "left_semi"), "members")
 
         def read_sets(batches: Batches) -> Iterator[Columns]:
             for batch in in_slices(batches, "text"):
-                sets = shingle_sets(batch["text"], width)
+                sets = shingle_sets(spaced_words(batch["text"]), width)
                 # Another text may go by the same id.
                 same = pc.equal(pa.array(fingerprints(sets)), batch["fingerprint"])
                 yield batch["set_id"].filter(same), pa.array(sets).filter(same)
@@ -165,13 +169,13 @@ class _Join:
         wanted = self.classes.join(members, "set_id", "left_semi").select(
             F.col("class_id").alias("doc_id"), "set_id", "fingerprint"
         )
-        texts = lookup_join(self.docs, wanted, ["doc_id"])
+        texts = self.docs.join(broadcast_if_small(wanted), "doc_id")
         sets = map_batches(texts, read_sets, "set_id long, shingles array<long>")
         placed = members.join(sets.dropDuplicates(["set_id"]), "set_id")
         return store(placed.select("hub", "set_id", "size", "shingles"), "cell-sets")
 
     def attach_to_hubs(self, placed: DataFrame) -> DataFrame:
-        """Mark the sets as ``attached`` that are linked with the hub of a cell of several blocks."""
+        """In cells of several blocks, mark the sets that link with the hub as ``attached``."""
         crowded = placed.groupBy("hub").agg(self._blocks(F.lit(True)).alias("n")).where("n > 1")
         hubs = placed.where("set_id = hub").join(crowded, "hub", "left_semi")
         hubs = hubs.select("hub", F.col("shingles").alias("hub_shingles"))

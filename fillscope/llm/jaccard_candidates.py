@@ -1,13 +1,17 @@
 """The size-aware candidate search of the Jaccard join (after Deng, Tao and Li, 2018).
 
-Put all shingles in one order, frequent ones last. Two sets that are similar enough have their first
-shared shingle within both their prefixes, and their second one at most one place later. So a small
-set enumerates the pairs of shingles in its prefix, and meets only sets that have the same pair. A
-large set would have too many pairs, and scans the inverted list of each prefix shingle instead. The
-size at which one way gives way to the other is chosen from the estimated cost of both.
-
-Lists are not expanded into pairs. Each list goes to the cell of its most central set, its hub, so
-the many lists that a group of near copies shares fall together, and each set is in few cells.
+Put all shingles in one order, from rare to common. Two sets that are similar enough have their
+first shared shingle within both their prefixes, and their second one at most one place later. So a
+small set enumerates the pairs of shingles in its prefix, and meets only sets that have the same
+pair. A large set would have too many pairs, and scans the inverted list of each prefix shingle
+instead. The size at which one way gives way to the other is chosen from the estimated cost of both.
+
+Counting every shingle would shuffle more than the corpus. The most frequent ones are counted and
+come last, and the others go by how common their words are. A poor order costs time, but no link.
+
+Scanning counts in how many short lists two sets meet, which rules out chance meetings. Long lists
+are never expanded into pairs. Candidates go to the cell of their list's most central set, its hub,
+so the many lists that a group of near copies shares fall together, and each set is in few cells.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,19 +24,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillscope.llm.ragged import offsets_of
-from fillscope.llm.shingles import fingerprints, shingle_sets
+from fillscope.llm.shingles import HASH_BITS, fingerprints, shingle_sets, word_hashes
 from fillscope.llm.skew import join_summary, most_frequent, summarise, with_lane
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
+from fillscope.llm.words import spaced_words
 from fillscope.scratch import store
 
-# How many frequent shingles are broadcast. Others count as rare, which costs time but no link.
+# How many counts are broadcast at most.
 _FREQUENT_SHINGLES = 2**20
+_FREQUENT_WORDS = 2**18
 _SHINGLES_PER_COUNT = 2**22
 
 # Shuffling one signature costs about as much as scanning this many entries of a list.
 _SIGNATURE_COST = 256
 _LARGEST_BOUNDARY = 4096
 
+_SHORT_LIST = 16
+
 
 def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Describe each row's set by ``size``, ``fingerprint`` and ``prefix``, plus one more shingle.
@@ -40,15 +48,14 @@ def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     The first ``n_rare`` shingles of the set are not frequent. ``scan_cost`` estimates the total
     length of the prefix's inverted lists.
     """
-    frequent = _frequent_shingles(docs.select("text"), width)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(_count_frequent(docs.select("text"), width))
 
     def describe(batches: Batches) -> Iterator[Columns]:
-        index, counts = shared.value
+        word_counts, shingle_counts = shared.value
         for batch in in_slices(batches, "text"):
-            sets = shingle_sets(batch["text"], width)
+            sets = shingle_sets(spaced_words(batch["text"]), width, word_counts)
             sizes = np.array([len(shingles) for shingles in sets])
-            spread = counts[index.get_indexer(np.concatenate(sets))]
+            spread = shingle_counts(np.concatenate(sets) & (2**HASH_BITS - 1))
             prefixes, n_rare, costs = [], [], []
             for shingles, own in zip(sets, np.split(spread, offsets_of(sizes)[1:-1])):
                 leading = own.argsort(kind="stable")[: _prefix_length(len(own), threshold) + 1]
@@ -82,73 +89,115 @@ def cheapest_boundary(costs: Iterable[tuple[int, int, float]], threshold: Fracti
 
 def candidate_cells(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     """Return rows of ``hub``, ``set_id`` and ``size``, such that any similar sets share a hub."""
-    postings = _postings(sets, threshold, boundary)
-    # The earlier a shared shingle stands in a set, the fewer shingles the set has to itself.
-    centrality = F.shiftleft(F.col("position").cast("long"), 32) + F.hash("set_id")
-    facts = {
-        "members": F.count("*"),
-        "least_size": F.min("size"),
-        "hub": F.min_by("set_id", centrality),
-    }
-    by_signature = Window.partitionBy("signature")
-    light = postings.where("is_rare").withColumns(
-        {name: fact.over(by_signature) for name, fact in facts.items()}
-    )
-    frequent = with_lane(postings.where("NOT is_rare"), "set_id")
-    shared = summarise(frequent, ["signature"], facts).where("members > 1")
-    heavy = join_summary(frequent, shared, ["signature"])
+    above, below = threshold.as_integer_ratio()
+    size, other_size = F.col("size").cast("long"), F.col("other.size").cast("long")
+    larger, on_long_list = F.greatest(size, other_size), F.isnull("other")
+
+    def suffices(overlap: Column, partner_size: Column) -> Column:
+        return overlap * (above + below) >= (size + partner_size) * above
 
     # From the first shared shingle on, enough must be left for even the smallest partner.
-    above, below = threshold.as_integer_ratio()
-    size = F.col("size").cast("long")
-    enough_left = (size - F.col("position")) * (above + below) >= (size + F.col("least_size")) * above
+    enough_left = suffices(size - F.col("position"), F.col("least_size"))
+    alike_in_size = suffices(F.least(size, other_size), other_size)
+    # Beyond the meetings that were counted, two sets can share their long lists and a suffix.
+    suffix = F.call_function("div", larger * above - 1, F.lit(below))
+    met_often = suffices(F.col("meetings") + F.col("long_lists") + suffix, other_size)
     return (
-        light.unionByName(heavy.select(*light.columns))
-        .where((F.col("members") > 1) & enough_left)
+        _shared_postings(_postings(sets, threshold, boundary))
+        .withColumn("long_lists", F.count_if(F.isnull("others")).over(Window.partitionBy("set_id")))
+        .withColumn("other", F.explode_outer("others"))
+        .where(F.when(on_long_list, enough_left).otherwise(alike_in_size))
+        .where(~F.col("set_id").eqNullSafe(F.col("other.set_id")))
+        .groupBy("set_id", "size", "long_lists", "other", F.when(on_long_list, F.col("hub")))
+        .agg(F.count("*").alias("meetings"), F.min("hub").alias("hub"))
+        .where(on_long_list | (larger <= boundary) | met_often)
         .select("hub", "set_id", "size")
         .distinct()
     )
 
 
+def _shared_postings(postings: DataFrame) -> DataFrame:
+    """The postings of lists with several, each with its list's hub and, if it is short, its sets.
+
+    The list of a rare signature is gathered in one task. That of a frequent one may hold a large
+    share of all sets, and is only summarised.
+    """
+    # The earlier a shared shingle stands in a set, the fewer shingles the set has to itself.
+    centrality = F.shiftleft(F.col("position").cast("long"), 32) + F.hash("set_id")
+    facts = {"least_size": F.min("size"), "hub": F.min_by("set_id", centrality)}
+    by_signature, is_short = Window.partitionBy("signature"), F.col("members") <= _SHORT_LIST
+    listed = F.collect_list(F.when(is_short, F.struct("set_id", "size"))).over(by_signature)
+    light = (
+        postings.where("is_rare")
+        .withColumn("members", F.count("*").over(by_signature))
+        .where("members > 1")
+        .withColumns({name: fact.over(by_signature) for name, fact in facts.items()})
+        .withColumn("others", F.when(is_short, listed))
+    )
+    frequent = with_lane(postings.where("NOT is_rare"), "set_id")
+    lists = summarise(frequent, ["signature"], {"members": F.count("*"), **facts})
+    heavy = join_summary(frequent, lists.where("members > 1"), ["signature"])
+    return light.unionByName(heavy, allowMissingColumns=True)
+
+
 def _prefix_length(size: int, threshold: Fraction) -> int:
     above, below = threshold.as_integer_ratio()
     return size * (below - above) // below + 1
 
 
-def _frequent_shingles(texts: DataFrame, width: int) -> tuple[pd.Index, np.ndarray]:
-    """The most frequent shingles, and in how many texts each is, with a last count of 1 for others.
+class _Counts:
+    """Looks up the counts of the most frequent hashes. Any other hash counts 1."""
+
+    def __init__(self, counts: DataFrame, limit: int):
+        frequent = most_frequent(counts, limit)
+        self._hashes = pd.Index(frequent["hash"].to_numpy())
+        self._counts = np.append(frequent["count"].to_numpy(), 1)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        return self._counts[self._hashes.get_indexer(hashes)]
+
+
+def _count_frequent(texts: DataFrame, width: int) -> tuple[_Counts, _Counts]:
+    """How often the most frequent words occur, and in how many texts the most frequent shingles do.
 
     A task reports only what recurs among a few million of its shingles, which leaves out nearly all
-    of them and cannot miss a shingle whose list would be long.
+    of them and cannot miss a shingle that a large share of all texts have.
     """
 
     def recurring(pending: list[np.ndarray]) -> Columns:
         shingles = np.concatenate(pending)
         shingles.sort()
         repeats, times = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
-        return repeats, times + 1
+        return np.zeros(len(repeats), bool), repeats, times + 1
 
     def count(batches: Batches) -> Iterator[Columns]:
         pending = []
         for batch in in_slices(batches, "text"):
-            pending.append(np.concatenate(shingle_sets(batch["text"], width)))
+            words = spaced_words(batch["text"])
+            times = np.bincount(words.codes)
+            common = np.flatnonzero(times > 2)
+            hashes = word_hashes(words.vocabulary.take(common))
+            yield np.ones(len(common), bool), hashes, times[common]
+            pending.append(np.concatenate(shingle_sets(words, width)))
             if sum(map(len, pending)) >= _SHINGLES_PER_COUNT:
                 yield recurring(pending)
                 pending = []
         if pending:
             yield recurring(pending)
 
-    partial = map_batches(texts, count, "shingle long, count long")
-    counts = store(partial.groupBy("shingle").agg(F.sum("count").alias("count")), "shingle-counts")
-    frequent = most_frequent(counts, _FREQUENT_SHINGLES)
-    return pd.Index(frequent["shingle"].to_numpy()), np.append(frequent["count"].to_numpy(), 1)
+    partial = map_batches(texts, count, "is_word boolean, hash long, count long")
+    counts = store(partial.groupBy("is_word", "hash").agg(F.sum("count").alias("count")), "counts")
+    return (
+        _Counts(counts.where("is_word"), _FREQUENT_WORDS),
+        _Counts(counts.where("NOT is_word"), _FREQUENT_SHINGLES),
+    )
 
 
 def _postings(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
     """Each set's signatures, with the position of a signature's first shingle.
 
-    A small set is also put on the inverted lists if a large set may be similar to it, or if it is so
-    small that one shared shingle may be enough.
+    A small set is also put on the inverted lists if a large set may be similar to it, or if it is
+    so small that one shared shingle may be enough.
     """
     size, position = F.col("size"), F.col("position")
     on_lists = (size >= ceil(threshold * (boundary + 1))) | (size <= int(1 / threshold))

@@ -1,39 +1,58 @@
 """Texts as sets of hashed word shingles, and the exact overlaps of such sets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from fillscope.llm.ragged import offsets_of, owners_of, ranges, run_starts, sorted_distinct
-from fillscope.llm.words import raw_bytes, spaced_words
+from fillscope.llm.words import SpacedWords, raw_bytes
+
+HASH_BITS = 56
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LISTS_AT_ONCE = 2048
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, as sorted 64-bit hashes.
+def shingle_sets(
+    words: SpacedWords, width: int, word_counts: Callable[[np.ndarray], np.ndarray] | None = None
+) -> list[np.ndarray]:
+    """Each text's distinct runs of ``width`` words, as sorted hashes of ``HASH_BITS`` bits.
 
-    A text with fewer words has one shingle of all of them, and a text without words has none.
+    A text with fewer words has one shingle of all of them, and a text without words has none. Given
+    the ``word_counts`` of word hashes, the bits above a hash tell how common the shingle's words
+    are, so that shingles of rare words come first.
     """
-    words = spaced_words(texts)
-    hashes = np.fromiter(map(xxh3_64_intdigest, raw_bytes(words.vocabulary)), np.uint64)[words.codes]
+    vocabulary = word_hashes(words.vocabulary)
     words_left = -ranges(-words.lengths, words.lengths)
-    shingles = hashes.copy()
-    for shift in range(1, width):
-        longer = shingles[:-shift] * _HASH_FACTOR + hashes[shift:]
-        np.copyto(shingles[:-shift], longer, where=words_left[:-shift] > shift)
-    shingles = shingles.view(np.int64)
+    within_text = [words_left[:-shift] > shift for shift in range(1, width)]
+
+    def rolled(values: np.ndarray, factor: np.integer) -> np.ndarray:
+        totals = values.copy()
+        for shift, within in enumerate(within_text, start=1):
+            np.copyto(totals[:-shift], totals[:-shift] * factor + values[shift:], where=within)
+        return totals
+
+    hashes = rolled(vocabulary.view(np.uint64)[words.codes], _HASH_FACTOR)
+    shingles = (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
+    if word_counts:
+        levels = (3 * np.log2(word_counts(vocabulary))).clip(max=127).astype(np.int32)
+        commonness = rolled(levels[words.codes], np.int32(1)) // width
+        shingles |= commonness.astype(np.int64) << HASH_BITS
     counts = np.maximum(words.lengths - width + 1, np.minimum(words.lengths, 1)).tolist()
     starts = offsets_of(words.lengths).tolist()
     return [sorted_distinct(shingles[start : start + n]) for start, n in zip(starts, counts)]
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, raw_bytes(words)), np.uint64).view(np.int64)
+
+
 def fingerprints(sets: Sequence[np.ndarray]) -> list[bytes]:
-    """A 128-bit hash of each set, which equal sets share."""
-    return [xxh3_128_digest(shingles.tobytes()) for shingles in sets]
+    """A 128-bit hash of each set, which equal sets share however their shingles are ordered."""
+    return [xxh3_128_digest(np.sort(each & (2**HASH_BITS - 1)).tobytes()) for each in sets]
 
 
 def overlaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
