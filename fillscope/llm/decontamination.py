@@ -25,7 +25,7 @@ from fillscope.llm.expressions import or_empty
 from fillscope.llm.ragged import offsets_of, owners_of, ranges, sorted_distinct
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
 from fillscope.llm.words import LetterWords, letter_words
-from fillscope.operators.lookup import lookup_join
+from fillscope.operators.lookup import broadcast_if_small
 
 SHARD_BYTES = 8 * 1024 * 1024
 
@@ -53,7 +53,7 @@ class LeakRule:
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Make items of rows of ``item_id`` and ``text``. The last of several sentences is the answer."""
+    """Make items of ``item_id`` and ``text``. The last of several sentences is the answer."""
     text = or_empty("text")
     question = F.regexp_extract(text, r"(?s)^(.*(?:[.?!]\s|\n))\s*\S", 1)
     cut = F.coalesce(F.nullif(F.length(question), F.lit(0)), F.length(text))
@@ -72,7 +72,8 @@ def find_leaks(
     an empty part is null.
 
     The index is broadcast and documents are not shuffled. A benchmark above ``shard_bytes`` is
-    indexed in shards of about that size, each with its own term weights and pass over the documents.
+    indexed in shards of about that size, each with its own term weights and pass over the
+    documents.
     """
     texts = (or_empty(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *texts).distinct()
@@ -88,8 +89,8 @@ def remove_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule())
     """The rows of ``docs``, with all their columns, whose text quotes no item."""
     leaks = find_leaks(docs, items, rule).select(F.concat_ws(" ", "doc_id", "text_hash"))
     keyed = docs.select(F.struct("*"), F.concat_ws(" ", "doc_id", F.xxhash64("text")))
-    clean = lookup_join(keyed.toDF("doc", "key"), leaks.toDF("key").distinct(), ["key"], "left_anti")
-    return clean.select("doc.*")
+    leaking = broadcast_if_small(leaks.toDF("key").distinct())
+    return keyed.toDF("doc", "key").join(leaking, "key", "left_anti").select("doc.*")
 
 
 @dataclass(frozen=True)

@@ -22,16 +22,22 @@ def with_lane(rows: DataFrame, *spread: ColumnLike) -> DataFrame:
 def summarise(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
     """Aggregate rows that have a lane, and note in the bits of ``lanes`` which ones a key uses."""
     lanes = F.bit_or(F.expr(f"shiftleft(1L, {LANE})")).alias("lanes")
-    return rows.groupBy(*keys).agg(lanes, *(value.alias(name) for name, value in aggregates.items()))
+    named = (value.alias(name) for name, value in aggregates.items())
+    return rows.groupBy(*keys).agg(lanes, *named)
+
+
+def in_lanes(summary: DataFrame) -> DataFrame:
+    """A summary once for each lane that its key uses, which copies only those of repeated keys."""
+    every_lane = F.sequence(F.lit(0), F.lit(_LANE_COUNT - 1))
+    used = F.filter(every_lane, lambda lane: F.bit_get("lanes", lane) == 1)
+    return summary.withColumn(LANE, F.explode(used)).drop("lanes")
 
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to their summary lane by lane, which copies only summaries of repeated keys."""
-    every_lane = F.sequence(F.lit(0), F.lit(_LANE_COUNT - 1))
-    used = F.filter(every_lane, lambda lane: F.bit_get("lanes", lane) == 1)
-    return rows.join(summary.withColumn(LANE, F.explode(used)).drop("lanes"), [*keys, LANE], how)
+    """Join rows to their summary lane by lane."""
+    return rows.join(in_lanes(summary), [*keys, LANE], how)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:

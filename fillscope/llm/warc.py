@@ -15,15 +15,15 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.llm.expressions import or_empty
+from fillscope.llm.skew import LANE, in_lanes, join_summary, summarise, with_lane
 from fillscope.llm.tasks import SLICE_SIZE, Batches, Columns, in_slices, map_batches
 from fillscope.llm.warc_format import RECORD_END, read_chunks
-from fillscope.operators.lookup import lookup_join
+from fillscope.operators.lookup import broadcast_if_small
 from fillscope.scratch import store
 from fillscope.sources.files import Folder
 
@@ -61,16 +61,13 @@ def page_records(
         .withColumns({"digest": F.sha1("payload"), "second_hash": F.xxhash64("payload")})
         .withColumn("record_id", _name_based_id(F.concat_ws(" ", "page_id", "uri", "digest", date)))
     )
-    originals = (
-        captures.where(F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes))
-        .groupBy("digest", "second_hash")
-        .agg(F.max(F.struct("page_id", "record_id", "uri")), F.min("page_id"))
-        .toDF("digest", "second_hash", "original", "least_id")
-        .where("least_id < original.page_id")
-        .drop("least_id")
-    )
+    captures, same_payload = with_lane(captures, "page_id"), ["digest", "second_hash"]
+    eligible = captures.where(F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes))
+    newest = F.max(F.struct("page_id", "record_id", "uri"))
+    extremes = {"original": newest, "least": F.min("page_id")}
+    originals = summarise(eligible, same_payload, extremes).where("least < original.page_id")
     records = (
-        lookup_join(captures, originals, ["digest", "second_hash"], "left")
+        captures.join(broadcast_if_small(in_lanes(originals)), [*same_payload, LANE], "left")
         .withColumn("original", F.when(F.expr("page_id < original.page_id"), F.col("original")))
         .withColumn("body", F.when(F.isnull("original"), F.col("payload")).otherwise(F.lit(b"")))
         .select("record_id", _head(date).alias("head"), "body")
@@ -151,26 +148,26 @@ def resolve_payloads(chunks: DataFrame) -> DataFrame:
         fields[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id"),
         F.struct("bytes_so_far", "digest_so_far").alias("payload"),
         fields["warc-type"].alias("record_type"),
-        F.when(fields["warc-type"] == "revisit", fields["warc-refers-to"]).alias("revisited"),
+        F.coalesce(fields["warc-refers-to"], F.col("record_id")).alias("source"),
         fields["warc-target-uri"].alias("url"),
         "record_id",
     )
-    records = store(described, "records")
+    records = with_lane(store(described, "records"), "record_id")
+    is_revisit = F.col("record_type") == "revisit"
     originals = (
-        records.select(F.col("record_id").alias("revisited"), F.struct("page_id", "payload"))
-        .toDF("revisited", "original")
-        .join(records.select("revisited").distinct(), "revisited", "left_semi")
-        .groupBy("revisited")
-        .agg(F.max("original").alias("original"))
+        records.where(~is_revisit)
+        .select("record_id", F.struct("page_id", "payload"))
+        .toDF("source", "original")
+        .join(summarise(records.where(is_revisit), ["source"], {}), "source")
+        .dropDuplicates(["source"])
     )
-    is_revisit = F.col("record_type") == "revisit"
     payload = F.when(is_revisit, F.col("original.payload")).otherwise(F.col("payload"))
-    return lookup_join(records, originals, ["revisited"], "left").select(
+    return join_summary(records, originals, ["source"], "left").select(
         "page_id",
         payload["bytes_so_far"].alias("payload_bytes"),
         payload["digest_so_far"].alias("payload_digest"),
         "record_type",
-        F.col("original.page_id").alias("refers_to"),
+        F.when(is_revisit, F.col("original.page_id")).alias("refers_to"),
         "url",
         "record_id",
     )
