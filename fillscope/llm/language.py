@@ -91,9 +91,9 @@ def identify_languages(
     whose spans hold the most words; a tie goes to the more written language. The score, from 0 to
     1, is its share of the words times its probability given those words.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
-    learned. Words in a script that no language uses join the span around them but lower the score.
-    All rows and columns stay, except columns named like the new ones.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if no language
+    was learned. Words in a script that no language uses join the span around them but lower the
+    score. All rows and columns stay, except columns named like the new ones.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

@@ -189,10 +189,11 @@ def _contained_templates(
     least_needed = min(template.needed for template in templates)
     indexed = sorted(set().union(*prefixes))
     size, wanted_size = F.array_size("tokens"), F.array_size("wanted")
+    block_prefix = F.slice("tokens", 1, size - least_needed + 1)
     probes = (
         blocks.where((size >= least_needed) & F.exists("tokens", lambda token: token.isin(indexed)))
         .withColumn("tokens", F.array_intersect(_literal(rarest_first), "tokens"))
-        .select("*", F.posexplode(F.slice("tokens", 1, size - least_needed + 1)).alias("at", "token"))
+        .select("*", F.posexplode(block_prefix).alias("at", "token"))
     )
     long_enough = size >= F.col("needed")
     enough_left = F.least(size - F.col("at"), wanted_size - F.col("wanted_at")) >= F.col("needed")

@@ -25,8 +25,8 @@ class LineRule:
     """Which lines go. A line's key is the line without white space around it, A to Z lower-cased.
 
     A key of at least ``min_length`` code points that occurs in at least ``min_documents`` documents
-    stays only in the first of them: that with the smallest id, or with ``newest_first`` the largest.
-    With ``only_once`` it stays only at its first position there.
+    stays only in the first of them: that with the smallest id, or with ``newest_first`` the
+    largest. With ``only_once`` it stays only at its first position there.
     """
 
     min_length: int = 40

@@ -186,7 +186,8 @@ def _scan(docs: DataFrame, model: LanguageModel) -> DataFrame:
             words = spaced_words(batch["text"])
             places, rows, size = lexicon.places(words), owners_of(words.lengths), len(batch)
             rare, unlisted = places >= lexicon.common, places == len(lexicon.words)
-            pairs, times = np.unique(rows[unlisted] << 32 | words.codes[unlisted], return_counts=True)
+            pairs = rows[unlisted] << 32 | words.codes[unlisted]
+            pairs, times = np.unique(pairs, return_counts=True)
             wanted = pa.StructArray.from_arrays(
                 [words.vocabulary.take(pairs & 0xFFFFFFFF), times], ["word", "times"]
             )

@@ -52,7 +52,8 @@ def planted(spark):
     chance = random.Random(0)
     question, answer, essay = prose(chance, 20), prose(chance, 30), prose(chance, 700)
     items = [(1, question, answer), (1, question, answer), (2, essay, None), (3, None, None)]
-    items += [(None, "Straße über größe", "maß"), *((n, prose(chance, 25), "") for n in range(9, 40))]
+    items += [(None, "Straße über größe", "maß")]
+    items += [(n, prose(chance, 25), "") for n in range(9, 40)]
     both = f"{question} {answer}".split()
     edited = [word if place % 12 else "changed" for place, word in enumerate(both)]
     texts = {
@@ -83,7 +84,8 @@ def test_quotations_are_found_and_shuffled_words_are_not(planted, shard_bytes):
 def test_an_item_is_found_at_every_offset(spark):
     chance = random.Random(1)
     item = prose(chance, 64)
-    docs = table(spark, [(n, f"{prose(chance, n)} {item} {prose(chance, n % 3)}") for n in range(200)])
+    texts = (f"{prose(chance, n)} {item} {prose(chance, n % 3)}" for n in range(200))
+    docs = table(spark, enumerate(texts))
     leaks = find_leaks(docs, table(spark, [(1, item, None)], ITEMS))
     assert_same_rows(leaks.select("doc_id", "bm25"), [(n, 1.0) for n in range(200)])
 

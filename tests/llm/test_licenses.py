@@ -18,7 +18,7 @@ def test_the_filters_lose_no_match(spark, threshold):
     chance, letters = random.Random(0), "abcdefghijklmn"
     wordings = [chance.choices(letters, k=size) for size in (2, 3, 5, 9, 9, 21, 40)]
     texts = [
-        [*chance.choices(letters, k=7 * n), *wordings[n % 7][n % 3 :], *chance.choices(letters, k=n)]
+        chance.choices(letters, k=7 * n) + wordings[n % 7][n % 3 :] + chance.choices(letters, k=n)
         for n in range(50)
     ]
     expected = []

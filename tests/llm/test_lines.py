@@ -47,7 +47,8 @@ def test_lines_go_as_the_rule_says(spark, rule):
     docs = table(spark, rows)
     cleaned = remove_repeated_lines(docs, rule)
     assert cleaned.columns == [*docs.columns, "n_lines", "n_dropped"]
-    assert_same_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), _brute_force(rows, rule))
+    found = cleaned.select("doc_id", "text", "n_lines", "n_dropped")
+    assert_same_rows(found, _brute_force(rows, rule))
 
 
 def test_a_bitmap_lists_the_runs_that_stay(spark):

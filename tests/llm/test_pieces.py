@@ -49,7 +49,8 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(lattice, process
     }
     draws, total = 100_000, sum(weights.values())
     seeds = np.random.default_rng(0).integers(-(2**63), 2**63, draws)
-    drawn = Counter(map(tuple, lattice.sample(pa.array(["über  to to"] * draws), seeds).to_pylist()))
+    samples = lattice.sample(pa.array(["über  to to"] * draws), seeds)
+    drawn = Counter(map(tuple, samples.to_pylist()))
     assert drawn.keys() <= weights.keys() and len(drawn) > 100
     for pieces, weight in weights.items():
         expected = draws * weight / total

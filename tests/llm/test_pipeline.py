@@ -27,7 +27,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts |= {0: footer, 10: None, 11: "", 12: "12 34 !!", 20: original, 21: f"{original} more"}
     texts |= {30: f"{prose(chance, 50)} {item}", 40: prose(chance, 50_000), None: prose(chance, 9)}
     rows = [(doc_id, text, "aa", None) for doc_id, text in texts.items()]
-    rows += [(50, prose(chance, 90, "ru"), "ru", "web"), *[(51, prose(chance, 90), None, "web")] * 2]
+    rows += [(50, prose(chance, 90, "ru"), "ru", "web")]
+    rows += [(51, prose(chance, 90), None, "web")] * 2
     docs = _write_inputs(spark, tmp_path, rows, [(1, item), (None, None)])
 
     left, layout = [row[0] for row in rows], docs.dtypes

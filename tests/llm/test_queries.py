@@ -34,7 +34,7 @@ def test_the_leaks_are_the_documents_that_hold_an_item(spark, folder):
         return [(key, "".join(filter(str.isalpha, text.casefold()))) for key, text in rows]
 
     items, docs = letters("benchmark", "item_id"), letters("documents", "doc_id")
-    expected = [(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text]
+    expected = [(doc_id, key) for doc_id, text in docs for key, item in items if item in text]
     assert expected
     assert_same_rows(queries.benchmark_leaks(spark, folder).select("doc_id", "item_id"), expected)
 

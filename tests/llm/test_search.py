@@ -19,7 +19,7 @@ def _brute_force(queries, vectors, k, metric, skip_own_id) -> list[tuple]:
         return [(key, (*vector, *[0] * (21 - len(vector)))) for key, vector in whole]
 
     def score(one, other):
-        terms = (a * b if metric == "inner_product" else -((a - b) ** 2) for a, b in zip(one, other))
+        terms = (-((a - b) ** 2) if metric == "euclidean" else a * b for a, b in zip(one, other))
         return min(max(sum(terms), 1 - 2**63), 2**63 - 1)
 
     expected, vectors = [], usable(vectors)
@@ -32,7 +32,11 @@ def _brute_force(queries, vectors, k, metric, skip_own_id) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("metric", "k", "skip_own_id", "block_values"),
-    [("inner_product", 7, True, 2**21), ("euclidean", 3, False, 9000), ("euclidean", 5, True, 2**21)],
+    [
+        ("inner_product", 7, True, 2**21),
+        ("euclidean", 3, False, 9000),
+        ("euclidean", 5, True, 2**21),
+    ],
 )
 def test_the_search_is_exact(spark, metric, k, skip_own_id, block_values):
     chance = np.random.default_rng(0)
@@ -63,7 +67,8 @@ def test_bounds_rise_from_coarse_to_fine_and_stay_below_the_distance():
 
 def test_few_smooth_vectors_are_scored_exactly(monkeypatch):
     walks = np.random.default_rng(0).integers(-9, 10, (20_000, 64)).cumsum(axis=1)
-    vectors = pa.table({"vec_id": range(20_000), "vector": list(walks), "query_hash": range(20_000)})
+    ids = range(len(walks))
+    vectors = pa.table({"vec_id": ids, "vector": list(walks), "query_hash": ids})
     scored, exact_scores = [], search._exact_scores
 
     def counting(*arguments):

@@ -64,7 +64,8 @@ def test_chunks_are_bounded_and_carry_the_digest_so_far(chunks, tmp_path):
     seen = b""
     for data, length, digest in rows_of(own.select("data", "bytes_so_far", "digest_so_far")):
         seen += data
-        assert len(data) <= 50_000 and (length, digest) == (len(seen), hashlib.sha1(seen).hexdigest())
+        assert len(data) <= 50_000
+        assert (length, digest) == (len(seen), hashlib.sha1(seen).hexdigest())
     assert seen == HUGE.encode()
 
 
@@ -76,7 +77,8 @@ def test_a_record_is_laid_out_as_the_standard_says(spark, tmp_path):
     version, *lines = header.decode().split("\r\n")
     fields = dict(line.split(": ", 1) for line in lines)
     assert (version, fields["WARC-Date"]) == ("WARC/1.1", "2024-01-02T12:00:00Z")
-    assert rest.startswith(b"HTTP/1.1 200 OK\r\n") and rest.endswith("\r\n\r\n<p>é\r\n\r\n".encode())
+    assert rest.startswith(b"HTTP/1.1 200 OK\r\n")
+    assert rest.endswith("\r\n\r\n<p>é\r\n\r\n".encode())
     assert int(fields["Content-Length"]) == len(rest) - 4
 
 
