@@ -168,7 +168,7 @@ def _archive(options: Namespace) -> None:
 
 
 def _order_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", help="the folder of the input tables that are not given otherwise")
+    parser.add_argument("--data", help="the folder of the input tables not given otherwise")
     parser.add_argument("--orders", help='take the orders from the table that "load-orders" fills')
 
 

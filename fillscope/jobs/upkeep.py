@@ -110,9 +110,9 @@ def archive_quote_store(
     """Move to ``archive`` the quotes from before ``cutoff`` on which no order's prices rest.
 
     Returns the count and the last time of each security's quotes by their fate. Only days that lose
-    a row are rewritten. The archive takes the rows before the store gives them up. If a run stops in
-    between, the next takes that half of the move back and starts afresh, so the archive should have
-    no other writer.
+    a row are rewritten. The archive takes the rows before the store gives them up. If a run stops
+    in between, the next takes that half of the move back and starts afresh, so the archive should
+    have no other writer.
     """
     state, prefix = store.manifest(), "archive-move-"
     move = f"{prefix}{sum(name.startswith(prefix) for name in state.applied)}"

@@ -1,6 +1,7 @@
 """The volume traded below, at and above a price during an interval of any length.
 
-Each block of the timeline gets a ladder of its volume by price, so an interval takes a few readings.
+Each block of the timeline gets a ladder of its volume by price, so an interval takes a few
+readings.
 """
 
 from pyspark.sql import Column, DataFrame, Window

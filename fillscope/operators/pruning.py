@@ -32,8 +32,9 @@ def quotes_near(
     The span of all bands skips the other days of quotes that have a ``trade_date``, and the bitmap
     works within it. If the rows are so many that most bits would be set, the bitmap is left out.
 
-    With ``for_reuse`` the result is computed right away, so that the quotes are scanned once however
-    often it is read. A join with the wanted seconds then stands in for a bitmap that is left out.
+    With ``for_reuse`` the result is computed right away, so that the quotes are scanned once
+    however often it is read. A join with the wanted seconds then stands in for a bitmap that is
+    left out.
     """
     firsts = (epoch_second(F.min(band.anchor)) + band.first for band in bands)
     lasts = (epoch_second(F.max(band.anchor)) + band.last for band in bands)

@@ -1,7 +1,7 @@
 """Covering intervals of any length with a few blocks of a security's timeline.
 
-Joining intervals to their trades would pair each long order with days of trades. Subtracting running
-totals would let years of history, or one absurd print, swamp the difference. Instead:
+Joining intervals to their trades would pair each long order with days of trades. Subtracting
+running totals would let years of history, or one absurd print, swamp the difference. Instead:
 
 1. The ends of a security's intervals cut its timeline into numbered segments.
 2. Segments are grouped into blocks of 1, 8, 64, ... segments, and each block is aggregated.

@@ -1,9 +1,9 @@
 """Finding the moment by which the market has traded a given volume since a given start.
 
-The clock is a tree of cells: instants make up seconds, those make up five-minute slices, and those a
-day. A search climbs from its start, taking in the later cells of each level, until one of them would
-complete the volume. It then descends into that cell. Volume is only ever added from the start on, so
-no earlier trade can touch the result, and no step looks at more than one cell's children.
+The clock is a tree of cells: instants make up seconds, those make up five-minute slices, and those
+a day. A search climbs from its start, taking in the later cells of each level, until one of them
+would complete the volume. It then descends into that cell. Volume is only ever added from the start
+on, so no earlier trade can touch the result, and no step looks at more than one cell's children.
 """
 
 from itertools import pairwise
@@ -61,8 +61,9 @@ def _sums(*values: Column) -> Column:
 def _search(begins: Column, width: int | None, before: Column, through: Column) -> Column:
     """The state of a search.
 
-    Once a cell is known to complete the volume, these are its start and width, and the sums from the
-    search's start up to and through it. Until then ``begins`` is that start, and the width is null.
+    Once a cell is known to complete the volume, these are its start and width, and the sums from
+    the search's start up to and through it. Until then ``begins`` is that start, and the width is
+    null.
     """
     fields = begins, F.lit(width).cast("long"), before, through
     names = "begins", "width", "before", "through"

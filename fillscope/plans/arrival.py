@@ -154,7 +154,7 @@ def rank_closest_quotes(
 def closest_shortfalls(
     quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
-    """Score every order against each of its closest quotes. One that has none comes once, unscored."""
+    """Score every order against each of its closest quotes. One with none comes once, unscored."""
     nearby = quotes_near(without_trades(quotes), orders, before_fill(tolerance), for_reuse=True)
     fills = orders.select(*_FILL).distinct()
     matches = with_closest_quotes(fills, allowed_quotes(nearby, orders, rules), tolerance)

@@ -22,8 +22,9 @@ _MINUTES_PER_DAY = 1440
 def daily_returns(quotes: DataFrame, min_returns: int = 10) -> DataFrame:
     """Each security's ``close`` and logarithmic ``own_return`` by day, beside the market's.
 
-    ``market_return`` is the median of the day's returns. ``beta`` is the slope of all the security's
-    returns on it, or null if they are fewer than ``min_returns`` or the market's never vary.
+    ``market_return`` is the median of the day's returns. ``beta`` is the slope of all the
+    security's returns on it, or null if they are fewer than ``min_returns`` or the market's never
+    vary.
     """
     history = Window.partitionBy("security_id")
     previous = F.lag("close").over(history.orderBy("trade_date"))

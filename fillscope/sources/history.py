@@ -29,7 +29,8 @@ class QuoteHistory:
             quotes = by_day.read_dated()
         self.quotes = quotes
 
-        following = F.lead("day", 1, _FOREVER).over(Window.partitionBy("security_id").orderBy("day"))
+        in_order = Window.partitionBy("security_id").orderBy("day")
+        following = F.lead("day", 1, _FOREVER).over(in_order)
         closes = last_quotes(quotes, "trade_date").withColumn("day", day_of("timestamp"))
         closes = rebalanced(closes.withColumn("until", following), "until")
         table = BatchTable(spark, f"{folder}/closes")

@@ -29,8 +29,8 @@ class LandedDataset(Dataset):
         """The stored quotes with their ``trade_date``, by which time filters skip other days."""
         if not self.store:
             return super().quotes
-        stored = QuoteStore(self.spark, self.store).read_dated()
-        return stored.select(*(F.col(each.name).cast(each.dataType) for each in QUOTES), "trade_date")
+        typed = (F.col(each.name).cast(each.dataType) for each in QUOTES)
+        return QuoteStore(self.spark, self.store).read_dated().select(*typed, "trade_date")
 
     @property
     def orders(self) -> DataFrame:

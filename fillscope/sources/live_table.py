@@ -15,7 +15,7 @@ Spans = Sequence[tuple[int, int]]
 
 
 def spans_of(rows: DataFrame, time: str, first: int = 0, last: int = 0) -> Spans:
-    """Ranges of epoch seconds, one a day, that hold ``first`` to ``last`` seconds after each time."""
+    """One range of epoch seconds a day, holding ``first`` to ``last`` seconds after each time."""
     second = epoch_second(time)
     extremes = rows.groupBy(day_of(time)).agg(F.min(second), F.max(second)).dropna().collect()
     return sorted((low + first, high + last) for _, low, high in extremes)
@@ -31,7 +31,7 @@ class LiveTable(DailyTable):
     _layout_columns = (DAY, _SECOND)
 
     def read_spans(self, spans: Spans, like: DataFrame) -> DataFrame:
-        """At least the rows within ``spans``. A missing table reads as none of the rows ``like``."""
+        """At least the rows within ``spans``. A missing table reads as no rows ``like``."""
         near = self._near(self.manifest(), spans)
         return like.limit(0) if near is None else self._visible(near)
 
@@ -55,9 +55,9 @@ class LiveTable(DailyTable):
         return self._commit(base, sorted({*base.folders} - {*stale}), batches, [name], {})
 
     def _near(self, state: Manifest, spans: Spans) -> DataFrame | None:
-        """The rows of the spans' days. Only on the last day, the busy one, are seconds filtered."""
-        reached = (range(low // SECONDS_PER_DAY, high // SECONDS_PER_DAY + 1) for low, high in spans)
-        folders = folders_of_days(state, set().union(*reached))
+        """The spans' days, cut down to the latest span and to the range of all earlier ones."""
+        days = (range(low // SECONDS_PER_DAY, high // SECONDS_PER_DAY + 1) for low, high in spans)
+        folders = folders_of_days(state, set().union(*days))
         if not folders:
             return None
         second, (*earlier, latest) = F.col(_SECOND), spans

@@ -40,7 +40,8 @@ class QuoteStore(DailyTable):
         """The stored quotes of some securities, without touching the shards of the others."""
         wanted, state = security_table(self.spark, securities), self.manifest()
         shards = wanted.select(_shard_of(F.col("security_id"), self.shards)).distinct().collect()
-        in_shards = self._scan(state, state.folders).where(F.col("shard").isin([n for n, in shards]))
+        is_wanted = F.col("shard").isin([row[0] for row in shards])
+        in_shards = self._scan(state, state.folders).where(is_wanted)
         return security_filter(self._visible(in_shards), wanted)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

@@ -165,20 +165,21 @@ class BatchTable:
         names: Sequence[BatchName | None],
         notes: dict,
     ) -> bool:
-        """Follow ``base`` with a state of the ``kept`` folders and the newly written ``batches``."""
+        """Write ``batches``, and follow ``base`` with a state of them and the ``kept`` folders."""
         if any(map(base.has, names)):
             return False
         schema, folders = base.schema, list(kept)
         for rows in map(self._arranged, batches):
             schema = schema or rows.schema.jsonValue()
-            stored = {each.name: each.dataType.simpleString() for each in StructType.fromJson(schema)}
+            fields = StructType.fromJson(schema)
+            stored = {field.name: field.dataType.simpleString() for field in fields}
             if dict(rows.dtypes) != stored:
                 raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
             batch = f"batch={base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
             rows.write.parquet(f"{self.path}/{batch}", partitionBy=list(self.partition_columns))
             folders += self._folders_of(batch)
-        applied = base.applied | applied_entries(*names)
-        Manifest(base.version + 1, schema, folders, applied, base.notes | notes).commit(self._folder)
+        applied, notes = base.applied | applied_entries(*names), base.notes | notes
+        Manifest(base.version + 1, schema, folders, applied, notes).commit(self._folder)
         return True
 
 
@@ -224,14 +225,14 @@ class DailyTable(BatchTable):
         kept = [folder for folder in base.folders if day_of_folder(folder) not in days]
         marks = {day: version for day, version in base.notes.get("finished", []) if day not in days}
         marks |= dict.fromkeys(days if finished else [], base.version + 1)
-        return self._commit(base, kept, [rows], [name], {"finished": list(map(list, marks.items()))})
+        return self._commit(base, kept, [rows], [name], {"finished": list(marks.items())})
 
     def finished_days(self) -> set[Day]:
         """The days that were written as a whole, even with no rows, and not added to since."""
         state = self.manifest()
         marks = dict(state.notes.get("finished", []))
-        later = (each for each in state.folders if _version(each) > marks.get(day_of_folder(each), 0))
-        return marks.keys() - map(day_of_folder, later)
+        written = ((day_of_folder(folder), _version(folder)) for folder in state.folders)
+        return marks.keys() - {day for day, version in written if version > marks.get(day, 0)}
 
     def consolidate(self) -> None:
         """Rewrite the table as a single batch, in which finished days stay so."""

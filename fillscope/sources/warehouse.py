@@ -139,7 +139,8 @@ class DatabaseSource:
 
     def _accepted_parts(self, ids: list[str], since: datetime) -> list[DataFrame]:
         securities = security_table(self.spark, ids)
-        if (rows := _unless_rejected(lambda: checkpoint(self.extract(securities, since)))) is not None:
+        rows = _unless_rejected(lambda: checkpoint(self.extract(securities, since)))
+        if rows is not None:
             return [rows]
         if len(ids) == 1:
             log.warning("The warehouse rejected the pull of %r", ids[0])

@@ -81,8 +81,8 @@ class LiveMatcher(ABC):
 class LiveClosestMids(LiveMatcher):
     """Each fill's closest quotes among those that its own exchange allows.
 
-    A batch records the closest quotes that it knows of. If a later one brings closer ones, they take
-    their place in the table of ``matches``.
+    A batch records the closest quotes that it knows of. If a later one brings closer ones, they
+    take their place in the table of ``matches``.
     """
 
     anchor = "fulfill_time"

@@ -122,7 +122,8 @@ def test_cost_statistics(spark, tmp_path, name):
 
 
 def test_a_review_sample_draws_one_order_of_each_small_exchange(spark, tmp_path):
-    sample = QUERIES["order_review_sample"](spark, write_dataset(tmp_path, executed_orders=MANY_ORDERS))
+    folder = write_dataset(tmp_path, executed_orders=MANY_ORDERS)
+    sample = QUERIES["order_review_sample"](spark, folder)
     assert_same_rows(sample.select("mic_exchange", "sample_weight"), [("XA", 5.0), ("XB", 6.0)])
 
 

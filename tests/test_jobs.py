@@ -292,7 +292,8 @@ def test_a_later_night_validates_only_new_quotes(awkward, store, tmp_path):
     store.append(awkward.quotes)
     night = EndOfDay(LandedDataset(awkward.spark, awkward.folder, store.path), str(tmp_path))
     assert_same_rows(night.run("monday"), _expected_nightly_report(awkward.folder))
-    rejected, folders = rows_of(night.rejected_quotes.read()), night.rejected_quotes.manifest().folders
+    rejected = rows_of(night.rejected_quotes.read())
+    folders = night.rejected_quotes.manifest().folders
 
     crossed = quote("NEW", 1, bid=102)
     store.append(frame(awkward.spark, [crossed, quote("NEW", 2)], QUOTES))

@@ -127,10 +127,10 @@ def test_a_replay_takes_two_passes_however_many_its_parts(watched):
     assert watched.passes == 2
 
 
-@pytest.mark.parametrize(("days_per_batch", "passes"), [(99, 2), (3, 1)])
-def test_the_daily_run_does_not_reread_the_history(awkward, watched, tmp_path, days_per_batch, passes):
+@pytest.mark.parametrize(("days", "passes"), [(99, 2), (3, 1)])
+def test_the_daily_run_does_not_reread_the_history(awkward, watched, tmp_path, days, passes):
     report = DailyTable(awkward.spark, tmp_path)
-    reporting.daily_shortfall_run(watched.quotes, awkward.orders, report, days_per_batch=days_per_batch)
+    reporting.daily_shortfall_run(watched.quotes, awkward.orders, report, days_per_batch=days)
     assert watched.passes == passes
 
 

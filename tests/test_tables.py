@@ -119,8 +119,8 @@ def test_a_read_takes_the_same_file_calls_after_thousands_of_commits(spark, tmp_
 
 def test_a_table_remembers_only_the_last_batch_of_a_stream(spark, tmp_path):
     table = BatchTable(spark, tmp_path)
-    outcomes = [table.append(spark.range(n, n + 1), StreamBatch("feed", n)) for n in (0, 1, 1, 0, 2)]
-    assert outcomes == [True, True, False, False, True]
+    taken = [table.append(spark.range(n, n + 1), StreamBatch("feed", n)) for n in (0, 1, 1, 0, 2)]
+    assert taken == [True, True, False, False, True]
     assert _numbers(table) == [0, 1, 2] and table.batch_names() == ["feed"]
 
 
