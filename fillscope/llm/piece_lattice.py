@@ -16,9 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from fillscope.llm.ragged import Lockstep, as_lists, offsets_of, ranges
+from fillscope.llm.ragged import Lockstep, as_lists, groups_of, offsets_of, ranges
 from fillscope.llm.words import raw_bytes
 
+BYTES_AT_ONCE = 1024 * 1024
+
 _WORD_MARK = "▁"
 _SPACE = ord(" ")
 
@@ -82,10 +84,11 @@ class PieceLattice:
         bounds = np.flatnonzero(cut)
 
         chosen = np.full(len(data), -1, np.int32)
-        if len(data):
-            words_per_text = np.diff(np.searchsorted(bounds, text_offsets))
-            streams = np.repeat(seeds - text_offsets[:-1], words_per_text)
-            for places, pieces in self._sample_words(data, bounds, streams):
+        words_per_text = np.diff(np.searchsorted(bounds, text_offsets))
+        streams = np.repeat(seeds - text_offsets[:-1], words_per_text)
+        for words in groups_of(np.diff(bounds), BYTES_AT_ONCE):
+            own_bounds = bounds[words.start : words.stop + 1]
+            for places, pieces in self._sample_words(data, own_bounds, streams[words]):
                 chosen[places] = pieces
         ends = np.flatnonzero(chosen >= 0)
         lists = as_lists(chosen[ends], np.diff(np.searchsorted(ends, text_offsets)))

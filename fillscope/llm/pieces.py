@@ -18,12 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from fillscope.llm.piece_lattice import PieceLattice
+from fillscope.llm.piece_lattice import BYTES_AT_ONCE, PieceLattice
 from fillscope.llm.tasks import Columns, with_computed
 from fillscope.llm.words import raw_bytes
 
-_SLICE_SIZE = 1024 * 1024
-
 
 def sample_pieces(
     docs: DataFrame,
@@ -31,12 +29,16 @@ def sample_pieces(
     alpha: float = 0.5,
     seed: int = 0,
     key: str = "doc_id",
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``piece_ids``, a segmentation of ``text`` that is drawn by ``key`` and ``seed``.
 
     With ``alpha`` 0 all segmentations are equally likely, and as it grows the most probable one
-    takes over. Change ``seed`` for each training epoch. Rows with the same key and text get the same
-    pieces, and a null key is a key like any other.
+    takes over. Change ``seed`` for each training epoch. Rows with the same key and text get the
+    same pieces, and a null key is a key like any other.
+
+    With ``verify`` the pieces are decoded right away, and ``lossless`` says that this gave the
+    text.
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative")
@@ -45,9 +47,14 @@ def sample_pieces(
     def sample(texts: pa.Array, keys: pa.Array) -> Columns:
         names = raw_bytes(keys.cast(pa.string()))
         seeds = np.array([xxh64_intdigest(name, seed) for name in names], np.uint64)
-        return [_lattice(model.value, alpha).sample(texts, seeds.view(np.int64))]
+        lattice = _lattice(model.value, alpha)
+        piece_ids = lattice.sample(texts, seeds.view(np.int64))
+        if not verify:
+            return [piece_ids]
+        return [raw_bytes(lattice.spell(piece_ids)) == raw_bytes(texts), piece_ids]
 
-    return with_computed(docs, ["text", key], sample, "piece_ids array<int>", _SLICE_SIZE)
+    schema = "lossless boolean, piece_ids array<int>" if verify else "piece_ids array<int>"
+    return with_computed(docs, ["text", key], sample, schema, BYTES_AT_ONCE)
 
 
 def decode_pieces(rows: DataFrame, model_file: str | PathLike) -> DataFrame:
@@ -60,7 +67,7 @@ def decode_pieces(rows: DataFrame, model_file: str | PathLike) -> DataFrame:
     def decode(piece_ids: pa.Array) -> Columns:
         return [_lattice(model.value, 1.0).spell(piece_ids).view(pa.string())]
 
-    return with_computed(rows, ["piece_ids"], decode, "text string", _SLICE_SIZE)
+    return with_computed(rows, ["piece_ids"], decode, "text string", BYTES_AT_ONCE)
 
 
 def _share(rows: DataFrame, model_file: str | PathLike) -> Broadcast:

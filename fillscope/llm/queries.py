@@ -21,7 +21,7 @@ from fillscope.llm.language import fit_profiles, identify_languages
 from fillscope.llm.licenses import scan_licenses
 from fillscope.llm.lines import remove_repeated_lines
 from fillscope.llm.lm_scoring import fit_language_model, score_texts
-from fillscope.llm.pieces import decode_pieces, sample_pieces
+from fillscope.llm.pieces import sample_pieces
 from fillscope.llm.search import quantize, top_k
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
 from fillscope.scratch import new_folder
@@ -183,15 +183,10 @@ def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_round_trip(docs: DataFrame) -> DataFrame:
-    """Encode and decode each text. Returns ``doc_id``, ``n_pieces``, ``lossless``, ``piece_ids``."""
-    model = tokenizer_file(PIECE_MODEL)
-    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return decode_pieces(sample_pieces(hashed, model).drop("text"), model).select(
-        "doc_id",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        (F.xxhash64("text") == F.col("text_hash")).alias("lossless"),
-        "piece_ids",
-    )
+    """Each text's ``n_pieces`` and ``piece_ids``, and whether decoding them is ``lossless``."""
+    encoded = sample_pieces(docs.select("doc_id", "text"), tokenizer_file(PIECE_MODEL), verify=True)
+    n_pieces = F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long")
+    return encoded.select("doc_id", n_pieces.alias("n_pieces"), "lossless", "piece_ids")
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

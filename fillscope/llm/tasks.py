@@ -18,7 +18,11 @@ from fillscope.sources.files import Folder
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
-SLICE_SIZE = 4 * 1024 * 1024
+SLICE_SIZE = 2 * 1024 * 1024
+
+# Spark's default of 64 MB is held several times over, in the JVM and in each Python worker.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_SIZE
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "fillscope-modules.zip"
@@ -40,14 +44,22 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """Run ``compute`` on each partition. It yields the columns of ``schema``, a batch at a time."""
-    ship_package(rows.sparkSession)
+    """Run ``compute`` on each partition. It yields the columns of ``schema``, a batch at a time.
+
+    Unless the session has its own limit for the size of Arrow batches, it is given a low one.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives the task, and may sit idle while other stages need the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
