@@ -111,13 +111,12 @@ def archive_quote_store(
 
     Returns the count and the last time of each security's quotes by their fate. Only days that lose
     a row are rewritten. The archive takes the rows before the store gives them up. If a run stops
-    in between, the next takes that half of the move back and starts afresh, so the archive should
-    have no other writer.
+    in between, the next takes that half of the move back and starts afresh.
     """
-    state, prefix = store.manifest(), "archive-move-"
+    state, prefix = store.manifest(), f"move from {store.path} no. "
     move = f"{prefix}{sum(name.startswith(prefix) for name in state.applied)}"
     if archive.has(move):
-        archive.revert()
+        archive.take_back(move)
     fated = with_fates(store.read_dated(), orders, cutoff)
     by_day = checkpoint(
         fated.groupBy("security_id", "fate", "trade_date").agg(

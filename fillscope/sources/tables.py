@@ -105,11 +105,20 @@ class BatchTable:
         base = self.manifest()
         self._commit(base, [], [self._rows(base, base.folders)], [], {})
 
-    def revert(self) -> None:
-        """Take back the last commit, with its rows and its name."""
-        last = self.manifest()
-        earlier = Manifest.numbered(self._folder, last.version - 1)
-        replace(earlier, version=last.version + 1, schema=last.schema).commit(self._folder)
+    def take_back(self, name: str) -> None:
+        """Undo the append of this name. Raises if its rows have been rewritten since."""
+        current = added = self.manifest()
+        while (before := Manifest.numbered(self._folder, added.version - 1)).has(name):
+            added = before
+        own = set(added.folders) - set(before.folders)
+        if not current.has(name) or not own <= set(current.folders):
+            raise changed_meanwhile(self._folder)
+        replace(
+            current,
+            version=current.version + 1,
+            folders=[folder for folder in current.folders if folder not in own],
+            applied={key: number for key, number in current.applied.items() if key != name},
+        ).commit(self._folder)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The committed rows, as of this call or as they were after ``version`` commits."""

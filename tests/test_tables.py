@@ -124,6 +124,17 @@ def test_a_table_remembers_only_the_last_batch_of_a_stream(spark, tmp_path):
     assert _numbers(table) == [0, 1, 2] and table.batch_names() == ["feed"]
 
 
+def test_taking_a_batch_back_leaves_later_ones_and_frees_its_name(spark, tmp_path):
+    table = BatchTable(spark, tmp_path)
+    for number, name in enumerate(["first", "second"]):
+        table.append(spark.range(number, number + 1), name)
+    table.take_back("first")
+    assert _numbers(table) == [1] and table.batch_names() == ["second"]
+    table.consolidate()
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        table.take_back("second")
+
+
 def test_an_upsert_rewrites_only_the_folders_with_a_replaced_row(spark, tmp_path):
     table, layout = LiveTable(spark, tmp_path, "time"), "key string, time timestamp_ntz, n int"
     batches = [[("A", at(0), 1)], [(None, at(5), 2), ("B", at(5), 3)], [(None, at(5), 4)]]
