@@ -4,10 +4,11 @@ A turn is rendered as ``<turn>role<say>text</turn>`` and a line break. Inside a
 backslash is doubled and a marker gets a backslash after its bracket, so no text can pose as a turn
 and every text can be recovered.
 
-The rendered conversation is encoded once, so the tokens are those a model will see. The markers are
-added to the tokenizer as single tokens, after its own ids, and so no token straddles a text's edge.
+The rendered conversation is encoded once by byte-level BPE, so the tokens are those a model will
+see. Each marker is a single token, and so no token straddles a text's edge.
 """
 
+import base64
 import re
 from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
@@ -18,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tiktoken import Encoding
 
 from fillscope.llm.expressions import or_empty
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches, with_computed
@@ -28,6 +29,11 @@ OPEN, SAY, CLOSE = MARKERS = ("<turn>", "<say>", "</turn>")
 
 PART_CHARS = 500_000
 
+# GPT-2's rule for cutting text before merging. The bound keeps its regex engine within its stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"
+)
+
 _TURN = re.compile(f"{OPEN}(.*?){SAY}(.*?){CLOSE}\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURNS_PER_SLICE = 1024
@@ -37,28 +43,31 @@ _FORMATTED = """conv_id long, part long, text string, token_ids array<int>, toke
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer_file: str | PathLike,
+    ranks_file: str | PathLike,
     trained_roles: Collection[str] = ("assistant",),
     train_close: bool = False,
     part_chars: int = PART_CHARS,
+    pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """Render and encode rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
+    ``ranks_file`` is a vocabulary in the format of tiktoken, and ``pattern`` its rule for cutting.
     Returns ``conv_id``, ``part``, the rendered ``text``, and per token its id, its start and end in
     code points, and its ``loss_mask``. The mask covers the texts of ``trained_roles``, and with
     ``train_close`` the marker that ends each, from which a model learns to stop.
 
-    A conversation is one row, part 0. One above ``part_chars`` is cut between turns into parts of
-    about that size, which different tasks encode. In order they hold the same tokens as the whole.
+    A conversation is one row, with a null ``part``. One above ``part_chars`` is cut between turns
+    into numbered parts, which different tasks encode. In order they hold the tokens of the whole.
 
-    A null role or text counts as empty. Rows go by turn, a null one last, and then by role and text.
-    Repeated rows all stay. Rows without an id form one conversation. Other columns are ignored.
+    A null role or text counts as empty. Rows go by turn, a null one last, and then by role and
+    text. Repeated rows all stay. Rows without an id form one conversation. Other columns are
+    ignored.
     """
-    definition = turns.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    ranks = turns.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
     trained_roles = frozenset(trained_roles)
 
     def encode(batches: Batches) -> Iterator[Columns]:
-        tokenizer = chat_tokenizer(definition.value)
+        tokenizer = chat_tokenizer(ranks.value, pattern)
         for batch in in_slices(batches, "turns", _TURNS_PER_SLICE):
             encoded = [
                 _encode(tokenizer, *_render(conversation, trained_roles, train_close))
@@ -77,7 +86,7 @@ def format_conversations(
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Add what formatted conversations say: their ``turns``, and the ``trained_text`` under the mask.
+    """Add the ``turns`` of formatted conversations, and the ``trained_text`` under their masks.
 
     Both are unescaped, and come only from the rendered text, the offsets and the mask.
     """
@@ -110,18 +119,34 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+class ChatTokenizer:
+    """A vocabulary with the markers added. They follow the free id that usually ends a text."""
+
+    def __init__(self, ranks: bytes, pattern: str):
+        lines = map(bytes.split, ranks.splitlines())
+        tokens = {base64.b64decode(token): int(rank) for token, rank in lines}
+        markers = {marker: number for number, marker in enumerate(MARKERS, len(tokens) + 1)}
+        self.encoding = Encoding(
+            "chat", pat_str=pattern, mergeable_ranks=tokens, special_tokens=markers
+        )
+        # How many characters begin in each token, and whether it begins inside a character.
+        self._begun, self._continues = np.zeros((2, self.encoding.n_vocab), np.int32)
+        for token, number in tokens.items():
+            inside = [byte & 0xC0 == 0x80 for byte in token]
+            self._begun[number], self._continues[number] = inside.count(False), any(inside[:1])
+        self._begun[list(markers.values())] = list(map(len, markers))
+
+    def encode(self, text: str) -> tuple[np.ndarray, ...]:
+        """The ids of a text's tokens, and the code points at which each starts and ends."""
+        ids = self.encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
+        ends = self._begun[ids].cumsum(dtype=np.int32)
+        return ids, ends - self._begun[ids] - self._continues[ids], ends
+
+
 @lru_cache(maxsize=1)
-def chat_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a JSON definition with the markers added. It never cuts or pads a text."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A post-processor may trim white space off the offsets.
-    tokenizer.post_processor = None
-    # The strings of its own special tokens are then ordinary text.
-    tokenizer.encode_special_tokens = True
-    tokenizer.add_tokens([AddedToken(marker, normalized=False) for marker in MARKERS])
-    return tokenizer
+def chat_tokenizer(ranks: bytes, pattern: str = SPLIT_PATTERN) -> ChatTokenizer:
+    """The tokenizer for the content of a ranks file, built once per process."""
+    return ChatTokenizer(ranks, pattern)
 
 
 def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
@@ -139,7 +164,7 @@ def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     )
     part = F.expr("floor((coalesce(turn, last) - first) / (last - first + 1) * parts)")
     parted = lookup_join(keyed, oversized, ["conversation"], "left")
-    return parted.withColumn("part", F.coalesce(part, F.lit(0)))
+    return parted.withColumn("part", F.when(F.isnotnull("parts"), F.coalesce(part, F.lit(0))))
 
 
 def _render(
@@ -157,12 +182,11 @@ def _render(
     return "".join(pieces), np.array(spans, np.int64).reshape(-1, 2)
 
 
-def _encode(tokenizer: Tokenizer, text: str, spans: np.ndarray) -> tuple:
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    starts, ends = np.array(encoding.offsets, np.int32).T.copy()
+def _encode(tokenizer: ChatTokenizer, text: str, spans: np.ndarray) -> tuple:
+    ids, starts, ends = tokenizer.encode(text)
     firsts = np.searchsorted(ends, spans[:, 0], "right")
     stops = np.searchsorted(starts, spans[:, 1], "left")
     mask = np.zeros(len(starts), bool)
     for first, stop in zip(firsts, stops):
         mask[first:stop] = True
-    return text, np.array(encoding.ids, np.int32), starts, ends, mask
+    return text, ids, starts, ends, mask

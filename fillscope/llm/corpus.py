@@ -9,7 +9,7 @@ from fillscope.sources.dataset import table_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 

@@ -24,7 +24,7 @@ from fillscope.llm.lm_scoring import fit_language_model, score_texts
 from fillscope.llm.pieces import sample_pieces
 from fillscope.llm.search import quantize, top_k
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
-from fillscope.scratch import new_folder
+from fillscope.scratch import new_folder, store
 
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
@@ -73,19 +73,28 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text read back from the output."""
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    parts = chat.read_back(chat.format_conversations(turns, tokenizer_file(CHAT_TOKENIZER))).select(
-        "conv_id",
-        "part",
-        F.array_size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        "trained_text",
-        F.length("text").alias("n_chars"),
-        F.array_size("token_ids").alias("n_tokens"),
+    transcript, is_part = F.col("transcript"), F.isnotnull("part")
+    digested = (
+        chat.read_back(chat.format_conversations(turns, tokenizer_file(CHAT_TOKENIZER)))
+        .withColumn("transcript", F.array_join(lines, ""))
+        .select(
+            "conv_id",
+            F.array_size("turns").cast("long").alias("n_turns"),
+            F.sha2(transcript, 256).alias("turns_sha256"),
+            F.length("trained_text").cast("long").alias("loss_chars"),
+            F.sha2("trained_text", 256).alias("loss_sha256"),
+            F.length("text").cast("long").alias("formatted_chars"),
+            F.array_size("token_ids").cast("long").alias("n_tokens"),
+            "part",
+            F.when(is_part, transcript).alias("transcript"),
+            F.when(is_part, F.col("trained_text")).alias("trained_text"),
+        )
     )
-    schema = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
-        loss_sha256 string, formatted_chars long, n_tokens long"""
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(in_order, _digest_conversations, schema)
+    # Only a conversation that came in parts has to bring its texts together for its digests.
+    digested = store(digested, "conversations")
+    whole = digested.where(~is_part).drop("part", "transcript", "trained_text")
+    parts = digested.where(is_part).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(map_batches(parts, _digest_conversations, whole.schema))
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -162,7 +171,8 @@ WITH texts AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
     FROM documents
 ), runs AS (
-    SELECT doc_id, unnest(range(len(w))) AS word, unnest([w[i + 1:i + 3] FOR i IN range(len(w))]) run
+    SELECT doc_id, unnest(range(len(w))) AS word,
+           unnest([w[i + 1:i + 3] FOR i IN range(len(w))]) AS run
     FROM texts
 ), places AS (
     SELECT doc_id, word, CASE WHEN run[1:2] = ['cc', 'by'] THEN 'cc-by'
@@ -247,7 +257,8 @@ def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
         transcript.update(part["transcript"].encode())
         trained.update(part["trained_text"].encode())
         n_turns += part["n_turns"]
-        n_trained += len(part["trained_text"])
-        n_chars += part["n_chars"]
+        n_trained += part["loss_chars"]
+        n_chars += part["formatted_chars"]
         n_tokens += part["n_tokens"]
-    return conv_id, n_turns, transcript.hexdigest(), n_trained, trained.hexdigest(), n_chars, n_tokens
+    said, learned = transcript.hexdigest(), trained.hexdigest()
+    return conv_id, n_turns, said, n_trained, learned, n_chars, n_tokens

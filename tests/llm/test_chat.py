@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.samples import prose, table
 
 TURNS = "conv_id long, turn long, role string, text string"
+END_OF_TEXT = 50_256
 
 # In the order in which they are to be rendered.
 ODD_TURNS = [
@@ -44,8 +45,8 @@ def test_escaping_removes_every_marker_reversibly(text):
 
 
 def test_digests_read_back_equal_those_of_the_input(spark):
-    chance = random.Random(0)
-    rows = ODD_TURNS + [(3, n, ("user", "assistant")[n % 2], prose(chance, 25_000)) for n in range(4)]
+    chance, roles = random.Random(0), ("user", "assistant")
+    rows = ODD_TURNS + [(3, n, roles[n % 2], prose(chance, 25_000)) for n in range(4)]
     expected = []
     for conv_id in (1, 2, 3, None):
         turns = [(role or "", text or "") for key, _, role, text in rows if key == conv_id]
@@ -61,10 +62,11 @@ def test_digests_read_back_equal_those_of_the_input(spark):
 def test_the_masked_tokens_decode_to_the_assistants_texts(spark, tokenizer_path, train_close):
     turns = table(spark, ODD_TURNS[:8], TURNS)
     (row,) = chat.format_conversations(turns, tokenizer_path, train_close=train_close).collect()
-    tokenizer = chat.chat_tokenizer(tokenizer_path.read_text())
+    tokenizer = chat.chat_tokenizer(tokenizer_path.read_bytes()).encoding
     assert tokenizer.decode(row.token_ids) == row.text
-    assert tokenizer.token_to_id("<|endoftext|>") not in row.token_ids
-    assert row.token_ids.count(tokenizer.token_to_id(chat.CLOSE)) == 8
+    assert tokenizer.decode_with_offsets(row.token_ids)[1] == row.token_starts
+    assert END_OF_TEXT not in row.token_ids
+    assert row.token_ids.count(tokenizer.encode_single_token(chat.CLOSE)) == 8
 
     masked = [token for token, trained in zip(row.token_ids, row.loss_mask) if trained]
     answers = [chat.escape(text or "") for _, _, role, text in ODD_TURNS[:8] if role == "assistant"]
@@ -80,5 +82,12 @@ def test_the_parts_of_an_oversized_conversation_hold_the_same_tokens(spark, toke
         assert [value for part in parts for value in part[column]] == whole[column]
 
 
+@pytest.mark.parametrize("unit", [" ", "ab", "!", "7"])
+def test_a_run_of_a_million_like_characters_is_encoded(tokenizer_path, unit):
+    tokenizer, text = chat.chat_tokenizer(tokenizer_path.read_bytes()), unit * 1_100_000 + "é"
+    ids, _, ends = tokenizer.encode(text)
+    assert tokenizer.encoding.decode(ids.tolist()) == text and ends[-1] == len(text)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(table(spark, [], TURNS)).isEmpty()
