@@ -69,7 +69,7 @@ def similar_pairs(
     join = _Join(docs, similarity)
     names = join.classes.select("set_id", "class_id")
     links = (
-        join.verified(join.cell_sets().withColumn("attached", F.lit(False)), _all_links)
+        join.verified(join.cells.withColumn("attached", F.lit(False)), _all_links)
         .distinct()
         .join(names.toDF("left", "one"), "left")
         .join(names.toDF("right", "other"), "right")
@@ -86,9 +86,9 @@ def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
     it need no comparing with each other, so a group of near copies of one text takes linear work.
     """
     join = _Join(docs, similarity)
-    placed = store(join.attach_to_hubs(join.cell_sets()), "attached-sets")
-    edges = join.verified(placed, _spanning_links).select("left", "right")
-    roots = connected_components(edges.union(placed.where("attached").select("hub", "set_id")))
+    cells = join.attach_to_hubs()
+    edges = join.verified(cells, _spanning_links).select("left", "right")
+    roots = connected_components(edges.union(cells.where("attached").select("hub", "set_id")))
     rooted = with_lane(
         join.classes.join(roots.toDF("set_id", "root"), "set_id", "left"), "set_id"
     ).withColumn("root", F.coalesce("root", "set_id"))
@@ -121,12 +121,19 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 class _Join:
-    """The steps that both results share. Each is stored, so that none reads the texts again."""
+    """The steps that both results share, each stored in the shared folder.
+
+    Attributes:
+        rows: Each document's set, by its size, fingerprint and prefix.
+        classes: Each distinct set, with the ``set_id`` of the row that represents it.
+        cells: The ``hub``, ``set_id`` and ``size`` of the members of each cell that has several.
+        sets: The ``shingles`` of those members, which are the only ones ever stored whole.
+    """
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self.similarity = similarity
-        self.docs = docs.select(F.col("doc_id").cast("long"), "text")
-        described = prefixed_sets(self.docs, similarity.width, similarity.ratio)
+        docs = docs.select(F.col("doc_id").cast("long"), "text")
+        described = prefixed_sets(docs, similarity.width, similarity.ratio)
         numbered = store(described.withColumn("set_id", F.monotonically_increasing_id()), "sets")
         takes_part = (F.col("size") > 0) & F.isnotnull("doc_id")
         self.rows = with_lane(numbered, "set_id").withColumn(
@@ -136,6 +143,8 @@ class _Join:
         facts["class_id"] = F.min("doc_id")
         classes = summarise(self.rows.where(takes_part), ["fingerprint"], facts)
         self.classes = store(classes, "classes")
+        self.cells = store(self._find_cells(), "cells")
+        self.sets = store(self._read_sets(docs), "whole-sets")
 
     def members(self, classes: DataFrame, *labels: str) -> DataFrame:
         """Every row with the given labels of its class, or its own id if it has no class."""
@@ -147,46 +156,26 @@ class _Join:
             "text_hash",
         )
 
-    def cell_sets(self) -> DataFrame:
-        """The members of each cell that has several, with their whole sets read from the texts."""
-        ratio, width = self.similarity.ratio, self.similarity.width
-        boundary = self.similarity.boundary
-        if boundary is None:
-            boundary = size_boundary(self.classes, ratio)
-        representatives = self.rows.join(self.classes.select("set_id"), "set_id", "left_semi")
-        candidates = store(candidate_cells(representatives, ratio, boundary), "candidates")
-        members = with_lane(candidates, "set_id")
-        cells = summarise(members, ["hub"], {"members": F.count("*")}).where("members > 1")
-        members = store(join_summary(members, cells, ["hub"], "left_semi"), "members")
-
-        def read_sets(batches: Batches) -> Iterator[Columns]:
-            for batch in in_slices(batches, "text"):
-                sets = shingle_sets(spaced_words(batch["text"]), width)
-                # Another text may go by the same id.
-                same = pc.equal(pa.array(fingerprints(sets)), batch["fingerprint"])
-                yield batch["set_id"].filter(same), pa.array(sets).filter(same)
-
-        wanted = self.classes.join(members, "set_id", "left_semi").select(
-            F.col("class_id").alias("doc_id"), "set_id", "fingerprint"
-        )
-        texts = self.docs.join(broadcast_if_small(wanted), "doc_id")
-        sets = map_batches(texts, read_sets, "set_id long, shingles array<long>")
-        placed = members.join(sets.dropDuplicates(["set_id"]), "set_id")
-        return store(placed.select("hub", "set_id", "size", "shingles"), "cell-sets")
-
-    def attach_to_hubs(self, placed: DataFrame) -> DataFrame:
-        """In cells of several blocks, mark the sets that link with the hub as ``attached``."""
-        crowded = placed.groupBy("hub").agg(self._blocks(F.lit(True)).alias("n")).where("n > 1")
-        hubs = placed.where("set_id = hub").join(crowded, "hub", "left_semi")
-        hubs = hubs.select("hub", F.col("shingles").alias("hub_shingles"))
+    def attach_to_hubs(self) -> DataFrame:
+        """The cells. In those of several blocks, sets that link with the hub are ``attached``."""
+        cells = self.cells
+        crowded = cells.groupBy("hub").agg(self._blocks(F.lit(True)).alias("n")).where("n > 1")
+        if crowded.isEmpty():
+            return cells.withColumn("attached", F.lit(False))
+        members = broadcast_if_small(lookup_join(cells, crowded, ["hub"], "left_semi"))
+        placed = self.sets.join(members, "set_id")
+        hubs = placed.where("set_id = hub").select("hub", F.col("shingles").alias("hub_shingles"))
         above, below = self.similarity.ratio.as_integer_ratio()
         shared = F.array_size(F.array_intersect("shingles", "hub_shingles")).cast("long")
         total = F.col("size").cast("long") + F.array_size("hub_shingles")
-        attached = F.coalesce(shared * (above + below) >= total * above, F.lit(False))
-        compared = lookup_join(placed, hubs, ["hub"], "left")
-        return compared.select(*placed.columns, attached.alias("attached"))
+        verdicts = (
+            lookup_join(placed, hubs.dropDuplicates(["hub"]), ["hub"])
+            .groupBy("hub", "set_id")
+            .agg(F.bool_or(shared * (above + below) >= total * above).alias("attached"))
+        )
+        return store(cells.join(verdicts, ["hub", "set_id"], "left").fillna(False), "attached")
 
-    def verified(self, placed: DataFrame, choose: Callable) -> DataFrame:
+    def verified(self, cells: DataFrame, choose: Callable) -> DataFrame:
         """Compare the sets of each cell, but no two attached ones, and return the chosen links."""
         above, below = self.similarity.ratio.as_integer_ratio()
 
@@ -204,7 +193,34 @@ class _Join:
                 links = [compare(tile.values) for tile in batch["tile"]]
                 yield [np.concatenate(column) for column in zip(*links)]
 
-        return map_batches(self._tiles(placed), verify, "left long, right long, jaccard double")
+        return map_batches(self._tiles(cells), verify, "left long, right long, jaccard double")
+
+    def _find_cells(self) -> DataFrame:
+        ratio, boundary = self.similarity.ratio, self.similarity.boundary
+        if boundary is None:
+            boundary = size_boundary(self.classes, ratio)
+        spare = self.rows.select("set_id").join(self.classes, "set_id", "left_anti")
+        representatives = self.rows.join(broadcast_if_small(spare), "set_id", "left_anti")
+        candidates = store(candidate_cells(representatives, ratio, boundary), "candidates")
+        members = with_lane(candidates, "set_id")
+        cells = summarise(members, ["hub"], {"members": F.count("*")}).where("members > 1")
+        return join_summary(members, cells, ["hub"], "left_semi").select(*candidates.columns)
+
+    def _read_sets(self, docs: DataFrame) -> DataFrame:
+        width = self.similarity.width
+
+        def read(batches: Batches) -> Iterator[Columns]:
+            for batch in in_slices(batches, "text"):
+                sets = shingle_sets(spaced_words(batch["text"]), width)
+                # Another text may go by the same id.
+                same = pc.equal(pa.array(fingerprints(sets)), batch["fingerprint"])
+                yield batch["set_id"].filter(same), pa.array(sets).filter(same)
+
+        wanted = self.classes.join(self.cells, "set_id", "left_semi").select(
+            F.col("class_id").alias("doc_id"), "set_id", "fingerprint"
+        )
+        texts = docs.join(broadcast_if_small(wanted), "doc_id")
+        return map_batches(texts, read, "set_id long, shingles array<long>")
 
     def _blocks(self, counted: Column) -> Column:
         """The aggregate that tells how many blocks the counted sets need."""
@@ -212,11 +228,11 @@ class _Join:
         blocks = F.ceil(or_zero(weight) / self.similarity.block_shingles)
         return F.least(blocks, F.count_if(counted)).cast("int")
 
-    def _tiles(self, placed: DataFrame) -> DataFrame:
+    def _tiles(self, cells: DataFrame) -> DataFrame:
         """The sets of each pair of a cell's blocks. Those of attached sets are numbered last."""
         attached, loose, tied = F.col("attached"), F.col("loose"), F.col("tied")
         split_cells = (
-            placed.groupBy("hub")
+            cells.groupBy("hub")
             .agg(self._blocks(~attached).alias("loose"), self._blocks(attached).alias("tied"))
             .where((loose != 1) | (tied != 0))
         )
@@ -224,10 +240,11 @@ class _Join:
         own_block = F.when(attached, loose + F.pmod(spread, tied)).otherwise(F.pmod(spread, loose))
         partners = F.sequence(F.lit(0), F.when(attached, loose).otherwise(loose + tied) - 1)
         return (
-            lookup_join(placed, split_cells, ["hub"], "left")
+            lookup_join(cells, split_cells, ["hub"], "left")
             .fillna({"loose": 1, "tied": 0})
             .where(loose > 0)
             .withColumn("block", own_block)
+            .join(self.sets.dropDuplicates(["set_id"]), "set_id")
             .withColumn("partner", F.explode(partners))
             .groupBy("hub", F.least(block, partner), F.greatest(block, partner))
             .agg(F.collect_list(F.struct("set_id", "block", "shingles")).alias("tile"))
