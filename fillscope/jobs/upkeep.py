@@ -6,15 +6,16 @@ Quotes have no key. Two are the same if all their columns are equal, null being
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.defaults import LOOKBACK_SECONDS
-from fillscope.functions.times import day_of, falls_on
+from fillscope.functions.times import falls_on
 from fillscope.operators.days import days_of
 from fillscope.operators.lookup import lookup_join
 from fillscope.plans.pulls import missed_quotes
 from fillscope.plans.retention import ARCHIVED, with_fates
+from fillscope.plans.series import dated
 from fillscope.schemas import QUOTES
 from fillscope.scratch import checkpoint
 from fillscope.sources.quote_store import QuoteStore
@@ -76,22 +77,26 @@ def _counts_by_security(**tables: DataFrame) -> DataFrame:
 def compact_quote_store(store: QuoteStore) -> DataFrame:
     """Rewrite the days that changed since they were last compacted, with each distinct row once.
 
+    Only hashes are shuffled to find the rows that may repeat, and only those rows are compared.
     Readers see the old days until all new ones are complete. The account covers every day, and
-    counts rows from the files' footers.
+    takes its row counts from the files' footers.
     """
     state, before = store.manifest(), store.read_dated()
-    copies = []
-    if days := set(store.days()) - store.finished_days():
-        changed, seen = store.read_days(days), Observation()
-        group_sizes = F.collect_set(F.struct(day_of("timestamp"), "count")).alias("sizes")
-        counted = changed.groupBy(*changed.columns).count().observe(seen, group_sizes)
-        store.replace_days(counted.drop("count"), days, based_on=state)
-        copies = [tuple(size) for size in seen.get["sizes"]]
-    largest = store.spark.createDataFrame(copies, "day int, copies long")
+    days = set(store.days()) - store.finished_days()
+    changed = store.read_days(days)
+    hashed = changed.withColumn("_digest", F.xxhash64(*changed.columns))
+    repeated = hashed.groupBy("_digest").count().where("count > 1").toDF("_digest", "_times")
+    marked, may_repeat = lookup_join(hashed, repeated, ["_digest"], "left"), F.isnotnull("_times")
+    groups = checkpoint(
+        marked.where(may_repeat).groupBy(*changed.columns).agg(F.count("*").alias("copies"))
+    )
+    if days:
+        single = marked.where(~may_repeat).select(*changed.columns)
+        store.replace_days(single.union(groups.drop("copies")), days, based_on=state)
     parts = (
         before.select("trade_date", F.lit(1).alias("before")),
         store.read_dated().select("trade_date", F.lit(1).alias("after")),
-        largest.select(F.date_from_unix_date("day").alias("trade_date"), "copies"),
+        dated(groups).select("trade_date", "copies"),
     )
     return (
         reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

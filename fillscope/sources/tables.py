@@ -28,6 +28,8 @@ from fillscope.sources.manifests import BatchName, Manifest, applied_entries, ch
 
 DAY = "epoch_day"
 
+_SMALL_BATCH = 32 * 1024 * 1024
+
 # The folder name under which Spark writes the rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,8 +42,11 @@ def is_adaptive(rows: DataFrame) -> bool:
 def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring together the rows that go to one folder, so that it gets few and even files.
 
-    Adaptive execution merges small groups and splits large ones.
+    Adaptive execution merges small groups and splits large ones. It would give a small batch to a
+    single task, though, which then opens the files of many folders one after another.
     """
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _SMALL_BATCH:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns) if is_adaptive(rows) else rows.repartition(*columns)
 
 
