@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models.
 
-The operators take DataFrames with fixed column names, mostly ``doc_id`` and ``text``, and return
-DataFrames. Those that need several passes run the earlier ones when called, and keep what they
-found in the shared folder. Nothing else in the library depends on this subpackage.
+The operators take DataFrames with fixed column names, mostly an integer ``doc_id`` and a ``text``,
+and return DataFrames. Those that need several passes run the earlier ones when called, and keep
+what they found in the shared folder. Nothing else in the library depends on this subpackage.
 """

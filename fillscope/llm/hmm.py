@@ -24,7 +24,7 @@ class HiddenMarkovModel:
 
     @classmethod
     def random(cls, frequencies: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """A starting point: long-lived states that each distort the frequencies in their own way."""
+        """A starting point: long-lived states that each distort the frequencies differently."""
         noise = np.random.default_rng(seed).exponential(size=(len(frequencies), states))
         emission = (frequencies[:, None] + 1) * noise
         transition = _INITIAL_STAY * np.eye(states) + (1 - _INITIAL_STAY) / states
@@ -43,7 +43,7 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The log10 probability of each sequence, summed over all paths of states."""
         layout = Lockstep(lengths)
-        _, scales = self._forward(layout, layout.pack(symbols))
+        *_, scales = self._forward(layout, layout.pack(symbols))
         return np.bincount(owners_of(lengths), np.log10(scales[layout.slots, 0]), len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -53,23 +53,27 @@ class HiddenMarkovModel:
         """
         layout = Lockstep(lengths)
         symbols = layout.pack(symbols).astype(np.intp)
-        forward, scales = self._forward(layout, symbols)
-        ahead = self.emission.take(symbols, axis=0)
-        ahead /= scales
-        backward, reverse = np.ones_like(forward), self.transition.T.copy()
+        visits, predicted, _ = self._forward(layout, symbols)
+        moves, reverse = np.zeros_like(self.transition), self.transition.T.copy()
+        # Going back, the forward probabilities are turned into posteriors where they lie.
         for before, now in layout.steps(backward=True):
-            current = ahead[now]
-            current *= backward[now]
-            current.dot(reverse, out=backward[before])
-        moves = forward.take(layout.predecessors(), axis=0).T @ ahead[layout.first.stop :]
-        visits = np.multiply(forward, backward, out=backward)
-        emissions = [np.bincount(symbols, state, len(self.emission)) for state in visits.T]
+            earlier, surprise = visits[before], visits[now] / predicted[now]
+            moves += earlier.T.dot(surprise)
+            earlier *= surprise.dot(reverse)
+        states = len(self.initial)
+        cells = predicted.view(np.int64)
+        np.add(symbols[:, None] * states, np.arange(states), out=cells)
+        emissions = np.bincount(cells.ravel(), visits.ravel(), self.emission.size)
         starts = visits[layout.first].sum(axis=0)
-        return np.vstack([starts, moves * self.transition, np.column_stack(emissions)])
+        return np.vstack([starts, moves * self.transition, emissions.reshape(-1, states)])
 
-    def _forward(self, layout: Lockstep, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The forward probabilities, scaled to add up to 1 at each step, and the scales."""
+    def _forward(self, layout: Lockstep, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The probabilities of the states after and before each symbol is seen, and the scales.
+
+        A scale is the probability of a symbol given those before it.
+        """
         forward = self.emission.take(symbols, axis=0)
+        predicted = np.empty_like(forward)
         scales, ones = np.empty((len(symbols), 1)), np.ones((len(self.initial), 1))
 
         def advance(now: slice, prior: np.ndarray) -> None:
@@ -79,5 +83,5 @@ class HiddenMarkovModel:
 
         advance(layout.first, self.initial)
         for before, now in layout.steps():
-            advance(now, forward[before].dot(self.transition))
-        return forward, scales
+            advance(now, forward[before].dot(self.transition, out=predicted[now]))
+        return forward, predicted, scales

@@ -11,6 +11,8 @@ and each get their row in scoring, as do rows with a null id. Other columns are
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import repeat
 from math import log10
 
 import numpy as np
@@ -23,8 +25,8 @@ from fillscope.functions.columns import or_zero
 from fillscope.llm.hmm import HiddenMarkovModel
 from fillscope.llm.ragged import as_lists, owners_of
 from fillscope.llm.skew import most_frequent
-from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
-from fillscope.llm.words import SpacedWords, spaced_words
+from fillscope.llm.tasks import BATCH_BYTES, Batches, Columns, by_size, in_slices, map_batches
+from fillscope.llm.words import SpacedWords, raw_bytes, spaced_words
 from fillscope.scratch import store
 
 _END, _RARE, _FIRST_WORD = range(3)
@@ -42,14 +44,18 @@ class Lexicon:
 
     def places(self, words: SpacedWords) -> np.ndarray:
         """Each word's place in the lexicon, or the lexicon's size if it is not there."""
-        places = pc.index_in(words.vocabulary, self.words).fill_null(len(self.words))
-        return places.to_numpy()[words.codes]
+        places = map(self._places.get, raw_bytes(words.vocabulary), repeat(len(self.words)))
+        return np.fromiter(places, np.int32)[words.codes]
 
     def symbols(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The symbols of the texts, each followed by the end."""
         symbols = np.where(places < self.common, places + _FIRST_WORD, _RARE)
         return np.insert(symbols, np.cumsum(lengths), _END)
 
+    @cached_property
+    def _places(self) -> dict[bytes, int]:
+        return {word: place for place, word in enumerate(raw_bytes(self.words))}
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -133,7 +139,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_tokens(batches: Batches) -> Iterator[Columns]:
-    for batch in in_slices(batches, "text"):
+    for batch in in_slices(batches, "text", BATCH_BYTES):
         words = spaced_words(batch["text"])
         yield words.vocabulary, np.bincount(words.codes)
         yield [_END_TOKEN], [len(batch)]
@@ -182,7 +188,7 @@ def _scan(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def scan(batches: Batches) -> Iterator[Columns]:
         chain, lexicon = shared.value
         logs = np.log10(np.append(lexicon.counts, 0) + 1)
-        for batch in in_slices(batches, "text"):
+        for batch in in_slices(by_size(batches, "text"), "text"):
             words = spaced_words(batch["text"])
             places, rows, size = lexicon.places(words), owners_of(words.lengths), len(batch)
             rare, unlisted = places >= lexicon.common, places == len(lexicon.words)

@@ -4,7 +4,9 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -22,23 +24,25 @@ SLICE_SIZE = 2 * 1024 * 1024
 
 # Spark's default of 64 MB is held several times over, in the JVM and in each Python worker.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * SLICE_SIZE
+BATCH_BYTES = 4 * SLICE_SIZE
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "fillscope-modules.zip"
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    folder = Folder(spark, new_folder(spark, "modules"))
-    folder.create(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    with _shipping:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(_PACKAGE.rglob("*.py")):
+                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
+        folder = Folder(spark, new_folder(spark, "modules"))
+        folder.create(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
 def map_batches(
@@ -51,7 +55,7 @@ def map_batches(
     spark = rows.sparkSession
     ship_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
@@ -70,11 +74,12 @@ def with_computed(
     compute: Callable[..., Columns],
     schema: str,
     slice_size: int = SLICE_SIZE,
+    alike: bool = False,
 ) -> DataFrame:
     """Add the columns of ``schema``, computed row for row from the Arrow arrays of ``inputs``.
 
-    Slices are measured on the first input. As in ``withColumns``, a new column replaces an old one
-    of its name.
+    Slices are measured on the first input, and with ``alike`` hold rows of like size. As in
+    ``withColumns``, a new column replaces an old one of its name.
     """
     added = StructType.fromDDL(schema)
     kept = [place for place, name in enumerate(rows.columns) if name.lower() not in added.names]
@@ -82,6 +87,7 @@ def with_computed(
     given = [places[rows.columns.index(name)] for name in inputs]
 
     def extend(batches: Batches) -> Iterator[Columns]:
+        batches = by_size(batches, given[0]) if alike else batches
         for batch in in_slices(batches, given[0], slice_size):
             yield [*batch.select(kept).columns, *compute(*batch.select(given).columns)]
 
@@ -93,7 +99,15 @@ def with_computed(
 def in_slices(batches: Batches, column: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``size`` bytes or elements, or a single row."""
     for batch in batches:
-        values = batch[column]
-        measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        for group in groups_of(measure(values).fill_null(0).to_numpy(), size):
+        for group in groups_of(_sizes(batch[column]), size):
             yield batch[group]
+
+
+def by_size(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
+    """Sort each batch by the size of a column. Alike sequences take fewer steps in lockstep."""
+    return (batch.take(np.argsort(_sizes(batch[column]), kind="stable")) for batch in batches)
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy()
