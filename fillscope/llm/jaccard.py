@@ -32,6 +32,9 @@ from fillscope.scratch import store
 # Toward the size of a block, a set counts as at least this many shingles.
 _LEAST_WEIGHT = 512
 
+# In a cell of more sets than this, comparing each with the hub first saves more than it costs.
+_CROWDED = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -157,9 +160,9 @@ class _Join:
         )
 
     def attach_to_hubs(self) -> DataFrame:
-        """The cells. In those of several blocks, sets that link with the hub are ``attached``."""
+        """The cells. In the crowded ones, the sets that link with the hub are ``attached``."""
         cells = self.cells
-        crowded = cells.groupBy("hub").agg(self._blocks(F.lit(True)).alias("n")).where("n > 1")
+        crowded = cells.groupBy("hub").count().where(F.col("count") > _CROWDED)
         if crowded.isEmpty():
             return cells.withColumn("attached", F.lit(False))
         members = broadcast_if_small(lookup_join(cells, crowded, ["hub"], "left_semi"))

@@ -36,17 +36,19 @@ _FREQUENT_WORDS = 2**18
 _SHINGLES_PER_COUNT = 2**22
 
 # Shuffling one signature costs about as much as scanning this many entries of a list.
-_SIGNATURE_COST = 256
+_SIGNATURE_COST = 4
 _LARGEST_BOUNDARY = 4096
 
+# Up to this length, the sets of a list are paired with each other.
 _SHORT_LIST = 16
 
 
 def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Describe each row's set by ``size``, ``fingerprint`` and ``prefix``, plus one more shingle.
 
-    The first ``n_rare`` shingles of the set are not frequent. ``scan_cost`` estimates the total
-    length of the prefix's inverted lists.
+    The first ``n_rare`` shingles of the set are not frequent. ``scan_cost`` estimates the entries
+    that scanning the prefix's lists reads. A long list is not read, and costs as much as the
+    longest short one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_count_frequent(docs.select("text"), width))
 
@@ -61,7 +63,7 @@ def prefixed_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
                 leading = own.argsort(kind="stable")[: _prefix_length(len(own), threshold) + 1]
                 prefixes.append(shingles[leading])
                 n_rare.append(np.count_nonzero(own == 1))
-                costs.append(own[leading[:-1]].sum())
+                costs.append(np.minimum(own[leading[:-1]], _SHORT_LIST).sum())
             yield *batch.columns[:2], sizes, fingerprints(sets), prefixes, n_rare, costs
 
     schema = """doc_id long, text_hash long, size int, fingerprint binary, prefix array<long>,

@@ -8,7 +8,7 @@ import pytest
 
 from fillscope.llm import jaccard
 from fillscope.llm.jaccard import Similarity
-from fillscope.llm.jaccard_candidates import cheapest_boundary
+from fillscope.llm.jaccard_candidates import cheapest_boundary, size_boundary
 from tests.comparing import assert_same_rows
 from tests.llm.samples import prose, table, words
 
@@ -91,7 +91,17 @@ def test_long_lists_move_the_boundary_up():
         costs = [(size, 100, 100 * (size // 10 + 1) * list_length) for size in range(1, 500)]
         return cheapest_boundary(costs, Fraction(9, 10))
 
-    assert boundary(1) < boundary(1000) < boundary(4000) < 499
+    assert boundary(1) < boundary(8) < boundary(16) < 499
+
+
+def test_a_large_group_of_near_copies_is_settled_by_its_hub(spark):
+    original = words(random.Random(3), 200)
+    copies = [[*original[: n % 200], f"edit{n}", *original[n % 200 :]] for n in range(3000)]
+    join = jaccard._Join(table(spark, enumerate(map(" ".join, copies))), Similarity())
+    assert size_boundary(join.classes, Fraction(4, 5)) == 0
+    cells = join.attach_to_hubs()
+    assert cells.count() < 4 * len(copies)
+    assert cells.where("NOT attached").count() < 0.05 * len(copies)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
