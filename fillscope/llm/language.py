@@ -101,7 +101,7 @@ def identify_languages(
         return _identify(texts, shared.value, switch_penalty)
 
     slice_size = 4 * SLICE_SIZE // max(4, len(profiles.languages))
-    return with_computed(docs, ["text"], identify, _IDENTIFIED, slice_size)
+    return with_computed(docs, ["text"], identify, _IDENTIFIED, slice_size, alike=True)
 
 
 def best_labels(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
