@@ -33,7 +33,7 @@ from fillscope.scratch import store
 # How many counts are broadcast at most.
 _FREQUENT_SHINGLES = 2**20
 _FREQUENT_WORDS = 2**18
-_SHINGLES_PER_COUNT = 2**22
+_SHINGLES_PER_COUNT = 2**21
 
 # Shuffling one signature costs about as much as scanning this many entries of a list.
 _SIGNATURE_COST = 4
@@ -162,7 +162,7 @@ class _Counts:
 def _count_frequent(texts: DataFrame, width: int) -> tuple[_Counts, _Counts]:
     """How often the most frequent words occur, and in how many texts the most frequent shingles do.
 
-    A task reports only what recurs among a few million of its shingles, which leaves out nearly all
+    A task reports only what recurs among two million of its shingles, which leaves out nearly all
     of them and cannot miss a shingle that a large share of all texts have.
     """
 

@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from fillscope.llm.ragged import Lockstep, as_lists, groups_of, offsets_of, ranges
 from fillscope.llm.words import raw_bytes
 
-BYTES_AT_ONCE = 1024 * 1024
+BYTES_AT_ONCE = 512 * 1024
 
 _WORD_MARK = "▁"
 _SPACE = ord(" ")

@@ -60,10 +60,12 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        # With one allocator for both, NumPy and Arrow reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
         # The worker outlives the task, and may sit idle while other stages need the memory.
-        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
