@@ -1,5 +1,7 @@
 """The nightly run, from raw input to the published cost report."""
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from fillscope.jobs.upkeep import new_quotes
 from fillscope.plans.quality import VALID, quote_verdict
 from fillscope.plans.reports import tca_report
 from fillscope.schemas import ORDERS, QUOTES
+from fillscope.sources.catalog import bind_by_position
 from fillscope.sources.dataset import Dataset
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable, ScreenedTable
@@ -73,9 +76,7 @@ class EndOfDay:
         files, screened = set(quotes.inputFiles()), self._screened_files()
         write = self.rejected_quotes.replace
         if screened and screened <= files:
-            write = self.rejected_quotes.append
-            quotes = spark.read.schema(QUOTES).option("recursiveFileLookup", True)
-            quotes = quotes.parquet(*sorted(files - screened))
+            write, quotes = self.rejected_quotes.append, self._quotes_in(files - screened)
         judged = quotes.select(*QUOTES.names, quote_verdict().alias("verdict"))
 
         # A list of files counts once the quarantine names it, so a stop in between does no harm.
@@ -85,6 +86,16 @@ class EndOfDay:
         listing = self.screened_files.manifest().version
         write(judged.where(F.col("verdict") != VALID), name, screened_files=listing)
 
+    def _quotes_in(self, files: set[str]) -> DataFrame:
+        """The quotes of some files. History and feed are read apart, as their types may differ."""
+        spark = self.inputs.spark
+        parts = [spark.createDataFrame([], QUOTES).limit(0)]
+        for source in (self.inputs.quotes, self.feed_quotes.read()):
+            if own := sorted(files.intersection(source.inputFiles())):
+                rows = spark.read.parquet(*own, recursiveFileLookup=True).select(*QUOTES.names)
+                parts.append(bind_by_position(spark, rows, QUOTES))
+        return reduce(DataFrame.union, parts)
+
     def _screened_files(self) -> set[str]:
         listing = self.rejected_quotes.manifest().notes.get("screened_files")
         if listing is None:

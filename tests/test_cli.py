@@ -63,6 +63,11 @@ def test_the_life_of_a_store(spark, run, awkward, tmp_path):
     everything = {*rows_of(awkward.quotes), *rows_of(awkward.feed.drop("received_at"))}
     assert_same_rows(QuoteStore(spark, tmp_path).read(), everything)
 
+    run("archive", *data, *target, "--archive", tmp_path / "archive", "--cutoff", "2024-03-09")
+    archived = BatchTable(spark, tmp_path / "archive").read()
+    assert not archived.isEmpty()
+    assert_same_rows(QuoteStore(spark, tmp_path).read().union(archived), everything)
+
 
 def test_following_a_feed_until_caught_up(spark, awkward, tmp_path):
     folders = {name: str(tmp_path / name) for name in ("landing", "store", "progress")}
