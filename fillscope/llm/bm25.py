@@ -4,27 +4,64 @@ Scores are relative: an entry's BM25 score for a query is divided by its score f
 threshold then suits short and long entries alike.
 
 Posting lists are cut into blocks at fixed entry numbers (Dimopoulos et al., 2013), so the blocks of
-all lists line up. Adding up their maxima rules out nearly every block for a whole batch of queries
-at once. WAND cursors then run only through the blocks that are left.
+all lists line up, and a block is ruled out by adding up its maxima. That takes three steps, none of
+which can lose an entry:
+
+1. An entry's commonest words fill nearly all postings, but cannot reach the threshold alone. They
+   are taken as present, and only the short lists of the other words are read.
+2. In the blocks that are left, the common words are looked up too.
+3. WAND cursors run through the blocks whose maxima still reach the threshold, all in lockstep.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-from fillscope.llm.ragged import groups_of, offsets_of, owners_of, ranges, run_starts
+from fillscope.llm.ragged import groups_of, is_among, offsets_of, owners_of, ranges, run_starts
 
 _K1, _B = 1.2, 0.75
 _BOUNDS_AT_ONCE = 2**17
+# A posting holds its entry's number in these bits, and its term's above them.
+_PAST_ALL = 2**32 - 1
 _ROUNDING = 1e-9
+# Bounds are differences of long running sums, and so less exact than scores.
+_BOUND_MARGIN = 1e-6
+
+# The words that are taken as present make up at most this share of the threshold.
+_GRANTED_SHARE = 0.6
+
+
+@dataclass(frozen=True)
+class Collection:
+    """How many entries there are, their mean length, and in how many of them each word occurs."""
+
+    size: int
+    mean_length: float
+    spread: Mapping[str, int]
+
+    @classmethod
+    def of(cls, entries: Sequence[Sequence[str]]) -> "Collection":
+        """The statistics of entries that are all at hand."""
+        spread = Counter(word for words in entries for word in set(words))
+        return cls(len(entries), sum(map(len, entries)) / len(entries), spread)
 
 
 class BlockMaxIndex:
-    """An inverted index of entries, each a non-empty list of words."""
+    """An inverted index of entries, each a non-empty list of words.
 
-    def __init__(self, entries: Sequence[Sequence[str]], block_size: int = 4):
+    Entries that are only part of a ``collection`` are weighted by it, and so score as they would in
+    an index of the whole.
+    """
+
+    def __init__(
+        self,
+        entries: Sequence[Sequence[str]],
+        block_size: int = 4,
+        collection: Collection | None = None,
+    ):
+        collection = collection or Collection.of(entries)
         self.terms: dict[str, int] = {}
         postings = [
             (self.terms.setdefault(word, len(self.terms)), number, count)
@@ -32,67 +69,95 @@ class BlockMaxIndex:
             for word, count in Counter(words).items()
         ]
         terms, numbers, counts = np.array(sorted(postings)).T
-        spread = np.bincount(terms)
-        rarity = np.log1p((len(entries) - spread + 0.5) / (spread + 0.5))
+        spread = np.array([collection.spread[word] for word in self.terms])
+        rarity = np.log1p((collection.size - spread + 0.5) / (spread + 0.5))
         lengths = np.array([len(words) for words in entries])
-        damping = _K1 * (1 - _B + _B * lengths / lengths.mean())
+        damping = _K1 * (1 - _B + _B * lengths / collection.mean_length)
         weights = rarity[terms] * counts * (_K1 + 1) / (counts + damping[numbers])
 
-        self._entries = numbers.copy()
+        self._postings = terms << 32 | numbers
         self._impacts = weights / np.bincount(numbers, weights)[numbers]
-        self._block_count = (len(entries) - 1) // block_size + 1
+
+        # From here on, a list is the part of one term's postings that lies in one block.
         starts = np.flatnonzero(run_starts(terms) | run_starts(numbers // block_size))
         self._posting_offsets = np.append(starts, len(terms))
-        self._blocks = numbers[starts] // block_size
+        self._terms, self._blocks = terms[starts], numbers[starts] // block_size
         self._maxima = np.maximum.reduceat(self._impacts, starts)
-        self._blocks_per_term = np.bincount(terms[starts])
-        self._block_offsets = offsets_of(self._blocks_per_term)
+        from_commonest = _running_sums(self._impacts, numbers, rarity[terms])
+        self._with_commoner = np.maximum.reduceat(from_commonest, starts)
+        self._lists_by_block = np.argsort(self._blocks, kind="stable")
+        self._lists_per_block = np.bincount(self._blocks)
+        self._block_offsets = offsets_of(self._lists_per_block)
 
     def retrieve(
         self, terms: np.ndarray, lengths: np.ndarray, threshold: float
-    ) -> Iterator[tuple[int, int, float]]:
-        """Yield the query, entry and score of every pair that reaches ``threshold``.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield, in portions, the queries, entries and scores of all pairs that reach a threshold.
 
         ``terms`` holds the distinct term numbers of all queries end to end, ``lengths[i]`` of them
         for query ``i``.
         """
         threshold -= _ROUNDING
+        asked = np.sort(owners_of(lengths) << 32 | terms)
+        for queries, blocks in self._promising_blocks(terms, lengths, threshold):
+            widths = self._lists_per_block[blocks]
+            lists = self._lists_by_block[ranges(self._block_offsets[blocks], widths)]
+            wanted = np.repeat(queries << 32, widths) | self._terms[lists]
+            present = is_among(wanted, asked)
+            lists, walks = lists[present], owners_of(widths)[present]
+            live = (np.bincount(walks, self._maxima[lists]) >= threshold - _BOUND_MARGIN)[walks]
+            for walk, entries, scores in self._wand(lists[live], walks[live], threshold):
+                yield queries[walk], entries, scores
+
+    def telling_lists(self, threshold: float) -> np.ndarray:
+        """The lists that have to be read to find every entry that can reach ``threshold``."""
+        return np.flatnonzero(self._with_commoner > _GRANTED_SHARE * threshold)
+
+    def _promising_blocks(
+        self, terms: np.ndarray, lengths: np.ndarray, threshold: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a query and a block that the telling lists leave, in bounded portions."""
+        telling, n_blocks = self.telling_lists(threshold), len(self._lists_per_block)
+        blocks, maxima = self._blocks[telling], self._maxima[telling]
+        per_term = np.bincount(self._terms[telling], minlength=len(self.terms))
+        firsts, widths = offsets_of(per_term)[terms], per_term[terms]
         offsets, queries = offsets_of(lengths), owners_of(lengths)
-        widths = self._blocks_per_term[terms]
-        work = np.diff(offsets_of(widths)[offsets]) + self._block_count
-        for group in groups_of(work, _BOUNDS_AT_ONCE):
+        needed = max((1 - _GRANTED_SHARE) * threshold - _BOUND_MARGIN, 0)
+        for group in groups_of(np.diff(offsets_of(widths)[offsets]) + n_blocks, _BOUNDS_AT_ONCE):
             own = slice(offsets[group.start], offsets[group.stop])
-            lists = ranges(self._block_offsets[terms[own]], widths[own])
-            cells = np.repeat((queries[own] - group.start) * self._block_count, widths[own])
-            cells += self._blocks[lists]
-            live = np.flatnonzero((np.bincount(cells, self._maxima[lists]) >= threshold)[cells])
-            live = live[np.argsort(cells[live], kind="stable")]
-            for start, stop in pairwise([*np.flatnonzero(run_starts(cells[live])), len(live)]):
-                query = group.start + int(cells[live[start]]) // self._block_count
-                for entry, score in self._wand(lists[live[start:stop]], threshold):
-                    yield query, entry, score
-
-    def _wand(self, lists: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """Walk one block of several posting lists, scoring only entries that could be enough."""
-        entry_at, impact_at = self._entries.item, self._impacts.item
-        firsts, stops = self._posting_offsets[lists], self._posting_offsets[lists + 1]
-        columns = (self._entries[firsts], firsts, stops, self._maxima[lists])
-        cursors = list(zip(*(column.tolist() for column in columns)))
-        while cursors:
-            cursors.sort()
-            bounds = accumulate(cursor[3] for cursor in cursors)
-            pivot = next((c[0] for c, bound in zip(cursors, bounds) if bound >= threshold), None)
-            if pivot is None:
-                return
-            if cursors[0][0] == pivot:
-                score = sum(impact_at(at) for entry, at, _, _ in cursors if entry == pivot)
-                if score >= threshold:
-                    yield pivot, min(score, 1.0)
-                pivot += 1
-            advanced = []
-            for _, at, stop, maximum in cursors:
-                while at < stop and entry_at(at) < pivot:
-                    at += 1
-                if at < stop:
-                    advanced.append((entry_at(at), at, stop, maximum))
-            cursors = advanced
+            lists = ranges(firsts[own], widths[own])
+            cells = np.repeat((queries[own] - group.start) * n_blocks, widths[own]) + blocks[lists]
+            live = np.flatnonzero(np.bincount(cells, maxima[lists]) > needed)
+            query, block = np.divmod(live, n_blocks)
+            for some in groups_of(self._lists_per_block[block], _BOUNDS_AT_ONCE):
+                yield group.start + query[some], block[some]
+
+    def _wand(self, lists: np.ndarray, walks: np.ndarray, threshold: float) -> Iterator[tuple]:
+        """Move a cursor through each list, and score only the entries that could be enough.
+
+        ``walks`` tells which lists belong to one pair of a query and a block. A walk's pivot is the
+        first entry at which the maxima of its cursors add up to the threshold. Cursors skip to it,
+        and it is scored once none is behind.
+        """
+        at = self._posting_offsets[lists]
+        while len(lists):
+            entries, size = self._postings[at] & _PAST_ALL, walks[-1] + 1
+            bounds = _running_sums(self._maxima[lists], walks, entries)
+            enough, pivots = bounds >= threshold - _BOUND_MARGIN, np.full(size, _PAST_ALL)
+            np.minimum.at(pivots, walks[enough], entries[enough])
+            aligned = np.bincount(walks, entries < pivots[walks]) == 0
+            scores = np.bincount(walks, self._impacts[at] * (entries == pivots[walks]))
+            if len(found := np.flatnonzero(aligned & (scores >= threshold) & (scores > 0))):
+                yield found, pivots[found], scores[found].clip(max=1.0)
+            targets = (self._terms[lists] << 32) + (pivots + aligned)[walks]
+            at = np.maximum(at, np.searchsorted(self._postings, targets))
+            going = at < self._posting_offsets[lists + 1]
+            lists, walks, at = lists[going], walks[going], at[going]
+
+
+def _running_sums(values: np.ndarray, owners: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Each value plus those of its owner that rank before it."""
+    order, sizes = np.lexsort((ranks, owners)), np.bincount(owners)
+    totals, sums = np.append(0, np.cumsum(values[order])), np.empty_like(values)
+    sums[order] = totals[1:] - np.repeat(totals[offsets_of(sizes)[:-1]], sizes)
+    return sums

@@ -12,7 +12,7 @@ items count once, and repeated documents each get their rows. Other columns are
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 from math import ceil
 
 import numpy as np
@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.llm.bm25 import BlockMaxIndex
+from fillscope.llm.bm25 import BlockMaxIndex, Collection
 from fillscope.llm.expressions import or_empty
-from fillscope.llm.ragged import offsets_of, owners_of, ranges, sorted_distinct
+from fillscope.llm.ragged import groups_of, is_among, offsets_of, owners_of, ranges, sorted_distinct
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
-from fillscope.llm.words import LetterWords, letter_words
+from fillscope.llm.words import letter_words
 from fillscope.operators.lookup import broadcast_if_small
+from fillscope.scratch import store
 
 SHARD_BYTES = 8 * 1024 * 1024
 
@@ -33,6 +34,10 @@ SHARD_BYTES = 8 * 1024 * 1024
 _STRIDE = 64
 _MIN_PIECE_WORDS = 16
 _RUN_WORDS = 4
+_RUNS_AT_ONCE = 2**18
+_HASH_FACTOR = 0x1E3779B97F4A7C15
+# Scores are rounded so that the order in which terms were added up breaks no tie.
+_SCORE_PLACES = 12
 _LEAKS = """doc_id long, text_hash long, item_id long, first_word long, bm25 double, overlap double,
     question_overlap double, answer_overlap double"""
 
@@ -72,16 +77,19 @@ def find_leaks(
     an empty part is null.
 
     The index is broadcast and documents are not shuffled. A benchmark above ``shard_bytes`` is
-    indexed in shards of about that size, each with its own term weights and pass over the
-    documents.
+    indexed in shards of about that size, each with its own pass over the documents. Terms are
+    weighted by the whole benchmark, so the result is the same however it is cut.
     """
     texts = (or_empty(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *texts).distinct()
     size = items.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     shards = max(1, ceil((size or 0) / shard_bytes))
-    shard = F.pmod(F.hash(*items.columns), F.lit(shards))
+    items = items.withColumn("shard", F.pmod(F.hash(*items.columns), F.lit(shards)))
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    found = (_scan(docs, items.where(shard == number).toArrow(), rule) for number in range(shards))
+    found = (
+        _scan(docs, items.where(F.col("shard") == number), collection, rule)
+        for number, collection in enumerate(_collections(items, shards))
+    )
     return reduce(lambda earlier, later: earlier.union(later), found)
 
 
@@ -124,63 +132,126 @@ class _Item:
 
 
 class _Benchmark:
-    """Items together with the index of their pieces."""
+    """Items together with the index of their pieces, and the hashes of their runs of words."""
 
-    def __init__(self, items: list[_Item]):
+    def __init__(self, items: list[_Item], collection: Collection | None = None):
         pieces = [(number, piece) for number, item in enumerate(items) for piece in item.pieces()]
         self._items = items
-        self._item_of_entry = [number for number, _ in pieces]
-        self._index = BlockMaxIndex([piece for _, piece in pieces])
+        self._item_of_entry = np.array([number for number, _ in pieces])
+        self._index = BlockMaxIndex([piece for _, piece in pieces], collection=collection)
+        self._lengths = np.array([len(item.question) + len(item.answer) for item in items])
+        self._offsets = offsets_of(self._lengths)
+        self._runs = _run_hashes(self._terms([word for _, piece in pieces for word in piece]))
 
     def leaks(self, texts: pa.Array, rule: LeakRule) -> list[tuple]:
-        """For each text's place and each item that it quotes, the findings of the best passage."""
+        """For each text's place and each item that it quotes, the findings of the best passage.
+
+        That is the one with the most overlap, then with the highest score, and then the first.
+        """
         words = letter_words(texts)
-        passages = np.maximum(1, (words.lengths - 1) // _STRIDE)
-        rows, starts = owners_of(passages), ranges(0, passages) * _STRIDE
-        offsets, best = offsets_of(words.lengths), {}
-        queries = self._passage_terms(words, passages)
-        for passage, entry, score in self._index.retrieve(*queries, rule.min_bm25):
-            number, row, start = self._item_of_entry[entry], rows[passage], starts[passage]
-            item = self._items[number]
-            reach = len(item.question) + len(item.answer)
+        terms, offsets, best = self._terms(words.vocabulary), offsets_of(words.lengths), {}
+        for row, number, start, score in self._suspects(terms[words.codes], words.lengths, rule):
+            to_beat, _ = best.get((row, number), ((), None))
+            if (1.0, score, -start) <= to_beat:
+                continue
+            item, reach = self._items[number], self._lengths[number]
             text = words.codes[offsets[row] : offsets[row + 1]]
             around = text[max(0, start - reach) : start + 2 * _STRIDE + reach].tolist()
             shares = item.verify([words.vocabulary[code] for code in around], rule)
-            if shares and (shares[0], score) > best.get((row, number), [(0, 0)])[0]:
-                best[row, number] = (shares[0], score), (row, item.item_id, start, score, *shares)
+            if shares and (merit := (shares[0], score, -start)) > to_beat:
+                best[row, number] = merit, (row, item.item_id, start, score, *shares)
         return [findings for _, findings in best.values()]
 
-    def _passage_terms(self, words: LetterWords, passages: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct indexed terms of all passages end to end, and how many each passage has."""
-        known = self._index.terms
-        terms = np.fromiter(map(known.get, words.vocabulary, repeat(-1)), np.int64)[words.codes]
-        indexed = np.flatnonzero(terms >= 0)
-        rows, terms = owners_of(words.lengths)[indexed], terms[indexed]
-        stretch = (indexed - offsets_of(words.lengths)[rows]) // _STRIDE
-        # A word is in the passage that starts with its stretch, and in the one before.
-        first, last = offsets_of(passages)[rows], passages[rows] - 1
-        homes = (first + np.clip(stretch - back, 0, last) for back in (0, 1))
-        pairs = sorted_distinct(np.concatenate([home << 32 | terms for home in homes]))
-        return pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=passages.sum())
+    def _terms(self, words: list[str]) -> np.ndarray:
+        """Each word's number in the index, or -1."""
+        return np.fromiter(map(self._index.terms.get, words, repeat(-1)), np.int64)
+
+    def _suspects(self, terms: np.ndarray, lengths: np.ndarray, rule: LeakRule) -> Iterator[tuple]:
+        """The text, item, first word and score of each retrieval that is worth verifying.
+
+        An item of common words is retrieved by many passages. Unless one of its runs occurs in the
+        text, nothing of it is quoted.
+        """
+        passages = np.maximum(1, (lengths - 1) // _STRIDE)
+        row_of, start_of = owners_of(passages), ranges(0, passages) * _STRIDE
+        present = np.sort(_run_hashes(terms) + owners_of(lengths))
+        queries = _passage_terms(terms, lengths, passages)
+        for passage, entries, scores in self._index.retrieve(*queries, rule.min_bm25):
+            rows, numbers = row_of[passage], self._item_of_entry[entries]
+            runs = np.maximum(self._lengths[numbers] - _RUN_WORDS + 1, 0)
+            worth = runs == 0
+            for some in groups_of(runs, _RUNS_AT_ONCE):
+                owners = some.start + owners_of(runs[some])
+                wanted = self._runs[ranges(self._offsets[numbers[some]], runs[some])] + rows[owners]
+                worth[owners[is_among(wanted, present)]] = True
+            columns = rows, numbers, start_of[passage], scores.round(_SCORE_PLACES)
+            yield from zip(*(column[worth].tolist() for column in columns))
+
+
+def _passage_terms(
+    terms: np.ndarray, lengths: np.ndarray, passages: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct indexed terms of all passages end to end, and how many each passage has."""
+    indexed = np.flatnonzero(terms >= 0)
+    rows, terms = owners_of(lengths)[indexed], terms[indexed]
+    stretch = (indexed - offsets_of(lengths)[rows]) // _STRIDE
+    # A word is in the passage that starts with its stretch, and in the one before.
+    first, last = offsets_of(passages)[rows], passages[rows] - 1
+    homes = (first + np.clip(stretch - back, 0, last) for back in (0, 1))
+    pairs = sorted_distinct(np.concatenate([home << 32 | terms for home in homes]))
+    return pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=passages.sum())
+
+
+def _run_hashes(terms: np.ndarray) -> np.ndarray:
+    """A hash of the run of terms that starts at each place."""
+    padded, hashes = np.pad(terms, (0, _RUN_WORDS)), np.zeros_like(terms)
+    for shift in range(_RUN_WORDS):
+        hashes = (hashes + padded[shift : shift + len(terms)]) * _HASH_FACTOR
+    return hashes
 
 
 def _runs(words: list[str], width: int) -> Iterator[tuple[str, ...]]:
     return zip(*(words[shift:] for shift in range(width)))
 
 
-def _word_lists(texts: pa.ChunkedArray) -> list[list[str]]:
-    words = letter_words(texts.combine_chunks())
+def _word_lists(texts: pa.Array) -> list[list[str]]:
+    words = letter_words(texts)
     flat = [words.vocabulary[code] for code in words.codes]
     return [flat[start:stop] for start, stop in pairwise(offsets_of(words.lengths))]
 
 
-def _scan(docs: DataFrame, shard: pa.Table, rule: LeakRule) -> DataFrame:
-    shard = shard.sort_by([(name, "ascending") for name in shard.column_names])
-    parts = map(_word_lists, (shard["question"], shard["answer"]))
-    items = [_Item(*row) for row in zip(shard["item_id"].to_pylist(), *parts) if any(row[1:])]
+def _items_of(batch: pa.RecordBatch) -> list[_Item]:
+    parts = map(_word_lists, (batch["question"], batch["answer"]))
+    return [_Item(*row) for row in zip(batch["item_id"].to_pylist(), *parts)]
+
+
+def _collections(items: DataFrame, shards: int) -> Iterator[Collection]:
+    """For each shard, the statistics of the pieces of all items, with only its own words listed."""
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for batch in in_slices(batches, "question"):
+            placed = zip(batch["shard"].to_pylist(), _items_of(batch))
+            if pieces := [(shard, piece) for shard, item in placed for piece in item.pieces()]:
+                yield list(zip(*pieces))
+
+    pieces = store(map_batches(items, cut, "shard int, words array<string>"), "item-pieces")
+    size, mean_length = pieces.agg(F.count("*"), F.avg(F.array_size("words"))).first()
+    spread = (
+        pieces.select("shard", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("pieces"), F.collect_set("shard").alias("shards"))
+    )
+    for number in range(shards):
+        own = spread.where(F.array_contains("shards", number)).select("word", "pieces")
+        yield Collection(size, mean_length, dict(zip(*own.toArrow().to_pydict().values())))
+
+
+def _scan(docs: DataFrame, shard: DataFrame, collection: Collection, rule: LeakRule) -> DataFrame:
+    listed = chain.from_iterable(map(_items_of, in_slices(shard.toArrow().to_batches(), "answer")))
+    items = [item for item in listed if item.question or item.answer]
     if not items:
         return docs.sparkSession.createDataFrame([], _LEAKS)
-    benchmark = docs.sparkSession.sparkContext.broadcast(_Benchmark(items))
+    benchmark = docs.sparkSession.sparkContext.broadcast(_Benchmark(items, collection))
 
     def scan(batches: Batches) -> Iterator[Columns]:
         for batch in in_slices(batches, "text"):

@@ -35,6 +35,11 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """True for each value that a sorted, non-empty array holds."""
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def groups_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive groups whose sizes add up to at most ``limit``, or that have one member."""
     offsets, start = offsets_of(sizes), 0

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -44,7 +45,14 @@ def test_wand_retrieves_exactly_the_entries_above_the_threshold(block_size, thre
         if score >= threshold - 1e-9
     ]
     assert expected
-    assert_same_rows(found, expected)
+    hits = (zip(*(column.tolist() for column in portion)) for portion in found)
+    assert_same_rows(chain.from_iterable(hits), expected)
+
+
+def test_the_lists_of_words_that_all_entries_have_are_not_read():
+    common = [f"common{n}" for n in range(20)]
+    index = BlockMaxIndex([[*common, f"rare{n}"] for n in range(1000)])
+    assert len(index.telling_lists(0.5)) == 1000
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +89,19 @@ def test_quotations_are_found_and_shuffled_words_are_not(planted, shard_bytes):
     assert_same_rows(found, whole + partial)
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_cut(planted):
+    assert_same_rows(find_leaks(*planted, shard_bytes=3000), find_leaks(*planted))
+
+
+def test_very_short_and_very_long_items_are_found(spark):
+    chance = random.Random(2)
+    book = prose(chance, 30_000)
+    items = table(spark, [(1, "Zorp?", "Blix"), (2, book, None)], ITEMS)
+    texts = [f"{prose(chance, 70)} zorp blix", "blix zorp", f"{prose(chance, 9)} {book}", "?!"]
+    leaks = find_leaks(table(spark, enumerate(texts)), items)
+    assert_same_rows(leaks.select("doc_id", "item_id", "first_word"), [(0, 1, 0), (2, 2, 0)])
+
+
 def test_an_item_is_found_at_every_offset(spark):
     chance = random.Random(1)
     item = prose(chance, 64)
