@@ -35,6 +35,10 @@ _LEAST_WEIGHT = 512
 # In a cell of more sets than this, comparing each with the hub first saves more than it costs.
 _CROWDED = 32
 
+# The bits of a cell member's kind. Two sets are compared only if their kinds have none in common.
+_ATTACHED, _FRINGE = 1, 2
+_KINDS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -130,6 +134,7 @@ class _Join:
         rows: Each document's set, by its size, fingerprint and prefix.
         classes: Each distinct set, with the ``set_id`` of the row that represents it.
         cells: The ``hub``, ``set_id`` and ``size`` of the members of each cell that has several.
+            In a crowded cell, those on the ``fringe`` are marked.
         sets: The ``shingles`` of those members, which are the only ones ever stored whole.
     """
 
@@ -179,7 +184,7 @@ class _Join:
         return store(cells.join(verdicts, ["hub", "set_id"], "left").fillna(False), "attached")
 
     def verified(self, cells: DataFrame, choose: Callable) -> DataFrame:
-        """Compare the sets of each cell, but no two attached ones, and return the chosen links."""
+        """Compare those sets of each cell whose kinds call for it, and return the chosen links."""
         above, below = self.similarity.ratio.as_integer_ratio()
 
         def compare(tile: pa.StructArray) -> tuple[np.ndarray, ...]:
@@ -196,7 +201,7 @@ class _Join:
                 links = [compare(tile.values) for tile in batch["tile"]]
                 yield [np.concatenate(column) for column in zip(*links)]
 
-        return map_batches(self._tiles(cells), verify, "left long, right long, jaccard double")
+        return map_batches(self.tiles(cells), verify, "left long, right long, jaccard double")
 
     def _find_cells(self) -> DataFrame:
         ratio, boundary = self.similarity.ratio, self.similarity.boundary
@@ -207,7 +212,8 @@ class _Join:
         candidates = store(candidate_cells(representatives, ratio, boundary), "candidates")
         members = with_lane(candidates, "set_id")
         cells = summarise(members, ["hub"], {"members": F.count("*")}).where("members > 1")
-        return join_summary(members, cells, ["hub"], "left_semi").select(*candidates.columns)
+        fringe = (F.col("fringe") & (F.col("members") > _CROWDED)).alias("fringe")
+        return join_summary(members, cells, ["hub"]).select("hub", "set_id", "size", fringe)
 
     def _read_sets(self, docs: DataFrame) -> DataFrame:
         width = self.similarity.width
@@ -231,24 +237,33 @@ class _Join:
         blocks = F.ceil(or_zero(weight) / self.similarity.block_shingles)
         return F.least(blocks, F.count_if(counted)).cast("int")
 
-    def _tiles(self, cells: DataFrame) -> DataFrame:
-        """The sets of each pair of a cell's blocks. Those of attached sets are numbered last."""
-        attached, loose, tied = F.col("attached"), F.col("loose"), F.col("tied")
+    def tiles(self, cells: DataFrame) -> DataFrame:
+        """The sets of each pair of a cell's blocks that has to be compared.
+
+        A block holds sets of one kind, and its number leaves that kind as a remainder.
+        """
+        kind, blocks, block, partner = map(F.col, ("kind", "blocks", "block", "partner"))
+        bits = _ATTACHED * F.col("attached").cast("int") + _FRINGE * F.col("fringe").cast("int")
+        cells, unsplit = cells.withColumn("kind", bits), F.lit([1] + [0] * (_KINDS - 1))
         split_cells = (
             cells.groupBy("hub")
-            .agg(self._blocks(~attached).alias("loose"), self._blocks(attached).alias("tied"))
-            .where((loose != 1) | (tied != 0))
+            .agg(F.array(*(self._blocks(kind == each) for each in range(_KINDS))).alias("blocks"))
+            .where(blocks != unsplit)
         )
-        spread, block, partner = F.hash("set_id"), F.col("block"), F.col("partner")
-        own_block = F.when(attached, loose + F.pmod(spread, tied)).otherwise(F.pmod(spread, loose))
-        partners = F.sequence(F.lit(0), F.when(attached, loose).otherwise(loose + tied) - 1)
+
+        def to_meet(count: Column, other_kind: Column) -> Column:
+            numbers = F.sequence(other_kind, _KINDS * count - 1, F.lit(_KINDS))
+            wanted = (count > 0) & (kind.bitwiseAND(other_kind) == 0)
+            return F.when(wanted, numbers).otherwise(F.array())
+
         return (
             lookup_join(cells, split_cells, ["hub"], "left")
-            .fillna({"loose": 1, "tied": 0})
-            .where(loose > 0)
-            .withColumn("block", own_block)
+            .withColumn("blocks", F.coalesce(blocks, unsplit))
+            .withColumn("block", _KINDS * F.pmod(F.hash("set_id"), F.get(blocks, kind)) + kind)
+            .withColumn("partners", F.flatten(F.transform(blocks, to_meet)))
+            .where(F.array_size("partners") > 0)
             .join(self.sets.dropDuplicates(["set_id"]), "set_id")
-            .withColumn("partner", F.explode(partners))
+            .withColumn("partner", F.explode("partners"))
             .groupBy("hub", F.least(block, partner), F.greatest(block, partner))
             .agg(F.collect_list(F.struct("set_id", "block", "shingles")).alias("tile"))
             .select("tile")

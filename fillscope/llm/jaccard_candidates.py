@@ -12,6 +12,10 @@ come last, and the others go by how common their words are. A poor order costs t
 Scanning counts in how many short lists two sets meet, which rules out chance meetings. Long lists
 are never expanded into pairs. Candidates go to the cell of their list's most central set, its hub,
 so the many lists that a group of near copies shares fall together, and each set is in few cells.
+
+The smaller of two similar sets has their first shared shingle early in its prefix. A set that comes
+to a cell only by later shingles is a fringe member, and two of those need no comparing. So pages
+that share a long template, but too little to be linked, take linear work.
 """
 
 from collections.abc import Iterable, Iterator
@@ -90,7 +94,10 @@ def cheapest_boundary(costs: Iterable[tuple[int, int, float]], threshold: Fracti
 
 
 def candidate_cells(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
-    """Return rows of ``hub``, ``set_id`` and ``size``, such that any similar sets share a hub."""
+    """Return rows of ``hub``, ``set_id``, ``size`` and ``fringe``.
+
+    Any two similar sets share a hub at which at least one of them is not on the fringe.
+    """
     above, below = threshold.as_integer_ratio()
     size, other_size = F.col("size").cast("long"), F.col("other.size").cast("long")
     larger, on_long_list = F.greatest(size, other_size), F.isnull("other")
@@ -100,6 +107,7 @@ def candidate_cells(sets: DataFrame, threshold: Fraction, boundary: int) -> Data
 
     # From the first shared shingle on, enough must be left for even the smallest partner.
     enough_left = suffices(size - F.col("position"), F.col("least_size"))
+    needs_smaller_partner = ~suffices(size - F.col("position"), size)
     alike_in_size = suffices(F.least(size, other_size), other_size)
     # Beyond the meetings that were counted, two sets can share their long lists and a suffix.
     suffix = F.call_function("div", larger * above - 1, F.lit(below))
@@ -111,10 +119,14 @@ def candidate_cells(sets: DataFrame, threshold: Fraction, boundary: int) -> Data
         .where(F.when(on_long_list, enough_left).otherwise(alike_in_size))
         .where(~F.col("set_id").eqNullSafe(F.col("other.set_id")))
         .groupBy("set_id", "size", "long_lists", "other", F.when(on_long_list, F.col("hub")))
-        .agg(F.count("*").alias("meetings"), F.min("hub").alias("hub"))
+        .agg(
+            F.count("*").alias("meetings"),
+            F.min("hub").alias("hub"),
+            F.bool_and(needs_smaller_partner).alias("fringe"),
+        )
         .where(on_long_list | (larger <= boundary) | met_often)
-        .select("hub", "set_id", "size")
-        .distinct()
+        .groupBy("hub", "set_id", "size")
+        .agg(F.bool_and("fringe").alias("fringe"))
     )
 
 

@@ -104,6 +104,30 @@ def test_a_large_group_of_near_copies_is_settled_by_its_hub(spark):
     assert cells.where("NOT attached").count() < 0.05 * len(copies)
 
 
+def _templated_pages(count: int) -> list[str]:
+    """Two stubs with parts of a template, then pages that it is just too short to link."""
+    template = [f"shared{n}" for n in range(176)]
+    stubs = [template[:100], template[76:]]
+    pages = [template + [f"own{page}x{n}" for n in range(28)] for page in range(count)]
+    return list(map(" ".join, stubs + pages))
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    texts = _templated_pages(1500)
+    join = jaccard._Join(table(spark, enumerate(texts)), Similarity(block_shingles=2**14))
+    [(compared,)] = join.tiles(join.attach_to_hubs()).selectExpr("sum(size(tile))").collect()
+    assert compared < 4 * len(texts)
+
+
+def test_links_among_pages_of_one_template_are_found(spark):
+    texts = _templated_pages(60)
+    bare_template = " ".join(texts[-1].split()[:176])
+    docs = table(spark, enumerate([*texts, f"{texts[5]} more", bare_template]))
+    links, _ = jaccard.similar_pairs(docs, Similarity(block_shingles=4096))
+    expected = [(5, 62)] + [(page, 63) for page in range(2, 63)]
+    assert_same_rows(links.select("left_id", "right_id"), expected)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long, other = prose(random.Random(1), 100_000), prose(random.Random(2), 50)
