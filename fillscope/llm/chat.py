@@ -17,13 +17,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from fillscope.llm.expressions import or_empty
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches, with_computed
 from fillscope.operators.lookup import lookup_join
+from fillscope.scratch import store
 
 OPEN, SAY, CLOSE = MARKERS = ("<turn>", "<say>", "</turn>")
 
@@ -37,6 +38,7 @@ SPLIT_PATTERN = (
 _TURN = re.compile(f"{OPEN}(.*?){SAY}(.*?){CLOSE}\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _TURNS_PER_SLICE = 1024
+_TURN_ORDER = ("is_last", "turn", "role", "text")
 _FORMATTED = """conv_id long, part long, text string, token_ids array<int>, token_starts array<int>,
     token_ends array<int>, loss_mask array<boolean>"""
 
@@ -57,7 +59,8 @@ def format_conversations(
     ``train_close`` the marker that ends each, from which a model learns to stop.
 
     A conversation is one row, with a null ``part``. One above ``part_chars`` is cut between turns
-    into numbered parts, which different tasks encode. In order they hold the tokens of the whole.
+    into parts of at most that size plus one turn, which different tasks encode. Their numbers rise
+    with gaps, and in that order they hold the tokens of the whole.
 
     A null role or text counts as empty. Rows go by turn, a null one last, and then by role and
     text. Repeated rows all stay. Rows without an id form one conversation. Other columns are
@@ -76,11 +79,12 @@ def format_conversations(
             yield [batch["conv_id"], batch["part"], *zip(*encoded)]
 
     texts = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
-    in_order = F.struct(F.isnull("turn").alias("is_last"), "turn", "role", "text")
+    is_last = F.isnull("turn").alias("is_last")
+    rows = turns.select(F.col("conv_id").cast("long"), is_last, "turn", *texts)
     conversations = (
-        _with_parts(turns.select(F.col("conv_id").cast("long"), "turn", *texts), part_chars)
+        _with_parts(rows, part_chars)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(in_order)).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
     )
     return map_batches(conversations, encode, _FORMATTED)
 
@@ -150,21 +154,33 @@ def chat_tokenizer(ranks: bytes, pattern: str = SPLIT_PATTERN) -> ChatTokenizer:
 
 
 def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Cut each oversized conversation into equal ranges of turn numbers."""
-    keyed = turns.withColumn("conversation", F.concat_ws("", "conv_id"))
-    chars = F.length("role") + F.length("text") + len("".join(MARKERS))
-    oversized = (
-        keyed.groupBy("conversation")
-        .agg(
-            F.ceil(F.sum(chars) / part_chars).alias("parts"),
-            F.min("turn").cast("double").alias("first"),
-            F.max("turn").cast("double").alias("last"),
-        )
-        .where("parts > 1")
+    """Give the turns of each oversized conversation their ``part``, and all others null."""
+    chars = F.length("role").cast("long") + F.length("text") + len("".join(MARKERS)) + 1
+    keyed = turns.withColumns({"conversation": F.concat_ws("", "conv_id"), "chars": chars})
+    sizes = keyed.groupBy("conversation").agg(F.sum("chars").alias("total"))
+    oversized = store(sizes.where(F.col("total") > part_chars), "long-conversations")
+    if oversized.isEmpty():
+        return turns.withColumn("part", F.lit(None).cast("long"))
+    whole = lookup_join(keyed, oversized, ["conversation"], "left_anti")
+    to_cut = lookup_join(keyed, oversized, ["conversation"], "left_semi")
+    return whole.unionByName(_cut_by_size(to_cut, part_chars), allowMissingColumns=True)
+
+
+def _cut_by_size(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Deal the turns into ranges of their order, and cut each range by its running size.
+
+    Ranges follow the data, so it does not matter how turn numbers are spread. Even the copies of
+    one row are dealt apart, by a number that is stored so that a repeated task deals them alike.
+    """
+    numbered = store(turns.withColumn("copy", F.monotonically_increasing_id()), "long-turns")
+    order = [*_TURN_ORDER, "copy"]
+    in_range = Window.partitionBy("conv_id", "range").orderBy(*order)
+    before = F.sum("chars").over(in_range) - F.col("chars")
+    return (
+        numbered.repartitionByRange("conv_id", *order)
+        .withColumn("range", F.spark_partition_id().cast("long"))
+        .withColumn("part", F.shiftleft("range", 32) + F.floor(before / part_chars))
     )
-    part = F.expr("floor((coalesce(turn, last) - first) / (last - first + 1) * parts)")
-    parted = lookup_join(keyed, oversized, ["conversation"], "left")
-    return parted.withColumn("part", F.when(F.isnotnull("parts"), F.coalesce(part, F.lit(0))))
 
 
 def _render(

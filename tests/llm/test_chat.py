@@ -82,6 +82,21 @@ def test_the_parts_of_an_oversized_conversation_hold_the_same_tokens(spark, toke
         assert [value for part in parts for value in part[column]] == whole[column]
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [[*range(299), 10**15], [7] * 300, [None] * 300],
+    ids=["an outlier", "copies of one row", "no numbers"],
+)
+def test_parts_stay_small_however_the_turns_are_numbered(spark, tokenizer_path, numbers):
+    rows = [(None, number, "user", "hello") for number in numbers] + [(5, 0, "user", "hello")]
+    rendered = "<turn>user<say>hello</turn>\n"
+    formatted = chat.format_conversations(table(spark, rows, TURNS), tokenizer_path, part_chars=280)
+    *parts, short = formatted.sort("conv_id", "part").collect()
+    assert (short.part, short.text) == (None, rendered)
+    assert "".join(part.text for part in parts) == rendered * 300
+    assert max(len(part.text) for part in parts) <= 280 + len(rendered)
+
+
 @pytest.mark.parametrize("unit", [" ", "ab", "!", "7"])
 def test_a_run_of_a_million_like_characters_is_encoded(tokenizer_path, unit):
     tokenizer, text = chat.chat_tokenizer(tokenizer_path.read_bytes()), unit * 1_100_000 + "é"
