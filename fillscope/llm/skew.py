@@ -7,30 +7,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import ColumnLike
+from fillscope.session import shuffle_partitions
 
 LANE = "lane"
 
-_LANE_COUNT = 64
+# Fewer lanes than this would fall unevenly on the partitions.
+_FEWEST_LANES = 64
 _LEVELS_PER_DOUBLING = 8
 
 
 def with_lane(rows: DataFrame, *spread: ColumnLike) -> DataFrame:
-    """Deal the rows over 64 lanes, by a hash of columns that vary within a key."""
-    return rows.withColumn(LANE, F.pmod(F.hash(*spread), F.lit(_LANE_COUNT)))
+    """Deal the rows over a lane per shuffle partition, by columns that vary within a key."""
+    lanes = F.lit(max(_FEWEST_LANES, shuffle_partitions(rows.sparkSession)))
+    return rows.withColumn(LANE, F.pmod(F.hash(*spread), lanes))
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """Aggregate rows that have a lane, and note in the bits of ``lanes`` which ones a key uses."""
-    lanes = F.bit_or(F.expr(f"shiftleft(1L, {LANE})")).alias("lanes")
+    """Aggregate rows that have a lane, and list in ``lanes`` which ones a key uses."""
+    lanes = F.collect_set(LANE).alias("lanes")
     named = (value.alias(name) for name, value in aggregates.items())
     return rows.groupBy(*keys).agg(lanes, *named)
 
 
 def in_lanes(summary: DataFrame) -> DataFrame:
     """A summary once for each lane that its key uses, which copies only those of repeated keys."""
-    every_lane = F.sequence(F.lit(0), F.lit(_LANE_COUNT - 1))
-    used = F.filter(every_lane, lambda lane: F.bit_get("lanes", lane) == 1)
-    return summary.withColumn(LANE, F.explode(used)).drop("lanes")
+    return summary.withColumn(LANE, F.explode("lanes")).drop("lanes")
 
 
 def join_summary(

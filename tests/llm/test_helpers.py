@@ -67,6 +67,12 @@ def test_a_hot_key_meets_its_summary_in_many_lanes(spark):
     assert_same_rows(counted, [(1, 2000, 64), (1000, 1000, 64)])
 
 
+def test_a_larger_cluster_has_more_lanes(spark):
+    larger = spark.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", 500)
+    assert with_lane(larger.range(20_000), "id").select("lane").distinct().count() == 500
+
+
 def test_the_most_frequent_never_exceed_the_limit(spark):
     counts = frame(spark, list(enumerate([90, 20, 20, 20, 1])), "key long, count long")
     assert [len(most_frequent(counts, limit)) for limit in (0, 3, 4, 9)] == [0, 1, 4, 5]
