@@ -17,13 +17,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.llm.bm25 import BlockMaxIndex, Collection
 from fillscope.llm.expressions import or_empty
 from fillscope.llm.ragged import groups_of, is_among, offsets_of, owners_of, ranges, sorted_distinct
-from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches
+from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches, with_computed
 from fillscope.llm.words import letter_words
 from fillscope.operators.lookup import broadcast_if_small
 from fillscope.scratch import store
@@ -80,25 +81,24 @@ def find_leaks(
     indexed in shards of about that size, each with its own pass over the documents. Terms are
     weighted by the whole benchmark, so the result is the same however it is cut.
     """
-    texts = (or_empty(name).alias(name) for name in ("question", "answer"))
-    items = items.select(F.col("item_id").cast("long"), *texts).distinct()
-    size = items.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    shards = max(1, ceil((size or 0) / shard_bytes))
-    items = items.withColumn("shard", F.pmod(F.hash(*items.columns), F.lit(shards)))
-    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    found = (
-        _scan(docs, items.where(F.col("shard") == number), collection, rule)
-        for number, collection in enumerate(_collections(items, shards))
-    )
-    return reduce(lambda earlier, later: earlier.union(later), found)
+    return _leaks_in(docs, list(_indexed_shards(items, shard_bytes)), rule)
+
 
+def remove_leaks(
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text quotes no item.
 
-def remove_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text quotes no item."""
-    leaks = find_leaks(docs, items, rule).select(F.concat_ws(" ", "doc_id", "text_hash"))
-    keyed = docs.select(F.struct("*"), F.concat_ws(" ", "doc_id", F.xxhash64("text")))
-    leaking = broadcast_if_small(leaks.toDF("key").distinct())
-    return keyed.toDF("doc", "key").join(leaking, "key", "left_anti").select("doc.*")
+    The benchmark's first shard, usually its only one, filters the rows where they lie. The leaks of
+    further shards are joined.
+    """
+    shards = list(_indexed_shards(items, shard_bytes))
+    if len(shards) > 1:
+        leaks = _leaks_in(docs, shards[1:], rule).select(F.concat_ws(" ", "doc_id", "text_hash"))
+        keyed = docs.select(F.struct("*"), F.concat_ws(" ", "doc_id", F.xxhash64("text")))
+        leaking = broadcast_if_small(leaks.toDF("key").distinct())
+        docs = keyed.toDF("doc", "key").join(leaking, "key", "left_anti").select("doc.*")
+    return _clean_rows(docs, shards[0], rule) if shards else docs
 
 
 @dataclass(frozen=True)
@@ -246,13 +246,39 @@ def _collections(items: DataFrame, shards: int) -> Iterator[Collection]:
         yield Collection(size, mean_length, dict(zip(*own.toArrow().to_pydict().values())))
 
 
-def _scan(docs: DataFrame, shard: DataFrame, collection: Collection, rule: LeakRule) -> DataFrame:
-    listed = chain.from_iterable(map(_items_of, in_slices(shard.toArrow().to_batches(), "answer")))
-    items = [item for item in listed if item.question or item.answer]
-    if not items:
+def _indexed_shards(items: DataFrame, shard_bytes: int) -> Iterator[Broadcast]:
+    """Index and broadcast the items, a shard of measured size at a time."""
+    texts = (or_empty(name).alias(name) for name in ("question", "answer"))
+    items = items.select(F.col("item_id").cast("long"), *texts).distinct()
+    size = items.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    shards = max(1, ceil((size or 0) / shard_bytes))
+    items = items.withColumn("shard", F.pmod(F.hash(*items.columns), F.lit(shards)))
+    for number, collection in enumerate(_collections(items, shards)):
+        batches = items.where(F.col("shard") == number).toArrow().to_batches()
+        listed = chain.from_iterable(map(_items_of, in_slices(batches, "question")))
+        if worded := [item for item in listed if item.question or item.answer]:
+            yield items.sparkSession.sparkContext.broadcast(_Benchmark(worded, collection))
+
+
+def _leaks_in(docs: DataFrame, shards: list[Broadcast], rule: LeakRule) -> DataFrame:
+    if not shards:
         return docs.sparkSession.createDataFrame([], _LEAKS)
-    benchmark = docs.sparkSession.sparkContext.broadcast(_Benchmark(items, collection))
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    found = (_scan(docs, benchmark, rule) for benchmark in shards)
+    return reduce(lambda earlier, later: earlier.union(later), found)
+
+
+def _clean_rows(docs: DataFrame, benchmark: Broadcast, rule: LeakRule) -> DataFrame:
+    def judge(texts: pa.Array) -> Columns:
+        quoting = [row for row, *_ in benchmark.value.leaks(texts, rule)]
+        return [np.isin(np.arange(len(texts)), quoting)]
+
+    # Longer than every column's name, so that it replaces none.
+    leaks = "leaks".ljust(1 + max(map(len, docs.columns)), "_")
+    return with_computed(docs, ["text"], judge, f"{leaks} boolean").where(~F.col(leaks)).drop(leaks)
+
 
+def _scan(docs: DataFrame, benchmark: Broadcast, rule: LeakRule) -> DataFrame:
     def scan(batches: Batches) -> Iterator[Columns]:
         for batch in in_slices(batches, "text"):
             if leaks := benchmark.value.leaks(batch["text"], rule):

@@ -111,9 +111,10 @@ def test_an_item_is_found_at_every_offset(spark):
     assert_same_rows(leaks.select("doc_id", "bm25"), [(n, 1.0) for n in range(200)])
 
 
-def test_clean_documents_stay_with_all_their_columns(planted):
+@pytest.mark.parametrize("shard_bytes", [10**6, 5000])
+def test_clean_documents_stay_with_all_their_columns(planted, shard_bytes):
     docs, items = planted
-    kept = remove_leaks(docs, items)
+    kept = remove_leaks(docs, items, shard_bytes=shard_bytes)
     assert kept.columns == docs.columns
     assert_same_rows(kept, docs.where("doc_id >= 6"))
 
@@ -121,6 +122,7 @@ def test_clean_documents_stay_with_all_their_columns(planted):
 def test_without_items_or_documents_nothing_leaks(planted):
     docs, items = planted
     assert find_leaks(docs, items.limit(0)).isEmpty() and find_leaks(docs.limit(0), items).isEmpty()
+    assert_same_rows(remove_leaks(docs, items.limit(0)), docs)
 
 
 def test_the_last_of_several_sentences_is_the_answer(spark):
