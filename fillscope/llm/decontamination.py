@@ -234,7 +234,8 @@ def _collections(items: DataFrame, shards: int) -> Iterator[Collection]:
             if pieces := [(shard, piece) for shard, item in placed for piece in item.pieces()]:
                 yield list(zip(*pieces))
 
-    pieces = store(map_batches(items, cut, "shard int, words array<string>"), "item-pieces")
+    pieces = map_batches(items.coalesce(shards), cut, "shard int, words array<string>")
+    pieces = store(pieces, "item-pieces")
     size, mean_length = pieces.agg(F.count("*"), F.avg(F.array_size("words"))).first()
     spread = (
         pieces.select("shard", F.explode(F.array_distinct("words")).alias("word"))
