@@ -109,6 +109,13 @@ class BlockMaxIndex:
             for walk, entries, scores in self._wand(lists[live], walks[live], threshold):
                 yield queries[walk], entries, scores
 
+    def best_score(self, terms: np.ndarray, first: int, stop: int) -> float:
+        """The highest score, however low, that distinct terms give to a range of entries."""
+        starts, stops = (np.searchsorted(self._postings, terms << 32 | at) for at in (first, stop))
+        found = ranges(starts, stops - starts)
+        scores = np.bincount((self._postings[found] & _PAST_ALL) - first, self._impacts[found], 1)
+        return min(float(scores.max()), 1.0)
+
     def telling_lists(self, threshold: float) -> np.ndarray:
         """The lists that have to be read to find every entry that can reach ``threshold``."""
         return np.flatnonzero(self._with_commoner > _GRANTED_SHARE * threshold)

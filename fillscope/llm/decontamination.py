@@ -5,6 +5,10 @@ passages, so that each piece lies wholly in one, and every passage is a query. B
 order, so each retrieved item is then verified: how much of its question and of its answer stands
 around the passage in runs of four words? Case, punctuation and line breaks do not matter.
 
+A quotation can be a leak and still score low. So the runs of every text are also looked up among
+those of the items, and where they could amount to a leak, the passages around them are verified
+whatever they score.
+
 A null text, question or answer counts as empty, and an item without words matches nothing. Repeated
 items count once, and repeated documents each get their rows. Other columns are ignored.
 """
@@ -23,7 +27,15 @@ from pyspark.sql import functions as F
 
 from fillscope.llm.bm25 import BlockMaxIndex, Collection
 from fillscope.llm.expressions import or_empty
-from fillscope.llm.ragged import groups_of, is_among, offsets_of, owners_of, ranges, sorted_distinct
+from fillscope.llm.ragged import (
+    groups_of,
+    is_among,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    sorted_distinct,
+)
 from fillscope.llm.tasks import Batches, Columns, in_slices, map_batches, with_computed
 from fillscope.llm.words import letter_words
 from fillscope.operators.lookup import broadcast_if_small
@@ -50,12 +62,18 @@ class LeakRule:
     A passage retrieves an item if it reaches ``min_bm25`` of the score that the item gives itself.
     The item has leaked if ``min_overlap`` of all its words are quoted, or ``min_part_overlap`` of
     its question or its answer. The quoted words must number ``min_words``, or be the whole item.
+    It has also leaked if ``min_run`` consecutive words are quoted verbatim, whatever their share.
     """
 
     min_bm25: float = 0.5
     min_overlap: float = 0.5
     min_part_overlap: float = 0.8
     min_words: int = 8
+    min_run: int = 13
+
+    def __post_init__(self):
+        if self.min_run < _RUN_WORDS:
+            raise ValueError(f"min_run must be at least {_RUN_WORDS}")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -126,7 +144,8 @@ class _Item:
         parts = quoted, quoted[: len(self.question)], quoted[len(self.question) :]
         shares = rule.min_overlap, rule.min_part_overlap, rule.min_part_overlap
         least = max(1, min(rule.min_words, len(words)))
-        if any(sum(part) >= max(least, share * len(part)) for part, share in zip(parts, shares)):
+        by_share = any(sum(part) >= max(least, at * len(part)) for part, at in zip(parts, shares))
+        if by_share or not set(_runs(words, rule.min_run)).isdisjoint(_runs(context, rule.min_run)):
             return tuple(sum(part) / len(part) if part else None for part in parts)
         return None
 
@@ -141,7 +160,15 @@ class _Benchmark:
         self._index = BlockMaxIndex([piece for _, piece in pieces], collection=collection)
         self._lengths = np.array([len(item.question) + len(item.answer) for item in items])
         self._offsets = offsets_of(self._lengths)
-        self._runs = _run_hashes(self._terms([word for _, piece in pieces for word in piece]))
+        words = [word for item in items for word in item.question + item.answer]
+        self._runs = _run_hashes(self._terms(words))
+
+        # The places at which runs start, grouped by the runs' hashes.
+        places = ranges(self._offsets[:-1], np.maximum(self._lengths - _RUN_WORDS + 1, 0))
+        hashes = self._runs[places]
+        self._places = places[np.argsort(hashes)]
+        self._distinct_runs, self._places_per_run = np.unique(hashes, return_counts=True)
+        self._place_offsets = offsets_of(self._places_per_run)
 
     def leaks(self, texts: pa.Array, rule: LeakRule) -> list[tuple]:
         """For each text's place and each item that it quotes, the findings of the best passage.
@@ -149,30 +176,98 @@ class _Benchmark:
         That is the one with the most overlap, then with the highest score, and then the first.
         """
         words = letter_words(texts)
-        terms, offsets, best = self._terms(words.vocabulary), offsets_of(words.lengths), {}
-        for row, number, start, score in self._suspects(terms[words.codes], words.lengths, rule):
-            to_beat, _ = best.get((row, number), ((), None))
-            if (1.0, score, -start) <= to_beat:
-                continue
+        terms, offsets = self._terms(words.vocabulary)[words.codes], offsets_of(words.lengths)
+        runs, best = _run_hashes(terms), {}
+        ceilings = dict(self._ceilings(terms, runs, words.lengths, rule))
+
+        def beats(row: int, number: int, *merit: float) -> bool:
+            return (row, number) not in best or merit > best[row, number][0]
+
+        def verify(row: int, number: int, start: int, score: float) -> None:
+            if not beats(row, number, ceilings.get((row, number), 1.0), score, -start):
+                return
             item, reach = self._items[number], self._lengths[number]
             text = words.codes[offsets[row] : offsets[row + 1]]
             around = text[max(0, start - reach) : start + 2 * _STRIDE + reach].tolist()
             shares = item.verify([words.vocabulary[code] for code in around], rule)
-            if shares and (merit := (shares[0], score, -start)) > to_beat:
+            if shares and beats(row, number, *(merit := (shares[0], score, -start))):
                 best[row, number] = merit, (row, item.item_id, start, score, *shares)
+
+        for suspect in self._suspects(terms, words.lengths, rule):
+            verify(*suspect)
+        # A passage that was not retrieved scores lower, and can only win by more overlap.
+        for (row, number), ceiling in ceilings.items():
+            if beats(row, number, ceiling):
+                text = slice(offsets[row], offsets[row + 1])
+                for start, score in self._passages_near(number, terms[text], runs[text]):
+                    verify(row, number, start, score)
         return [findings for _, findings in best.values()]
 
     def _terms(self, words: list[str]) -> np.ndarray:
         """Each word's number in the index, or -1."""
         return np.fromiter(map(self._index.terms.get, words, repeat(-1)), np.int64)
 
+    def _shared_runs(
+        self, terms: np.ndarray, runs: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Each text's number above the place of each run of an item that it holds, in order.
+
+        They come in bounded portions of whole texts.
+        """
+        if not len(self._places):
+            return
+        starts = np.flatnonzero(terms >= 0)
+        for shift in range(1, _RUN_WORDS):
+            starts = starts[terms.take(starts + shift, mode="clip") >= 0]
+        starts = starts[is_among(runs[starts], self._distinct_runs)]
+        rows = np.searchsorted(offsets_of(lengths), starts, "right") - 1
+        pairs = sorted_distinct(rows << 32 | np.searchsorted(self._distinct_runs, runs[starts]))
+        rows, held = pairs >> 32, pairs & 0xFFFFFFFF
+        counts = self._places_per_run[held]
+        bounds = np.append(np.flatnonzero(run_starts(rows)), len(rows))
+        for group in groups_of(np.diff(offsets_of(counts)[bounds]), _RUNS_AT_ONCE):
+            own = slice(bounds[group.start], bounds[group.stop])
+            places = self._places[ranges(self._place_offsets[held[own]], counts[own])]
+            yield np.sort(np.repeat(rows[own] << 32, counts[own]) | places)
+
+    def _ceilings(
+        self, terms: np.ndarray, runs: np.ndarray, lengths: np.ndarray, rule: LeakRule
+    ) -> Iterator[tuple]:
+        """Each text and item whose shared runs could be a leak, with the overlap of all of them."""
+        further = rule.min_run - _RUN_WORDS
+        for shared in self._shared_runs(terms, runs, lengths):
+            rows, places = shared >> 32, shared & 0xFFFFFFFF
+            numbers = np.searchsorted(self._offsets, places, "right") - 1
+            firsts = np.flatnonzero(run_starts(rows) | run_starts(numbers))
+            # Each run counts for its words up to the start of the next.
+            added = np.diff(shared, append=shared[-1] + _RUN_WORDS).clip(max=_RUN_WORDS)
+            ahead = np.searchsorted(shared, shared + further, "right") - np.arange(len(shared))
+            possible = np.logical_or.reduceat(ahead > further, firsts)
+            overlaps = np.add.reduceat(added, firsts) / self._lengths[numbers[firsts]]
+            pairs = zip(rows[firsts[possible]].tolist(), numbers[firsts[possible]].tolist())
+            yield from zip(pairs, overlaps[possible].tolist())
+
+    def _passages_near(self, number: int, terms: np.ndarray, runs: np.ndarray) -> list[tuple]:
+        """The first word and score of a text's passages in reach of an item's runs, best first."""
+        reach = self._lengths[number]
+        own = self._runs[self._offsets[number] : self._offsets[number + 1] - _RUN_WORDS + 1]
+        shared = np.flatnonzero(is_among(runs, np.sort(own)))
+        starts = np.arange(_passage_counts(len(terms))) * _STRIDE
+        before, through = np.searchsorted(shared, [starts - reach, starts + 2 * _STRIDE + reach])
+        entries, scored = np.searchsorted(self._item_of_entry, [number, number + 1]), []
+        for start in starts[through > before].tolist():
+            query = sorted_distinct(terms[start : start + 2 * _STRIDE])
+            score = self._index.best_score(query[query >= 0], *entries)
+            scored.append((start, round(score, _SCORE_PLACES)))
+        return sorted(scored, key=lambda passage: -passage[1])
+
     def _suspects(self, terms: np.ndarray, lengths: np.ndarray, rule: LeakRule) -> Iterator[tuple]:
         """The text, item, first word and score of each retrieval that is worth verifying.
 
         An item of common words is retrieved by many passages. Unless one of its runs occurs in the
         text, nothing of it is quoted.
         """
-        passages = np.maximum(1, (lengths - 1) // _STRIDE)
+        passages = _passage_counts(lengths)
         row_of, start_of = owners_of(passages), ranges(0, passages) * _STRIDE
         present = np.sort(_run_hashes(terms) + owners_of(lengths))
         queries = _passage_terms(terms, lengths, passages)
@@ -188,6 +283,10 @@ class _Benchmark:
             yield from zip(*(column[worth].tolist() for column in columns))
 
 
+def _passage_counts(lengths: np.ndarray | int) -> np.ndarray:
+    return np.maximum(1, (lengths - 1) // _STRIDE)
+
+
 def _passage_terms(
     terms: np.ndarray, lengths: np.ndarray, passages: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

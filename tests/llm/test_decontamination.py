@@ -102,6 +102,21 @@ def test_very_short_and_very_long_items_are_found(spark):
     assert_same_rows(leaks.select("doc_id", "item_id", "first_word"), [(0, 1, 0), (2, 2, 0)])
 
 
+def test_a_verbatim_run_is_a_leak_whatever_its_share_of_the_item(spark):
+    chance = random.Random(3)
+    essay = words(chance, 700)
+    quoted = [essay[start : start + 13] for start in range(688)] + [essay[200:500]]
+    clean = [essay[50:62], [*essay[50:60], "gap", *essay[57:67]]]
+    texts = (
+        " ".join([*words(chance, n % 200, "bb"), *run, *words(chance, n % 90, "bb")])
+        for n, run in enumerate(quoted + clean)
+    )
+    items = table(spark, [(1, " ".join(essay[:400]), " ".join(essay[400:]))], ITEMS)
+    leaks = find_leaks(table(spark, enumerate(texts)), items)
+    expected = [(n, len(run) / 700) for n, run in enumerate(quoted)]
+    assert_same_rows(leaks.select("doc_id", "overlap"), expected)
+
+
 def test_an_item_is_found_at_every_offset(spark):
     chance = random.Random(1)
     item = prose(chance, 64)

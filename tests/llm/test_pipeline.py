@@ -46,6 +46,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert_same_rows(encoded.select("doc_id", "lossless"), [(doc_id, True) for doc_id in left])
 
 
+def test_an_item_is_still_a_leak_after_its_inner_lines_went_as_boilerplate(spark, tmp_path):
+    chance = random.Random(1)
+    item = "\n".join(prose(chance, count) for count in (13, 25, 25, 3))
+    texts = [f"{prose(chance, 80)} {item} {prose(chance, 80)}" for _ in range(6)]
+    rows = [(n, text, "aa", None) for n, text in enumerate([*texts, prose(chance, 200)])]
+    _write_inputs(spark, tmp_path, rows, [(1, item)])
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id")) == [(6,)]
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     _write_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
