@@ -60,6 +60,7 @@ class LeakRule:
     """When a document counts as quoting an item.
 
     A passage retrieves an item if it reaches ``min_bm25`` of the score that the item gives itself.
+    Quotations that score lower are found by their runs, so this decides no verdict.
     The item has leaked if ``min_overlap`` of all its words are quoted, or ``min_part_overlap`` of
     its question or its answer. The quoted words must number ``min_words``, or be the whole item.
     It has also leaked if ``min_run`` consecutive words are quoted verbatim, whatever their share.
@@ -75,6 +76,12 @@ class LeakRule:
         if self.min_run < _RUN_WORDS:
             raise ValueError(f"min_run must be at least {_RUN_WORDS}")
 
+    def met_by_share(self, quoted: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether enough words are quoted. The last axis holds an item, its question and answer."""
+        shares = np.array([self.min_overlap, self.min_part_overlap, self.min_part_overlap])
+        least = np.maximum(1, np.minimum(self.min_words, sizes[..., :1]))
+        return (quoted >= np.maximum(least, shares * sizes)).any(axis=-1)
+
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Make items of ``item_id`` and ``text``. The last of several sentences is the answer."""
@@ -99,7 +106,7 @@ def find_leaks(
     indexed in shards of about that size, each with its own pass over the documents. Terms are
     weighted by the whole benchmark, so the result is the same however it is cut.
     """
-    return _leaks_in(docs, list(_indexed_shards(items, shard_bytes)), rule)
+    return _leaks_in(docs, list(_indexed_shards(items, rule, shard_bytes)), rule)
 
 
 def remove_leaks(
@@ -110,7 +117,7 @@ def remove_leaks(
     The benchmark's first shard, usually its only one, filters the rows where they lie. The leaks of
     further shards are joined.
     """
-    shards = list(_indexed_shards(items, shard_bytes))
+    shards = list(_indexed_shards(items, rule, shard_bytes))
     if len(shards) > 1:
         leaks = _leaks_in(docs, shards[1:], rule).select(F.concat_ws(" ", "doc_id", "text_hash"))
         keyed = docs.select(F.struct("*"), F.concat_ws(" ", "doc_id", F.xxhash64("text")))
@@ -125,10 +132,11 @@ class _Item:
     question: list[str]
     answer: list[str]
 
-    def pieces(self) -> Iterator[list[str]]:
-        """What is indexed. Question and answer go apart if each is long enough to be telling."""
-        apart = min(len(self.question), len(self.answer)) >= _MIN_PIECE_WORDS
-        for words in (self.question, self.answer) if apart else (self.question + self.answer,):
+    def pieces(self, rule: LeakRule) -> Iterator[list[str]]:
+        """What is indexed: each part that can leak alone, and the whole if the other cannot."""
+        parts = [part for part in (self.question, self.answer) if len(part) >= rule.min_words]
+        whole = self.question + self.answer
+        for words in parts if sum(map(len, parts)) == len(whole) else [*parts, whole]:
             cuts = np.linspace(0, len(words), ceil(len(words) / _STRIDE) + 1).astype(int)
             yield from (words[start:stop] for start, stop in pairwise(cuts))
 
@@ -142,9 +150,7 @@ class _Item:
             if run in present:
                 quoted[start : start + width] = [True] * width
         parts = quoted, quoted[: len(self.question)], quoted[len(self.question) :]
-        shares = rule.min_overlap, rule.min_part_overlap, rule.min_part_overlap
-        least = max(1, min(rule.min_words, len(words)))
-        by_share = any(sum(part) >= max(least, at * len(part)) for part, at in zip(parts, shares))
+        by_share = rule.met_by_share(*np.array([(sum(part), len(part)) for part in parts]).T)
         if by_share or not set(_runs(words, rule.min_run)).isdisjoint(_runs(context, rule.min_run)):
             return tuple(sum(part) / len(part) if part else None for part in parts)
         return None
@@ -153,12 +159,14 @@ class _Item:
 class _Benchmark:
     """Items together with the index of their pieces, and the hashes of their runs of words."""
 
-    def __init__(self, items: list[_Item], collection: Collection | None = None):
-        pieces = [(number, piece) for number, item in enumerate(items) for piece in item.pieces()]
+    def __init__(self, items: list[_Item], rule: LeakRule, collection: Collection | None = None):
+        pieces = [(at, piece) for at, item in enumerate(items) for piece in item.pieces(rule)]
         self._items = items
         self._item_of_entry = np.array([number for number, _ in pieces])
         self._index = BlockMaxIndex([piece for _, piece in pieces], collection=collection)
-        self._lengths = np.array([len(item.question) + len(item.answer) for item in items])
+        parts = np.array([(len(item.question), len(item.answer)) for item in items])
+        self._lengths = parts.sum(axis=1)
+        self._sizes = np.column_stack([self._lengths, parts])
         self._offsets = offsets_of(self._lengths)
         words = [word for item in items for word in item.question + item.answer]
         self._runs = _run_hashes(self._terms(words))
@@ -241,11 +249,14 @@ class _Benchmark:
             firsts = np.flatnonzero(run_starts(rows) | run_starts(numbers))
             # Each run counts for its words up to the start of the next.
             added = np.diff(shared, append=shared[-1] + _RUN_WORDS).clip(max=_RUN_WORDS)
+            asked = (self._offsets[numbers] + self._sizes[numbers, 1] - places).clip(0, added)
+            quoted = np.add.reduceat(np.column_stack([added, asked, added - asked]), firsts)
             ahead = np.searchsorted(shared, shared + further, "right") - np.arange(len(shared))
+            rows, numbers = rows[firsts], numbers[firsts]
             possible = np.logical_or.reduceat(ahead > further, firsts)
-            overlaps = np.add.reduceat(added, firsts) / self._lengths[numbers[firsts]]
-            pairs = zip(rows[firsts[possible]].tolist(), numbers[firsts[possible]].tolist())
-            yield from zip(pairs, overlaps[possible].tolist())
+            possible |= rule.met_by_share(quoted, self._sizes[numbers])
+            pairs = zip(rows[possible].tolist(), numbers[possible].tolist())
+            yield from zip(pairs, (quoted[:, 0] / self._lengths[numbers])[possible].tolist())
 
     def _passages_near(self, number: int, terms: np.ndarray, runs: np.ndarray) -> list[tuple]:
         """The first word and score of a text's passages in reach of an item's runs, best first."""
@@ -324,13 +335,13 @@ def _items_of(batch: pa.RecordBatch) -> list[_Item]:
     return [_Item(*row) for row in zip(batch["item_id"].to_pylist(), *parts)]
 
 
-def _collections(items: DataFrame, shards: int) -> Iterator[Collection]:
+def _collections(items: DataFrame, rule: LeakRule, shards: int) -> Iterator[Collection]:
     """For each shard, the statistics of the pieces of all items, with only its own words listed."""
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch in in_slices(batches, "question"):
             placed = zip(batch["shard"].to_pylist(), _items_of(batch))
-            if pieces := [(shard, piece) for shard, item in placed for piece in item.pieces()]:
+            if pieces := [(shard, piece) for shard, item in placed for piece in item.pieces(rule)]:
                 yield list(zip(*pieces))
 
     pieces = map_batches(items.coalesce(shards), cut, "shard int, words array<string>")
@@ -346,18 +357,18 @@ def _collections(items: DataFrame, shards: int) -> Iterator[Collection]:
         yield Collection(size, mean_length, dict(zip(*own.toArrow().to_pydict().values())))
 
 
-def _indexed_shards(items: DataFrame, shard_bytes: int) -> Iterator[Broadcast]:
+def _indexed_shards(items: DataFrame, rule: LeakRule, shard_bytes: int) -> Iterator[Broadcast]:
     """Index and broadcast the items, a shard of measured size at a time."""
     texts = (or_empty(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *texts).distinct()
     size = items.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     shards = max(1, ceil((size or 0) / shard_bytes))
     items = items.withColumn("shard", F.pmod(F.hash(*items.columns), F.lit(shards)))
-    for number, collection in enumerate(_collections(items, shards)):
+    for number, collection in enumerate(_collections(items, rule, shards)):
         batches = items.where(F.col("shard") == number).toArrow().to_batches()
         listed = chain.from_iterable(map(_items_of, in_slices(batches, "question")))
         if worded := [item for item in listed if item.question or item.answer]:
-            yield items.sparkSession.sparkContext.broadcast(_Benchmark(worded, collection))
+            yield items.sparkSession.sparkContext.broadcast(_Benchmark(worded, rule, collection))
 
 
 def _leaks_in(docs: DataFrame, shards: list[Broadcast], rule: LeakRule) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fillscope.llm.bm25 import BlockMaxIndex
-from fillscope.llm.decontamination import find_leaks, remove_leaks, split_items
+from fillscope.llm.decontamination import LeakRule, find_leaks, remove_leaks, split_items
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import prose, table, words
 
@@ -117,6 +117,54 @@ def test_a_verbatim_run_is_a_leak_whatever_its_share_of_the_item(spark):
     assert_same_rows(leaks.select("doc_id", "overlap"), expected)
 
 
+def _quoted_places(item: list[str], text: str, width: int) -> set[int]:
+    spans = (range(start, start + width) for start in range(len(item) - width + 1))
+    found = (span for span in spans if f" {' '.join(item[span.start : span.stop])} " in f" {text} ")
+    return set(chain.from_iterable(found))
+
+
+def _leaked_share(question: list[str], answer: list[str], text: str) -> float | None:
+    item = question + answer
+    quoted = _quoted_places(item, text, min(4, len(item)))
+    asked = sum(place < len(question) for place in quoted)
+    counts = len(quoted), asked, len(quoted) - asked
+    needs = 0.5 * len(item), 0.8 * len(question), 0.8 * len(answer)
+    by_share = any(count >= max(need, min(8, len(item))) for count, need in zip(counts, needs))
+    return len(quoted) / len(item) if by_share or _quoted_places(item, text, 13) else None
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(min_bm25=1.0)])
+def test_the_leaks_are_those_of_verifying_every_document_against_every_item(spark, rule):
+    chance = random.Random(4)
+    sizes = [(q, a) for q in (3, 8, 10, 15, 40, 90) for a in (0, 3, 8, 12, 15, 40)]
+    items, texts = [(words(chance, q), words(chance, a)) for q, a in sizes], []
+    for question, answer in items:
+        whole = question + answer
+        half = whole[len(whole) // 2 :]
+        broken = [word if (place + 1) % 6 else "gap" for place, word in enumerate(whole)]
+        for quote in (question, answer, question[2:], answer[:-2], half, broken):
+            before, after = (words(chance, chance.randrange(200), "bb") for _ in range(2))
+            texts.append(" ".join(before + quote + after))
+    expected = [
+        (doc_id, item_id, share)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (share := _leaked_share(*item, text))
+    ]
+    assert 0 < len(expected) < len(texts)
+    listed = table(spark, [(n, *map(" ".join, item)) for n, item in enumerate(items)], ITEMS)
+    leaks = find_leaks(table(spark, enumerate(texts)), listed, rule)
+    assert_same_rows(leaks.select("doc_id", "item_id", "overlap"), expected)
+
+
+def test_a_short_question_or_answer_is_scored_on_its_own(spark):
+    chance = random.Random(5)
+    question, answer = prose(chance, 8), prose(chance, 15)
+    items = table(spark, [(0, question, prose(chance, 7)), (1, prose(chance, 45), answer)], ITEMS)
+    leaks = find_leaks(table(spark, enumerate([question, answer])), items)
+    assert_same_rows(leaks.select("doc_id", "item_id", "bm25"), [(0, 0, 1.0), (1, 1, 1.0)])
+
+
 def test_an_item_is_found_at_every_offset(spark):
     chance = random.Random(1)
     item = prose(chance, 64)
