@@ -7,7 +7,7 @@ import numpy as np
 from fillscope.llm.ragged import Lockstep, owners_of
 
 # Added to every expected count, so that nothing becomes impossible.
-_PSEUDO_COUNT = 0.01
+PSEUDO_COUNT = 0.01
 _INITIAL_STAY = 0.9
 
 
@@ -23,17 +23,16 @@ class HiddenMarkovModel:
     emission: np.ndarray
 
     @classmethod
-    def random(cls, frequencies: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        """A starting point: long-lived states that each distort the frequencies differently."""
-        noise = np.random.default_rng(seed).exponential(size=(len(frequencies), states))
-        emission = (frequencies[:, None] + 1) * noise
+    def from_weights(cls, weights: np.ndarray) -> "HiddenMarkovModel":
+        """A starting point: long-lived states that emit by ``weights[symbol, state]``."""
+        states = weights.shape[1]
         transition = _INITIAL_STAY * np.eye(states) + (1 - _INITIAL_STAY) / states
-        return cls(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
+        return cls(np.full(states, 1 / states), transition, weights / weights.sum(axis=0))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "HiddenMarkovModel":
         """The model that best explains counts in the layout of ``expected_counts``."""
-        initial, transition, emission = np.split(counts + _PSEUDO_COUNT, [1, 1 + counts.shape[1]])
+        initial, transition, emission = np.split(counts + PSEUDO_COUNT, [1, 1 + counts.shape[1]])
         return cls(
             initial[0] / initial.sum(),
             transition / transition.sum(axis=1, keepdims=True),

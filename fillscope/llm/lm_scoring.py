@@ -3,15 +3,19 @@
 A text's tokens are its words, split at ASCII white space with A to Z in lower case, and one end
 token. The states emit the end, each common word, or a class that stands for all other words. Within
 that class a word has its add-one frequency, with one share left for all unseen words. So every word
-of the corpus counts, while the model that tasks hold stays of fixed size.
+of the corpus counts.
+
+A word is common from a minimum count on, so there are more of them in a larger corpus. Those that
+do not fit the broadcast keep their emissions in a table, which is joined to the texts.
 
 A null text counts as empty, and is just the end token. Repeated rows count each time in training,
 and each get their row in scoring, as do rows with a null id. Other columns are ignored.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
+from hashlib import shake_128
 from itertools import repeat
 from math import log10
 
@@ -22,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import or_zero
-from fillscope.llm.hmm import HiddenMarkovModel
-from fillscope.llm.ragged import as_lists, owners_of
+from fillscope.llm.hmm import PSEUDO_COUNT, HiddenMarkovModel
+from fillscope.llm.ragged import as_lists, offsets_of, owners_of, ranges
 from fillscope.llm.skew import most_frequent
 from fillscope.llm.tasks import BATCH_BYTES, Batches, Columns, by_size, in_slices, map_batches
 from fillscope.llm.words import SpacedWords, raw_bytes, spaced_words
@@ -57,6 +61,19 @@ class Lexicon:
         return {word: place for place, word in enumerate(raw_bytes(self.words))}
 
 
+@dataclass(frozen=True)
+class JoinedWords:
+    """The words beyond the lexicon that occur ``min_count`` times, and their add-one ``total``.
+
+    The chain's last symbol stands for all of them. ``shares`` holds each ``word`` with its
+    ``shares`` of that symbol, one for each state.
+    """
+
+    shares: DataFrame
+    min_count: int
+    total: int
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. ``counts`` holds every token's count, and grows with the corpus."""
@@ -67,20 +84,26 @@ class LanguageModel:
     n_texts: int
     n_tokens: int
     n_distinct: int
+    joined: JoinedWords | None = None
 
 
 def fit_language_model(
     docs: DataFrame,
     states: int = 8,
     iterations: int = 5,
-    common_words: int = 4096,
+    common_words: int | None = None,
     lexicon_words: int = 2**18,
     seed: int = 0,
+    min_count: int = 40,
 ) -> LanguageModel:
     """Count the tokens of every ``text``, and train the states on all of them by Baum-Welch.
 
-    Up to ``common_words`` get emissions of their own. The counts of up to ``lexicon_words`` are
-    broadcast and the others are joined, which changes the cost of scoring but not its result.
+    Every word that occurs ``min_count`` times gets emissions of its own. The default leaves five
+    occurrences to estimate each of eight states from. To get a model of fixed size instead, give
+    the number of ``common_words``.
+
+    The counts and emissions of up to ``lexicon_words`` are broadcast and the others are joined,
+    which changes the cost of training and scoring but not their result.
     Without any text the model is uniform.
     """
     texts = docs.select("text")
@@ -91,18 +114,36 @@ def fit_language_model(
         or_zero(F.sum(F.when(is_end, F.col("count")))), or_zero(F.sum("count")), F.count("*")
     ).first()
 
-    frequent = most_frequent(counts.where(~is_end), max(lexicon_words, common_words))
+    words = counts.where(~is_end)
+    frequent = most_frequent(words, max(lexicon_words, common_words or 0))
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    common = min(common_words, len(frequent))
-    lexicon = Lexicon(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), common)
-
-    n_rare = n_tokens - n_texts - lexicon.counts[:common].sum()
-    frequencies = np.concatenate([[n_texts, n_rare], lexicon.counts[:common]])
-    chain = HiddenMarkovModel.random(frequencies, states, seed)
+    listed = frequent["count"].to_numpy()
+    common = len(listed[listed >= min_count] if common_words is None else listed[:common_words])
+    lexicon = Lexicon(frequent["word"].combine_chunks(), listed, common)
+
+    # Words of equal count are all in the lexicon or all outside it.
+    most = int(listed[-1]) - 1 if len(listed) else n_tokens
+    beyond = words.where(F.col("count").between(min_count, most) & F.lit(common_words is None))
+    n_beyond, n_joined = beyond.agg(F.count("*"), or_zero(F.sum("count"))).first()
+
+    n_rare = n_tokens - n_texts - listed[:common].sum() - n_joined
+    frequencies = np.concatenate([[n_texts, n_rare], listed[:common]])
+    names = [b" end", b" rare", *raw_bytes(lexicon.words[:common])]
+    weights = _first_weights(names, frequencies, states, seed)
+    texts, shares = texts.withColumn("row", F.monotonically_increasing_id()), None
+    if n_beyond:
+        texts = store(texts, "texts")
+        tokens = store(_unlisted_tokens(texts, lexicon).join(beyond, "word", "semi"), "tokens")
+        shares, totals = _as_shares(_first_weight_table(beyond, states, seed), states)
+        weights = np.vstack([weights, totals])
+
+    chain = HiddenMarkovModel.from_weights(weights)
     sequences = store(_symbol_sequences(texts, lexicon), "symbols")
     for _ in range(iterations):
-        chain = _reestimate(chain, sequences)
-    return LanguageModel(chain, lexicon, counts, n_texts, n_tokens, n_distinct)
+        rows = _alike_together(_with_shares(sequences, tokens, shares)) if n_beyond else sequences
+        chain, shares = _reestimate(chain, rows)
+    joined = JoinedWords(shares, min_count, n_joined + n_beyond) if n_beyond else None
+    return LanguageModel(chain, lexicon, counts, n_texts, n_tokens, n_distinct, joined)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,23 +152,34 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability, and ``base_score`` that of add-one token frequencies
     alone. ``n_known`` of the ``n_tokens`` occurred in training. ``perplexity`` is per token.
     """
-    scanned = _scan(docs.select(F.col("doc_id").cast("long"), "text"), model)
+    docs, is_joined = docs.select(F.col("doc_id").cast("long"), "text"), F.lit(False)
+    if model.joined:
+        docs = store(docs.withColumn("row", F.monotonically_increasing_id()), "texts")
+        docs = _with_shares(docs, _unlisted_tokens(docs, model.lexicon), model.joined.shares)
+        is_joined = F.col("count") >= model.joined.min_count
+    scanned = _scan(docs, model)
     scanned = store(scanned.withColumn("row", F.monotonically_increasing_id()), "scores")
+    logs = F.col("times") * F.log10(F.col("count") + 1)
     looked_up = (
         scanned.select("row", F.inline("unlisted"))
         .join(model.counts, "word")
         .groupBy("row")
         .agg(
             F.sum("times").alias("n_found"),
-            F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("found_logs"),
+            F.sum(logs).alias("found_logs"),
+            F.sum(F.when(is_joined, F.col("times"))).alias("n_joined"),
+            F.sum(F.when(is_joined, logs)).alias("joined_logs"),
         )
     )
     common = model.lexicon.counts[: model.lexicon.common]
     all_shares = model.n_tokens + model.n_distinct + 1
     rare_shares = all_shares - int((common + 1).sum()) - (model.n_texts + 1 if model.n_texts else 0)
+    rare_shares -= model.joined.total if model.joined else 0
     rare_logs = F.col("rare_logs") + or_zero("found_logs")
     base = F.col("common_logs") + rare_logs - F.col("n_tokens") * log10(all_shares)
-    score = F.col("chain_score") + rare_logs - F.col("n_rare") * log10(rare_shares)
+    # The scan counts joined words as rare, but the chain has already scored them in full.
+    n_rare = F.col("n_rare") - or_zero("n_joined")
+    score = F.col("chain_score") + rare_logs - or_zero("joined_logs") - n_rare * log10(rare_shares)
     return scanned.join(looked_up, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -145,39 +197,128 @@ def _count_tokens(batches: Batches) -> Iterator[Columns]:
         yield [_END_TOKEN], [len(batch)]
 
 
+def _state_names(states: int) -> list[str]:
+    return [f"state_{state}" for state in range(states)]
+
+
+def _first_weights(
+    words: Iterable[bytes], counts: np.ndarray, states: int, seed: int
+) -> np.ndarray:
+    """The counts, distorted differently for each state by noise that depends only on the word."""
+    noise = b"".join(shake_128(b"%d %b" % (seed, word)).digest(4 * states) for word in words)
+    uniform = (np.frombuffer(noise, "<u4").reshape(-1, states) + 0.5) / 2**32
+    return (counts[:, None] + 1) * -np.log(uniform)
+
+
+def _first_weight_table(counts: DataFrame, states: int, seed: int) -> DataFrame:
+    def weigh(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            words, counts = batch["word"], batch["count"].to_numpy()
+            yield [words, *_first_weights(raw_bytes(words), counts, states, seed).T]
+
+    schema = ", ".join(["word string", *(f"{name} double" for name in _state_names(states))])
+    return store(map_batches(counts, weigh, schema), "weights")
+
+
+def _as_shares(weights: DataFrame, states: int) -> tuple[DataFrame, np.ndarray]:
+    """Each word's ``shares`` of the states' total weights, and those totals."""
+    names = _state_names(states)
+    totals = weights.groupBy().sum(*names).first()
+    shares = F.array(*(F.col(name) / total for name, total in zip(names, totals)))
+    return weights.select("word", shares.alias("shares")), np.array(totals)
+
+
+def _unlisted_tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ``row``, ``position`` and ``word`` of each token that the lexicon lacks."""
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def pick(batches: Batches) -> Iterator[Columns]:
+        for batch in in_slices(batches, "text"):
+            words = spaced_words(batch["text"])
+            unlisted = shared.value.places(words) == len(shared.value.words)
+            yield [
+                batch["row"].take(owners_of(words.lengths)[unlisted]),
+                ranges(0, words.lengths)[unlisted],
+                words.vocabulary.take(words.codes[unlisted]),
+            ]
+
+    return map_batches(texts, pick, "row long, position long, word string")
+
+
+def _with_shares(rows: DataFrame, tokens: DataFrame, shares: DataFrame) -> DataFrame:
+    """List in ``joined`` those tokens of each row whose words have shares."""
+    joined = F.collect_list(F.struct("position", "word", "shares")).alias("joined")
+    return rows.join(tokens.join(shares, "word").groupBy("row").agg(joined), "row", "left")
+
+
+def _extended(
+    chain: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray, batch: pa.RecordBatch
+) -> tuple[HiddenMarkovModel, np.ndarray]:
+    """The chain and a batch's symbols, with one more symbol for each token that was joined."""
+    if "joined" not in batch.column_names:
+        return chain, symbols
+    positions, _, shares = batch["joined"].flatten().flatten()
+    rows = owners_of(pc.list_value_length(batch["joined"]).fill_null(0).to_numpy())
+    places, symbols = offsets_of(lengths)[rows] + positions.to_numpy(), symbols.copy()
+    symbols[places] = len(chain.emission) + np.arange(len(rows))
+    added = shares.flatten().to_numpy().reshape(-1, len(chain.initial)) * chain.emission[-1]
+    return replace(chain, emission=np.vstack([chain.emission, added])), symbols
+
+
 def _symbol_sequences(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each text's symbols. Texts of like length lie together, which suits stepping in lockstep."""
+    """Each text's ``row`` and ``symbols``."""
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
     def encode(batches: Batches) -> Iterator[Columns]:
         for batch in in_slices(batches, "text"):
             words = spaced_words(batch["text"])
             symbols = shared.value.symbols(shared.value.places(words), words.lengths)
-            yield [as_lists(symbols, words.lengths + 1)]
+            yield [batch["row"], as_lists(symbols, words.lengths + 1)]
+
+    return _alike_together(map_batches(texts, encode, "row long, symbols array<int>"))
 
-    encoded = map_batches(texts, encode, "symbols array<int>")
-    return encoded.sortWithinPartitions(F.array_size("symbols"))
 
+def _alike_together(sequences: DataFrame) -> DataFrame:
+    """Put texts of like length together, which suits stepping in lockstep."""
+    return sequences.sortWithinPartitions(F.array_size("symbols"))
 
-def _reestimate(chain: HiddenMarkovModel, sequences: DataFrame) -> HiddenMarkovModel:
-    """One Baum-Welch step. Each task adds up its expected counts, and Spark adds up the tasks'."""
+
+def _reestimate(
+    chain: HiddenMarkovModel, sequences: DataFrame
+) -> tuple[HiddenMarkovModel, DataFrame | None]:
+    """One Baum-Welch step, which gives the chain and the shares of the joined words, if any.
+
+    Each task adds up its expected counts, and Spark adds up the tasks'.
+    """
     states = len(chain.initial)
-    names = [f"state_{state}" for state in range(states)]
+    names = _state_names(states)
     shape = (1 + states + len(chain.emission), states)
 
     def expect(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros(shape)
         for batch in in_slices(batches, "symbols", _PROBABILITIES_PER_SLICE // states):
             lengths = pc.list_value_length(batch["symbols"]).to_numpy()
-            counts += chain.expected_counts(batch["symbols"].flatten().to_numpy(), lengths)
+            whole, symbols = _extended(chain, batch["symbols"].flatten().to_numpy(), lengths, batch)
+            listed, joined = np.split(whole.expected_counts(symbols, lengths), [len(counts)])
+            counts += listed
+            if len(joined):
+                words = batch["joined"].flatten().field("word")
+                yield [pa.nulls(len(joined), pa.int64()), words, *joined.T]
         used = np.flatnonzero(counts.any(axis=1))
-        yield [used, *counts[used].T]
-
-    schema = ", ".join(["line long", *(f"{name} double" for name in names)])
-    lines, *sums = map_batches(sequences, expect, schema).groupBy("line").sum(*names).toArrow()
-    counts = np.zeros(shape)
+        yield [used, pa.nulls(len(used), pa.string()), *counts[used].T]
+
+    schema = ", ".join(["line long, word string", *(f"{name} double" for name in names)])
+    expected = map_batches(sequences, expect, schema).groupBy("line", "word")
+    expected = expected.agg(*(F.sum(name).alias(name) for name in names))
+    counts, shares = np.zeros(shape), None
+    if "joined" in sequences.columns:
+        expected = store(expected, "expected-counts")
+        smoothed = {name: F.col(name) + PSEUDO_COUNT for name in names}
+        shares, totals = _as_shares(expected.where(F.isnull("line")).withColumns(smoothed), states)
+        counts[-1] = totals - PSEUDO_COUNT
+    lines, *sums = expected.where(F.isnotnull("line")).drop("word").toArrow()
     counts[lines.to_numpy()] = np.column_stack([column.to_numpy() for column in sums])
-    return HiddenMarkovModel.from_counts(counts)
+    return HiddenMarkovModel.from_counts(counts), shares
 
 
 def _scan(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -197,6 +338,8 @@ def _scan(docs: DataFrame, model: LanguageModel) -> DataFrame:
             wanted = pa.StructArray.from_arrays(
                 [words.vocabulary.take(pairs & 0xFFFFFFFF), times], ["word", "times"]
             )
+            symbols = lexicon.symbols(places, words.lengths)
+            whole, symbols = _extended(chain, symbols, words.lengths + 1, batch)
             yield [
                 batch["doc_id"],
                 words.lengths + 1,
@@ -204,7 +347,7 @@ def _scan(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 np.bincount(rows[rare], minlength=size),
                 np.bincount(rows[~rare], logs[places[~rare]], size) + log10(n_texts + 1),
                 np.bincount(rows[rare], logs[places[rare]], size),
-                chain.log10_likelihoods(lexicon.symbols(places, words.lengths), words.lengths + 1),
+                whole.log10_likelihoods(symbols, words.lengths + 1),
                 as_lists(wanted, np.bincount(pairs >> 32, minlength=size)),
             ]
 

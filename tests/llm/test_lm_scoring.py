@@ -85,6 +85,27 @@ def test_states_beat_frequencies_on_held_out_texts_however_long(spark):
     assert scored.agg(F.min(gain)).first()[0] > 0.05
 
 
+def test_every_word_that_occurs_often_enough_has_emissions_of_its_own(spark):
+    text = " ".join(f"word{n}" for n in range(5000))
+    model = fit_language_model(table(spark, enumerate([text] * 40 + ["seldom"])), iterations=0)
+    assert model.lexicon.common == 5000 and len(model.chain.emission) == 5002
+
+
+@pytest.mark.parametrize("lexicon_words", [0, 30])
+def test_joined_emissions_give_the_same_scores_as_broadcast_ones(
+    spark, no_broadcasts, lexicon_words
+):
+    chance = random.Random(1)
+    rows = [(n, prose(chance, 5 * n, ("aa", "ru")[n % 2])) for n in range(30)]
+    rows += [rows[9], (None, "once"), (40, None)]
+    training, docs = table(spark, rows), table(spark, [*rows, (50, prose(chance, 300))])
+    broadcast = fit_language_model(training, 3, 2, min_count=2)
+    joined = fit_language_model(training, 3, 2, min_count=2, lexicon_words=lexicon_words)
+    assert broadcast.joined is None
+    assert joined.joined.shares.count() == broadcast.lexicon.common - joined.lexicon.common > 100
+    assert_same_rows(score_texts(docs, joined), score_texts(docs, broadcast))
+
+
 def test_an_empty_corpus_gives_a_uniform_model(spark):
     model = fit_language_model(table(spark, []), iterations=1)
     assert score_texts(table(spark, []), model).isEmpty()
