@@ -204,11 +204,12 @@ def _with_venue(orders: DataFrame) -> DataFrame:
 def _venue_mids(
     quotes: DataFrame, orders: DataFrame, rules: DataFrame, tolerance: int
 ) -> DataFrame:
-    """Each exchange's own mids, only for the seconds in which one of its fills could use them."""
+    """Each exchange's own mids, only around the seconds in which its fills could use them."""
     band = before_fill(tolerance)
-    wanted = spread_over_cells(orders, [band], 1).select("security_id", "mic_exchange", CELL)
-    nearby = in_cells(quotes_near(quotes, orders, band), 1)
-    tagged = nearby.join(wanted.distinct(), ["security_id", CELL])
+    cells = spread_over_cells(orders, [band], band.width)
+    wanted = cells.select("security_id", "mic_exchange", CELL).distinct()
+    nearby = in_cells(quotes_near(quotes, orders, band), band.width)
+    tagged = nearby.join(wanted, ["security_id", CELL])
     return _with_venue(condition_anti_join(tagged, rules)).select(
         *_BY_VENUE, "timestamp", mid_price().alias("mid_price")
     )

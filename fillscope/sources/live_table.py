@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.times import SECONDS_PER_DAY, day_of, epoch_second
 from fillscope.sources.manifests import BatchName, Manifest
-from fillscope.sources.tables import DAY, DailyTable, day_of_folder, folders_of_days
+from fillscope.sources.tables import DAY, DailyTable, day_of_folder, folders_of_days, is_small
+
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _SECOND = "epoch_second"
 
@@ -35,11 +37,14 @@ class LiveTable(DailyTable):
         near = self._near(self.manifest(), spans)
         return like.limit(0) if near is None else self._visible(near)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], name: BatchName) -> bool:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], name: BatchName, added: DataFrame | None = None
+    ) -> bool:
         """Let ``rows`` take the place of the stored rows with equal ``keys``, nulls included.
 
         The keys include the time. Only the folders that hold such a row are rewritten, and apart
         from the new rows, so that no folder keeps growing. ``rows`` are read several times.
+        ``added`` rows are appended in the same commit, and take no row's place.
         """
         base, key = self.manifest(), F.struct(*keys).alias("_key")
         near, new_keys = self._near(base, spans_of(rows, self.time_column)), rows.select(key)
@@ -48,7 +53,7 @@ class LiveTable(DailyTable):
             outdated = near.select("batch", DAY, key).join(new_keys, "_key", "left_semi")
             touched = {tuple(row) for row in outdated.select("batch", DAY).distinct().collect()}
         stale = [each for each in base.folders if (_batch_of(each), day_of_folder(each)) in touched]
-        batches = [rows]
+        batches = [rows if added is None else rows.unionByName(added)]
         if stale:
             others = self._rows(base, stale).select("*", key).join(new_keys, "_key", "left_anti")
             batches.append(others.drop("_key"))
@@ -70,5 +75,19 @@ class LiveTable(DailyTable):
         return super()._arranged(rows.withColumn(_SECOND, epoch_second(self.time_column)))
 
 
+class ArrivalTable(LiveTable):
+    """A live table for rows straight from a stream, of which one task holds few days.
+
+    If its session lets a task keep several files open, a large batch is written where it lies,
+    without a shuffle or a sort.
+    """
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if is_small(rows) or int(rows.sparkSession.conf.get(OPEN_FILES_SETTING)) < 2:
+            return super()._arranged(rows)
+        time = self.time_column
+        return rows.withColumns({_SECOND: epoch_second(time), DAY: day_of(time)})
+
+
 def _batch_of(folder: str) -> str:
     return folder.removeprefix("batch=").partition("/")[0]

@@ -39,13 +39,19 @@ def is_adaptive(rows: DataFrame) -> bool:
     return rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark expects ``rows`` to be less than one task's fill."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _SMALL_BATCH
+
+
 def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring together the rows that go to one folder, so that it gets few and even files.
 
     Adaptive execution merges small groups and splits large ones. It would give a small batch to a
     single task, though, which then opens the files of many folders one after another.
     """
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _SMALL_BATCH:
+    if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns) if is_adaptive(rows) else rows.repartition(*columns)
 

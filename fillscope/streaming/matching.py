@@ -17,9 +17,12 @@ from fillscope.plans.arrival import own_exchange_closest_mids
 from fillscope.plans.post_trade import markout_join
 from fillscope.plans.series import timed
 from fillscope.scratch import checkpoint
-from fillscope.sources.live_table import LiveTable, spans_of
+from fillscope.sources.live_table import OPEN_FILES_SETTING, ArrivalTable, LiveTable, spans_of
 from fillscope.sources.manifests import BatchName
-from fillscope.streaming.runtime import Progress, computed_once
+from fillscope.streaming.runtime import Progress
+
+# A task that meets more days than this sorts the rest of its rows by day.
+_OPEN_FILES = 64
 
 
 class LiveMatcher(ABC):
@@ -35,7 +38,7 @@ class LiveMatcher(ABC):
     def __init__(self, spark: SparkSession, folder: str, first: int, last: int):
         self.first, self.last = first, last
         self.seen_orders = LiveTable(spark, f"{folder}/orders", self.anchor)
-        self.seen_quotes = LiveTable(spark, f"{folder}/quotes", "timestamp")
+        self.seen_quotes = ArrivalTable(spark, f"{folder}/quotes", "timestamp")
         self.matches = LiveTable(spark, f"{folder}/matches", self.anchor)
 
     @abstractmethod
@@ -52,30 +55,34 @@ class LiveMatcher(ABC):
             timed(quotes).select(*self.quote_columns, F.lit(False).alias("is_order")),
             allowMissingColumns=True,
         )
-        return progress.start(both, computed_once(self._take_in))
+        return progress.start(both, self._take_in)
 
     def _take_in(self, batch: DataFrame, name: BatchName) -> None:
-        orders = batch.where("is_order").select(*self.order_columns)
+        # A stream runs in its own copy of the session, so the caller's settings stay as they are.
+        batch.sparkSession.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+        # The few orders are read often. The quotes cost less to read again than to cache.
+        orders = checkpoint(batch.where("is_order").select(*self.order_columns))
         quotes = batch.where(~F.col("is_order")).select(*self.quote_columns)
         # Matches are committed first, so that they never see their own batch among the seen rows.
         if not self.matches.has(name):
-            self._record(self._new_matches(orders, quotes), name)
+            self._match_batch(orders, quotes, name)
         self.seen_quotes.append(quotes, name)
         self.seen_orders.append(orders, name)
 
-    def _new_matches(self, orders: DataFrame, quotes: DataFrame) -> DataFrame:
-        """The matches of the new orders with all quotes, and of earlier orders with new quotes."""
+    def _match_batch(self, orders: DataFrame, quotes: DataFrame, name: BatchName) -> None:
+        """Match the new orders with all quotes, and earlier orders with the new quotes."""
         if not self.seen_orders.exists():
-            return self.match(orders, quotes)
+            self.matches.append(self.match(orders, quotes), name)
+            return
         quote_times = spans_of(orders, self.anchor, self.first, self.last)
         order_times = spans_of(quotes, "timestamp", -self.last, -self.first)
         earlier_quotes = self.seen_quotes.read_spans(quote_times, like=quotes)
         earlier_orders = self.seen_orders.read_spans(order_times, like=orders)
         of_new_orders = self.match(orders, quotes.unionByName(earlier_quotes))
-        return of_new_orders.unionByName(self.match(earlier_orders, quotes))
+        self._record(of_new_orders, self.match(earlier_orders, quotes), name)
 
-    def _record(self, found: DataFrame, name: BatchName) -> None:
-        self.matches.append(found, name)
+    def _record(self, of_new_orders: DataFrame, of_earlier: DataFrame, name: BatchName) -> None:
+        self.matches.append(of_new_orders.unionByName(of_earlier), name)
 
 
 class LiveClosestMids(LiveMatcher):
@@ -101,12 +108,15 @@ class LiveClosestMids(LiveMatcher):
         """The table of matches."""
         return self.matches.read()
 
-    def _record(self, found: DataFrame, name: BatchName) -> None:
-        """Of the found and the stored quotes of each affected fill, keep the latest second's."""
-        if not self.matches.exists():
-            self.matches.append(found, name)
+    def _record(self, of_new_orders: DataFrame, of_earlier: DataFrame, name: BatchName) -> None:
+        """Of the found and the stored quotes of each earlier fill, keep the latest second's.
+
+        New orders have met all quotes so far, so their matches are added as they are.
+        """
+        found, fill = checkpoint(of_earlier), F.struct(*self.order_columns)
+        if found.isEmpty():
+            self.matches.append(of_new_orders, name)
             return
-        found, fill = checkpoint(found), F.struct(*self.order_columns)
         stored = self.matches.read_spans(spans_of(found, self.anchor), like=found)
         keyed = (
             found.withColumn("is_new", F.lit(True))
@@ -116,7 +126,7 @@ class LiveClosestMids(LiveMatcher):
         closest = keyed.groupBy("fill").agg(F.max("second"), F.bool_or("is_new"))
         affected = closest.toDF("fill", "second", "is_new").where("is_new")
         current = keyed.join(affected, ["fill", "second"], "left_semi").select(*found.columns)
-        self.matches.upsert(checkpoint(current), self.order_columns, name)
+        self.matches.upsert(checkpoint(current), self.order_columns, name, added=of_new_orders)
 
 
 class LiveMarkouts(LiveMatcher):

@@ -13,6 +13,9 @@ from fillscope.streaming.runtime import Progress, arriving_files
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A span of time lies in few splits. Landed as one file each, it would leave most cores idle.
+_ROWS_PER_FILE = 500_000
+
 
 def deliveries(recorded: DataFrame, arrival: str, count: int | None = None) -> list[DataFrame]:
     """Cut a table into about ``count`` equal parts by its ``arrival`` time, earliest first.
@@ -60,7 +63,8 @@ def replay(start_job: Callable[..., StreamingQuery], **inputs: list[DataFrame])
     for parts in zip_longest(*inputs.values()):
         for name, part in zip(inputs, parts, strict=True):
             if part is not None:
-                part.write.mode("append").parquet(f"{folder}/landing/{name}")
+                writer = part.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE)
+                writer.parquet(f"{folder}/landing/{name}")
         streams = {
             name: arriving_files(spark, f"{folder}/landing/{name}", recorded[0].schema)
             for name, recorded in inputs.items()

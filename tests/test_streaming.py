@@ -183,6 +183,36 @@ def test_a_late_quote_from_before_midnight_replaces_a_fills_match(spark, tmp_pat
     assert stored == [("A", "XA", at(midnight + 1), at(midnight - 1), 100.0)]
 
 
+def test_orders_that_arrive_in_time_are_matched_without_a_cache_or_a_rewrite(
+    spark, tmp_path, monkeypatch
+):
+    rules, costly = frame(spark, [], RULES), []
+    monkeypatch.setattr(type(rules), "persist", lambda *_: costly.append("persist"))
+    monkeypatch.setattr(LiveTable, "upsert", lambda *_, **__: costly.append("upsert"))
+    matcher = LiveClosestMids(rules, str(tmp_path))
+    replay(
+        matcher.start,
+        orders=[frame(spark, [order("A", fill)], ORDERS) for fill in (1, 61)],
+        quotes=[frame(spark, [quote("A", second)], QUOTES) for second in (0, 60)],
+    )
+    assert not costly
+    assert_same_rows(matcher.read(), [("A", "XA", at(n + 1), at(n), 100.0) for n in (0, 60)])
+
+
+def test_a_fill_repeated_beside_a_closer_quote_in_a_large_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fillscope.sources.tables._SMALL_BATCH", -1)
+    other_days = [quote("B", n % 70 * 86_400) for n in range(140)]
+    parts = [[quote("A", 3), *other_days], [quote("A", 4)]]
+    matcher = LiveClosestMids(frame(spark, [], RULES), str(tmp_path))
+    replay(
+        matcher.start,
+        orders=[frame(spark, [order("A", 5)] * copies, ORDERS) for copies in (1, 2)],
+        quotes=[frame(spark, part, QUOTES).coalesce(1) for part in parts],
+    )
+    assert_same_rows(matcher.read(), [("A", "XA", at(5), at(4), 100.0)] * 3)
+    assert_same_rows(matcher.seen_quotes.read(), [row[:5] for part in parts for row in part])
+
+
 def test_markouts(spark, awkward, tmp_path, replay_with_crash):
     matcher = LiveMarkouts(spark, str(tmp_path))
     inputs = {"orders": _scrambled(awkward.orders), "quotes": _scrambled(awkward.quotes)}
