@@ -43,5 +43,5 @@ def validate_orders(
     orders: DataFrame, quotes: DataFrame, target: ScreenedTable, batch_name: str | None = None
 ) -> DataFrame:
     """Write the faultless orders and quarantine the others, and return those with their faults."""
-    target.publish(order_faults(orders, quotes), F.isnull("faults"), batch_name)
+    target.publish(checkpoint(order_faults(orders, quotes)), F.isnull("faults"), batch_name)
     return target.quarantined()

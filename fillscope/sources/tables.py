@@ -153,6 +153,10 @@ class BatchTable:
         """``rows`` as they are to be written, with the layout's columns."""
         return rows
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Write arranged rows to the new folder of their batch."""
+        rows.write.parquet(path, partitionBy=list(self.partition_columns))
+
     def _folders_of(self, batch: str) -> list[str]:
         """The parts of a written batch that can be replaced on their own."""
         return [batch]
@@ -196,7 +200,7 @@ class BatchTable:
             if dict(rows.dtypes) != stored:
                 raise ValueError(f"{self.path} holds {stored}, not {dict(rows.dtypes)}")
             batch = f"batch={base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-            rows.write.parquet(f"{self.path}/{batch}", partitionBy=list(self.partition_columns))
+            self._write(rows, f"{self.path}/{batch}")
             folders += self._folders_of(batch)
         applied, notes = base.applied | applied_entries(*names), base.notes | notes
         Manifest(base.version + 1, schema, folders, applied, notes).commit(self._folder)
@@ -284,12 +288,15 @@ def _version(folder: str) -> int:
 
 
 class ScreenedTable(BatchTable):
-    """Accepted rows and their quarantine, in separate folders but written in one pass."""
+    """Accepted rows and their quarantine, in separate folders but committed together."""
 
     partition_columns = ("screening",)
 
     def publish(self, rows: DataFrame, accepted: Column, name: BatchName | None = None) -> bool:
-        """Replace both parts with ``rows``, split by the condition ``accepted``."""
+        """Replace both parts with ``rows``, split by the condition ``accepted``.
+
+        ``rows`` are read once for each part.
+        """
         screening = F.when(accepted, "accepted").otherwise("quarantined")
         return self.replace(rows.withColumn("screening", screening), name)
 
@@ -300,3 +307,9 @@ class ScreenedTable(BatchTable):
     def quarantined(self) -> DataFrame:
         """The rows that did not pass."""
         return self.read().where(F.col("screening") == "quarantined").drop("screening")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Stream each part to its folder. A partitioned write would sort all of a task's rows."""
+        passed = F.col("screening").eqNullSafe("accepted")
+        for part, belongs in (("accepted", passed), ("quarantined", ~passed)):
+            rows.where(belongs).drop("screening").write.parquet(f"{path}/screening={part}")
