@@ -45,10 +45,13 @@ class HiddenMarkovModel:
         *_, scales = self._forward(layout, layout.pack(symbols))
         return np.bincount(owners_of(lengths), np.log10(scales[layout.slots, 0]), len(lengths))
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def expected_counts(
+        self, symbols: np.ndarray, lengths: np.ndarray, counts: np.ndarray | None = None
+    ) -> np.ndarray:
         """The expected uses of each start, transition and emission, stacked in this order.
 
         The counts of several batches add up, and ``from_counts`` completes the Baum-Welch step.
+        Given earlier ``counts``, it adds to them in place, so that unused symbols cost nothing.
         """
         layout = Lockstep(lengths)
         symbols = layout.pack(symbols).astype(np.intp)
@@ -62,9 +65,13 @@ class HiddenMarkovModel:
         states = len(self.initial)
         cells = predicted.view(np.int64)
         np.add(symbols[:, None] * states, np.arange(states), out=cells)
-        emissions = np.bincount(cells.ravel(), visits.ravel(), self.emission.size)
-        starts = visits[layout.first].sum(axis=0)
-        return np.vstack([starts, moves * self.transition, emissions.reshape(-1, states)])
+        if counts is None:
+            counts = np.zeros((1 + states + len(self.emission), states))
+        counts[0] += visits[layout.first].sum(axis=0)
+        counts[1 : 1 + states] += moves * self.transition
+        # Unpickled arrays carry a copy of their type, for which NumPy takes a far slower loop.
+        np.add.at(counts[1 + states :].reshape(-1), cells.ravel(), visits.ravel().view(np.float64))
+        return counts
 
     def _forward(self, layout: Lockstep, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """The probabilities of the states after and before each symbol is seen, and the scales.

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from hashlib import shake_128
 from itertools import repeat
-from math import log10
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,9 @@ _END, _RARE, _FIRST_WORD = range(3)
 _END_TOKEN = ""
 _PROBABILITIES_PER_SLICE = 2**21
 
+# A training task reads about this many tokens for each row of counts that it shuffles.
+_TOKENS_PER_COUNT = 128
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -139,9 +142,10 @@ def fit_language_model(
 
     chain = HiddenMarkovModel.from_weights(weights)
     sequences = store(_symbol_sequences(texts, lexicon), "symbols")
+    tasks = _training_tasks(sequences, n_tokens, max(lexicon_words, len(chain.emission)))
     for _ in range(iterations):
         rows = _alike_together(_with_shares(sequences, tokens, shares)) if n_beyond else sequences
-        chain, shares = _reestimate(chain, rows)
+        chain, shares = _reestimate(chain, rows.coalesce(tasks))
     joined = JoinedWords(shares, min_count, n_joined + n_beyond) if n_beyond else None
     return LanguageModel(chain, lexicon, counts, n_texts, n_tokens, n_distinct, joined)
 
@@ -283,6 +287,16 @@ def _alike_together(sequences: DataFrame) -> DataFrame:
     return sequences.sortWithinPartitions(F.array_size("symbols"))
 
 
+def _training_tasks(sequences: DataFrame, n_tokens: int, n_symbols: int) -> int:
+    """How many tasks share a Baum-Welch step, in whole waves over the cores.
+
+    A task hands in counts for nearly all symbols, however little text it has read. With a task for
+    each split, the shuffle would grow with the corpus times its vocabulary.
+    """
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, ceil(n_tokens / (_TOKENS_PER_COUNT * n_symbols * cores)))
+
+
 def _reestimate(
     chain: HiddenMarkovModel, sequences: DataFrame
 ) -> tuple[HiddenMarkovModel, DataFrame | None]:
@@ -299,6 +313,9 @@ def _reestimate(
         for batch in in_slices(batches, "symbols", _PROBABILITIES_PER_SLICE // states):
             lengths = pc.list_value_length(batch["symbols"]).to_numpy()
             whole, symbols = _extended(chain, batch["symbols"].flatten().to_numpy(), lengths, batch)
+            if whole is chain:
+                chain.expected_counts(symbols, lengths, counts)
+                continue
             listed, joined = np.split(whole.expected_counts(symbols, lengths), [len(counts)])
             counts += listed
             if len(joined):

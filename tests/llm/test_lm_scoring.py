@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fillscope.llm import lm_scoring
 from fillscope.llm.hmm import HiddenMarkovModel
 from fillscope.llm.lm_scoring import fit_language_model, score_texts
 from tests.comparing import assert_same_rows, rows_of
@@ -111,3 +112,24 @@ def test_an_empty_corpus_gives_a_uniform_model(spark):
     assert score_texts(table(spark, []), model).isEmpty()
     ((*counts, score, _),) = rows_of(score_texts(table(spark, [(1, "a b")]), model))
     assert counts == [1, 3, 0, 0.0] and score == pytest.approx(3 * log10(0.5))
+
+
+def test_many_small_splits_do_not_each_shuffle_a_table_of_counts(spark, monkeypatch):
+    session, tasks, reestimate = spark.newSession(), [], lm_scoring._reestimate
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    cores = session.sparkContext.defaultParallelism
+    docs = session.range(3 * cores, numPartitions=3 * cores).select(F.lit("a b a").alias("text"))
+
+    def counted(chain, sequences):
+        tasks.append(sequences.rdd.getNumPartitions())
+        return reestimate(chain, sequences)
+
+    monkeypatch.setattr(lm_scoring, "_reestimate", counted)
+    assert fit_language_model(docs, 2, 1, min_count=1).n_texts == 3 * cores
+    assert tasks == [cores]
+
+
+def test_expected_counts_add_up_in_place(chain):
+    counts = np.ones((8, 3))
+    chain.expected_counts(*FLAT, counts)
+    assert counts == pytest.approx(1 + chain.expected_counts(*FLAT))
