@@ -7,21 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.columns import or_zero
-from fillscope.scratch import checkpoint
+from fillscope.operators.pruning import split_by_keys
+from fillscope.scratch import checkpoint, store
 from fillscope.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.fillscope.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# How large all copies of a salted lookup may be together, where Spark can split hot keys itself.
+_COPIES_BYTES = 128 * 1024 * 1024
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` are small enough to be copied to every executor.
+    """Measure whether ``rows`` are small enough to be copied to every executor."""
+    return _size(rows) <= _broadcast_limit(rows)
 
-    Rows are measured as JSON text, which covers long strings and nested values.
-    """
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _size(rows: DataFrame) -> int:
+    """The bytes of ``rows`` as JSON text, which covers long strings and nested values."""
     text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    return rows.agg(or_zero(F.sum(F.octet_length(text)))).first()[0] <= int(limit)
+    return rows.agg(or_zero(F.sum(F.octet_length(text)))).first()[0]
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -38,17 +48,37 @@ def lookup_join(
     Spark cannot foresee the size of an aggregate, so it would shuffle ``rows`` by the key and send
     the hottest key to one task. Here the lookup is computed and measured right away. If it is small
     it is broadcast and ``rows`` stay in place. Otherwise the key is salted with a hash of the row,
-    which is the same when a lost task is run again.
+    which is the same when a lost task is run again. Each salt takes a copy of the lookup, so a
+    larger one gets fewer, down to one, and adaptive execution splits the keys that are still hot.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``rows`` may be a stream.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined with how={how!r}")
+    return _join_computed(rows, checkpoint(lookup), keys, how)
+
+
+def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup_join` for rows of which most find nothing. Key types must be equal.
+
+    Only the rows that may have a match are joined, right away and once. The others stay in place
+    however large the lookup is and however often the result is read.
+    """
     lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
+    possible, others = split_by_keys(rows, lookup, keys)
+    joined = store(_join_computed(possible, lookup, keys, "left"), "looked-up")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def _join_computed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    spark, size = rows.sparkSession, _size(lookup)
+    if size <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     # More salts spread a hot key further but copy the lookup more often. This balances the two.
-    salts = 2 * isqrt(shuffle_partitions(rows.sparkSession))
+    salts = 2 * isqrt(shuffle_partitions(spark))
+    splits_hot_keys = all(spark.conf.get(name).lower() == "true" for name in _SKEW_SETTINGS)
+    if splits_hot_keys and not rows.isStreaming and salts * size > _COPIES_BYTES:
+        salts = max(1, _COPIES_BYTES // size)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

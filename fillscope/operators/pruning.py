@@ -87,7 +87,21 @@ def merge_between(
     )
 
 
-def _with_bits_ahead(quotes: DataFrame, wanted: DataFrame, position: Column) -> DataFrame:
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur in ``wanted``, and the rows whose keys surely do not.
+
+    ``rows`` are not shuffled. The keys need the same types on both sides, and null equals null.
+    """
+    marked = _with_bits_ahead(rows, wanted, F.xxhash64(*keys), for_reuse=True)
+    possible, others = marked.where(_is_marked()), marked.where(~_is_marked())
+    return possible.select(*rows.columns), others.select(*rows.columns)
+
+
+def _with_bits_ahead(
+    quotes: DataFrame, wanted: DataFrame, position: Column, for_reuse: bool = False
+) -> DataFrame:
     """Set the bit at the ``position`` of each wanted row, and look each quote's position up.
 
     ``_bits_ahead`` is the rest of the quote's word, starting with its own bit.
@@ -103,7 +117,7 @@ def _with_bits_ahead(quotes: DataFrame, wanted: DataFrame, position: Column) ->
     )
     return (
         quotes.withColumns(place)
-        .join(F.broadcast(bitmap), "_word", "left")
+        .join(F.broadcast(checkpoint(bitmap) if for_reuse else bitmap), "_word", "left")
         .withColumn("_bits_ahead", or_zero(F.expr("shiftrightunsigned(_bits, _bit)")))
     )
 

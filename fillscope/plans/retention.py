@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fillscope.defaults import HORIZON_SECONDS, TOLERANCE_SECONDS
 from fillscope.functions.times import epoch_second, just_before, timestamp_literal
 from fillscope.operators.days import stamped_between
-from fillscope.operators.lookup import lookup_join
+from fillscope.operators.lookup import sparse_lookup_join
 from fillscope.plans.arrival import before_fill, prevailing_quote_asof
 from fillscope.plans.post_trade import at_horizon
 
@@ -55,5 +55,5 @@ def with_fates(
         .otherwise(ARCHIVED)
     )
     keyed = quotes.withColumn("_second", epoch_second(time))
-    needed = lookup_join(keyed, needs, ["security_id", "_second"], "left")
+    needed = sparse_lookup_join(keyed, needs, ["security_id", "_second"])
     return needed.select(*quotes.columns, fate.alias("fate"))
