@@ -13,6 +13,7 @@ from fillscope.defaults import LOOKBACK_SECONDS
 from fillscope.functions.times import falls_on
 from fillscope.operators.days import days_of
 from fillscope.operators.lookup import lookup_join
+from fillscope.operators.pruning import split_by_keys
 from fillscope.plans.pulls import missed_quotes
 from fillscope.plans.retention import ARCHIVED, with_fates
 from fillscope.plans.series import dated
@@ -27,16 +28,14 @@ def absent_from(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
     The history is far larger than a batch, so it is not shuffled whole. It is first cut down to the
     batch's days, which skips the others if it has a ``trade_date``, and then to the rows whose hash
-    occurs in the batch.
+    is marked in a bitmap of the batch, which is small enough to broadcast for any batch.
     """
     time = "trade_date" if "trade_date" in stored.columns else "timestamp"
     same_days = stored.where(falls_on(time, days_of(candidates, "timestamp")))
 
     quote = F.struct(*QUOTES.names)
-    digest = F.xxhash64(quote).alias("digest")
-    digests = candidates.select(digest).distinct()
-    suspects = lookup_join(same_days.select("*", digest), digests, ["digest"], "left_semi")
-    present = suspects.select(*QUOTES.names).distinct().select(quote.alias("quote"))
+    suspects, _ = split_by_keys(same_days.select(*QUOTES.names), candidates, QUOTES.names)
+    present = suspects.distinct().select(quote.alias("quote"))
     return candidates.withColumn("quote", quote).join(present, "quote", "left_anti").drop("quote")
 
 
