@@ -3,8 +3,11 @@
 import pytest
 
 from fillscope.jobs import upkeep
+from fillscope.operators import pruning
 from fillscope.schemas import QUOTES
+from fillscope.sources.quote_store import QuoteStore
 from tests.comparing import assert_same_rows, plan_of
+from tests.samples import frame, quote
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -17,3 +20,22 @@ def test_the_history_is_cut_down_before_it_is_shuffled(awkward):
     found = upkeep.new_quotes(awkward.quotes, awkward.feed)
     assert _cuts_the_history_in_place(plan_of(found))
     assert_same_rows(found, awkward.feed.select(*QUOTES.names).subtract(awkward.quotes))
+
+
+def test_a_merge_into_the_store_is_exact_when_hashes_collide(spark, tmp_path, monkeypatch):
+    plans, checkpoint = [], upkeep.checkpoint
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(upkeep, "checkpoint", recorded)
+    monkeypatch.setattr(pruning, "_BITMAP_WORDS", 1)
+    stored = [quote(None, None), quote("A", 0), *(quote("A", n) for n in range(200))]
+    new = [quote("A", 1, bid=None), quote("A", None), quote("B", 1)]
+    store, feed = QuoteStore(spark, tmp_path), frame(spark, stored[:40] + 2 * new, QUOTES)
+    store.append(frame(spark, stored, QUOTES))
+    assert_same_rows(upkeep.insert_new_quotes(store, feed), new)
+    assert _cuts_the_history_in_place(plans[0])
+    assert upkeep.insert_new_quotes(store, feed).isEmpty()
+    assert_same_rows(store.read(), stored + new)
