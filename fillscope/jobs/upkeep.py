@@ -19,6 +19,7 @@ from fillscope.plans.retention import ARCHIVED, with_fates
 from fillscope.plans.series import dated
 from fillscope.schemas import QUOTES
 from fillscope.scratch import checkpoint
+from fillscope.session import sized_for_sorting
 from fillscope.sources.quote_store import QuoteStore
 from fillscope.sources.tables import BatchTable
 
@@ -28,15 +29,17 @@ def absent_from(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
     The history is far larger than a batch, so it is not shuffled whole. It is first cut down to the
     batch's days, which skips the others if it has a ``trade_date``, and then to the rows whose hash
-    is marked in a bitmap of the batch, which is small enough to broadcast for any batch.
+    is marked in a Bloom filter of the batch, which is small enough to broadcast for any batch.
     """
     time = "trade_date" if "trade_date" in stored.columns else "timestamp"
     same_days = stored.where(falls_on(time, days_of(candidates, "timestamp")))
 
-    quote = F.struct(*QUOTES.names)
     suspects, _ = split_by_keys(same_days.select(*QUOTES.names), candidates, QUOTES.names)
-    present = suspects.distinct().select(quote.alias("quote"))
-    return candidates.withColumn("quote", quote).join(present, "quote", "left_anti").drop("quote")
+    present = suspects.distinct().toDF(*(f"_stored_{name}" for name in QUOTES.names))
+    # The time comes first because it tells most quotes apart, which makes the join's sort quick.
+    names = sorted(QUOTES.names, key=lambda name: name != "timestamp")
+    same = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in names]
+    return candidates.join(present, same, "left_anti")
 
 
 def new_quotes(stored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -51,7 +54,8 @@ def insert_new_quotes(store: QuoteStore, feed: DataFrame) -> DataFrame:
     the same feed again inserts nothing.
     """
     stored = store.read_days(days_of(feed, "timestamp"), like=feed.select(*QUOTES.names))
-    inserted = checkpoint(new_quotes(stored, feed))
+    with sized_for_sorting(feed.sparkSession):
+        inserted = checkpoint(new_quotes(stored, feed))
     store.append_if_any(inserted)
     return inserted
 

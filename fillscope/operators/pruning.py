@@ -7,7 +7,9 @@ More orders only mean more collisions, which keep quotes needlessly but never ch
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from math import ceil
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,10 @@ _BITMAP_WORDS = 2**21
 
 _CELLS_PER_BAND = 4
 
+# A block of a Bloom filter with this many words and keys lets about 1% of other keys through.
+_BLOCK_WORDS = 8
+_BLOCK_KEYS = 48
+
 
 def quotes_near(
     quotes: DataFrame, rows: DataFrame, *bands: Band, for_reuse: bool = False
@@ -93,15 +99,33 @@ def split_by_keys(
     """The rows whose ``keys`` may occur in ``wanted``, and the rows whose keys surely do not.
 
     ``rows`` are not shuffled. The keys need the same types on both sides, and null equals null.
+
+    Each wanted key sets a bit in every word of one block of a broadcast Bloom filter. The filter
+    grows with ``wanted``, which is read twice, so that the share of needless rows stays the same.
+    It stops growing at as many blocks as a bitmap has words, enough for a hundred million keys.
     """
-    marked = _with_bits_ahead(rows, wanted, F.xxhash64(*keys), for_reuse=True)
-    possible, others = marked.where(_is_marked()), marked.where(~_is_marked())
+    blocks = min(wanted.count() // _BLOCK_KEYS + 1, _BITMAP_WORDS)
+    digest, block = F.xxhash64(*keys), F.pmod(F.hash("_digest"), F.lit(blocks))
+    bits = {
+        f"_word{number}": F.shiftright("_digest", 6 * number).bitwiseAND(_WORD_BITS - 1).cast("int")
+        for number in range(_BLOCK_WORDS)
+    }
+    words = (
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias(word)
+        for word, bit in bits.items()
+    )
+    # The hashes are shuffled first, or every task would send its own copy of nearly all blocks.
+    hashes = wanted.select(digest.alias("_digest")).withColumn("_block", block)
+    bloom = checkpoint(hashes.repartition("_block").groupBy("_block").agg(*words))
+
+    placed = rows.withColumn("_digest", digest).withColumn("_block", block)
+    marked = placed.join(F.broadcast(bloom), "_block", "left")
+    all_set = reduce(and_, (F.bit_get(word, bit).eqNullSafe(1) for word, bit in bits.items()))
+    possible, others = marked.where(all_set), marked.where(~all_set)
     return possible.select(*rows.columns), others.select(*rows.columns)
 
 
-def _with_bits_ahead(
-    quotes: DataFrame, wanted: DataFrame, position: Column, for_reuse: bool = False
-) -> DataFrame:
+def _with_bits_ahead(quotes: DataFrame, wanted: DataFrame, position: Column) -> DataFrame:
     """Set the bit at the ``position`` of each wanted row, and look each quote's position up.
 
     ``_bits_ahead`` is the rest of the quote's word, starting with its own bit.
@@ -117,7 +141,7 @@ def _with_bits_ahead(
     )
     return (
         quotes.withColumns(place)
-        .join(F.broadcast(checkpoint(bitmap) if for_reuse else bitmap), "_word", "left")
+        .join(F.broadcast(bitmap), "_word", "left")
         .withColumn("_bits_ahead", or_zero(F.expr("shiftrightunsigned(_bits, _bit)")))
     )
 

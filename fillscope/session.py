@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SORT_TASK_BYTES = 16 * 1024 * 1024
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,3 +37,22 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session deals a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def sized_for_sorting(spark: SparkSession) -> Iterator[None]:
+    """Run jobs with tasks small enough to sort their share of a shuffle in memory.
+
+    Adaptive execution sizes tasks by compressed bytes, and quotes take five times as much in a
+    sort. A session that already asks for smaller tasks keeps them.
+    """
+    given = spark.conf.get(_TASK_BYTES_SETTING)
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    if sizes.byteStringAsBytes(given) <= _SORT_TASK_BYTES:
+        yield
+        return
+    spark.conf.set(_TASK_BYTES_SETTING, _SORT_TASK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_TASK_BYTES_SETTING, given)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.times import day_of
 from fillscope.plans.selection import Securities, security_filter, security_table
-from fillscope.session import shuffle_partitions
+from fillscope.session import shuffle_partitions, sized_for_sorting
 from fillscope.sources.manifests import BatchName, Manifest
 from fillscope.sources.tables import DAY, DailyTable, is_adaptive, rebalanced
 
@@ -58,6 +58,10 @@ class QuoteStore(DailyTable):
         dealt = rebalanced(placed, DAY, "shard", "_lane").drop("_lane")
         return dealt.sortWithinPartitions(DAY, "shard", "security_id", "timestamp")
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        with sized_for_sorting(rows.sparkSession):
+            super()._write(rows, path)
+
     def _commit(
         self,
         base: Manifest,

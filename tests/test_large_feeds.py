@@ -1,6 +1,7 @@
 """A feed that outgrows the broadcast is merged without shuffling the whole history."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fillscope.jobs import upkeep
 from fillscope.operators import pruning
@@ -11,6 +12,8 @@ from tests.samples import frame, quote
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def _cuts_the_history_in_place(plan: str) -> bool:
     return "BroadcastHashJoin" in plan and "LeftSemi" not in plan and "explode" not in plan
@@ -39,3 +42,45 @@ def test_a_merge_into_the_store_is_exact_when_hashes_collide(spark, tmp_path, mo
     assert _cuts_the_history_in_place(plans[0])
     assert upkeep.insert_new_quotes(store, feed).isEmpty()
     assert_same_rows(store.read(), stored + new)
+
+
+def test_millions_of_wanted_keys_let_few_other_rows_through(spark):
+    rows, wanted = spark.range(-100_000, 1000), spark.range(5_000_000)
+    possible, others = pruning.split_by_keys(rows, wanted, ["id"])
+    needless = possible.where("id < 0").count()
+    assert needless < 1500
+    assert (possible.count(), others.count()) == (1000 + needless, 100_000 - needless)
+
+
+def test_a_busy_shard_is_sorted_in_small_parts(spark, tmp_path):
+    session = spark.newSession()
+    given = session.conf.get(TASK_BYTES)
+    prices = {name: F.rand(seed) for seed, name in enumerate(QUOTES.names[3:])}
+    one = F.broadcast(frame(session, [quote("A", 0)], QUOTES))
+    quotes = session.range(0, 1_200_000, 1, 24).crossJoin(one).drop("id").withColumns(prices)
+    store = QuoteStore(session, tmp_path)
+    store.append(quotes)
+    parts = [size for _, size in store.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(parts) == 1_200_000
+    assert max(parts) <= 600_000
+    assert session.conf.get(TASK_BYTES) == given
+
+
+@pytest.mark.parametrize("given", ["1m", "1g"])
+def test_a_failed_write_leaves_the_sessions_task_size_as_it_was(spark, tmp_path, given):
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES, given)
+    failing = F.raise_error("stopped for the test").cast("double")
+    quotes = frame(session, [quote("A", 0)], QUOTES).localCheckpoint().withColumn("volume", failing)
+    with pytest.raises(Exception, match="stopped for the test"):
+        QuoteStore(session, tmp_path).append(quotes)
+    assert session.conf.get(TASK_BYTES) == given
+
+
+def test_a_null_equals_only_a_null_and_numbers_compare_by_value(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "_BITMAP_WORDS", 1)
+    alike = [quote("A", 1, bid="nan"), *(quote("B", n) for n in range(1000))]
+    stored = [*alike, quote(None, 1), quote("A", 1, code=""), quote("A", 1, volume=0.0)]
+    new = [quote("", 1), quote("A", 1, code=None), quote("A", 1, volume=None)]
+    feed = frame(spark, [*alike, *new, quote("A", 1, volume=-0.0)], QUOTES)
+    assert_same_rows(upkeep.new_quotes(frame(spark, stored, QUOTES), feed), new)
