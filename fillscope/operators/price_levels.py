execution_price_percentile: shuffle only needed trades

Symptom: Placing prices shuffled almost eight times the size of its input.
Evidence: On 6 million quotes, every merged trade took three shuffles (307 MB) to get its segment number, even outside all orders, and price ladders (160 MB) were also built for blocks that no order reads.
Fix: Trades move only where they are used. Bitmaps of bounded size drop those outside the orders and in unread blocks, and the rest stay in their time slice while only its summary travels on.
Effect: at 1 GB of input CPU 829 -> 703 s, shuffle 8.16 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 3883 -> 3397 s, shuffle 55.56 -> 32.73 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.97 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 519 -> 561 MB; with hot keys, at 1 GB of input CPU 786 -> 675 s, shuffle 7.91 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.66 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -1,7 +1,7 @@
 """The volume traded below, at and above a price during an interval of any length.
 
 Each block of the timeline gets a ladder of its volume by price, so an interval takes a few
-readings.
+readings. Trades outside the intervals, and blocks that none reads, are dropped before a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.columns import known, or_zero
 from fillscope.functions.times import just_before
-from fillscope.operators.pruning import merge_between
+from fillscope.operators.pruning import merge_between, possibly_wanted, quotes_within
 from fillscope.operators.segments import BLOCK, Segments
+from fillscope.scratch import checkpoint
 
 _VOLUMES = ["volume_below", "volume_equal", "volume_above"]
 
@@ -25,13 +26,15 @@ def volume_around_price(
     """
     question = ["security_id", start, end, price]
     questions = rows.select(*question).where(known(*question) & (F.col(start) <= F.col(end)))
-    questions = questions.distinct()
+    questions = checkpoint(questions.distinct())
     bounds = just_before(start), F.col(end)
-    prints = merge_between(trades, questions, bounds, {"volume": F.sum("volume")}, ["trade_price"])
+    seen = quotes_within(trades, questions, start, end)
+    prints = merge_between(seen, questions, bounds, {"volume": F.sum("volume")}, ["trade_price"])
     segments = Segments(questions, prints, *bounds, then_by=["trade_price"])
 
     readings = segments.interval_blocks().withColumn("trade_price", F.col(price))
-    ladders = _ladders(segments.in_blocks(segments.timeline.where(~F.col("is_cut"))), readings)
+    in_blocks = segments.in_blocks(segments.timeline.where(~F.col("is_cut")))
+    ladders = _ladders(possibly_wanted(in_blocks, readings, BLOCK), readings)
     answers = (
         readings.join(ladders, [*BLOCK, "trade_price"])
         .groupBy(F.struct(*question).alias("question"))

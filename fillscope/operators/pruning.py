@@ -25,6 +25,9 @@ _BITMAP_WORDS = 2**21
 
 _CELLS_PER_BAND = 4
 
+# An interval's cells are listed in one array, so cells are widened until none has more than these.
+_MOST_CELLS = 2**16
+
 # A block of a Bloom filter with this many words and keys lets about 1% of other keys through.
 _BLOCK_WORDS = 8
 _BLOCK_KEYS = 48
@@ -63,6 +66,37 @@ def quotes_near(
     return checkpoint(near) if for_reuse else near
 
 
+def quotes_within(quotes: DataFrame, intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Keep all quotes that lie in some interval of their security, ends included, and few others.
+
+    ``intervals`` are read twice, and none may be null or reversed. The clock is cut so that they
+    mark a few cells each on average, however long they are.
+    """
+    first, last = epoch_second(start), epoch_second(end)
+    length = last - first + 1
+    mean, longest = intervals.agg(F.avg(length), F.max(length)).first()
+    if longest is None:
+        return quotes.limit(0)
+
+    seconds = ceil(max(mean / _CELLS_PER_BAND, longest / _MOST_CELLS))
+    cells = F.sequence(F.floor(first / seconds), F.floor(last / seconds))
+    wanted = intervals.withColumn(CELL, F.explode(cells))
+    placed = quotes.withColumn(CELL, F.floor(epoch_second("timestamp") / seconds))
+    return possibly_wanted(placed, wanted, ["security_id", CELL]).drop(CELL)
+
+
+def possibly_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all rows whose ``keys`` occur in ``wanted``, and few others, without shuffling them.
+
+    The keys need the same types on both sides. The last is a non-null serial number, such as that
+    of a cell, so that a stretch of wanted numbers takes few words of the bitmap.
+    """
+    *others, number = keys
+    word = F.hash(*others, F.shiftright(number, 6)).cast("long")
+    marked = _with_bits_ahead(rows, wanted, word * _WORD_BITS + F.pmod(number, _WORD_BITS))
+    return marked.where(_is_marked()).select(*rows.columns)
+
+
 def merge_between(
     quotes: DataFrame,
     rows: DataFrame,

@@ -50,12 +50,14 @@ class Segments:
         points = series.withColumn("is_cut", F.lit(False)).unionByName(
             _cuts(intervals, opens, closes), allowMissingColumns=True
         )
+        # The rows stay in their slices, and only a summary of each slice travels on. Ordered by
+        # whole rows, the two need the same columns and so share one shuffle.
+        values = series.drop("security_id", "timestamp", *then_by).columns
         numbered = accumulate(
             points,
             {**counters, **(carried or {})},
-            then_by=["is_cut", *then_by],
+            then_by=["is_cut", *then_by, *values],
             inclusive=False,
-            keep=F.lit(True),
         )
         is_held = F.col("open_intervals") > 0
         numbered = checkpoint(numbered.where(is_cut | is_held))

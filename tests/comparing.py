@@ -2,12 +2,13 @@
 
 import inspect
 import math
-from collections import defaultdict
-from collections.abc import Iterable
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.queries.catalogue import QUERIES
 
@@ -51,6 +52,25 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(each.apply("numOutputRows").value() for each in metrics)
 
 
+def work_of(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """Run a job, and count the rows that its stages ``read`` from files and ``shuffled``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, work = context.statusTracker(), Counter()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {number for each in jobs for number in each.stageIds}
+    # Skipped stages may be forgotten by now.
+    for number in filter(tracker.getStageInfo, stages):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    return work
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows of a result as plain tuples."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
