@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.defaults import HORIZON_SECONDS, TOLERANCE_SECONDS
-from fillscope.functions.times import epoch_second, just_before, timestamp_literal
+from fillscope.functions.times import date_of, epoch_second, just_before, timestamp_literal
 from fillscope.operators.days import stamped_between
 from fillscope.operators.lookup import sparse_lookup_join
+from fillscope.operators.pruning import merge_between
 from fillscope.plans.arrival import before_fill, prevailing_quote_asof
 from fillscope.plans.post_trade import at_horizon
+from fillscope.scratch import checkpoint
 
 ARCHIVED = "archived"
 
@@ -30,17 +32,19 @@ def with_fates(
     * ``archived``: nothing needs it.
     """
     time, limit = F.col("timestamp"), timestamp_literal(cutoff)
-    fills, ending = orders.select("security_id", "fulfill_time").distinct(), at_horizon(horizon)
-    last_known = stamped_between(quotes, None, just_before(limit)).groupBy("security_id")
+    old = stamped_between(quotes, None, just_before(limit))
+    current = quotes.where(time.isNull() | (time >= limit))
+    if "trade_date" in quotes.columns:
+        current = current.where(F.isnull("trade_date") | (F.col("trade_date") >= date_of(limit)))
+    fills = checkpoint(orders.select("security_id", "fulfill_time").distinct())
+    ending = at_horizon(horizon)
 
     # What is needed of a second: all its quotes up to some instant, or those of a single instant.
     spans = fills.select("security_id", F.explode(before_fill(tolerance).cells(1)), "fulfill_time")
     spans = spans.union(
         orders.select("security_id", epoch_second(ending.start()), just_before(ending.end()))
     )
-    instants = prevailing_quote_asof(fills, quotes).unionByName(
-        last_known.agg(F.max(time).alias("last_time")), allowMissingColumns=True
-    )
+    instants = _needed_instants(old, current, fills)
     needs = (
         instants.withColumn("_second", epoch_second(F.coalesce("quote_time", "last_time")))
         .unionByName(spans.toDF("security_id", "_second", "until"), allowMissingColumns=True)
@@ -49,11 +53,27 @@ def with_fates(
         .agg(*(F.max(name).alias(f"_{name}") for name in ("until", "quote_time", "last_time")))
     )
     fate = (
-        F.when(time.isNull() | (time >= limit), "current")
-        .when((time <= F.col("_until")) | (time == F.col("_quote_time")), "evidence")
+        F.when((time <= F.col("_until")) | (time == F.col("_quote_time")), "evidence")
         .when(time == F.col("_last_time"), "last_known")
         .otherwise(ARCHIVED)
     )
-    keyed = quotes.withColumn("_second", epoch_second(time))
+    keyed = old.withColumn("_second", epoch_second(time))
     needed = sparse_lookup_join(keyed, needs, ["security_id", "_second"])
-    return needed.select(*quotes.columns, fate.alias("fate"))
+    # Only the joined quotes differ in fate, so a filter on it skips the scans of the other parts.
+    return needed.select(*quotes.columns, fate.alias("fate")).union(
+        current.select(*quotes.columns, F.lit("current"))
+    )
+
+
+def _needed_instants(old: DataFrame, current: DataFrame, fills: DataFrame) -> DataFrame:
+    """The ``quote_time`` of old quotes that prevail at a fill, and each security's ``last_time``.
+
+    Both end a run of quotes between fills, so one pass over the old times finds them. Of the
+    current quotes only a security's first matters: from then on, no old one prevails.
+    """
+    run_ends = checkpoint(merge_between(old, fills, ["fulfill_time"], {}))
+    first_current = current.groupBy("security_id").agg(F.min("timestamp").alias("timestamp"))
+    no_prices = dict.fromkeys(["bid_price", "ask_price"], F.lit(None).cast("double"))
+    times = run_ends.unionByName(first_current).withColumns(no_prices)
+    last_known = run_ends.groupBy("security_id").agg(F.max("timestamp").alias("last_time"))
+    return prevailing_quote_asof(fills, times).unionByName(last_known, allowMissingColumns=True)
